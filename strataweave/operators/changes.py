@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import compress
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -20,16 +21,13 @@ def typed_values(table: DataFrame, values: Mapping[str, Any]) -> dict[str, Colum
     """Give each value the type of its column. A constant that does not fit is refused."""
     if unknown := sorted(set(values) - set(table.columns)):
         raise ValueError(f"the table has no column {', '.join(unknown)}")
-    typed = {}
-    for name, value in values.items():
-        column_type = table.schema[name].dataType
-        if isinstance(value, Column) or value is None:
-            typed[name] = F.lit(value).cast(column_type)
-            continue
-        typed[name] = F.lit(value).try_cast(column_type)
-        if _one_row(table).select(typed[name].isNull()).first()[0]:
-            raise ValueError(f"{value!r} does not fit {name} {column_type.simpleString()}")
-    return typed
+    schema = table.schema
+    constants = [name for name, value in values.items() if not isinstance(value, Column | None)]
+    tried = (F.lit(values[name]).try_cast(schema[name].dataType) for name in constants)
+    lost = _one_row(table).select(*map(F.isnull, tried)).first()
+    for name in compress(constants, lost):
+        raise ValueError(f"{values[name]!r} does not fit {schema[name].simpleString()}")
+    return {name: F.lit(value).cast(schema[name].dataType) for name, value in values.items()}
 
 
 def typed_rows(table: DataFrame, records: Sequence[Mapping[str, Any]]) -> DataFrame:

@@ -32,22 +32,22 @@ def _simple(links: DataFrame) -> DataFrame:
 
 
 def _elect_leaders(links: DataFrame, seed: int) -> DataFrame:
-    """For each node, the first of itself and its neighbours in a shuffled order of all nodes."""
-    ranked = [
-        F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node"))
-        for end in ("a", "b")
-    ]
-    ends = F.explode(F.array("a", "b")).alias("node")
-    offers = links.select(ends, F.least(*ranked).alias("best"))
-    return offers.groupBy("node").agg(F.min("best")["node"].alias("leader"))
+    """For each node, the best linked among itself and its neighbours; a hash breaks ties."""
+    directed = links.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("node", "leader"))
+    degrees = directed.groupBy("leader").count()
+    offers = union_all(
+        [lookup_join(directed, degrees, "leader"), degrees.withColumn("node", F.col("leader"))]
+    )
+    best = F.max(F.struct("count", F.xxhash64(F.lit(seed), "leader"), "leader"))
+    return offers.groupBy("node").agg(best["leader"].alias("leader"))
 
 
 def connected_components(memberships: DataFrame) -> DataFrame:
     """Each `member` with its `component`, named by its smallest member, and that one's `size`.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each pass every node merges
-    into a leader, which removes a constant share of the nodes in expectation. The passes therefore
-    grow with the logarithm of the graph, also for long chains, and each has less to do.
+    In each pass every node merges into a leader, and the links between leaders are left. A hub
+    takes in all its neighbours at once. Among equals the leaders are drawn afresh in each pass, which
+    halves a chain on average, so even long chains need only logarithmically many passes.
     """
     with Scratch(memberships.sparkSession) as scratch:
         heads = memberships.groupBy("group").agg(F.min("member").alias("b"))

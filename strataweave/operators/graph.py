@@ -11,8 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strataweave.operators.census import Tables
-from strataweave.operators.integrity import Constraint, ForeignKey, Unique
+from strataweave.operators.census import Tables, union_all
 from strataweave.operators.joins import inner_join, lookup_join
 from strataweave.operators.ranking import Order, top_k_per_group
 
@@ -38,15 +37,22 @@ class PropertyGraph:
     def tables(self) -> Tables:
         return {**self.nodes, **self.edges}
 
-    def constraints(self) -> list[Constraint]:
-        """The rules on `tables()`: ids are unique per label, and every edge has both its nodes."""
-        unique = [Unique(label, self.id_of(label)) for label in self.nodes]
-        attached = [
-            ForeignKey(edge_type, self.id_of(label), label, self.id_of(label))
-            for edge_type in self.edges
-            for label in self.ends(edge_type)
-        ]
-        return [*unique, *attached]
+    def broken_ids(self) -> DataFrame:
+        """Each `label` and `id` in use whose number of `nodes` is not one.
+
+        More than one breaks uniqueness, and none leaves an edge dangling.
+        """
+        uses = [(label, rows, 1) for label, rows in self.nodes.items()]
+        uses += [(end, rows, 0) for name, rows in self.edges.items() for end in self.ends(name)]
+        ids = union_all(
+            rows.select(
+                F.lit(label).alias("label"),
+                F.col(self.id_of(label)).cast("string").alias("id"),
+                F.lit(nodes).alias("nodes"),
+            )
+            for label, rows, nodes in uses
+        )
+        return ids.groupBy("label", "id").agg(F.sum("nodes").alias("nodes")).where("nodes != 1")
 
     def paths(
         self, start: str, via: Sequence[str], where: Mapping[str, Column] | None = None

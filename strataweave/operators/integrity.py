@@ -1,4 +1,4 @@
-"""Key audits, and constraints that list the rows which break them."""
+"""Key audits, and constraints that list what breaks them."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -45,12 +45,12 @@ class Constraint:
     column: str
 
     def violations(self, tables: Tables, among: DataFrame | None = None) -> DataFrame:
-        """The rows that break the rule, in the whole table or `among` some of its rows."""
-        return self._breaking(tables[self.table] if among is None else among, tables)
-
-    def _breaking(self, rows: DataFrame, tables: Tables) -> DataFrame:
+        """What breaks the rule, in the whole table or only `among` some of its rows."""
         raise NotImplementedError
 
+    def _rows(self, tables: Tables, among: DataFrame | None) -> DataFrame:
+        return tables[self.table] if among is None else among
+
     def __str__(self) -> str:
         return f"{type(self).__name__}({', '.join(vars(self).values())})"
 
@@ -59,17 +59,19 @@ class Constraint:
 class NotNull(Constraint):
     """The column has a value in every row."""
 
-    def _breaking(self, rows: DataFrame, tables: Tables) -> DataFrame:
-        return rows.where(F.isnull(self.column))
+    def violations(self, tables: Tables, among: DataFrame | None = None) -> DataFrame:
+        """The rows without a value."""
+        return self._rows(tables, among).where(F.isnull(self.column))
 
 
 @dataclass(frozen=True)
 class Unique(Constraint):
     """No two rows share a non-null value of the column."""
 
-    def _breaking(self, rows: DataFrame, tables: Tables) -> DataFrame:
-        repeated = duplicate_rows(tables[self.table].select(self.column))
-        return with_partner(rows, repeated, self.column)
+    def violations(self, tables: Tables, among: DataFrame | None = None) -> DataFrame:
+        """The repeated values, each with its number of `copies`."""
+        values = tables[self.table].select(self.column).where(F.isnotnull(self.column))
+        return duplicate_rows(values if among is None else with_partner(values, among, self.column))
 
 
 @dataclass(frozen=True)
@@ -83,8 +85,9 @@ class ForeignKey(Constraint):
         """The keys of the parent rows, under the name that they have in the child."""
         return parent_rows.select(F.col(self.parent_column).alias(self.column))
 
-    def _breaking(self, rows: DataFrame, tables: Tables) -> DataFrame:
-        keyed = rows.where(F.isnotnull(self.column))
+    def violations(self, tables: Tables, among: DataFrame | None = None) -> DataFrame:
+        """The rows whose value finds no parent."""
+        keyed = self._rows(tables, among).where(F.isnotnull(self.column))
         return without_partner(keyed, self.parent_keys(tables[self.parent]), self.column)
 
 

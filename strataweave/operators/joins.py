@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strataweave.operators.sizes import broadcast_limit, estimated_bytes, scanned_bytes
+from strataweave.operators.sizes import broadcast_limit, fits_broadcast, scanned_bytes
 from strataweave.session import local_rows, shuffle_tasks
 
 SAMPLE_BYTES = 8 << 20
@@ -26,16 +26,20 @@ def _key_list(on: str | Sequence[str]) -> list[str]:
     return [on] if isinstance(on, str) else list(on)
 
 
+def _is_small(rows: DataFrame) -> bool:
+    """Whether the rows come from so little input that one task could take them all."""
+    return scanned_bytes(rows) <= max(broadcast_limit(rows.sparkSession), 0)
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """The hash of each key that would overload a task, with the number of slots it needs.
 
     A key is hot if it outgrows one slot, so there are fewer hot keys than slots.
     """
-    size = scanned_bytes(rows)
-    if size <= max(broadcast_limit(rows.sparkSession), 0):
+    if _is_small(rows):
         return {}
     slots = SLOTS_PER_TASK * shuffle_tasks(rows.sparkSession)
-    fraction = min(1.0, max(SAMPLE_BYTES / size, LEAST_SAMPLE_FRACTION))
+    fraction = min(1.0, max(SAMPLE_BYTES / scanned_bytes(rows), LEAST_SAMPLE_FRACTION))
     sample = rows.select(*keys).sample(fraction, seed=0).select(F.xxhash64(*keys).alias("key"))
     counts = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(slots + 1))
     total = counts.pop(None, 0)
@@ -89,21 +93,25 @@ def lookup_join(
     columns = rows.columns
     if how in ("inner", "left"):
         columns = columns + [name for name in lookup.columns if name not in keys]
-    if estimated_bytes(lookup) > broadcast_limit(rows.sparkSession):
-        if hot := hot_keys(rows, keys):
-            rows, lookup = _spread(rows, lookup, keys, hot, "_slot")
-            keys = [*keys, "_slot"]
+    if not _is_small(rows) and not fits_broadcast(lookup) and (hot := hot_keys(rows, keys)):
+        rows, lookup = _spread(rows, lookup, keys, hot, "_slot")
+        keys = [*keys, "_slot"]
     return rows.join(lookup, keys, how).select(*columns)
 
 
+def _key_set(others: DataFrame, on: str | Sequence[str]) -> DataFrame:
+    keys = others.select(*_key_list(on))
+    return keys if _is_small(keys) else keys.distinct()
+
+
 def with_partner(rows: DataFrame, others: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """The rows whose key occurs in `others`, however often it is repeated on either side."""
-    return lookup_join(rows, others.select(*_key_list(on)).distinct(), on, "semi")
+    return lookup_join(rows, _key_set(others, on), on, "semi")
 
 
 def without_partner(rows: DataFrame, others: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """The rows whose key is null or does not occur in `others`."""
-    return lookup_join(rows, others.select(*_key_list(on)).distinct(), on, "anti")
+    return lookup_join(rows, _key_set(others, on), on, "anti")
 
 
 def not_in(rows: DataFrame, others: DataFrame, column: str) -> DataFrame:

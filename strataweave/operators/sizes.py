@@ -14,6 +14,7 @@ def scanned_bytes(rows: DataFrame) -> int:
     return sum(int(inputs.apply(index).stats().sizeInBytes()) for index in range(inputs.size()))
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The size by which Spark decides whether to broadcast the rows."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's estimate of the rows lies within the limit, so that it broadcasts them."""
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(estimate) <= broadcast_limit(rows.sparkSession)

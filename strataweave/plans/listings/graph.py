@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strataweave.operators.census import count_rows, row_counts, stack
+from strataweave.operators.census import count_rows, stack
 from strataweave.operators.graph import PropertyGraph
 from strataweave.operators.integrity import IntegrityError
 from strataweave.sinks.layers import Warehouse
@@ -54,10 +54,10 @@ def read_graph(spark: SparkSession, data_dir: str) -> PropertyGraph:
     return listing_graph(read_table(spark, data_dir, "listings"))
 
 
-def store_graph(warehouse: Warehouse, graph: PropertyGraph, validate: bool) -> PropertyGraph:
+def store_graph(warehouse: Warehouse, graph: PropertyGraph) -> PropertyGraph:
     """Replace the warehouse's graph as a whole, and return it as read back.
 
-    With `validate`, a written graph that breaks its constraints is not published.
+    A graph with a repeated id or a dangling edge is not published.
     """
     names = {label: f"node_{label.lower()}" for label in graph.nodes}
     names |= {edge_type: f"edge_{edge_type.lower()}" for edge_type in graph.edges}
@@ -67,10 +67,8 @@ def store_graph(warehouse: Warehouse, graph: PropertyGraph, validate: bool) -> P
             {label: written[names[label]] for label in graph.nodes},
             {edge_type: written[names[edge_type]] for edge_type in graph.edges},
         )
-        if validate:
-            rules = {str(rule): rule.violations(stored.tables()) for rule in stored.constraints()}
-            if broken := {rule: rows for rule, rows in row_counts(rules).items() if rows}:
-                raise IntegrityError(f"the graph breaks its constraints: {broken}")
+        if flaw := stored.broken_ids().agg(F.min(F.struct("*"))).first()[0]:
+            raise IntegrityError(f"{flaw.label} {flaw.id!r} has {flaw.nodes} nodes")
     return stored
 
 
@@ -78,7 +76,7 @@ def build_listing_graph(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store the listings as six node and five edge tables, and count these and 'ALL' nodes."""
-    graph = store_graph(Warehouse(spark, output_dir), read_graph(spark, data_dir), validate=True)
+    graph = store_graph(Warehouse(spark, output_dir), read_graph(spark, data_dir))
     nodes = count_rows("name", total=graph.nodes).rollup("name").agg(F.sum("total").alias("total"))
     edges = count_rows("name", total=graph.edges)
     return stack({"node": nodes.fillna({"name": "ALL"}), "edge": edges}, "kind")
@@ -98,7 +96,7 @@ def graph_detach_delete(
     """
     before = read_graph(spark, data_dir)
     pruned = before.detach_delete({label: F.expr(condition)} if condition else None)
-    after = store_graph(Warehouse(spark, output_dir), pruned, validate=False)
+    after = store_graph(Warehouse(spark, output_dir), pruned)
     counts = {
         "node": count_rows("name", total_before=before.nodes, total_after=after.nodes),
         "edge": count_rows("name", total_before=before.edges, total_after=after.edges),

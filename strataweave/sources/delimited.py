@@ -65,6 +65,14 @@ class Feed:
         """The text of one field of a split line. Null if the line is too short."""
         return self.dialect.value(F.get("fields", index))
 
+    def width(self) -> int:
+        return len(self.columns)
+
+    def is_miscounted(self) -> Column:
+        """Whether a split line has too many fields, or too few where the dialect needs all."""
+        size = F.size("fields")
+        return size > self.width() if self.dialect is Dialect.TAB else size != self.width()
+
     def first_malformed(self) -> Column:
         """The position, from 1, of the first field that does not fit its type; else null."""
         positions = [
@@ -72,7 +80,7 @@ class Feed:
             for index, type_name in enumerate(self.columns.values())
             if type_name != "string"
         ]
-        return F.coalesce(*positions, F.lit(None).cast("int"))
+        return F.coalesce(*positions) if positions else F.lit(None).cast("int")
 
 
 def _per_feed(feeds: Sequence[Feed], value: Callable[[Feed], Column | int]) -> Column:
@@ -91,7 +99,7 @@ def per_dialect(feeds: Sequence[Feed], value: Callable[[Dialect], Column | bool]
 
 def is_data_line() -> Column:
     """Neither the header nor empty."""
-    return (F.col("line_no") > 1) & (F.col("line") != "")
+    return F.expr("line_no > 1 AND line != ''")
 
 
 def lines_of(lines: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
@@ -109,28 +117,22 @@ def check_lines(lines: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     """Judge the lines of the feeds in one pass.
 
     A bad line gets the first `reason` that applies: 'quoting', 'field_count', or 'bad_value' with
-    the position of its `bad_field`. The flags `is_data`, `is_good` and `is_short` are never null.
+    the position of its `bad_field`. `is_short` marks the good lines that lack trailing fields.
     """
-    surplus = F.size("fields") - _per_feed(feeds, lambda feed: len(feed.columns))
-    needs_all = per_dialect(feeds, lambda dialect: dialect is Dialect.COMMA)
     reason = (
         F.when(~F.col("is_data"), None)
         .when(F.isnull("fields"), "quoting")
-        .when((surplus > 0) | ((surplus < 0) & needs_all), "field_count")
+        .when(_per_feed(feeds, Feed.is_miscounted), "field_count")
         .when(F.isnotnull("bad_field"), "bad_value")
     )
     is_good = F.col("is_data") & F.isnull("reason")
+    findings = {"is_data": is_data_line(), "bad_field": _per_feed(feeds, Feed.first_malformed)}
     verdict = {
         "bad_field": F.when(F.col("reason") == "bad_value", F.col("bad_field")),
-        "is_good": is_good,
-        "is_short": is_good & (surplus < 0),
+        "is_short": is_good & (F.size("fields") < _per_feed(feeds, Feed.width)),
     }
-    return (
-        split_lines(lines, feeds)
-        .withColumns({"is_data": is_data_line(), "bad_field": _per_feed(feeds, Feed.first_malformed)})
-        .withColumn("reason", reason)
-        .withColumns(verdict)
-    )
+    judged = split_lines(lines, feeds).withColumns(findings).withColumn("reason", reason)
+    return judged.withColumns(verdict)
 
 
 def bad_lines(checked: DataFrame) -> DataFrame:
@@ -148,9 +150,11 @@ def file_summary(checked: DataFrame) -> DataFrame:
 
 
 def good_rows(lines: DataFrame, feed: Feed) -> DataFrame:
-    """The good lines of a feed as typed rows, led by the `line_id` and `file_name` they came from."""
+    """The good lines of a feed as typed rows, each led by its `line_id` and `file_name`."""
     values = [
         feed.text_at(index).try_cast(type_name).alias(name)
         for index, (name, type_name) in enumerate(feed.columns.items())
     ]
-    return check_lines(lines, [feed]).where("is_good").select("line_id", "file_name", *values)
+    is_good = F.isnotnull("fields") & ~feed.is_miscounted() & F.isnull(feed.first_malformed())
+    data = split_lines(lines.where(is_data_line()), [feed])
+    return data.where(is_good).select("line_id", "file_name", *values)
