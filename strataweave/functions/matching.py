@@ -13,9 +13,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def has_field(field: str) -> Column:
-    """The document has the field, even if it is empty."""
-    return F.col(field).isNotNull()
+def has_field(*fields: str) -> Column:
+    """The document has each of the fields, even if it is empty."""
+    return reduce(operator.and_, map(F.isnotnull, fields))
 
 
 def equals(field: str, value: Any) -> Column:

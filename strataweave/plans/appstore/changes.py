@@ -131,7 +131,7 @@ def delete_apps_cascade(
 
 
 def _adopt_reviewed_apps(changes: ChangeSet) -> None:
-    reviews = changes.tables["reviews"].dropna(subset="app_id")
+    reviews = changes.tables["reviews"].where(F.isnotnull("app_id"))
     counts = reviews.groupBy(F.col("app_id").alias("id")).agg(F.count("*").alias("reviews_count"))
     changes.insert("apps", counts.select("id"), unless_taken="id")
     changes.update_from("apps", counts, "id")

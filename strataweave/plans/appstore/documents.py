@@ -30,7 +30,7 @@ def document_id(collection: str) -> Column:
 def keyed_rows(tables: Tables, collection: str, *fields: str) -> DataFrame:
     """The `id` and the given fields of the row that stands for each document."""
     rows = tables[collection].select(document_id(collection).alias("id"), "row_no", *fields)
-    return latest_per_key(rows.dropna(subset="id"), "id", "row_no").drop("row_no")
+    return latest_per_key(rows.where(F.isnotnull("id")), "id", "row_no").drop("row_no")
 
 
 def _records_of_app(name: str, children: DataFrame, *fields: str) -> Embedding:

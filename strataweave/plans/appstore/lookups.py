@@ -63,7 +63,7 @@ def reconcile_review_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     apps = read_table(spark, data_dir, "apps").selectExpr(
         "id AS app_id", "reviews_count AS advertised", "true AS listed"
     )
-    reviews = read_table(spark, data_dir, "app_reviews").dropna(subset="app_id")
+    reviews = read_table(spark, data_dir, "app_reviews").where(F.isnotnull("app_id"))
     stored = F.zeroifnull("count")
     found_in = (
         F.when(F.isnull("listed"), "reviews_only")

@@ -8,7 +8,7 @@ from strataweave.sources.tables import read_table
 
 
 def _memberships(spark: SparkSession, data_dir: str) -> DataFrame:
-    credits = read_table(spark, data_dir, "title_principals").dropna(subset="nconst")
+    credits = read_table(spark, data_dir, "title_principals").where(F.isnotnull("nconst"))
     return credits.select(F.col("nconst").alias("member"), F.col("tconst").alias("group"))
 
 

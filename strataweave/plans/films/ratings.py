@@ -6,6 +6,7 @@ The delivery lies in `delivery_dir`, or beside the stored tables if that is not
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strataweave.functions.matching import has_field
 from strataweave.operators.changes import upsert
 from strataweave.operators.joins import lookup_join
 from strataweave.operators.ranking import latest_per_key
@@ -27,7 +28,7 @@ def series_episode_ratings(
     """Load the episode file and sum up episodes, ratings and votes per series and season."""
     staging = stage(Warehouse(spark, output_dir), delivery_dir or data_dir, [TITLE_EPISODE])
     season = ["parent_tconst", "season_number"]
-    episodes = staging.table(TITLE_EPISODE.name).dropna(subset=["tconst", "parent_tconst"])
+    episodes = staging.table(TITLE_EPISODE.name).where(has_field("tconst", "parent_tconst"))
     ratings = read_table(spark, data_dir, "title_ratings")
     seasons = (
         lookup_join(episodes.select(*season, "tconst").distinct(), ratings, "tconst", "left")
@@ -62,7 +63,7 @@ def merge_rating_delivery(
     lines = read_delivery(spark, delivery_dir or data_dir)
     with layer.draft() as draft:
         if received := receive_feeds(draft, lines, [TITLE_RATINGS]):
-            latest = latest_per_key(received[name].dropna(subset="tconst"), "tconst", "line_id")
+            latest = latest_per_key(received[name].where(F.isnotnull("tconst")), "tconst", "line_id")
             stored = layer.table(name).select(*TITLE_RATINGS.columns)
             draft.replace({name: upsert(stored, latest, "tconst")})
     return layer.table(name)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strataweave.functions.matching import has_field
 from strataweave.operators.census import count_rows, stack
 from strataweave.operators.graph import PropertyGraph
 from strataweave.operators.integrity import IntegrityError
@@ -14,19 +15,22 @@ LISTING_COLUMNS = ("listing_id", "listing_name", "property_type", "price", "avai
 
 def _nodes(rows: DataFrame, node_id: str, *properties: str) -> DataFrame:
     """One node per non-null id. Where rows disagree on a property, the smallest value stands."""
-    identified = rows.dropna(subset=node_id)
+    identified = rows.where(F.isnotnull(node_id))
     if not properties:
         return identified.select(node_id).distinct()
     return identified.groupBy(node_id).agg(*(F.min(name).alias(name) for name in properties))
 
 
+def _edges(rows: DataFrame, source: str, target: str) -> DataFrame:
+    return rows.select(source, target).where(has_field(source, target))
+
+
 def listing_graph(listings: DataFrame) -> PropertyGraph:
     """The graph that the listings describe, with one edge per distinct pair of non-null ids."""
 
     def linked(items: str, name: str) -> DataFrame:
         # Listing ids are unique, so dropping repeats within each row needs no shuffle.
-        item = F.explode(F.array_distinct(items)).alias(name)
-        return listings.select("listing_id", item).dropna()
+        return listings.select("listing_id", F.explode(F.array_distinct(items)).alias(name))
 
     amenities = linked("amenities", "amenity")
     reviewed = linked("reviews.review_id", "review_id")
@@ -40,11 +44,11 @@ def listing_graph(listings: DataFrame) -> PropertyGraph:
         "User": _nodes(entries, "user_id", "user_name"),
     }
     edges = {
-        "HOSTS": listings.select("host_id", "listing_id").dropna(),
-        "IN_NEIGHBORHOOD": listings.select("listing_id", "neighborhood_id").dropna(),
-        "HAS": amenities,
-        "REVIEWS": reviewed.select("review_id", "listing_id"),
-        "WROTE": entries.select("user_id", "review_id").dropna().distinct(),
+        "HOSTS": _edges(listings, "host_id", "listing_id"),
+        "IN_NEIGHBORHOOD": _edges(listings, "listing_id", "neighborhood_id"),
+        "HAS": _edges(amenities, "listing_id", "amenity"),
+        "REVIEWS": _edges(reviewed, "review_id", "listing_id"),
+        "WROTE": _edges(entries, "user_id", "review_id").distinct(),
     }
     return PropertyGraph(nodes, edges)
 

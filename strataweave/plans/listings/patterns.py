@@ -43,7 +43,7 @@ def hosts_per_location(spark: SparkSession, data_dir: str) -> DataFrame:
 def host_cheapest_listings(spark: SparkSession, data_dir: str, *, limit: int = 10) -> DataFrame:
     """List the cheapest listings of every host."""
     # A listing carries the id of its one host, so this hop needs no join.
-    hosted = read_table(spark, data_dir, "listings").dropna(subset="host_id")
+    hosted = read_table(spark, data_dir, "listings").where(F.isnotnull("host_id"))
     listed = hosted.select("host_id", *LISTING_COLUMNS)
     return top_k_per_group(listed, "host_id", _cheapest_first(), limit)
 
@@ -53,7 +53,7 @@ def neighborhood_cheapest_listings(
 ) -> DataFrame:
     """List the cheapest listings of one size for every neighborhood name."""
     listings = read_table(spark, data_dir, "listings")
-    named = listing_graph(listings).nodes["Neighborhood"].dropna()
+    named = listing_graph(listings).nodes["Neighborhood"].where(F.isnotnull("neighborhood_name"))
     sized = listings.where(F.col("bedrooms") == bedrooms).drop("neighborhood_name")
     placed = lookup_join(sized, named, "neighborhood_id")
     listed = placed.select("neighborhood_name", *LISTING_COLUMNS)

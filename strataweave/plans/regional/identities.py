@@ -51,7 +51,7 @@ def _with_searches(performers: DataFrame, people: DataFrame) -> DataFrame:
 
 def _candidates(performers: DataFrame, people: DataFrame) -> DataFrame:
     """One row per search and person that it finds. `folded` stays the performer's."""
-    searches = performers.select(*SEARCH, "folded").dropna().distinct()
+    searches = performers.select(*SEARCH, "folded").where(F.isnotnull("folded")).distinct()
     is_typo = F.col("name_match") == "typo"
     misspelt = searches.where(is_typo & (F.length("folded") >= SHORTEST_NAME_WITH_TYPOS))
     named = people.withColumnRenamed("folded", "wanted")

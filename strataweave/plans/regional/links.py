@@ -39,7 +39,7 @@ def shared_genre_movies(spark: SparkSession, data_dir: str, *, genre: str = "war
 def director_film_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the catalog ratings of every regional director's movies, linked by title."""
     directed = SPLITS["movie_directors"].apply(read_sheet(spark, data_dir, "movies"))
-    directed = directed.dropna().distinct().withColumnRenamed("title", "primary_title")
+    directed = directed.where(F.isnotnull("director")).distinct().toDF("primary_title", "director")
     titles = read_table(spark, data_dir, "title_basics").select("tconst", "primary_title")
     rated = (
         with_partner(titles, directed, "primary_title")

@@ -66,7 +66,7 @@ def actresses_matching_heights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def titles_by_director(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the distinct titles under each whole director text."""
-    movies = read_sheet(spark, data_dir, "movies").dropna(subset="director")
+    movies = read_sheet(spark, data_dir, "movies").where(F.isnotnull("director"))
     return movies.select("director", "title").distinct()
 
 

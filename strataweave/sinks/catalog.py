@@ -1,6 +1,7 @@
 """Names in Spark's catalog for tables that live in folders."""
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -10,7 +11,7 @@ LOAD_COLUMN = "load_id"
 def create_database(spark: SparkSession, name: str, location: str) -> None:
     """Create the database if it is absent, and refuse to adopt one that lies elsewhere."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION :path", {"path": location})
-    found = spark.catalog.getDatabase(name).locationUri
+    found = unquote(spark.catalog.getDatabase(name).locationUri)
     if found != location:
         raise ValueError(f"database {name} already exists at {found}, not at {location}")
 

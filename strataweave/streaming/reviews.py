@@ -14,7 +14,7 @@ from strataweave.streaming.runner import FILES_PER_BATCH, RollingTable
 def _key_reviews(reviews: DataFrame) -> tuple[DataFrame, DataFrame]:
     review_id = document_id("reviews")
     keyed = reviews.select(review_id.alias("id"), "*", F.lit(1).alias("versions"))
-    return keyed.dropna(subset="id"), reviews.where(review_id.isNull())
+    return keyed.where(F.isnotnull("id")), reviews.where(review_id.isNull())
 
 
 def _latest_reviews(keyed: DataFrame) -> DataFrame:

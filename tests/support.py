@@ -4,16 +4,20 @@ import math
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
 from typing import Any
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
+from strataweave.sinks.files import Files
 from strataweave.sources.tables import SCHEMAS
 
 RELATIONAL_SCHEMAS = {
@@ -106,3 +110,26 @@ def settings(spark: SparkSession, values: Mapping[str, Any]) -> Iterator[None]:
 
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+class Stopped(BaseException):
+    """Stands for the process being killed: no handler for ordinary errors gets to clean up."""
+
+
+@contextmanager
+def stopped_before_publishing(layer: str, survivals: int = 0) -> Iterator[None]:
+    """Let a layer publish `survivals` times, then stop the job when it has written the next one."""
+    create_text, calls = Files.create_text, count()
+
+    def stop(files: Files, path: str, text: str) -> None:
+        if f"/{layer}/_versions/" in path and next(calls) == survivals:
+            raise Stopped
+        create_text(files, path, text)
+
+    with patch.object(Files, "create_text", stop), pytest.raises(Stopped):
+        yield
+
+
+def snapshot(folder: str | Path) -> dict[Path, bytes]:
+    """The content of every file under a folder."""
+    return {path: path.read_bytes() for path in Path(folder).rglob("*") if path.is_file()}
