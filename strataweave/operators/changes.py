@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from strataweave.operators.census import Tables, union_all
 from strataweave.operators.integrity import ForeignKey
 from strataweave.operators.joins import lookup_join, with_partner, without_partner
+from strataweave.operators.sizes import fits_broadcast
 
 
 def _one_row(table: DataFrame) -> DataFrame:
@@ -67,12 +68,13 @@ class ChangeSet:
         unless_taken: str | None = None,
     ) -> None:
         """Add rows; omitted columns are null. Rows whose key `unless_taken` exists are refused."""
-        stored = self.tables[table]
+        stored = taken = self.tables[table]
         if not isinstance(rows, DataFrame):
             rows = typed_rows(stored, rows)
         if unless_taken:
-            # Narrowing the stored keys to the offered ones first spares them a shuffle.
-            taken = with_partner(stored.select(unless_taken), rows, unless_taken)
+            if fits_broadcast(rows):
+                # Narrowing the stored keys to a few offered ones spares them a shuffle.
+                taken = with_partner(stored, rows, unless_taken)
             rows = without_partner(rows, taken, unless_taken)
         rows = rows.to(stored.schema.toNullable())
         self._record("insert", table, rows, stored.unionByName(rows))

@@ -18,11 +18,13 @@ from strataweave.sinks.scratch import Scratch, materialize
 LEVELS_PER_MERGE = 32
 
 
-def _renamed(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
-    """Replace each node in the column by its leader, if it has one."""
-    lookup = leaders.select(F.col("node").alias(column), F.col("leader").alias("_leader"))
-    joined = lookup_join(rows, lookup, column, "left")
-    return joined.withColumn(column, F.coalesce("_leader", column)).drop("_leader")
+def _renamed(rows: DataFrame, leaders: DataFrame, *columns: str) -> DataFrame:
+    """Replace each node in the columns by its leader, if it has one."""
+    renamed = rows
+    for column in columns:
+        joined = lookup_join(renamed, leaders.toDF(column, "_leader"), column, "left", keys_like=rows)
+        renamed = joined.withColumn(column, F.coalesce("_leader", column)).drop("_leader")
+    return renamed
 
 
 def _simple(links: DataFrame) -> DataFrame:
@@ -57,16 +59,15 @@ def connected_components(memberships: DataFrame) -> DataFrame:
         while not links.isEmpty():
             leaders = scratch.materialize(_elect_leaders(links, seed=len(passes)))
             passes.append(leaders)
-            merged = _renamed(_renamed(links, "a", leaders), "b", leaders)
-            links = scratch.materialize(_simple(merged))
+            links = scratch.materialize(_simple(_renamed(links, leaders, "a", "b")))
 
         labelled = memberships.select("member").distinct().withColumn("root", F.col("member"))
         if passes:
             # Going backwards joins each pass only to the smaller ones after it.
             roots = passes.pop()
             while passes:
-                roots = _renamed(passes.pop(), "leader", roots)
-            labelled = _renamed(labelled, "root", roots)
+                roots = _renamed(passes.pop(), roots, "leader")
+            labelled = _renamed(labelled, roots, "root")
         labelled = materialize(labelled)
 
     components = labelled.groupBy("root").agg(

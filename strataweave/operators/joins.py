@@ -5,6 +5,9 @@ aggregated lookup does not, and it never splits a full join. These joins find th
 sample and spread just those: their rows are dealt over several slots, and their partners are
 copied to each slot. The sample decides where rows meet, never which rows are returned.
 
+Sampling computes the keys of a side once more. Where that would repeat an earlier join, `keys_like`
+names cheaper rows whose keys are spread in the same way.
+
 As in SQL, a null key matches nothing.
 """
 
@@ -80,7 +83,11 @@ def _spread(
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    keys_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join rows that may pile up on a key to a lookup that has few rows per key.
 
@@ -93,25 +100,21 @@ def lookup_join(
     columns = rows.columns
     if how in ("inner", "left"):
         columns = columns + [name for name in lookup.columns if name not in keys]
-    if not _is_small(rows) and not fits_broadcast(lookup) and (hot := hot_keys(rows, keys)):
+    is_shuffled = not _is_small(rows) and not fits_broadcast(lookup)
+    if is_shuffled and (hot := hot_keys(keys_like or rows, keys)):
         rows, lookup = _spread(rows, lookup, keys, hot, "_slot")
         keys = [*keys, "_slot"]
     return rows.join(lookup, keys, how).select(*columns)
 
 
-def _key_set(others: DataFrame, on: str | Sequence[str]) -> DataFrame:
-    keys = others.select(*_key_list(on))
-    return keys if _is_small(keys) else keys.distinct()
-
-
 def with_partner(rows: DataFrame, others: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """The rows whose key occurs in `others`, however often it is repeated on either side."""
-    return lookup_join(rows, _key_set(others, on), on, "semi")
+    return lookup_join(rows, others.select(*_key_list(on)).distinct(), on, "semi")
 
 
 def without_partner(rows: DataFrame, others: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """The rows whose key is null or does not occur in `others`."""
-    return lookup_join(rows, _key_set(others, on), on, "anti")
+    return lookup_join(rows, others.select(*_key_list(on)).distinct(), on, "anti")
 
 
 def not_in(rows: DataFrame, others: DataFrame, column: str) -> DataFrame:
@@ -151,10 +154,12 @@ def inner_join(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> Da
     return _spread_pairs(left, right, keys, hot_keys(left, keys), hot_keys(right, keys))
 
 
-def full_join(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataFrame:
-    """A full outer join in which either side may have hot keys, null among them."""
+def full_join(
+    left: DataFrame, right: DataFrame, on: str | Sequence[str], keys_like: DataFrame | None = None
+) -> DataFrame:
+    """A full outer join in which either side may have hot keys; `keys_like` stands for the left."""
     keys = _key_list(on)
-    left_hot, right_hot = hot_keys(left, keys), hot_keys(right, keys)
+    left_hot, right_hot = hot_keys(keys_like or left, keys), hot_keys(right, keys)
     if not left_hot and not right_hot:
         return left.join(right, keys, "full")
     return (

@@ -1,12 +1,21 @@
-"""Nesting child rows into their parent's document as ordered lists."""
+"""Nesting child rows into their parent's document as ordered lists.
+
+A document is one row, so its lists cannot grow without bound. A list that is too long is cut into
+pages, each built by its own task: the first page is embedded and the others overflow into rows of
+their own. No element is lost.
+"""
 
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strataweave.operators.census import Tables, stack, union_all
 from strataweave.operators.joins import lookup_join
 from strataweave.operators.sequences import number_within_key
+from strataweave.sinks.scratch import materialize
+
+MOST_EMBEDDED = 100_000
 
 
 @dataclass(frozen=True)
@@ -22,41 +31,84 @@ class Embedding:
     sequence: str
     element: Column
 
-    def elements_of(self, parents: DataFrame, key: str) -> DataFrame:
-        """The elements that have a parent. The others are dropped before any list is built."""
-        elements = self.children.select(
+    def elements(self, key: str) -> DataFrame:
+        return self.children.where(F.isnotnull(self.parent_key)).select(
             F.col(self.parent_key).alias(key),
             F.col(self.sequence).alias("_sequence"),
             self.element.alias("_element"),
         )
-        return lookup_join(elements, parents.select(key), key, "semi")
 
 
-def _ordered_list() -> Column:
-    return F.sort_array(F.collect_list(F.struct("_sequence", "_element")))["_element"]
+@dataclass(frozen=True)
+class Collection:
+    """`documents` has one row per `key`. `overflow` has the key, a `page` from 2, and list fields."""
 
+    key: str
+    documents: DataFrame
+    overflow: DataFrame
 
-def embed(parents: DataFrame, key: str, *embeddings: Embedding) -> DataFrame:
-    """Add each embedding to the parents, whose `key` is unique. A list without elements is null.
+    @classmethod
+    def from_tables(cls, tables: Tables, name: str, key: str = "id") -> "Collection":
+        """The collection that `as_tables` stored under a name."""
+        return cls(key, tables[name], tables[f"{name}_overflow"])
 
-    Every list is built before it is joined, so none multiplies another. A document is one row and
-    must fit in a task; use `embed_in_pages` for lists that may not.
-    """
-    documents = parents
-    for embedding in embeddings:
-        elements = embedding.elements_of(parents, key)
-        lists = elements.groupBy(key).agg(_ordered_list().alias(embedding.name))
-        documents = documents.join(lists, key, "left")
-    return documents
+    def as_tables(self, name: str) -> dict[str, DataFrame]:
+        return {name: self.documents, f"{name}_overflow": self.overflow}
+
+    def whole(self) -> DataFrame:
+        """The documents with their overflow put back, for readers that can hold the longest one."""
+        if self.overflow.isEmpty():
+            return self.documents
+        fields = self.overflow.drop(self.key, "page").columns
+        rests = [F.flatten(F.array_compact(_in_order("page", name))).alias(name) for name in fields]
+        rest = self.overflow.groupBy(self.key).agg(F.struct(*rests).alias("_rest"))
+        joined = {name: F.concat(name, F.coalesce(f"_rest.{name}", F.array())) for name in fields}
+        # These rows are few but huge, which makes them look fit for a broadcast.
+        extended = self.documents.join(rest.hint("merge"), self.key, "left")
+        return extended.withColumns(joined).select(*self.documents.columns)
 
 
-def embed_in_pages(parents: DataFrame, key: str, embedding: Embedding, page_size: int) -> DataFrame:
-    """Cut each parent's list into documents of `page_size` elements, keyed by `key` and `page`.
+def _in_order(sequence: str, element: str) -> Column:
+    return F.sort_array(F.collect_list(F.struct(sequence, element)))[element]
 
-    The pages, counted from 1, hold the whole list in order, but no task ever does.
+
+def list_pages(
+    parents: DataFrame, key: str, *embeddings: Embedding, page_size: int
+) -> dict[str, DataFrame]:
+    """For each embedding, its lists as rows of `key`, `page` from 1 and up to `page_size` elements.
+
+    The `key` of the parents is unique. Children without a parent are left out.
     """
     if page_size < 1:
         raise ValueError("a page must hold at least one element")
-    numbered = number_within_key(embedding.elements_of(parents, key), key, "_sequence")
-    page = F.ceil(F.col("position") / page_size).alias("page")
-    return numbered.groupBy(key, page).agg(_ordered_list().alias(embedding.name))
+    elements = {embedding.name: embedding.elements(key) for embedding in embeddings}
+    keys = stack({name: rows.select(key) for name, rows in elements.items()}, "_list")
+    long_lists = materialize(keys.groupBy("_list", key).count().where(F.col("count") > page_size))
+    names_of_long = long_lists.agg(F.collect_set("_list")).first()[0]
+
+    def pages_of(name: str) -> DataFrame:
+        rows = lookup_join(elements[name], parents.select(key), key, "semi")
+        paged = rows.withColumn("page", F.lit(1).cast("bigint"))
+        if name in names_of_long:
+            # Only the long lists pay for numbering their elements.
+            long_keys = long_lists.where(F.col("_list") == name).select(key)
+            numbered = number_within_key(lookup_join(rows, long_keys, key, "semi"), key, "_sequence")
+            cut = numbered.select(*rows.columns, F.ceil(F.col("position") / page_size).alias("page"))
+            paged = lookup_join(paged, long_keys, key, "anti").unionByName(cut)
+        return paged.groupBy(key, "page").agg(_in_order("_sequence", "_element").alias(name))
+
+    return {name: pages_of(name) for name in elements}
+
+
+def embed(
+    parents: DataFrame, key: str, *embeddings: Embedding, most_embedded: int = MOST_EMBEDDED
+) -> Collection:
+    """Add each embedding to the parents, whose `key` is unique. A list without elements is null.
+
+    Every list is built before it is joined, so none multiplies another.
+    """
+    lists = list_pages(parents, key, *embeddings, page_size=most_embedded).values()
+    documents = parents
+    for pages in lists:
+        documents = documents.join(pages.where("page = 1").drop("page"), key, "left")
+    return Collection(key, documents, union_all(pages.where("page > 1") for pages in lists))

@@ -40,12 +40,14 @@ def rows_at_max(rows: DataFrame, column: str) -> DataFrame:
     return rows.where(F.col(column) == rows.agg(F.max(column)).scalar())
 
 
-def latest_per_key(rows: DataFrame, key: str, sequence: str, **totals: Column) -> DataFrame:
+def latest_per_key(
+    rows: DataFrame, key: str | Sequence[str], sequence: str, **totals: Column
+) -> DataFrame:
     """For each key, the whole row with the highest `sequence`.
 
-    `totals` are aggregates over all rows of the key; they are added to the row or replace a column.
+    `totals` are aggregates over all rows of the key, which add or replace columns.
     """
-    fields = [name for name in rows.columns if name != key and name not in totals]
-    latest = F.max_by(F.struct(*fields), sequence).alias("_latest")
+    keys = [key] if isinstance(key, str) else key
+    latest = F.max_by(F.struct(*rows.drop(*keys, *totals).columns), sequence).alias("_latest")
     measures = [total.alias(name) for name, total in totals.items()]
-    return rows.groupBy(key).agg(latest, *measures).select(key, "_latest.*", *totals)
+    return rows.groupBy(*keys).agg(latest, *measures).select(*keys, "_latest.*", *totals)

@@ -18,6 +18,7 @@ from strataweave.operators.integrity import NotNull, Unique
 from strataweave.plans.appstore.store import FOREIGN_KEYS, KEYS_TO_APPS, REVIEWED_APP, open_store
 from strataweave.sinks.commits import Commit, commit_changes
 from strataweave.sinks.layers import Layer
+from strataweave.sinks.scratch import materialize
 
 UNIQUE_APP = Unique("apps", "id")
 RULES_FOR_NEW_ROWS = (
@@ -132,7 +133,7 @@ def delete_apps_cascade(
 
 def _adopt_reviewed_apps(changes: ChangeSet) -> None:
     reviews = changes.tables["reviews"].where(F.isnotnull("app_id"))
-    counts = reviews.groupBy(F.col("app_id").alias("id")).agg(F.count("*").alias("reviews_count"))
+    counts = materialize(reviews.groupBy("app_id").count().toDF("id", "reviews_count"))
     changes.insert("apps", counts.select("id"), unless_taken="id")
     changes.update_from("apps", counts, "id")
 

@@ -7,9 +7,9 @@ that is not given. A file is judged once; a repaired file needs a new name.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strataweave.operators.integrity import duplicate_rows
 from strataweave.operators.joins import lookup_join
 from strataweave.plans.appstore.store import open_store
+from strataweave.sinks.scratch import materialize
 from strataweave.sources.delimited import (
     Dialect,
     Feed,
@@ -37,15 +37,16 @@ def judge_batches(files: DataFrame, offered: DataFrame, apps: DataFrame) -> Data
     A file is refused for a 'bad_line', a 'missing_id', an 'id_taken' by a stored app, or an
     'id_repeated' anywhere among the offered rows.
     """
+    ids = materialize(offered.groupBy("id", "file_name").count())
     taken = apps.select("id", F.lit(True).alias("taken"))
-    marked = lookup_join(offered.select("file_name", "id"), taken, "id", "left")
-    marked = lookup_join(marked, duplicate_rows(offered.select("id")), "id", "left")
-    key_flaws = marked.groupBy("file_name").agg(
+    uses = ids.groupBy("id").agg(F.sum("count").alias("offers")).join(taken, "id", "left")
+    first_flaw = (
         F.when(F.bool_or(F.isnull("id")), "missing_id")
         .when(F.bool_or("taken"), "id_taken")
-        .when(F.count("copies") > 0, "id_repeated")
-        .alias("refusal")
+        .when(F.max("offers") > 1, "id_repeated")
     )
+    marked = lookup_join(ids, uses, "id", "left")
+    key_flaws = marked.groupBy("file_name").agg(first_flaw.alias("refusal"))
     refusal = F.when(F.col("bad_lines") > 0, "bad_line").otherwise(F.col("refusal"))
     return (
         files.join(key_flaws, "file_name", "left")

@@ -1,7 +1,8 @@
 """The app store as document collections: JSON lines keyed by `id`, with absent fields left out.
 
 Where several rows give the same id, the one with the highest `row_no` stands. Embedded lists keep
-the order of the source files.
+the order of the source files. The part of a list that is too long for one document is stored in the
+table `<collection>_overflow`, and the jobs return the documents with their lists whole.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from strataweave.functions.text import composite_key
 from strataweave.operators.census import Tables, count_rows
 from strataweave.operators.joins import lookup_join
-from strataweave.operators.nesting import Embedding, embed, embed_in_pages
+from strataweave.operators.nesting import Collection, Embedding, embed, list_pages
 from strataweave.operators.ranking import latest_per_key
 from strataweave.plans.appstore.store import store_tables
 from strataweave.sinks.layers import Warehouse
@@ -49,7 +50,7 @@ def _app_ids(tables: Tables) -> Embedding:
     return Embedding("app_ids", tables["apps_categories"], "category_id", "row_no", F.col("app_id"))
 
 
-def nest_apps(tables: Tables) -> DataFrame:
+def nest_apps(tables: Tables) -> Collection:
     """Each app with its benefits, reviews, categories and plans."""
     titles = keyed_rows(tables, "categories", "title").withColumnRenamed("id", "category_id")
     links = lookup_join(tables["apps_categories"], titles, "category_id")
@@ -68,12 +69,12 @@ def nest_reviews(tables: Tables) -> DataFrame:
     return keyed_rows(tables, "reviews", "app_id", "author", "rating", "posted_at")
 
 
-def nest_categories(tables: Tables) -> DataFrame:
+def nest_categories(tables: Tables) -> Collection:
     """Each category with the ids of its apps."""
     return embed(keyed_rows(tables, "categories", "title"), "id", _app_ids(tables))
 
 
-def nest_plans(tables: Tables) -> DataFrame:
+def nest_plans(tables: Tables) -> Collection:
     """Each pricing plan with the texts of its features."""
     rows = tables["pricing_plan_features"]
     features = Embedding("features", rows, "plan_id", "row_no", F.col("feature"))
@@ -88,9 +89,16 @@ def _without_id(tables: Tables, *collections: str) -> dict[str, DataFrame]:
     }
 
 
-def _store(spark: SparkSession, output_dir: str | None, collections: Tables) -> Tables:
+def _store(spark: SparkSession, output_dir: str | None, tables: Tables) -> Tables:
     with Warehouse(spark, output_dir).layer("documents").draft() as draft:
-        return draft.replace(collections, file_format="json")
+        return draft.replace(tables, file_format="json")
+
+
+def _store_whole(
+    spark: SparkSession, output_dir: str | None, name: str, collection: Collection
+) -> DataFrame:
+    written = _store(spark, output_dir, collection.as_tables(name))
+    return Collection.from_tables(written, name).whole()
 
 
 def embed_app_benefits(
@@ -98,16 +106,14 @@ def embed_app_benefits(
 ) -> DataFrame:
     """Store one document per app, with its key benefits as an ordered list of records."""
     tables = store_tables(spark, data_dir)
-    documents = embed(tables["apps"], "id", _benefits(tables))
-    return _store(spark, output_dir, {"apps": documents})["apps"]
+    return _store_whole(spark, output_dir, "apps", embed(tables["apps"], "id", _benefits(tables)))
 
 
 def assemble_app_documents(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store one complete document per app, with its benefits, reviews, categories and plans."""
-    documents = nest_apps(store_tables(spark, data_dir))
-    return _store(spark, output_dir, {"apps": documents})["apps"]
+    return _store_whole(spark, output_dir, "apps", nest_apps(store_tables(spark, data_dir)))
 
 
 def review_documents(
@@ -123,32 +129,32 @@ def category_documents(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store one document per category, with the ids of all its apps."""
-    documents = nest_categories(store_tables(spark, data_dir))
-    return _store(spark, output_dir, {"categories": documents})["categories"]
+    categories = nest_categories(store_tables(spark, data_dir))
+    return _store_whole(spark, output_dir, "categories", categories)
 
 
 def plan_documents(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store one document per pricing plan, with the texts of its features."""
-    documents = nest_plans(store_tables(spark, data_dir))
-    return _store(spark, output_dir, {"pricing_plans": documents})["pricing_plans"]
+    plans = nest_plans(store_tables(spark, data_dir))
+    return _store_whole(spark, output_dir, "pricing_plans", plans)
 
 
 def category_app_pages(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, page_size: int = PAGE_SIZE
 ) -> DataFrame:
-    """Store each category's app ids in numbered pages, for categories too big for one document."""
+    """Store each category's app ids in small numbered pages, for a client to fetch one by one."""
     tables = store_tables(spark, data_dir)
-    pages = embed_in_pages(keyed_rows(tables, "categories"), "id", _app_ids(tables), page_size)
-    return _store(spark, output_dir, {"category_pages": pages})["category_pages"]
+    lists = list_pages(keyed_rows(tables, "categories"), "id", _app_ids(tables), page_size=page_size)
+    return _store(spark, output_dir, {"category_pages": lists["app_ids"]})["category_pages"]
 
 
 def app_review_pages(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, page_size: int = PAGE_SIZE
 ) -> DataFrame:
-    """Store each app's reviews in numbered pages, for apps too busy for one document."""
+    """Store each app's reviews in small numbered pages, for a client to fetch one by one."""
     tables = store_tables(spark, data_dir)
-    pages = embed_in_pages(tables["apps"], "id", _reviews(tables), page_size)
-    return _store(spark, output_dir, {"review_pages": pages})["review_pages"]
+    lists = list_pages(tables["apps"], "id", _reviews(tables), page_size=page_size)
+    return _store(spark, output_dir, {"review_pages": lists["reviews"]})["review_pages"]
 
 
 def document_store_export(
@@ -160,10 +166,10 @@ def document_store_export(
     """
     tables = store_tables(spark, data_dir)
     collections = {
-        "apps": nest_apps(tables),
         "reviews": nest_reviews(tables),
-        "categories": nest_categories(tables),
-        "pricing_plans": nest_plans(tables),
+        **nest_apps(tables).as_tables("apps"),
+        **nest_categories(tables).as_tables("categories"),
+        **nest_plans(tables).as_tables("pricing_plans"),
     }
     written = _store(spark, output_dir, collections | _without_id(tables, *COLLECTIONS))
     return count_rows(

@@ -50,6 +50,7 @@ from strataweave.plans.films.splits import (
 from strataweave.plans.films.staging import (
     infer_dump_schemas,
     load_crew_by_position,
+    load_detected_feed,
     load_regional_csv,
     load_title_dump,
     stage_film_dumps,
@@ -73,6 +74,7 @@ __all__ = [
     "infer_dump_schemas",
     "items_with_titles",
     "load_crew_by_position",
+    "load_detected_feed",
     "load_regional_csv",
     "load_title_dump",
     "merge_rating_delivery",

@@ -52,7 +52,9 @@ def merge_titles(basics: DataFrame, alternates: DataFrame, ratings: DataFrame) -
     # Ratings join first, while there is one row per title. A stray rating keeps its id, so strays
     # spread over the next shuffle, but it lacks `has_base`, so it meets no alternate title.
     rated = full_join(titles, scores, "title_id")
-    return full_join(rated, names, ["title_id", "has_base"]).drop("title_id", "has_base")
+    keys = ["title_id", "has_base"]
+    rated_keys = titles.select(*keys).union(scores.select("title_id", has_base))
+    return full_join(rated, names, keys, keys_like=rated_keys).drop(*keys)
 
 
 def malformed_runtimes(basics: DataFrame) -> DataFrame:

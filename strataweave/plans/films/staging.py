@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from strataweave.operators.census import stack
 from strataweave.plans.films import feeds
 from strataweave.sinks.layers import Layer, Warehouse
-from strataweave.sources.delimited import Feed
+from strataweave.sources.delimited import Dialect, Feed
 from strataweave.sources.deliveries import FILE_KEY, read_delivery
-from strataweave.sources.inference import infer_schemas
+from strataweave.sources.inference import detect_feed, infer_schemas
 from strataweave.sources.intake import FILE_LOG, MAX_BAD_LINES, stage_feeds
 
 
@@ -78,3 +78,25 @@ def load_regional_csv(
 def infer_dump_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect the column names and types of each delivered film file, to spot a changed layout."""
     return infer_schemas(read_delivery(spark, data_dir), feeds.FILM_FEEDS)
+
+
+def load_detected_feed(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    feed: str = "actresses",
+    dialect: str = "comma",
+) -> DataFrame:
+    """Load any 'tab' or 'comma' feed without declaring it, under names and types found in its files.
+
+    The first load fixes the schema, and later files are checked against it.
+    """
+    layer, lines = Warehouse(spark, output_dir).layer("detected"), read_delivery(spark, data_dir)
+    known = layer.table(feed).drop("line_id", "file_name").dtypes if feed in layer else []
+    if known:
+        detected = Feed(feed, Dialect(dialect), ",".join(map(" ".join, known)))
+    else:
+        detected = detect_feed(lines, feed, Dialect(dialect))
+    stage_feeds(layer, lines, [detected])
+    return _staged_rows(layer, detected)

@@ -54,7 +54,7 @@ class Feed:
 
     name: str
     dialect: Dialect
-    schema: str
+    schema: str = ""
 
     @property
     def columns(self) -> dict[str, str]:

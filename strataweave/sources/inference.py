@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strataweave.functions.typed_text import fits_type
-from strataweave.sources.delimited import Feed, is_data_line, per_dialect, split_lines
+from strataweave.sources.delimited import Dialect, Feed, is_data_line, per_dialect, split_lines
 from strataweave.sources.deliveries import FILE_KEY
 
 # Each type holds every value of those before it.
@@ -63,3 +63,21 @@ def infer_schemas(lines: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
             F.zeroifnull(F.sum(F.when(usable, F.col("cells")))).alias("non_null"),
         )
     )
+
+
+def detect_feed(lines: DataFrame, name: str, dialect: Dialect) -> Feed:
+    """A feed whose columns are named by its first file and are wide enough for all its files.
+
+    A name that is already in use gets its position appended.
+    """
+    breadth = F.array_position(F.lit(_WIDENING_TYPES), F.col("inferred_type"))
+    widest = F.max_by("inferred_type", F.when(F.col("non_null") > 0, breadth))
+    per_file = infer_schemas(lines, [Feed(name, dialect)])
+    detected = per_file.groupBy("position").agg(F.min_by("column_name", "file_name"), widest)
+    in_use, columns = {"line_id", "file_name"}, []
+    for position, column, type_name in sorted(detected.collect()):
+        while not column or column.lower() in in_use:
+            column = f"{column}_{position}"
+        in_use.add(column.lower())
+        columns.append(f"{column} {type_name or 'string'}")
+    return Feed(name, dialect, ",".join(columns))

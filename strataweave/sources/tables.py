@@ -62,7 +62,7 @@ SHEETS = {
 
 def column_types(schema: str) -> dict[str, str]:
     """The type of each column of a flat schema, in order."""
-    return dict(column.split() for column in schema.split(","))
+    return dict(column.split() for column in schema.split(",") if column)
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -3,9 +3,12 @@
 import gzip
 from itertools import groupby
 
-from strataweave.plans import appstore, films
+from strataweave.plans import appstore, films, regional
 from strataweave.plans.films import duckdb_sql as films_sql
+from strataweave.plans.films.feeds import ACTRESSES
+from strataweave.plans.handover import export_stored_tables
 from strataweave.sources.deliveries import read_files
+from strataweave.sources.duckdb_sql import loaded_rows
 from tests.support import (
     add_rows,
     assert_matches_sql,
@@ -120,3 +123,45 @@ def test_each_batch_of_apps_gets_a_verdict(spark, hostile_dir, warehouse):
         "apps-two.csv": ("id_repeated", 0),
         "apps-twice.csv": ("id_repeated", 0),
     }
+
+
+def test_an_undeclared_feed_loads_under_its_detected_schema(spark, tmp_path, warehouse):
+    def load():
+        return films.load_detected_feed(spark, data, warehouse.location, feed="prizes")
+
+    header = 'Size(in cm),Won,WON,"1st, note",line_id'
+    files = {"prizes-0.csv": [header, "1,2,x,,"], "prizes-1.csv": ["a,b,c,d,e", "1.5,,3,,7"]}
+    data = write_tables(tmp_path, dump_lines=delivered(files))
+    assert load().dtypes[1:] == [
+        ("Size_in_cm_", "double"),
+        ("Won", "bigint"),
+        ("WON_3", "string"),
+        ("1st__note", "string"),
+        ("line_id_5", "bigint"),
+    ]
+    add_rows(tmp_path, "dump_lines", delivered({"prizes-2.csv": [header, "tall,,,,", ",4,,,"]}, 10))
+    assert_same_rows(
+        load(),
+        [(2, 1.0, 2, "x", None, None), (4, 1.5, None, "3", None, 7), (12, None, 4, None, None, None)],
+    )
+
+
+def test_detection_finds_a_layout_in_any_delivery(spark, data_dir):
+    loaded = {row.line_id for row in films.load_detected_feed(spark, data_dir).collect()}
+    declared = run_sql(data_dir, f"SELECT line_id FROM {loaded_rows(ACTRESSES)}")
+    assert loaded >= set(declared["line_id"].to_pylist())
+
+
+def test_staged_files_become_the_input_of_other_jobs(spark, tmp_path, output_dir):
+    files = {
+        "title_basics-0.tsv": ["", "tt1\tmovie\tOld", "tt1\tmovie\tRain", "\\N\tmovie\tNobody"],
+        "title_crew-0.tsv": ["", "tt1\tnm1,nm2"],
+        "movies-0.csv": ["", "1999,Rain,,,,,,", "1999,Old,,,,,,", "1999,Nobody,,,,,,"],
+    }
+    delivery = write_tables(tmp_path / "delivery", dump_lines=delivered(files))
+    films.stage_film_dumps(spark, delivery, output_dir)
+    films.load_regional_csv(spark, delivery, output_dir)
+    stored = str(tmp_path / "stored")
+    assert export_stored_tables(spark, output_dir, stored).count() == 6
+    assert_same_rows(regional.link_catalogs_by_name(spark, stored), [("movie", "Rain")])
+    assert_same_rows(films.split_directors(spark, stored), [("tt1", "nm1"), ("tt1", "nm2")])

@@ -4,7 +4,7 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
-from strataweave.operators.nesting import Embedding, embed, embed_in_pages
+from strataweave.operators.nesting import Embedding, embed, list_pages
 from strataweave.operators.ranking import latest_per_key, top_k_of_copies, top_k_per_group
 from strataweave.operators.sequences import number_in_order, number_within_key, with_previous_value
 from strataweave.session import local_rows
@@ -66,16 +66,25 @@ def test_top_k_per_group_trims_before_the_shuffle(rows):
     assert "WindowGroupLimit" in before_shuffle
 
 
-def test_embedding_keeps_order_nulls_and_childless_parents(spark, rows, events):
+@pytest.mark.parametrize("most_embedded", [1000, 50, 3])
+def test_embedding_keeps_order_nulls_and_childless_parents(spark, rows, events, most_embedded):
     parents = local_rows(spark, [("a",), ("b",), ("lonely",)], "id string")
-    values = {key: [event[2] for event in group] for key, group in by_key(events).items()}
-    documents = embed(parents, "id", Embedding("values", rows, "key", "seq", F.col("value")))
-    assert_same_rows(documents, [("a", values["a"]), ("b", values["b"]), ("lonely", None)])
+    values = Embedding("values", rows, "key", "seq", F.col("value"))
+    records = Embedding("records", rows.where("seq > 200"), "key", "seq", F.struct("seq"))
+    collection = embed(parents, "id", values, records, most_embedded=most_embedded)
+    expected = [
+        (key, [value for _, _, value in group], [(seq,) for _, seq, _ in group if seq > 200])
+        for key, group in by_key(events).items()
+        if key != "c"
+    ]
+    assert_same_rows(collection.whole(), [*expected, ("lonely", None, None)])
+    for stored in (collection.documents, collection.overflow):
+        assert stored.where(F.size("values") > most_embedded).isEmpty()
 
 
 def test_pages_hold_the_whole_list(spark, rows, events):
     parents = local_rows(spark, [("a",), ("lonely",)], "id string")
     values = [event[2] for event in by_key(events)["a"]]
     expected = [("a", at // 7 + 1, values[at : at + 7]) for at in range(0, len(values), 7)]
-    pages = embed_in_pages(parents, "id", Embedding("values", rows, "key", "seq", F.col("value")), 7)
-    assert_same_rows(pages, expected)
+    embedding = Embedding("values", rows, "key", "seq", F.col("value"))
+    assert_same_rows(list_pages(parents, "id", embedding, page_size=7)["values"], expected)
