@@ -49,7 +49,7 @@ def fold_name(name: Column | str) -> Column:
     unaccented = F.translate(
         lower_text(name), "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values())
     )
-    plain = F.when(_is_ascii(name), F.lower(name)).otherwise(unaccented)
     # Marks are vowels in many scripts, so only the block of Latin accents is dropped.
-    letters = F.regexp_replace(plain, r"[^\p{L}\p{M}\p{N}]|\p{InCombiningDiacriticalMarks}", "")
-    return F.nullif(letters, F.lit(""))
+    not_letters = r"[^\p{L}\p{M}\p{N}]|\p{InCombiningDiacriticalMarks}"
+    quickly = F.when(_is_ascii(name), F.regexp_replace(F.lower(name), "[^a-z0-9]+", ""))
+    return F.nullif(quickly.otherwise(F.regexp_replace(unaccented, not_letters, "")), F.lit(""))

@@ -5,81 +5,23 @@ aggregated lookup does not, and it never splits a full join. These joins find th
 sample and spread just those: their rows are dealt over several slots, and their partners are
 copied to each slot. The sample decides where rows meet, never which rows are returned.
 
-Sampling computes the keys of a side once more. Where that would repeat an earlier join, `keys_like`
-names cheaper rows whose keys are spread in the same way.
-
 As in SQL, a null key matches nothing.
 """
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strataweave.operators.sizes import broadcast_limit, fits_broadcast, scanned_bytes
-from strataweave.session import local_rows, shuffle_tasks
-
-SAMPLE_BYTES = 8 << 20
-LEAST_SAMPLE_FRACTION = 1e-4
-SLOTS_PER_TASK = 2
-
-
-def _key_list(on: str | Sequence[str]) -> list[str]:
-    return [on] if isinstance(on, str) else list(on)
+from strataweave.operators.sizes import fits_broadcast, is_small
+from strataweave.operators.skew import HotKeys
 
 
-def _is_small(rows: DataFrame) -> bool:
-    """Whether the rows come from so little input that one task could take them all."""
-    return scanned_bytes(rows) <= max(broadcast_limit(rows.sparkSession), 0)
-
-
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """The hash of each key that would overload a task, with the number of slots it needs.
-
-    A key is hot if it outgrows one slot, so there are fewer hot keys than slots.
-    """
-    if _is_small(rows):
-        return {}
-    slots = SLOTS_PER_TASK * shuffle_tasks(rows.sparkSession)
-    fraction = min(1.0, max(SAMPLE_BYTES / scanned_bytes(rows), LEAST_SAMPLE_FRACTION))
-    sample = rows.select(*keys).sample(fraction, seed=0).select(F.xxhash64(*keys).alias("key"))
-    counts = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(slots + 1))
-    total = counts.pop(None, 0)
-    return {
-        key: math.ceil(count * slots / total)
-        for key, count in counts.items()
-        if count * slots > total
-    }
-
-
-def _with_slot_count(rows: DataFrame, keys: Sequence[str], hot: dict[int, int]) -> DataFrame:
-    if not hot:
-        return rows.withColumn("_slots", F.lit(1))
-    needs = local_rows(rows.sparkSession, list(hot.items()), "_hash bigint, _slots int")
-    hashed = rows.withColumn("_hash", F.xxhash64(*keys))
-    return hashed.join(F.broadcast(needs), "_hash", "left").fillna({"_slots": 1}).drop("_hash")
-
-
-def with_slot(
-    rows: DataFrame, keys: Sequence[str], slot: str, hot: dict[int, int] | None = None
-) -> DataFrame:
-    """Add the column `slot`, which divides the rows of a hot key and is 0 for all others."""
-    counted = _with_slot_count(rows, keys, hot_keys(rows, keys) if hot is None else hot)
-    # Unlike a random number, the partition number is the same when a lost task is run again.
-    # Unlike a hash of the row, it separates identical rows.
-    return counted.withColumn(slot, F.spark_partition_id() % F.col("_slots")).drop("_slots")
-
-
-def _spread(
-    rows: DataFrame, partners: DataFrame, keys: list[str], hot: dict[int, int], slot: str
-) -> tuple[DataFrame, DataFrame]:
-    """Put each row into one slot of its key, and each partner into all of them."""
-    if rows.select(*keys).dtypes != partners.select(*keys).dtypes:
+def _join_keys(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> list[str]:
+    keys = [on] if isinstance(on, str) else list(on)
+    if any(left.schema[key].dataType != right.schema[key].dataType for key in keys):
         raise TypeError(f"the join keys {keys} must have the same types on both sides")
-    every_slot = F.explode(F.sequence(F.lit(0), F.col("_slots") - 1))
-    copied = _with_slot_count(partners, keys, hot).withColumn(slot, every_slot).drop("_slots")
-    return with_slot(rows, keys, slot, hot), copied
+    return keys
 
 
 def lookup_join(
@@ -93,28 +35,30 @@ def lookup_join(
 
     `how` is 'inner', 'left', 'semi' or 'anti'. The columns of `rows` keep their places. A lookup
     within the session's broadcast limit is left for Spark to broadcast.
+
+    Sampling computes the keys of the rows once more. Where that would repeat an earlier join,
+    `keys_like` names cheaper rows whose keys are spread in the same way.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"a lookup join cannot be {how!r}")
-    keys = _key_list(on)
-    columns = rows.columns
-    if how in ("inner", "left"):
-        columns = columns + [name for name in lookup.columns if name not in keys]
-    is_shuffled = not _is_small(rows) and not fits_broadcast(lookup)
-    if is_shuffled and (hot := hot_keys(keys_like or rows, keys)):
-        rows, lookup = _spread(rows, lookup, keys, hot, "_slot")
+    keys = _join_keys(rows, lookup, on)
+    added = [name for name in lookup.columns if name not in keys and how in ("inner", "left")]
+    columns = [*rows.columns, *added]
+    is_shuffled = not is_small(rows) and not fits_broadcast(lookup)
+    if is_shuffled and (hot := HotKeys.of(rows if keys_like is None else keys_like, keys)):
+        rows, lookup = hot.deal(rows, "_slot"), hot.copy(lookup, "_slot", "_copied")
         keys = [*keys, "_slot"]
     return rows.join(lookup, keys, how).select(*columns)
 
 
 def with_partner(rows: DataFrame, others: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """The rows whose key occurs in `others`, however often it is repeated on either side."""
-    return lookup_join(rows, others.select(*_key_list(on)).distinct(), on, "semi")
+    return lookup_join(rows, others.select(_join_keys(rows, others, on)).distinct(), on, "semi")
 
 
 def without_partner(rows: DataFrame, others: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """The rows whose key is null or does not occur in `others`."""
-    return lookup_join(rows, others.select(*_key_list(on)).distinct(), on, "anti")
+    return lookup_join(rows, others.select(_join_keys(rows, others, on)).distinct(), on, "anti")
 
 
 def not_in(rows: DataFrame, others: DataFrame, column: str) -> DataFrame:
@@ -131,39 +75,43 @@ def not_in(rows: DataFrame, others: DataFrame, column: str) -> DataFrame:
     return without_partner(rows.where(F.isnotnull(column)), others, column)
 
 
-def _spread_pairs(
-    left: DataFrame,
-    right: DataFrame,
-    keys: list[str],
-    left_hot: dict[int, int],
-    right_hot: dict[int, int],
+def _join_on_grid(
+    left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str, unique_left: bool
 ) -> DataFrame:
+    """Deal each side over slots of its own, and copy it to the slots of the other side."""
+    keys = _join_keys(left, right, on)
+    left_hot = None if unique_left else HotKeys.of(left, keys)
+    right_hot = HotKeys.of(right, keys)
+    if not left_hot and not right_hot:
+        return left.join(right, keys, how)
+
     slots = []
+    left = left.withColumn("_left_copy", F.lit(False))
+    right = right.withColumn("_right_copy", F.lit(False))
     if left_hot:
-        left, right = _spread(left, right, keys, left_hot, "_left_slot")
-        slots.append("_left_slot")
+        left, right = left_hot.deal(left, "_row"), left_hot.copy(right, "_row", "_right_copy")
+        slots.append("_row")
     if right_hot:
-        right, left = _spread(right, left, keys, right_hot, "_right_slot")
-        slots.append("_right_slot")
-    return left.join(right, keys + slots).drop(*slots)
+        right, left = right_hot.deal(right, "_column"), right_hot.copy(left, "_column", "_left_copy")
+        slots.append("_column")
+    # A row was copied because its key was seen on the other side. So a copy without a partner is
+    # no unmatched row; it only fell into an empty slot.
+    is_pair = F.isnotnull("_left_copy") & F.isnotnull("_right_copy")
+    joined = left.join(right, [*keys, *slots], how)
+    kept = joined.where(is_pair | ~F.coalesce("_left_copy", "_right_copy"))
+    return kept.drop(*slots, "_left_copy", "_right_copy")
 
 
 def inner_join(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """An inner join in which either side may have hot keys."""
-    keys = _key_list(on)
-    return _spread_pairs(left, right, keys, hot_keys(left, keys), hot_keys(right, keys))
+    return _join_on_grid(left, right, on, "inner", unique_left=False)
 
 
 def full_join(
-    left: DataFrame, right: DataFrame, on: str | Sequence[str], keys_like: DataFrame | None = None
+    left: DataFrame, right: DataFrame, on: str | Sequence[str], unique_left: bool = False
 ) -> DataFrame:
-    """A full outer join in which either side may have hot keys; `keys_like` stands for the left."""
-    keys = _key_list(on)
-    left_hot, right_hot = hot_keys(keys_like or left, keys), hot_keys(right, keys)
-    if not left_hot and not right_hot:
-        return left.join(right, keys, "full")
-    return (
-        _spread_pairs(left, right, keys, left_hot, right_hot)
-        .unionByName(without_partner(left, right, keys), allowMissingColumns=True)
-        .unionByName(without_partner(right, left, keys), allowMissingColumns=True)
-    )
+    """A full outer join in which either side may have hot keys, null among them.
+
+    `unique_left` spares sampling a left side that is known to have none.
+    """
+    return _join_on_grid(left, right, on, "full", unique_left)

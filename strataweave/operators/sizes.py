@@ -14,6 +14,11 @@ def scanned_bytes(rows: DataFrame) -> int:
     return sum(int(inputs.apply(index).stats().sizeInBytes()) for index in range(inputs.size()))
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether the rows come from so little input that one task could take them all."""
+    return scanned_bytes(rows) <= max(broadcast_limit(rows.sparkSession), 0)
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's estimate of the rows lies within the limit, so that it broadcasts them."""
     estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

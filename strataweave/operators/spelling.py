@@ -1,19 +1,22 @@
 """Finding the texts that are one typing error apart, without comparing all pairs."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strataweave.operators.sizes import fits_broadcast
+from strataweave.sinks.scratch import materialize
 
-def _variants(texts: DataFrame, column: str, cut_name: str) -> DataFrame:
-    """Each distinct text whole (cut 0) and with each one of its characters cut out."""
-    text, cut = F.col(column), F.col(cut_name)
-    shortened = F.overlay(text, F.lit(""), cut, F.lit(1))
-    return (
-        texts.select(column)
-        .distinct()
-        .withColumn(cut_name, F.explode(F.sequence(F.lit(0), F.length(text))))
-        .withColumn("variant", F.when(cut == 0, text).otherwise(shortened))
-    )
+
+def _variant(text: str, cut: str) -> Column:
+    """The text without the character at position `cut`, or whole if that is 0."""
+    return F.when(F.col(cut) == 0, F.col(text)).otherwise(F.overlay(text, F.lit(""), cut, F.lit(1)))
+
+
+def _variants(texts: DataFrame, text: str, cut: str) -> DataFrame:
+    """Each distinct text with each of its cuts, and the hash of the variant that this gives."""
+    cuts = F.explode(F.sequence(F.lit(0), F.length(text))).alias(cut)
+    with_cuts = texts.select(text).distinct().select(text, cuts)
+    return with_cuts.withColumn("variant", F.xxhash64(_variant(text, cut)))
 
 
 def one_edit_apart(left: DataFrame, left_text: str, right: DataFrame, right_text: str) -> DataFrame:
@@ -21,11 +24,12 @@ def one_edit_apart(left: DataFrame, left_text: str, right: DataFrame, right_text
 
     Two such texts agree once at most one character is cut from each, so they meet in an equi-join
     on these variants. The distinct texts that share a variant are bounded by its length times the
-    alphabet, however many rows there are.
+    alphabet, however many rows there are. `left` should be the smaller side.
     """
-    candidates = _variants(left, left_text, "left_cut").join(
-        _variants(right, right_text, "right_cut"), "variant"
-    )
+    # Spark's size estimates overlook an explode, so only written variants may be broadcast.
+    few = materialize(_variants(left, left_text, "left_cut"))
+    few = few.hint("broadcast" if fits_broadcast(few) else "merge")
+    candidates = few.join(_variants(right, right_text, "right_cut"), "variant")
     left_cut, right_cut = F.col("left_cut"), F.col("right_cut")
     added_or_lost = (left_cut == 0) | (right_cut == 0)
     changed = left_cut == right_cut
@@ -35,6 +39,7 @@ def one_edit_apart(left: DataFrame, left_text: str, right: DataFrame, right_text
     return (
         candidates.where(added_or_lost | changed | swapped)
         .where(F.col(left_text) != F.col(right_text))
+        .where(_variant(left_text, "left_cut") == _variant(right_text, "right_cut"))
         .select(left_text, right_text)
         .distinct()
     )

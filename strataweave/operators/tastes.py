@@ -9,7 +9,7 @@ import operator
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strataweave.operators.joins import lookup_join
@@ -19,8 +19,6 @@ from strataweave.sinks.scratch import Scratch, materialize
 
 # Each segment starts from this much evidence per item, spread by overall popularity.
 PRIOR_PER_ITEM = 0.5
-# Rounding hides the order in which tasks add up, so that reruns agree.
-KEPT_DIGITS = 6
 RANKS_PER_ARRAY = 4096
 
 
@@ -34,7 +32,8 @@ class Tastes:
 
 def _normalized(scores: DataFrame, names: list[str]) -> DataFrame:
     total = reduce(operator.add, map(F.col, names))
-    chances = [F.expr(f"round({name} / total, {KEPT_DIGITS}) AS {name}") for name in names]
+    # Single precision halves the shuffles, and hides the order in which tasks added up.
+    chances = [F.expr(f"float({name} / total) AS {name}") for name in names]
     return scores.withColumn("total", total).select("user", *chances)
 
 
@@ -51,11 +50,11 @@ def _first_guess(likes: DataFrame, names: list[str]) -> DataFrame:
 
 def _shared_out(likes: DataFrame, memberships: DataFrame, names: list[str]) -> DataFrame:
     """Each like with its weight divided among the segments of its user."""
-    shares = {name: F.expr(f"coalesce({name} * weight, 0)") for name in names}
+    shares = {name: F.expr(f"float(coalesce({name} * weight, 0))") for name in names}
     return lookup_join(likes, memberships, "user", "left").withColumns(shares)
 
 
-def _evidence(names: list[str], prior: float) -> list:
+def _evidence(names: list[str], prior: float) -> list[Column]:
     return [F.expr(f"sum({name}) + sum(weight) * {prior!r}D") for name in names]
 
 

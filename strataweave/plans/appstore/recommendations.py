@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strataweave.operators.joins import lookup_join
-from strataweave.operators.tastes import KEPT_DIGITS, best_unseen, fit_tastes
+from strataweave.operators.tastes import best_unseen, fit_tastes
 from strataweave.sinks.scratch import materialize
 from strataweave.sources.tables import read_table
 
@@ -63,7 +63,7 @@ def suggest_apps(
         _with_expected_rating(apps.selectExpr("id AS item", "title AS app_title"), rated)
         .join(tastes.items, "item", "left")
         .select("item", "app_title", "expected_rating", pulls)
-        .withColumn("score", F.round(F.col("pull") * _liking("expected_rating") ** 2, KEPT_DIGITS))
+        .withColumn("score", F.round(F.col("pull") * _liking("expected_rating") ** 2, 4))
         .drop("pull")
     )
 

@@ -35,10 +35,13 @@ CUTS = {
 REFINED_TABLES = ("titles", *CUTS)
 
 
-def merge_titles(basics: DataFrame, alternates: DataFrame, ratings: DataFrame) -> DataFrame:
+def merge_titles(
+    basics: DataFrame, alternates: DataFrame, ratings: DataFrame, unique_ids: bool = False
+) -> DataFrame:
     """One row per title and alternate title, with the title's rating.
 
     An alternate title or a rating without a base title keeps a row of its own, with null `tconst`.
+    `unique_ids` says that neither titles nor ratings repeat an id, as stored ones never do.
     """
     has_base = F.lit(True).alias("has_base")
     titles = basics.select(
@@ -51,10 +54,12 @@ def merge_titles(basics: DataFrame, alternates: DataFrame, ratings: DataFrame) -
     names = alternates.select("title_id", has_base, "region_code", "language_code", "title")
     # Ratings join first, while there is one row per title. A stray rating keeps its id, so strays
     # spread over the next shuffle, but it lacks `has_base`, so it meets no alternate title.
-    rated = full_join(titles, scores, "title_id")
+    if unique_ids:
+        rated = titles.join(scores, "title_id", "full")
+    else:
+        rated = full_join(titles, scores, "title_id")
     keys = ["title_id", "has_base"]
-    rated_keys = titles.select(*keys).union(scores.select("title_id", has_base))
-    return full_join(rated, names, keys, keys_like=rated_keys).drop(*keys)
+    return full_join(rated, names, keys, unique_left=unique_ids).drop(*keys)
 
 
 def malformed_runtimes(basics: DataFrame) -> DataFrame:
@@ -64,12 +69,14 @@ def malformed_runtimes(basics: DataFrame) -> DataFrame:
     return basics.where(malformed).select("tconst", runtime)
 
 
-def refine(staged: Tables, names: Sequence[str] = REFINED_TABLES) -> dict[str, DataFrame]:
+def refine(
+    staged: Tables, names: Sequence[str] = REFINED_TABLES, unique_ids: bool = False
+) -> dict[str, DataFrame]:
     """The named refined tables, from staged tables that are named after their feeds."""
 
     def build(name: str) -> DataFrame:
         if name == "titles":
-            return merge_titles(*(staged[source] for source in TITLE_SOURCES))
+            return merge_titles(*(staged[source] for source in TITLE_SOURCES), unique_ids)
         source, columns = CUTS[name]
         return staged[source].select(*columns)
 
@@ -89,7 +96,7 @@ def refine_stored(
 
     sources = {CUTS[name][0] for name in names if name in CUTS}
     sources.update(TITLE_SOURCES if "titles" in names else ())
-    return refine({source: read(source) for source in sources}, names)
+    return refine({source: read(source) for source in sources}, names, unique_ids=True)
 
 
 def refine_film_tables(
@@ -118,9 +125,9 @@ def refine_titles(
     malformed = malformed_runtimes(basics)
     if strict and (example := malformed.first()):
         raise IntegrityError(f"{example.tconst} has the runtime {example.runtime_minutes!r}")
-    tables = {"titles": merge_titles(basics, alternates, ratings), "malformed_runtimes": malformed}
+    titles = merge_titles(basics, alternates, ratings, unique_ids=True)
     with Warehouse(spark, output_dir).layer("refined").draft() as draft:
-        return draft.replace(tables)["titles"]
+        return draft.replace({"titles": titles, "malformed_runtimes": malformed})["titles"]
 
 
 def fingerprint_refined_rows(

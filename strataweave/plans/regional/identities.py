@@ -83,7 +83,7 @@ def _with_evidence(
     pairs = candidates.select("nconst", "folded").distinct()
     careers = lookup_join(credits.select("nconst", "tconst", "category"), pairs, "nconst")
     texts = titles.select("tconst", fold_name("primary_title").alias("work"))
-    careers = lookup_join(careers, texts, "tconst", "left")
+    careers = materialize(lookup_join(careers, texts, "tconst", "left", keys_like=credits))
     regional = work.select("folded", "work").distinct().withColumn("shared", F.col("work"))
     evidence = (
         lookup_join(careers, regional, ["folded", "work"], "left")
@@ -119,6 +119,7 @@ def resolve_identities(
 ) -> DataFrame:
     """One row per `sheet` and `performer_name`, with the likeliest of the catalog's people."""
     people = people.drop("known_for_titles").withColumn("folded", fold_name("primary_name"))
+    people = materialize(people)
     performers = (
         regional.where(F.col("sheet").isin("actors", "actresses") & F.isnotnull("performer_name"))
         .select("sheet", "performer_name")

@@ -5,8 +5,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strataweave.operators.joins import with_slot
 from strataweave.operators.sizes import scanned_bytes
+from strataweave.operators.skew import HotKeys
 from strataweave.sinks.layers import Layer
 
 BUCKET_BYTES = 256 << 20
@@ -33,7 +33,7 @@ def write_clustered(
     table = f"{layer.database}.{folder.rsplit('/', 1)[-1]}"
     # This is how Spark assigns buckets, so each task writes few files.
     bucket = F.pmod(F.hash(bucket_by), F.lit(buckets))
-    gathered = with_slot(rows, [bucket_by], "_slot").repartition(buckets, bucket, "_slot")
+    gathered = HotKeys.of(rows, [bucket_by]).deal(rows, "_slot").repartition(buckets, bucket, "_slot")
     writer = gathered.drop("_slot").write.format("parquet").option("path", folder)
     writer.bucketBy(buckets, bucket_by).sortBy(sort_by).saveAsTable(table)
     return layer.create_view(name, f"SELECT * FROM {table}")

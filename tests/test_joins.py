@@ -1,7 +1,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from strataweave.operators.joins import full_join, hot_keys, inner_join, lookup_join, not_in
+from strataweave.operators.joins import full_join, inner_join, lookup_join, not_in
+from strataweave.operators.skew import HotKeys
 from strataweave.session import local_rows
 from tests.support import assert_same_rows, physical_plan
 
@@ -26,8 +27,8 @@ def largest_share(rows) -> float:
 
 
 def test_only_heavy_keys_are_hot(as_if_large, skewed, lookup):
-    assert sorted(hot_keys(skewed, ["key"]).values()) == [3, 3, 6]
-    assert hot_keys(lookup, ["key"]) == {}
+    assert HotKeys.of(skewed, ["key"]).slots == {(7,): 6, (None,): 3, (-1,): 3}
+    assert not HotKeys.of(lookup, ["key"])
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
@@ -51,10 +52,11 @@ def test_a_small_lookup_is_broadcast_untouched(skewed, lookup):
 
 
 @pytest.mark.parametrize(("join", "how"), [(inner_join, "inner"), (full_join, "full")])
-def test_joins_with_hot_keys_on_both_sides(spark, as_if_large, join, how):
+@pytest.mark.parametrize("partitions", [1, 6], ids=["some slots empty", "all slots filled"])
+def test_joins_with_hot_keys_on_both_sides(spark, as_if_large, join, how, partitions):
     def side(name, own_hot_key, offset):
         key = f"CASE id % 5 WHEN 0 THEN 0 WHEN 1 THEN NULL WHEN 2 THEN {own_hot_key} ELSE id END"
-        rows = spark.range(offset, offset + 300, numPartitions=6)
+        rows = spark.range(offset, offset + 300, numPartitions=partitions)
         return rows.selectExpr(f"{key} AS key", f"id AS {name}")
 
     left, right = side("a", 203, 0), side("b", -5, 100)
