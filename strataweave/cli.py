@@ -9,6 +9,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from strataweave.jobs import Job, all_jobs, summary
+from strataweave.plans.appstore.store import import_store_files
 from strataweave.plans.handover import export_stored_tables
 from strataweave.plans.relational.imports import import_tables
 from strataweave.session import build_session
@@ -67,8 +68,8 @@ def build_parser() -> argparse.ArgumentParser:
 
     parser = argparse.ArgumentParser(prog="strataweave", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    transfers = {job.__name__: job for job in (import_database, export_stored_tables)}
-    for name, job in sorted((all_jobs() | transfers).items()):
+    transfers = (import_database, import_store_files, export_stored_tables)
+    for name, job in sorted((all_jobs() | {job.__name__: job for job in transfers}).items()):
         command = commands.add_parser(
             name, parents=[common], help=summary(job), description=inspect.getdoc(job)
         )

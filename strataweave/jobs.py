@@ -16,9 +16,8 @@ def all_jobs() -> dict[str, Job]:
     """Every job that a package of jobs exports, by its name."""
     found = pkgutil.iter_modules(plans.__path__, f"{plans.__name__}.")
     packages = [importlib.import_module(module.name) for module in found if module.ispkg]
-    return {
-        name: getattr(package, name) for package in (*packages, streaming) for name in package.__all__
-    }
+    packages.append(streaming)
+    return {name: getattr(package, name) for package in packages for name in package.__all__}
 
 
 def summary(job: Job) -> str:

@@ -1,7 +1,7 @@
 """Replaying an ordered feed of document changes as set operations.
 
 Whether a change takes effect depends only on whether its document is present. After any insert it
-is, after any remove it is not, and a replace never alters that. So each change can be judged from
+is, after any remove it is not, and a replace never alters that. So each change can be decided from
 the last insert or remove before it, without stepping through the feed.
 """
 
@@ -16,7 +16,7 @@ OPERATIONS = ("insert", "replace", "remove")
 OUTCOMES = ("applied", "refused", "without_effect")
 
 
-def judge_changes(documents: DataFrame, changes: DataFrame, key: str, sequence: str) -> DataFrame:
+def decide_changes(documents: DataFrame, changes: DataFrame, key: str, sequence: str) -> DataFrame:
     """Add the `outcome` of each change, whose column `op` is one of OPERATIONS.
 
     Inserting a present document is 'refused', replacing or removing an absent one is
@@ -36,8 +36,8 @@ def judge_changes(documents: DataFrame, changes: DataFrame, key: str, sequence:
     return traced.select(*changes.columns, outcome.alias("outcome"))
 
 
-def apply_judged(documents: DataFrame, judged: DataFrame, key: str, sequence: str) -> DataFrame:
+def apply_decided(documents: DataFrame, decided: DataFrame, key: str, sequence: str) -> DataFrame:
     """The documents after the applied changes. A changed one has only the fields of its change."""
-    final = latest_per_key(judged.where(F.col("outcome") == "applied"), key, sequence)
+    final = latest_per_key(decided.where(F.col("outcome") == "applied"), key, sequence)
     standing = final.where(F.col("op") != "remove").to(documents.schema.toNullable())
     return standing.unionByName(documents.join(final, key, "anti"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from strataweave.operators.census import Tables, union_all
 from strataweave.operators.integrity import ForeignKey
-from strataweave.operators.joins import lookup_join, with_partner, without_partner
+from strataweave.operators.joins import lookup_join, split_by_partner, with_partner, without_partner
 from strataweave.operators.sizes import fits_broadcast
 
 
@@ -118,13 +118,9 @@ class ChangeSet:
         self._record("delete", table, removed, kept)
         for key in cascade:
             if key.parent == table:
-                children, gone = self.tables[key.table], key.parent_keys(removed)
-                self._remove(
-                    key.table,
-                    with_partner(children, gone, key.column),
-                    without_partner(children, gone, key.column),
-                    [other for other in cascade if other != key],
-                )
+                gone = key.parent_keys(removed)
+                dependent, others = split_by_partner(self.tables[key.table], gone, key.column)
+                self._remove(key.table, dependent, others, [k for k in cascade if k != key])
 
     def _record(self, kind: str, table: str, affected: DataFrame, after: DataFrame) -> None:
         self.statements.append(Statement(kind, table, affected))

@@ -22,7 +22,8 @@ def _renamed(rows: DataFrame, leaders: DataFrame, *columns: str) -> DataFrame:
     """Replace each node in the columns by its leader, if it has one."""
     renamed = rows
     for column in columns:
-        joined = lookup_join(renamed, leaders.toDF(column, "_leader"), column, "left", keys_like=rows)
+        lookup = leaders.toDF(column, "_leader")
+        joined = lookup_join(renamed, lookup, column, "left", keys_like=rows)
         renamed = joined.withColumn(column, F.coalesce("_leader", column)).drop("_leader")
     return renamed
 
@@ -48,8 +49,8 @@ def connected_components(memberships: DataFrame) -> DataFrame:
     """Each `member` with its `component`, named by its smallest member, and that one's `size`.
 
     In each pass every node merges into a leader, and the links between leaders are left. A hub
-    takes in all its neighbours at once. Among equals the leaders are drawn afresh in each pass, which
-    halves a chain on average, so even long chains need only logarithmically many passes.
+    takes in all its neighbours at once. Among equals the leaders are drawn afresh in each pass,
+    which halves a chain on average, so even long chains need only logarithmically many passes.
     """
     with Scratch(memberships.sparkSession) as scratch:
         heads = memberships.groupBy("group").agg(F.min("member").alias("b"))

@@ -61,6 +61,15 @@ def without_partner(rows: DataFrame, others: DataFrame, on: str | Sequence[str])
     return lookup_join(rows, others.select(_join_keys(rows, others, on)).distinct(), on, "anti")
 
 
+def split_by_partner(
+    rows: DataFrame, others: DataFrame, on: str | Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The results of `with_partner` and of `without_partner`, for the price of one sample."""
+    found = others.select(_join_keys(rows, others, on)).distinct().withColumn("_found", F.lit(True))
+    marked = lookup_join(rows, found, on, "left")
+    return marked.where("_found").drop("_found"), marked.where(F.isnull("_found")).drop("_found")
+
+
 def not_in(rows: DataFrame, others: DataFrame, column: str) -> DataFrame:
     """SQL's `NOT IN`, which Spark itself would answer by broadcasting `others` whole.
 
@@ -92,8 +101,8 @@ def _join_on_grid(
         left, right = left_hot.deal(left, "_row"), left_hot.copy(right, "_row", "_right_copy")
         slots.append("_row")
     if right_hot:
-        right, left = right_hot.deal(right, "_column"), right_hot.copy(left, "_column", "_left_copy")
-        slots.append("_column")
+        right, left = right_hot.deal(right, "_col"), right_hot.copy(left, "_col", "_left_copy")
+        slots.append("_col")
     # A row was copied because its key was seen on the other side. So a copy without a partner is
     # no unmatched row; it only fell into an empty slot.
     is_pair = F.isnotnull("_left_copy") & F.isnotnull("_right_copy")

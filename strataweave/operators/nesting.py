@@ -41,7 +41,7 @@ class Embedding:
 
 @dataclass(frozen=True)
 class Collection:
-    """`documents` has one row per `key`. `overflow` has the key, a `page` from 2, and list fields."""
+    """`documents` has one row per `key`. `overflow` has the key, a `page` from 2 and the lists."""
 
     key: str
     documents: DataFrame
@@ -92,8 +92,9 @@ def list_pages(
         if name in names_of_long:
             # Only the long lists pay for numbering their elements.
             long_keys = long_lists.where(F.col("_list") == name).select(key)
-            numbered = number_within_key(lookup_join(rows, long_keys, key, "semi"), key, "_sequence")
-            cut = numbered.select(*rows.columns, F.ceil(F.col("position") / page_size).alias("page"))
+            of_long_lists = lookup_join(rows, long_keys, key, "semi")
+            page = F.ceil(F.col("position") / page_size).alias("page")
+            cut = number_within_key(of_long_lists, key, "_sequence").select(*rows.columns, page)
             paged = lookup_join(paged, long_keys, key, "anti").unionByName(cut)
         return paged.groupBy(key, "page").agg(_in_order("_sequence", "_element").alias(name))
 

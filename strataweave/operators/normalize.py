@@ -24,8 +24,8 @@ def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
 class ListSplit:
     """How one delimited list column becomes rows.
 
-    The characters in `strip` are deleted first. Empty and repeated items stay, and a null list gives
-    one null item, so a list with n separators always gives n + 1 rows and no key is lost.
+    The characters in `strip` are deleted first. Empty and repeated items stay, and a null list
+    gives one null item, so a list with n separators always gives n + 1 rows and no key is lost.
     """
 
     keys: Sequence[str]

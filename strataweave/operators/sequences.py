@@ -42,7 +42,7 @@ def _aggregate_earlier(
     aggregate: Callable[[Column | str], Column],
     range_width: int,
 ) -> DataFrame:
-    """Aggregate the key's earlier rows: as `_near` in the row's range, as `_far` in those before."""
+    """Aggregate the key's earlier rows: `_near` in the row's own range, `_far` in those before."""
     earlier = (Window.unboundedPreceding, -1)
     inside = Window.partitionBy(key, "_range").orderBy(sequence).rowsBetween(*earlier)
     across = Window.partitionBy(key).orderBy("_range").rowsBetween(*earlier)

@@ -26,7 +26,7 @@ class HotKeys:
 
     @classmethod
     def of(cls, rows: DataFrame, columns: Sequence[str]) -> "HotKeys":
-        """Sample the rows. A key is hot if it outgrows one slot, which bounds the number of them."""
+        """Sample the rows. A hot key outgrows one slot, so there are fewer of them than slots."""
         if is_small(rows):
             return cls(columns, {})
         slots = SLOTS_PER_TASK * shuffle_tasks(rows.sparkSession)

@@ -64,7 +64,7 @@ def _affinities(shares: DataFrame, names: list[str], prior: float) -> DataFrame:
 
 
 def _reassigned(shares: DataFrame, names: list[str], prior: float) -> DataFrame:
-    """Each user's chance of belonging to each segment, judged by the other users' likes alone."""
+    """Each user's chance of belonging to each segment, decided by the other users' likes alone."""
     sizes = shares.agg(*_evidence(names, prior)).first()
     likelihoods = [
         F.expr(f"sum(weight * ln((affinity[{index}] - {name}) / {size or 1.0!r}D))")

@@ -1,7 +1,7 @@
 """Adding delivered CSV files of apps and reviews to the store.
 
 The delivery lies in `delivery_dir`, as a table of lines or as files, or beside the stored tables if
-that is not given. A file is judged once; a repaired file needs a new name.
+that is not given. A file gets one verdict; a repaired file needs a new name.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,7 +31,7 @@ REVIEWS = Feed(
 BATCH_LOG = "app_batches"
 
 
-def judge_batches(files: DataFrame, offered: DataFrame, apps: DataFrame) -> DataFrame:
+def decide_batches(files: DataFrame, offered: DataFrame, apps: DataFrame) -> DataFrame:
     """Add to each file's summary its `refusal`, null if there is none, and its `rows_inserted`.
 
     A file is refused for a 'bad_line', a 'missing_id', an 'id_taken' by a stored app, or an
@@ -67,7 +67,7 @@ def bulk_insert_apps(
     delivered = lines_of(read_delivery(spark, delivery_dir or data_dir), [APPS])
     if (lines := unseen_lines(delivered, store, BATCH_LOG)) is not None:
         checked, offered = check_lines(lines, [APPS]), good_rows(lines, APPS)
-        verdicts = judge_batches(file_summary(checked), offered, store.table("apps"))
+        verdicts = decide_batches(file_summary(checked), offered, store.table("apps"))
         with store.draft() as draft:
             written = draft.append({BATCH_LOG: verdicts, QUARANTINE: bad_lines(checked)})
             accepted = written[BATCH_LOG].where(F.isnull("refusal")).select("file_name")

@@ -144,7 +144,8 @@ def category_app_pages(
 ) -> DataFrame:
     """Store each category's app ids in small numbered pages, for a client to fetch one by one."""
     tables = store_tables(spark, data_dir)
-    lists = list_pages(keyed_rows(tables, "categories"), "id", _app_ids(tables), page_size=page_size)
+    categories = keyed_rows(tables, "categories")
+    lists = list_pages(categories, "id", _app_ids(tables), page_size=page_size)
     return _store(spark, output_dir, {"category_pages": lists["app_ids"]})["category_pages"]
 
 

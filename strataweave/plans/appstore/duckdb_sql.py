@@ -96,10 +96,10 @@ APPS_AFTER_CHANGE_SETS = """
         FROM apps FULL JOIN (
             SELECT app_id AS id, count(*) AS stored FROM app_reviews
             WHERE app_id IS NOT NULL GROUP BY ALL) USING (id)),
-    judged AS (
+    decided AS (
         SELECT *, bool_or(title IS NULL AND stored IS NOT NULL) OVER () AS refused FROM adopted)
     SELECT * EXCLUDE (stored, refused) REPLACE (if(refused, rating, rating / 2) AS rating)
-    FROM judged WHERE refused OR title IS NOT NULL"""
+    FROM decided WHERE refused OR title IS NOT NULL"""
 
 APPS_AFTER_BULK_INSERT = f"""
     WITH offered AS (

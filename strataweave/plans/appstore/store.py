@@ -2,11 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from strataweave.operators.census import totals, union_all
+from strataweave.operators.census import count_rows, totals, union_all
 from strataweave.operators.integrity import ForeignKey
+from strataweave.session import run_together
 from strataweave.sinks.layers import Layer, Warehouse
-from strataweave.sources.tables import SHEETS, read_table, sheet_of
+from strataweave.sources.records import read_csv_records
+from strataweave.sources.tables import SCHEMAS, SHEETS, read_table, sheet_of
 
 REVIEWED_APP = ForeignKey("reviews", "app_id", "apps", "id")
 KEYS_TO_APPS = (
@@ -52,6 +55,27 @@ def app_store_load(spark: SparkSession, data_dir: str, output_dir: str | None =
     return totals({name: per_distinct_row(name) for name in store.seed})
 
 
+def import_store_files(
+    spark: SparkSession, files_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Replace the store by a CSV export of its seven tables, and count the rows that arrived.
+
+    A table comes as `<table>.csv` or as several files `<table>-<anything>.csv`, without `row_no`.
+    """
+    schemas = {"apps": SCHEMAS["apps"], "reviews": SCHEMAS["app_reviews"], **SHEETS["app_details"]}
+
+    def read(table: str) -> DataFrame:
+        schema = StructType.fromDDL(schemas[table])
+        exported = StructType([column for column in schema if column.name != "row_no"])
+        records = read_csv_records(spark, f"{files_dir}/{table}{{,-*}}.csv", exported)
+        # Interleaving keeps the row numbers unique over all tables.
+        row_no = F.col("position") * len(schemas) + list(schemas).index(table)
+        return records.withColumn("row_no", row_no).to(schema)
+
+    with Warehouse(spark, output_dir).layer("app_store").draft() as draft:
+        return count_rows(row_count=draft.replace(run_together(spark, read, list(schemas))))
+
+
 def app_foreign_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every row that breaks one of the seven foreign keys, once for each key it breaks."""
     tables = store_tables(spark, data_dir)

@@ -22,7 +22,8 @@ def first_rows(query: str, order: str, limit: int) -> str:
 def first_rows_per(group: str, query: str, order: str, limit: int) -> str:
     """The first rows of each group of a query, led by the group and their `position`."""
     return f"""
-        SELECT {group}, (row_number() OVER (PARTITION BY {group} ORDER BY {order}))::INT AS position,
+        SELECT {group},
+               (row_number() OVER (PARTITION BY {group} ORDER BY {order}))::INT AS position,
                * EXCLUDE ({group})
         FROM ({query})
         QUALIFY position <= {limit}"""

@@ -159,7 +159,7 @@ PARSED_CHARACTERS = r"""
         SELECT *, if(json_valid(characters) AND NOT regexp_matches(characters, ',\s*\]\s*$'),
                      characters, 'null') AS list
         FROM title_principals),
-    judged AS (
+    decided AS (
         SELECT *,
                CASE WHEN characters IS NULL THEN 'missing'
                     WHEN json_type(list) <> 'ARRAY' THEN 'invalid'
@@ -171,7 +171,7 @@ PARSED_CHARACTERS = r"""
     SELECT tconst, ordering, nconst, if(status = 'ok', place, NULL)::INT AS position,
            character_name, status
     FROM (SELECT *, unnest(names) AS character_name, generate_subscripts(names, 1) AS place
-          FROM judged)"""
+          FROM decided)"""
 
 # Audits
 

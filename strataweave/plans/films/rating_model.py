@@ -43,8 +43,13 @@ def title_traits() -> Column:
     return F.concat(plain, F.transform(genres, lambda genre: F.concat(kind, genre)))
 
 
+def _on_scale(rating: Column) -> Column:
+    return F.least(F.greatest(rating, F.lit(LOWEST_RATING)), F.lit(HIGHEST_RATING))
+
+
 def fit_rating(train: DataFrame) -> Column:
     """Fit `average_rating` to `traits`, and return the estimate as an expression of `traits`."""
+    train = train.withColumn("average_rating", _on_scale(F.col("average_rating")))
     rows, lowest, highest = train.agg(
         F.count("*"), F.min("average_rating"), F.max("average_rating")
     ).first()
@@ -69,7 +74,7 @@ def fit_rating(train: DataFrame) -> Column:
             F.lit(round(model.intercept, WEIGHT_DIGITS)),
             lambda total, trait: total + F.coalesce(weights[trait], F.lit(0.0)),
         )
-    return F.least(F.greatest(estimate, F.lit(LOWEST_RATING)), F.lit(HIGHEST_RATING))
+    return _on_scale(estimate)
 
 
 def held_out_errors(estimated: DataFrame) -> dict[str, float | None]:
@@ -103,8 +108,7 @@ def predict_title_ratings(
     )
     with Scratch(spark) as scratch, Warehouse(spark, output_dir).layer("models").draft() as draft:
         titles = scratch.materialize(labelled)
-        is_finite = F.abs("average_rating") < float("inf")
-        estimate = fit_rating(titles.where((F.col("role") == "train") & is_finite))
+        estimate = fit_rating(titles.where("role = 'train' AND NOT isnan(average_rating)"))
         estimated = titles.withColumn("predicted_rating", estimate).drop("traits")
         written = draft.replace({"predicted_ratings": estimated})["predicted_ratings"]
         draft.report = held_out_errors(written)

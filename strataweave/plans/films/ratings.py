@@ -63,7 +63,7 @@ def merge_rating_delivery(
     lines = read_delivery(spark, delivery_dir or data_dir)
     with layer.draft() as draft:
         if received := receive_feeds(draft, lines, [TITLE_RATINGS]):
-            latest = latest_per_key(received[name].where(F.isnotnull("tconst")), "tconst", "line_id")
+            latest = latest_per_key(received[name].where(has_field("tconst")), "tconst", "line_id")
             stored = layer.table(name).select(*TITLE_RATINGS.columns)
             draft.replace({name: upsert(stored, latest, "tconst")})
     return layer.table(name)

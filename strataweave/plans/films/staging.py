@@ -88,7 +88,7 @@ def load_detected_feed(
     feed: str = "actresses",
     dialect: str = "comma",
 ) -> DataFrame:
-    """Load any 'tab' or 'comma' feed without declaring it, under names and types found in its files.
+    """Load any 'tab' or 'comma' feed undeclared, under the names and types found in its files.
 
     The first load fixes the schema, and later files are checked against it.
     """

@@ -51,7 +51,9 @@ def export_stored_tables(spark: SparkSession, warehouse_dir: str, data_dir: str)
     `data_dir` must not hold any of these tables yet.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    held = {name: rows for layer in LAYERS for name, rows in warehouse.layer(layer).tables().items()}
+    held = {}
+    for layer in LAYERS:
+        held |= warehouse.layer(layer).tables()
     tables = as_stored_tables(held)
     if not tables:
         raise ValueError(f"{warehouse_dir} holds no staged or changed tables")

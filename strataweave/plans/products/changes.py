@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from strataweave.functions.json_text import text_object
 from strataweave.functions.matching import differs, equals, one_of
-from strataweave.operators.change_feed import OPERATIONS, OUTCOMES, apply_judged, judge_changes
+from strataweave.operators.change_feed import OPERATIONS, OUTCOMES, apply_decided, decide_changes
 from strataweave.operators.changes import ChangeSet
 from strataweave.operators.normalize import with_computed_once
 from strataweave.sinks.commits import commit_changes
@@ -55,14 +55,14 @@ def apply_product_changes(
         products = layer.table("products")
         changes, unusable = parse_changes(lines)
         logs = {
-            CHANGE_LOG: judge_changes(products, changes, "product_id", "line_id"),
+            CHANGE_LOG: decide_changes(products, changes, "product_id", "line_id"),
             QUARANTINE: unusable,
             FILE_LOG: lines.select(*FILE_KEY).distinct(),
         }
         with layer.draft() as draft:
-            judged = draft.append(logs)[CHANGE_LOG]
-            draft.replace({"products": apply_judged(products, judged, "product_id", "line_id")})
-            counts = judged.groupBy("outcome").count().collect()
+            decided = draft.append(logs)[CHANGE_LOG]
+            draft.replace({"products": apply_decided(products, decided, "product_id", "line_id")})
+            counts = decided.groupBy("outcome").count().collect()
             draft.report = dict.fromkeys(OUTCOMES, 0) | dict(counts)
     return layer.table("products")
 

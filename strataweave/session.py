@@ -27,7 +27,8 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session tuned for these jobs. They give the same results in any other session."""
-    builder = SparkSession.builder.appName("strataweave").config(map=SETTINGS | dict(settings or {}))
+    builder = SparkSession.builder.appName("strataweave")
+    builder = builder.config(map=SETTINGS | dict(settings or {}))
     spark = (builder.master(master) if master else builder).getOrCreate()
     context = spark.sparkContext
     if is_local(spark) and not context.getConf().contains("spark.sql.shuffle.partitions"):

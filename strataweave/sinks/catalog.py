@@ -1,5 +1,6 @@
 """Names in Spark's catalog for tables that live in folders."""
 
+import zlib
 from collections.abc import Sequence
 from urllib.parse import unquote
 
@@ -16,13 +17,20 @@ def create_database(spark: SparkSession, name: str, location: str) -> None:
         raise ValueError(f"database {name} already exists at {found}, not at {location}")
 
 
-def _forget_table(spark: SparkSession, table: str) -> None:
-    if not spark.catalog.tableExists(table):
-        return
-    # Dropping a managed table would delete its files.
-    if spark.catalog.getTable(table).tableType != "EXTERNAL":
-        raise ValueError(f"{table} exists and is not an external table")
-    spark.sql(f"DROP TABLE {table}")
+def _ensure_table(spark: SparkSession, table: str, layout: str, location: str) -> bool:
+    """Create the table unless it exists with this layout. Returns whether it was created."""
+    comment = f"layout {zlib.crc32(layout.encode()):08x}"
+    if spark.catalog.tableExists(table):
+        found = spark.catalog.getTable(table)
+        # Dropping a managed table would delete its files.
+        if found.tableType != "EXTERNAL":
+            raise ValueError(f"{table} exists and is not an external table")
+        if found.description == comment:
+            return False
+        spark.sql(f"DROP TABLE {table}")
+    create = f"CREATE TABLE {table} {layout} COMMENT '{comment}' LOCATION :path"
+    spark.sql(create, {"path": location})
+    return True
 
 
 def name_table(
@@ -37,11 +45,12 @@ def name_table(
 
     A table of several loads is partitioned by load, and shows the load of each row.
     """
-    _forget_table(spark, table)
-    create = f"CREATE TABLE {table} ({schema}) USING {file_format}"
+    layout = f"({schema}) USING {file_format}"
     if len(loads) == 1:
-        spark.sql(f"{create} LOCATION :path", {"path": f"{folder}/{LOAD_COLUMN}={loads[0]}"})
-        return
-    spark.sql(f"{create} PARTITIONED BY ({LOAD_COLUMN} STRING) LOCATION :path", {"path": folder})
-    partitions = " ".join(f"PARTITION ({LOAD_COLUMN} = '{load}')" for load in loads)
-    spark.sql(f"ALTER TABLE {table} ADD {partitions}")
+        location = f"{folder}/{LOAD_COLUMN}={loads[0]}"
+        if not _ensure_table(spark, table, layout, location):
+            spark.sql(f"ALTER TABLE {table} SET LOCATION :path", {"path": location})
+    else:
+        _ensure_table(spark, table, f"{layout} PARTITIONED BY ({LOAD_COLUMN} STRING)", folder)
+        partitions = " ".join(f"PARTITION ({LOAD_COLUMN} = '{load}')" for load in loads)
+        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {partitions}")

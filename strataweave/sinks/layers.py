@@ -65,7 +65,7 @@ class Warehouse:
     def layer(self, name: str, seed: Mapping[str, DataFrame] | None = None) -> "Layer":
         """Open a layer, creating it if absent.
 
-        `seed` holds the tables it starts from. They are read where they lie until they first change.
+        `seed` holds the tables it starts from. Each is read where it lies until it first changes.
         """
         return Layer(self.spark, f"{self.location}/{name}", self.database(name), seed or {})
 

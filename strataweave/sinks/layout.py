@@ -33,7 +33,8 @@ def write_clustered(
     table = f"{layer.database}.{folder.rsplit('/', 1)[-1]}"
     # This is how Spark assigns buckets, so each task writes few files.
     bucket = F.pmod(F.hash(bucket_by), F.lit(buckets))
-    gathered = HotKeys.of(rows, [bucket_by]).deal(rows, "_slot").repartition(buckets, bucket, "_slot")
-    writer = gathered.drop("_slot").write.format("parquet").option("path", folder)
+    dealt = HotKeys.of(rows, [bucket_by]).deal(rows, "_slot")
+    gathered = dealt.repartition(buckets, bucket, "_slot").drop("_slot")
+    writer = gathered.write.format("parquet").option("path", folder)
     writer.bucketBy(buckets, bucket_by).sortBy(sort_by).saveAsTable(table)
     return layer.create_view(name, f"SELECT * FROM {table}")

@@ -114,7 +114,7 @@ def split_lines(lines: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
 
 
 def check_lines(lines: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
-    """Judge the lines of the feeds in one pass.
+    """Check the lines of the feeds in one pass.
 
     A bad line gets the first `reason` that applies: 'quoting', 'field_count', or 'bad_value' with
     the position of its `bad_field`. `is_short` marks the good lines that lack trailing fields.
@@ -131,8 +131,8 @@ def check_lines(lines: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
         "bad_field": F.when(F.col("reason") == "bad_value", F.col("bad_field")),
         "is_short": is_good & (F.size("fields") < _per_feed(feeds, Feed.width)),
     }
-    judged = split_lines(lines, feeds).withColumns(findings).withColumn("reason", reason)
-    return judged.withColumns(verdict)
+    decided = split_lines(lines, feeds).withColumns(findings).withColumn("reason", reason)
+    return decided.withColumns(verdict)
 
 
 def bad_lines(checked: DataFrame) -> DataFrame:

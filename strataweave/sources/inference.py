@@ -37,9 +37,14 @@ def infer_schemas(lines: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     def is_named(field: Column) -> Column:
         return per_dialect(feeds, lambda dialect: dialect.value(field)).isNotNull()
 
-    first_lines = split_lines(lines.where("line_no = 1 AND line != ''"), feeds)
+    first_line = F.min_by("line", "line_id").alias("line")
+    first_lines = lines.where("line_no = 1").groupBy(*FILE_KEY).agg(first_line)
+    first_lines = split_lines(first_lines.where("line != ''"), feeds)
     headers = _cells(first_lines.where(F.forall("fields", is_named)), feeds).select(
-        *FILE_KEY, "index", F.col("width").alias("columns"), column_name("text").alias("column_name")
+        *FILE_KEY,
+        "index",
+        F.col("width").alias("columns"),
+        column_name("text").alias("column_name"),
     )
 
     # Summing up per line width first lets the header join a few rows per file, not every line.
@@ -55,8 +60,7 @@ def infer_schemas(lines: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     usable = F.col("width") <= F.col("columns")
     widest = F.get(F.lit(_WIDENING_TYPES), F.max(F.when(usable, F.col("breadth"))))
     return (
-        headers.distinct()
-        .join(evidence, [*FILE_KEY, "index"], "left")
+        headers.join(evidence, [*FILE_KEY, "index"], "left")
         .groupBy(*FILE_KEY, (F.col("index") + 1).alias("position"), "column_name")
         .agg(
             F.coalesce(widest, F.lit("string")).alias("inferred_type"),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strataweave.operators.joins import lookup_join
+from strataweave.operators.joins import split_by_partner
 from strataweave.operators.ranking import latest_per_key
 from strataweave.plans.appstore.documents import document_id
 from strataweave.sinks.layers import Warehouse
@@ -51,14 +51,15 @@ def stream_monthly_app_reviews(
     app_ids = read_table(spark, data_dir, "apps").select(F.col("id").alias("app_id"))
 
     def prepare(reviews: DataFrame) -> tuple[DataFrame, DataFrame]:
-        parts = lookup_join(reviews, app_ids, "app_id", "semi").select(
+        known, unknown = split_by_partner(reviews, app_ids, "app_id")
+        parts = known.select(
             "app_id",
             F.trunc("posted_at", "month").alias("month_start"),
             F.lit(1).alias("review_count"),
             F.isnotnull("rating").cast("int").alias("rated_count"),
             F.col("rating").cast("double").alias("rating_sum"),
         )
-        return parts, lookup_join(reviews, app_ids, "app_id", "anti")
+        return parts, unknown
 
     layer = Warehouse(spark, output_dir).layer("monthly_stream")
     months = RollingTable(layer, "monthly_reviews", prepare, _monthly_sums)

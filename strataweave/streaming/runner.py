@@ -57,9 +57,9 @@ class RollingTable:
             if self._loads() < self.loads_before_merge:
                 draft.append({self.name: self.merge(rows), QUARANTINE: rejected})
             else:
-                everything = union_all([rows, self.layer.table(self.name)])
-                draft.replace({self.name: self.merge(everything)})
-                draft.append({QUARANTINE: rejected})
+                rows = union_all([rows, self.layer.table(self.name)])
+                rejected = union_all([rejected, self.layer.table(QUARANTINE)])
+                draft.replace({self.name: self.merge(rows), QUARANTINE: rejected})
 
     def follow(self, stream: DataFrame) -> DataFrame:
         """Take in all that the stream has to offer, and return the table with one row per key."""

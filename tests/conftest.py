@@ -17,7 +17,7 @@ def spark(tmp_path_factory):
         {
             "spark.driver.memory": "4g",
             # On tiny tables, the JVM's optimising compiler costs more time than it saves.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.maxMetadataStringLength": "1000",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
@@ -40,7 +40,7 @@ def sample_dir(data_root) -> str:
 
 @pytest.fixture(scope="session")
 def hostile_dir(spark, tmp_path_factory) -> str:
-    return write_hostile_tables(tmp_path_factory.mktemp("hostile"), seed=1)
+    return write_hostile_tables(tmp_path_factory.mktemp("hostile"), seed=2)
 
 
 @pytest.fixture(scope="session")

@@ -19,8 +19,8 @@ PERSON_IDS = ["", *(f"nm{number}" for number in range(30))]
 APP_IDS = ["", "a 1", "a_", *(f"a{number}" for number in range(12))]
 PRODUCT_IDS = ["", *(f"p{number}" for number in range(40))]
 NAMES = ["Dara Vel", "dara vel", "Dara Vel ", "Dána", "Ｄ", "😀", "Zed", "", " ", "unknown"]
-TITLES = ["Rain", "rain", "Rain ", "Café", "Café", 'The "End"', "a,b", "", "￿", "😀"]
-GENRES = ["War", "war", " war", "DRAMA", "Épopée", "crime", "thriller", "Unknown", "", "x", "y", "z"]
+TITLES = ["Rain", "rain", "Rain ", "Café", "Cafe\u0301", 'The "End"', "a,b", "", "\uffff", "😀"]
+GENRES = ["War", "war", " war", "DRAMA", "Épopée", "crime", "thriller", "Unknown", "", *"xyz"]
 CHARACTERS = [
     *('["Self"]', '["A, B","C"]', '["\\"Old\\" [Tom]","\\u00e9\\\\"]', ' [ "a" , "a" ] ', '[""]'),
     *("[]", "[ ]", "", '["cut', "[1]", '["a",null]', '[["a"]]', '"a"', "null", '["a"] x', "['a']"),
@@ -67,7 +67,8 @@ def _film_tables(make: _Maker) -> dict[str, list]:
             person["primary_name"] = "Zed"
     return {
         "title_basics": [
-            make.record(title_type=["movie", "Movie", "short"], primary_title=TITLES, is_adult=[0, 1])
+            make.record(title_type=["movie", "Movie", "short"], primary_title=TITLES)
+            | make.record(is_adult=[0, 1])
             | make.record(start_year=[1949, 1950, 2010, 2011, 2018], runtime_minutes=runtimes)
             | {"tconst": tconst, "genres": make.comma_list(GENRES)}
             | {"directors": make.comma_list(PERSON_IDS), "writers": make.comma_list(PERSON_IDS)}
@@ -108,7 +109,7 @@ def _film_tables(make: _Maker) -> dict[str, list]:
 
 def _app_tables(make: _Maker) -> dict[str, list]:
     sheets = ["categories", "apps_categories", "key_benefits", "pricing_plan_features", "other"]
-    titles = ["Trust and security", "Premium Plan", "Premium Plan", "premium plan", "", "a\nb "]
+    titles = ["Trust and security", *["Premium Plan"] * 2, "premium plan", "", "a\nb\u2028"]
     authors = ["Ana Vel", "AnaVel", "ana vel", "Ana\tVel", "", " ", "_", "Quillmoor Yarn Depot"]
     days = [date(2020, 1, 1), date(2020, 1, 31), date(2020, 2, 29), date(1500, 3, 1)]
     return {
@@ -191,6 +192,10 @@ def _delimited_line(make: _Maker, feed: Feed, flaw_rate: float) -> str:
     return f'{line[:cut]}"{line[cut:]}' if make.random() < flaw_rate else line
 
 
+def _delimited_lines(make: _Maker, feed: Feed, count: int, flaw_rate: float) -> list[str]:
+    return [_delimited_line(make, feed, flaw_rate) for _ in range(count)]
+
+
 def _change_line(make: _Maker) -> str:
     change = make.record(op=["insert", "replace", "remove"] * 3 + ["Insert"], code=["1", "", "é"])
     change |= make.record(product_id=PRODUCT_IDS[:3] * 5 + PRODUCT_IDS[25:], brands=TITLES)
@@ -205,15 +210,15 @@ def _delivery(make: _Maker) -> list:
         header = separator.join(f"{name} (é😀)" for name in feed.columns)
         odd_header = make.choice(["", "a", f"a{separator}", f"a{separator}\\N", '"a', '"a,b",c'])
         files |= {
-            f"{feed.name}-0.txt": [header, *(_delimited_line(make, feed, 0.1) for _ in range(40)), ""],
-            f"{feed.name}-1.txt": [odd_header, *(_delimited_line(make, feed, 0.3) for _ in range(9))],
-            f"{feed.name}-2.txt": [header, *(_delimited_line(make, feed, 0) for _ in range(5))],
+            f"{feed.name}-0.txt": [header, *_delimited_lines(make, feed, 40, flaw_rate=0.1), ""],
+            f"{feed.name}-1.txt": [odd_header, *_delimited_lines(make, feed, 9, flaw_rate=0.3)],
+            f"{feed.name}-2.txt": [header, *_delimited_lines(make, feed, 5, flaw_rate=0)],
             f"{feed.name}-3.txt": [header],
         }
     batches = {"fresh": ["n1", "n2"], "taken": ["n3", "a1"], "one": ["n4", "n5"], "two": ["n5"]}
     batches |= {"twice": ["n6", "n6"], "blank": ["n7", ""]}
     for name, ids in batches.items():
-        files[f"apps-{name}.csv"] = ["header", *(f'{app_id},u,"t,""1""",,,,4.5,3' for app_id in ids)]
+        files[f"apps-{name}.csv"] = ["header", *(f'{key},u,"t,""1""",,,,4.5,3' for key in ids)]
     files["apps-bad.csv"] = ["header", "n1,only two"]
     files["unheard_of-0.csv"] = ["header", '"']
     return delivered(files)
@@ -223,7 +228,7 @@ def _relational_tables(make: _Maker) -> dict[str, list]:
     moments = [datetime(2020, 3, 8, 2, 30), datetime(1999, 12, 31, 23, 59, 59, 999_999)]
     return {
         "region": [{"r_regionkey": 0, "r_name": "North"}],
-        "nation": [{"n_nationkey": key, "n_name": f"N{key}", "n_regionkey": key} for key in range(4)],
+        "nation": [{"n_nationkey": n, "n_name": f"N{n}", "n_regionkey": n} for n in range(4)],
         "customer": [
             make.record(c_name=NAMES, c_nationkey=[0, 1, 9], c_acctbal=[0.5]) | {"c_custkey": key}
             for key in range(20)

@@ -21,6 +21,7 @@ from tests.support import (
 )
 
 CATEGORY = {"row_no": 40, "sheet": "categories", "category_id": "c"}
+TAKEN_PLAN = {"row_no": 2, "sheet": "pricing_plans", "plan_id": "plan-new"}
 
 
 def affected(report):
@@ -29,8 +30,8 @@ def affected(report):
 
 @pytest.fixture
 def changes(spark):
-    rows = local_rows(spark, [(6, 1, None), (7, 2, None), (None, 3, None)], "a int, b int, day date")
-    return ChangeSet({"t": rows})
+    rows = [(6, 1, None), (7, 2, None), (None, 3, None)]
+    return ChangeSet({"t": local_rows(spark, rows, "a int, b int, day date")})
 
 
 def test_statements_see_the_earlier_ones_and_pass_over_nulls(changes):
@@ -61,21 +62,28 @@ def test_a_cascade_reaches_grandchildren_and_spares_orphans(spark):
             "bottom": table((100, 10), (200, 20), (300, None)),
         }
     )
-    keys = [ForeignKey("bottom", "parent", "middle", "id"), ForeignKey("middle", "parent", "top", "id")]
+    keys = [
+        ForeignKey("bottom", "parent", "middle", "id"),
+        ForeignKey("middle", "parent", "top", "id"),
+    ]
     changes.delete("top", F.col("id") == 1, cascade=keys)
     left = [sorted(row.id for row in rows.collect()) for rows in changes.tables.values()]
     assert left == [[2], [20, 30], [200, 300]]
 
 
 def test_a_taken_key_refuses_only_the_insert(spark, tmp_path, warehouse):
-    orders = [{"o_orderkey": -7, "o_orderstatus": "P"}, {"o_orderkey": 1, "o_orderpriority": "5-LOW"}]
+    orders = [
+        {"o_orderkey": -7, "o_orderstatus": "P"},
+        {"o_orderkey": 1, "o_orderpriority": "5-LOW"},
+    ]
     relational.edit_table_rows(spark, write_tables(tmp_path, orders=orders), warehouse.location)
     report = warehouse.layer("sales").current.report
     assert affected(report) == [("delete", 1), ("insert", 0), ("update", 1)]
 
 
 def test_onboarding_numbers_its_rows_and_is_decided_once(spark, tmp_path, warehouse):
-    data = write_tables(tmp_path, app_details=[CATEGORY], app_reviews=[{"row_no": 7, "app_id": "?"}])
+    orphan = {"row_no": 7, "app_id": "unheard of"}
+    data = write_tables(tmp_path, app_details=[CATEGORY], app_reviews=[orphan])
     for _ in range(2):
         counts = appstore.onboard_app_atomically(spark, data, warehouse.location)
         assert_matches_sql(counts, data, appstore_sql.ONBOARDING_COUNTS)
@@ -87,10 +95,7 @@ def test_onboarding_numbers_its_rows_and_is_decided_once(spark, tmp_path, wareho
     ("tables", "rule"),
     [
         ({"apps": [{"id": "app-new"}], "app_details": [CATEGORY]}, "Unique(apps, id)"),
-        (
-            {"app_details": [CATEGORY, {"row_no": 2, "sheet": "pricing_plans", "plan_id": "plan-new"}]},
-            "Unique(pricing_plans, plan_id)",
-        ),
+        ({"app_details": [CATEGORY, TAKEN_PLAN]}, "Unique(pricing_plans, plan_id)"),
         ({}, "NotNull(apps_categories, category_id)"),
     ],
 )
@@ -147,7 +152,8 @@ def test_documents_leave_out_absent_fields(spark, tmp_path, warehouse, output_di
     )
     appstore.document_store_export(spark, data, output_dir)
     (file,) = Path(output_dir, "documents", "apps").rglob("part-*.json")
-    assert json.loads(file.read_text()) == {"id": "a", "key_benefits": [{}], "reviews": [{"rating": 5}]}
+    document = json.loads(file.read_text())
+    assert document == {"id": "a", "key_benefits": [{}], "reviews": [{"rating": 5}]}
     assert warehouse.layer("documents").table("quarantined_reviews").count() == 1
 
 
@@ -178,7 +184,8 @@ def replay_one_by_one(data_dir):
 def test_the_product_feed_equals_a_replay_one_by_one(spark, data_dir, warehouse):
     documents, tally = replay_one_by_one(data_dir)
     for _ in range(2):
-        assert_same_rows(products.apply_product_changes(spark, data_dir, warehouse.location), documents)
+        collection = products.apply_product_changes(spark, data_dir, warehouse.location)
+        assert_same_rows(collection, documents)
     layer = warehouse.layer("products")
     assert layer.current.report | {"unusable": layer.table("quarantine").count()} == dict(tally)
 

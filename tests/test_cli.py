@@ -1,7 +1,9 @@
+from pathlib import Path
+
 import pytest
 
 from strataweave.cli import build_parser, main
-from strataweave.jobs import all_jobs
+from strataweave.jobs import all_jobs, summary
 
 
 def test_help_lists_every_job():
@@ -9,6 +11,12 @@ def test_help_lists_every_job():
     assert all(name in listing for name in all_jobs())
 
 
+def test_the_readme_describes_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text()
+    for name, job in all_jobs().items():
+        assert f"`{name}` | {summary(job)}" in readme
+
+
 def test_a_job_runs_with_its_own_options(spark, sample_dir, tmp_path, capsys):
     saved = str(tmp_path / "saved")
     main(["top_rated_titles", sample_dir, "--limit", "3", "--save", saved])
@@ -20,7 +28,7 @@ def test_options_take_the_types_of_their_defaults():
     parse = build_parser().parse_args
     assert parse(["refine_titles", "in", "--strict"]).strict is True
     assert parse(["approx_frequent_keys", "in", "--share", "0.5"]).share == 0.5
-    assert parse(["products_in_categories", "in", "--categories", "a", "b"]).categories == ["a", "b"]
+    assert parse(["products_of_brand_list", "in", "--exact", "a", "b"]).exact == ["a", "b"]
 
 
 def test_saving_never_overwrites(sample_dir, tmp_path):

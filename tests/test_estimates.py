@@ -86,7 +86,8 @@ def test_ratings_beat_the_mean_without_seeing_test_labels(spark, sample_dir, tmp
 
 
 @pytest.mark.parametrize(
-    ("labels", "estimate"), [({"tt3": 5.0}, None), ({"tt1": 12.0}, 10.0), ({"tt1": 4.0, "tt2": 6.0}, 5.0)]
+    ("labels", "estimate"),
+    [({"tt3": 5.0}, None), ({"tt1": 12.0}, 10.0), ({"tt1": 4.0, "tt2": 6.0}, 5.0)],
 )
 def test_ratings_with_next_to_nothing_to_learn_from(spark, tmp_path, labels, estimate):
     data = write_tables(
@@ -102,7 +103,7 @@ def test_one_edit_apart_equals_trying_every_edit(spark):
     def edits(word):
         for at in range(len(word) + 1):
             head, tail = word[:at], word[at:]
-            yield from (head + letter + rest for letter in ("", *"abé") for rest in (tail, tail[1:]))
+            yield from (head + new + rest for new in ("", *"abé") for rest in (tail, tail[1:]))
             yield head + tail[1:2] + tail[:1] + tail[2:]
 
     words = {"".join(letters) for size in range(5) for letters in product("abé", repeat=size)}
@@ -122,8 +123,8 @@ def test_misspelt_performers_find_their_person(spark, sample_dir, tmp_path):
         return dice.choice([name, f" {name.upper()}", *(head + typo + tail for typo in typos)])
 
     people = records(sample_dir, "FROM name_basics")
-    bearers = Counter(person["primary_name"] for person in people)
-    unique = [person for person in people if person["primary_name"] and bearers[person["primary_name"]] == 1]
+    bearers = Counter(person["primary_name"] for person in people if person["primary_name"])
+    unique = [person for person in people if bearers[person["primary_name"]] == 1]
     truth = {misspell(person["primary_name"]): person["nconst"] for person in unique[:600]}
     strangers = unique[600:800]
     truth |= {person["primary_name"]: None for person in strangers}
@@ -157,7 +158,8 @@ def test_namesakes_are_told_apart_by_their_careers(spark, tmp_path):
         title_principals=[{"tconst": "tt1", "ordering": 1, "nconst": "nm2"}],
         regional_cinema=[
             *({"sheet": "actresses", "performer_name": name} for name in names),
-            {"sheet": "movies", "title": "RAIN", "release_year": 1960, "cast_names": "Ana Vel, Bo Risek"},
+            {"sheet": "movies", "title": "RAIN", "cast_names": "Ana Vel"},
+            {"sheet": "movies", "release_year": 1960, "cast_names": "unknown, Bo Risek"},
         ],
     )
     found = regional.resolve_performer_identities(spark, data)
@@ -188,7 +190,8 @@ def test_best_unseen_equals_ranking_every_item(spark, monkeypatch):
     seen = [(user, item) for user, _ in users for item in dice.sample(range(30), user)]
     expected = []
     for user, segment in users:
-        ranking = sorted((-s, item) for g, item, s in scores if g == segment and (user, item) not in seen)
+        own = [(-score, item) for group, item, score in scores if group == segment]
+        ranking = sorted(scored for scored in own if (user, scored[1]) not in seen)
         expected += [(user, n, item) for n, (_, item) in enumerate(ranking[:4], start=1)]
     found = tastes.best_unseen(
         local_rows(spark, users, "user int, segment int"),
@@ -218,7 +221,7 @@ def test_suggestions_foresee_held_out_likes_better_than_popularity(spark, sample
     suggested = {(row.author, row.app_id) for row in appstore.recommend_apps(spark, data).collect()}
 
     def liked(some):
-        return {(review["author"], review["app_id"]) for review in some if (review["rating"] or 0) >= 4}
+        return {(row["author"], row["app_id"]) for row in some if row["rating"] in (4, 5)}
 
     tried = {(review["author"], review["app_id"]) for review in known}
     ranking = [app for app, _ in Counter(app for _, app in liked(known) if app).most_common()]

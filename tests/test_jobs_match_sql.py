@@ -11,9 +11,8 @@ from tests.support import assert_matches_sql
 @pytest.fixture(scope="module")
 def comparisons(request, spark, data_dir):
     """The selected jobs run a few at a time, since on small tables each mostly waits."""
-    selected = [
-        item.callspec.params["job"] for item in request.session.items if item.module is request.module
-    ]
+    tests = [item for item in request.session.items if item.module is request.module]
+    selected = [test.callspec.params["job"] for test in tests]
 
     def compare(job):
         assert_matches_sql(job(spark, data_dir), data_dir, SQL_OF_JOB[job])

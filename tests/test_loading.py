@@ -1,9 +1,11 @@
 """Loading delivered files. The lines here, the corrupted ones too, are made up for the tests."""
 
+import csv
 import gzip
 from itertools import groupby
 
 from strataweave.plans import appstore, films, regional
+from strataweave.plans.appstore.store import import_store_files, store_tables
 from strataweave.plans.films import duckdb_sql as films_sql
 from strataweave.plans.films.feeds import ACTRESSES
 from strataweave.plans.handover import export_stored_tables
@@ -25,7 +27,8 @@ def test_tab_lines_keep_quotes_empty_fields_and_short_lines(spark, tmp_path, war
     lines = ["any header", 'tt1\t"open\t', "\\N\t\\N\t \\N", "tt3", "", "tt4\ta\tb\t"]
     data = write_tables(tmp_path, dump_lines=delivered({"title_crew-0.tsv": lines}))
     loaded = films.load_crew_by_position(spark, data, warehouse.location)
-    assert_same_rows(loaded, [(2, "tt1", '"open', ""), (3, None, None, " \\N"), (4, "tt3", None, None)])
+    expected = [(2, "tt1", '"open', ""), (3, None, None, " \\N"), (4, "tt3", None, None)]
+    assert_same_rows(loaded, expected)
     quarantine = warehouse.layer("staging").table("quarantine")
     assert_same_rows(quarantine.select("line", "reason"), [("tt4\ta\tb\t", "field_count")])
 
@@ -48,7 +51,10 @@ def test_the_budget_holds_per_file(spark, tmp_path, warehouse):
     def ratings(title, bad_lines):
         return ["header", f"{title}\t7.5\t9", *["tt0\t7,5\t9"] * bad_lines]
 
-    files = {"title_ratings-0.tsv": ratings("tt1", 10_000), "title_ratings-1.tsv": ratings("tt2", 10_001)}
+    files = {
+        "title_ratings-0.tsv": ratings("tt1", 10_000),
+        "title_ratings-1.tsv": ratings("tt2", 10_001),
+    }
     report = films.stage_film_dumps(
         spark, write_tables(tmp_path, dump_lines=delivered(files)), warehouse.location
     )
@@ -71,10 +77,9 @@ def test_lines_of_files_are_numbered_across_blocks(spark, tmp_path):
     (tmp_path / "title_crew-0.tsv").write_bytes(b"\xef\xbb\xbfx\t\r\ny\r\n")
     (tmp_path / "notes.md").write_text("not part of the delivery")
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 300}):
-        assert_same_rows(
-            read_files(spark, str(tmp_path)).select("feed", "file_name", "line_no", "line", "line_id"),
-            delivered(files),
-        )
+        lines = read_files(spark, str(tmp_path))
+    expected = delivered(files)
+    assert_same_rows(lines.select(*expected[0]), expected)
 
 
 def test_a_folder_of_files_loads_like_the_table_of_lines(spark, sample_dir, tmp_path):
@@ -142,7 +147,11 @@ def test_an_undeclared_feed_loads_under_its_detected_schema(spark, tmp_path, war
     add_rows(tmp_path, "dump_lines", delivered({"prizes-2.csv": [header, "tall,,,,", ",4,,,"]}, 10))
     assert_same_rows(
         load(),
-        [(2, 1.0, 2, "x", None, None), (4, 1.5, None, "3", None, 7), (12, None, 4, None, None, None)],
+        [
+            (2, 1.0, 2, "x", None, None),
+            (4, 1.5, None, "3", None, 7),
+            (12, None, 4, None, None, None),
+        ],
     )
 
 
@@ -165,3 +174,20 @@ def test_staged_files_become_the_input_of_other_jobs(spark, tmp_path, output_dir
     assert export_stored_tables(spark, output_dir, stored).count() == 6
     assert_same_rows(regional.link_catalogs_by_name(spark, stored), [("movie", "Rain")])
     assert_same_rows(films.split_directors(spark, stored), [("tt1", "nm1"), ("tt1", "nm2")])
+
+
+def test_a_csv_export_with_line_breaks_comes_back_in_order(spark, sample_dir, tmp_path, output_dir):
+    def in_file_order(rows):
+        ordered = rows.orderBy(rows.columns[0]).drop("row_no").collect()
+        return [[None if value == "" else value for value in row] for row in ordered]
+
+    tables = {name: in_file_order(rows) for name, rows in store_tables(spark, sample_dir).items()}
+    assert any("\n" in (description or "") for *_, description in tables["key_benefits"])
+    for name, rows in tables.items():
+        for part, records in enumerate((rows[:10], rows[10:])):
+            with open(tmp_path / f"{name}-{part}.csv", "w", newline="", encoding="utf-8") as file:
+                csv.writer(file, lineterminator="\n").writerows([range(len(rows[0])), *records])
+    import_store_files(spark, str(tmp_path), output_dir)
+    export_stored_tables(spark, output_dir, str(tmp_path / "stored"))
+    for name, rows in store_tables(spark, str(tmp_path / "stored")).items():
+        assert in_file_order(rows) == tables[name]

@@ -16,7 +16,7 @@ def events():
     """Shuffled rows of key, sequence and value, with gaps in the sequence and one dominant key."""
     dice = random.Random(3)
     numbers = dice.sample(range(-300, 300), 200)
-    return [(dice.choice("aaabc"), number, dice.choice([None, None, "x", "y"])) for number in numbers]
+    return [(dice.choice("aaabc"), seq, dice.choice([None, None, "x", "y"])) for seq in numbers]
 
 
 @pytest.fixture

@@ -64,7 +64,7 @@ def test_filters_and_column_choices_reach_the_files(spark, sample_dir, job, push
     assert pushed in scan and unread not in scan
 
 
-def test_clustered_copies_are_whole_and_join_without_a_shuffle(spark, as_if_large, tmp_path, warehouse):
+def test_clustered_copies_are_whole_and_need_no_shuffle(spark, as_if_large, tmp_path, warehouse):
     data = write_tables(
         tmp_path,
         apps=[{"id": str(number), "rating": 5.0} for number in range(100)],

@@ -28,7 +28,8 @@ def test_credit_lines_are_taken_once_across_restarts(spark, hostile_dir, tmp_pat
     for _ in range(2):
         assert_matches_sql(ingest(), hostile_dir, streaming_sql.CREDITED_CHARACTERS)
     lines = "FROM dump_lines WHERE feed = 'title_principals' AND line_no > 1 AND line <> ''"
-    skipped = f"SELECT line_id {lines} EXCEPT SELECT line_id FROM ({streaming_sql.CREDITED_CHARACTERS})"
+    taken = f"SELECT line_id FROM ({streaming_sql.CREDITED_CHARACTERS})"
+    skipped = f"SELECT line_id {lines} EXCEPT {taken}"
     quarantine = spark.read.parquet(f"{output_dir}/credit_stream/quarantine")
     assert_matches_sql(quarantine.select("line_id"), hostile_dir, skipped)
 
