@@ -2,7 +2,6 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import compress
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -26,8 +25,8 @@ def typed_values(table: DataFrame, values: Mapping[str, Any]) -> dict[str, Colum
     constants = [name for name, value in values.items() if not isinstance(value, Column | None)]
     tried = (F.lit(values[name]).try_cast(schema[name].dataType) for name in constants)
     lost = _one_row(table).select(*map(F.isnull, tried)).first()
-    for name in compress(constants, lost):
-        raise ValueError(f"{values[name]!r} does not fit {schema[name].simpleString()}")
+    if unfit := {name: values[name] for name, is_lost in zip(constants, lost) if is_lost}:
+        raise ValueError(f"these values do not fit their columns: {unfit}")
     return {name: F.lit(value).cast(schema[name].dataType) for name, value in values.items()}
 
 
@@ -54,7 +53,7 @@ class Statement:
 class ChangeSet:
     """Statements applied in order to a group of tables; each sees the earlier ones.
 
-    Only plans are built here. A condition that is null for a row leaves that row alone.
+    Nothing is written here. A condition that is null for a row leaves that row alone.
     """
 
     def __init__(self, tables: Tables):

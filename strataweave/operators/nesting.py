@@ -77,25 +77,29 @@ def list_pages(
 ) -> dict[str, DataFrame]:
     """For each embedding, its lists as rows of `key`, `page` from 1 and up to `page_size` elements.
 
-    The `key` of the parents is unique. Children without a parent are left out.
+    The `key` of the parents is unique. Children without a parent are left out. The children are
+    counted per key first, which shows the few lists that need more than one page.
     """
     if page_size < 1:
         raise ValueError("a page must hold at least one element")
     elements = {embedding.name: embedding.elements(key) for embedding in embeddings}
     keys = stack({name: rows.select(key) for name, rows in elements.items()}, "_list")
-    long_lists = materialize(keys.groupBy("_list", key).count().where(F.col("count") > page_size))
+    long_lists = keys.groupBy("_list", key).count().where(F.col("count") > page_size)
     names_of_long = long_lists.agg(F.collect_set("_list")).first()[0]
 
     def pages_of(name: str) -> DataFrame:
-        rows = lookup_join(elements[name], parents.select(key), key, "semi")
-        paged = rows.withColumn("page", F.lit(1).cast("bigint"))
+        rows, known = elements[name], parents.select(key)
+        parts = []
         if name in names_of_long:
             # Only the long lists pay for numbering their elements.
-            long_keys = long_lists.where(F.col("_list") == name).select(key)
-            of_long_lists = lookup_join(rows, long_keys, key, "semi")
+            long_keys = materialize(long_lists.where(F.col("_list") == name).select(key))
+            long = lookup_join(rows, long_keys.join(known, key, "semi"), key, "semi")
             page = F.ceil(F.col("position") / page_size).alias("page")
-            cut = number_within_key(of_long_lists, key, "_sequence").select(*rows.columns, page)
-            paged = lookup_join(paged, long_keys, key, "anti").unionByName(cut)
+            parts.append(number_within_key(long, key, "_sequence").select(*rows.columns, page))
+            rows = lookup_join(rows, long_keys, key, "anti")
+        # No key has more than a page of these rows, so a plain join stays balanced.
+        parts.append(rows.join(known, key, "semi").withColumn("page", F.lit(1).cast("bigint")))
+        paged = union_all(parts)
         return paged.groupBy(key, "page").agg(_in_order("_sequence", "_element").alias(name))
 
     return {name: pages_of(name) for name in elements}

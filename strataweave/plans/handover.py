@@ -1,10 +1,11 @@
 """Turning what a warehouse holds into a folder of stored tables, on which any job can then run."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from strataweave.functions.matching import has_field
-from strataweave.operators.census import Tables, count_rows, stack
+from strataweave.operators.census import Tables, count_rows, stack, union_all
 from strataweave.operators.ranking import latest_per_key
 from strataweave.session import run_together
 from strataweave.sinks.layers import Warehouse
@@ -26,12 +27,22 @@ KEYS = {
 STORED_NAMES = {"reviews": "app_reviews", "products": "food_products"}
 
 
+def _with_arrival(layer: Layer, name: str) -> DataFrame:
+    """A table of the layer. Loaded lines get their `arrival`, since line ids restart per folder."""
+    if "line_id" not in (rows := layer.table(name)).columns:
+        return rows
+    return union_all(
+        load.withColumn("arrival", F.struct(F.lit(number), "line_id"))
+        for number, load in enumerate(layer.loads(name))
+    )
+
+
 def as_stored_tables(held: Tables) -> dict[str, DataFrame]:
     """The stored tables that can be made of a warehouse's tables. The last line of a key stands."""
     tables = {STORED_NAMES.get(name, name): rows for name, rows in held.items()}
     for name, keys in KEYS.items():
-        if name in tables and "line_id" in tables[name].columns:
-            tables[name] = latest_per_key(tables[name].where(has_field(*keys)), keys, "line_id")
+        if name in tables and "arrival" in tables[name].columns:
+            tables[name] = latest_per_key(tables[name].where(has_field(*keys)), keys, "arrival")
     if "title_basics" in tables and "title_crew" in tables:
         crew = tables["title_crew"].select("tconst", "directors", "writers")
         tables["title_basics"] = tables["title_basics"].join(crew, "tconst", "left")
@@ -48,12 +59,13 @@ def as_stored_tables(held: Tables) -> dict[str, DataFrame]:
 def export_stored_tables(spark: SparkSession, warehouse_dir: str, data_dir: str) -> DataFrame:
     """Write a warehouse's staged and changed tables as the input of other jobs, and count them.
 
-    `data_dir` must not hold any of these tables yet.
+    `data_dir` must not hold any of these tables yet. A stacked table is written only if the
+    warehouse has all of its sheets.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     held = {}
-    for layer in LAYERS:
-        held |= warehouse.layer(layer).tables()
+    for layer in map(warehouse.layer, filter(warehouse.has_layer, LAYERS)):
+        held |= {name: _with_arrival(layer, name) for name in layer.current.tables}
     tables = as_stored_tables(held)
     if not tables:
         raise ValueError(f"{warehouse_dir} holds no staged or changed tables")

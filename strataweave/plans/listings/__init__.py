@@ -7,8 +7,8 @@ from strataweave.plans.listings.patterns import (
     host_cheapest_listings,
     hosts_per_location,
     listing_reviewers,
+    neighborhood_amenities,
     neighborhood_cheapest_listings,
-    returning_guests,
     top_amenities,
     top_neighborhoods,
 )
@@ -21,8 +21,8 @@ __all__ = [
     "host_cheapest_listings",
     "hosts_per_location",
     "listing_reviewers",
+    "neighborhood_amenities",
     "neighborhood_cheapest_listings",
-    "returning_guests",
     "top_amenities",
     "top_neighborhoods",
 ]

@@ -94,10 +94,10 @@ FIRST_USERS_OF_AMENITY = _GRAPH + first_rows(
     10,
 )
 
-RETURNING_GUESTS = f"""{_GRAPH}
-    SELECT host_id, user_id, count(DISTINCT listing_id) AS listings
-    FROM paths JOIN listings l USING (listing_id)
-    WHERE host_id IS NOT NULL GROUP BY ALL HAVING count(DISTINCT listing_id) > 1"""
+NEIGHBORHOOD_AMENITIES = """
+    SELECT neighborhood_id, amenity, count(DISTINCT listing_id) AS listing_count
+    FROM (SELECT *, unnest(amenities) AS amenity FROM listings)
+    WHERE neighborhood_id IS NOT NULL AND amenity IS NOT NULL GROUP BY ALL"""
 
 TOP_AMENITIES = _GRAPH + first_rows(
     """SELECT amenity, count(DISTINCT listing_id) AS listing_count FROM features

@@ -77,11 +77,10 @@ def amenity_reviewers(
     return top_k_of_copies(users, "paths", _by_user_name(), limit)
 
 
-def returning_guests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the users who reviewed more than one listing of the same host."""
-    paths = read_graph(spark, data_dir).paths("Host", ["HOSTS", "REVIEWS", "WROTE"])
-    listings = F.count_distinct("listing_id").alias("listings")
-    return paths.groupBy("host_id", "user_id").agg(listings).where("listings > 1")
+def neighborhood_amenities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, for each neighborhood, the listings that have each amenity."""
+    paths = read_graph(spark, data_dir).paths("Neighborhood", ["IN_NEIGHBORHOOD", "HAS"])
+    return paths.groupBy("neighborhood_id", "amenity").agg(F.count("*").alias("listing_count"))
 
 
 def top_amenities(spark: SparkSession, data_dir: str, *, limit: int = 5) -> DataFrame:

@@ -15,6 +15,8 @@ CONCURRENT_ACTIONS = 8
 
 SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Loops and layers reuse more generated classes than the 100 that Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
     # Recording the call site of every Column makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -62,6 +62,9 @@ class Warehouse:
         """The name of a layer in Spark's catalog."""
         return f"{self.name}_{layer}"
 
+    def has_layer(self, name: str) -> bool:
+        return Files(self.spark, self.location).exists(f"{self.location}/{name}")
+
     def layer(self, name: str, seed: Mapping[str, DataFrame] | None = None) -> "Layer":
         """Open a layer, creating it if absent.
 
@@ -117,6 +120,11 @@ class Layer:
         names = [*self.seed, *(version or self.current).tables]
         return {name: self.table(name, version) for name in dict.fromkeys(names)}
 
+    def loads(self, name: str) -> list[DataFrame]:
+        """The rows of a written table by the write that added them, oldest first."""
+        stored = self.current.tables[name]
+        return [self.read(name, stored | {"loads": [load]}) for load in stored["loads"]]
+
     def read(self, name: str, stored: StoredTable) -> DataFrame:
         """The rows in the listed loads of a table."""
         folders = [f"{self.location}/{name}/{LOAD_COLUMN}={load}" for load in stored["loads"]]

@@ -87,7 +87,7 @@ def _per_feed(feeds: Sequence[Feed], value: Callable[[Feed], Column | int]) -> C
     return F.coalesce(*(F.when(F.col("feed") == feed.name, value(feed)) for feed in feeds))
 
 
-def per_dialect(feeds: Sequence[Feed], value: Callable[[Dialect], Column | bool]) -> Column:
+def per_dialect(feeds: Sequence[Feed], value: Callable[[Dialect], Column]) -> Column:
     """For each line, the value that belongs to the dialect of its feed."""
     names: dict[Dialect, list[str]] = {}
     for feed in feeds:
@@ -131,8 +131,8 @@ def check_lines(lines: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
         "bad_field": F.when(F.col("reason") == "bad_value", F.col("bad_field")),
         "is_short": is_good & (F.size("fields") < _per_feed(feeds, Feed.width)),
     }
-    decided = split_lines(lines, feeds).withColumns(findings).withColumn("reason", reason)
-    return decided.withColumns(verdict)
+    checked = split_lines(lines, feeds).withColumns(findings).withColumn("reason", reason)
+    return checked.withColumns(verdict)
 
 
 def bad_lines(checked: DataFrame) -> DataFrame:

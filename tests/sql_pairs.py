@@ -101,7 +101,7 @@ SQL_OF_JOB = {
     listings.neighborhood_cheapest_listings: listings_sql.CHEAPEST_OF_NEIGHBORHOOD,
     listings.listing_reviewers: listings_sql.FIRST_USERS_OF_LISTING,
     listings.amenity_reviewers: listings_sql.FIRST_USERS_OF_AMENITY,
-    listings.returning_guests: listings_sql.RETURNING_GUESTS,
+    listings.neighborhood_amenities: listings_sql.NEIGHBORHOOD_AMENITIES,
     listings.top_amenities: listings_sql.TOP_AMENITIES,
     listings.top_neighborhoods: listings_sql.TOP_NEIGHBORHOODS,
     relational.edit_table_rows: relational_sql.EDITED_ORDERS,

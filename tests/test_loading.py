@@ -164,12 +164,14 @@ def test_detection_finds_a_layout_in_any_delivery(spark, data_dir):
 def test_staged_files_become_the_input_of_other_jobs(spark, tmp_path, output_dir):
     files = {
         "title_basics-0.tsv": ["", "tt1\tmovie\tOld", "tt1\tmovie\tRain", "\\N\tmovie\tNobody"],
-        "title_crew-0.tsv": ["", "tt1\tnm1,nm2"],
+        "title_crew-0.tsv": ["", "tt1\tnm0"],
         "movies-0.csv": ["", "1999,Rain,,,,,,", "1999,Old,,,,,,", "1999,Nobody,,,,,,"],
     }
-    delivery = write_tables(tmp_path / "delivery", dump_lines=delivered(files))
+    delivery = write_tables(tmp_path / "a", dump_lines=delivered(files))
     films.stage_film_dumps(spark, delivery, output_dir)
     films.load_regional_csv(spark, delivery, output_dir)
+    later = delivered({"title_crew-1.tsv": ["", "tt1\tnm1,nm2"]})
+    films.load_crew_by_position(spark, write_tables(tmp_path / "b", dump_lines=later), output_dir)
     stored = str(tmp_path / "stored")
     assert export_stored_tables(spark, output_dir, stored).count() == 6
     assert_same_rows(regional.link_catalogs_by_name(spark, stored), [("movie", "Rain")])
