@@ -114,17 +114,17 @@ def _matches_of_one_parent(tables: Tables, keys: Sequence[ForeignKey]) -> DataFr
         .agg((F.min("side") < 0).alias("in_parent"), *counts)
     )
     conditions = {
-        "child_rows": F.lit(True),
-        "null_rows": F.isnull("value"),
-        "matched_rows": F.isnotnull("value") & F.col("in_parent"),
-        "orphan_rows": F.isnotnull("value") & ~F.col("in_parent"),
+        "child_rows": "true",
+        "null_rows": "value IS NULL",
+        "matched_rows": "value IS NOT NULL AND in_parent",
+        "orphan_rows": "value IS NOT NULL AND NOT in_parent",
     }
     reports = [
         F.struct(
             F.lit(key.table).alias("child_table"),
             F.lit(key.column).alias("child_column"),
             *(
-                F.zeroifnull(F.sum(F.when(condition, F.col(f"rows_{side}")))).alias(name)
+                F.expr(f"zeroifnull(sum(rows_{side}) FILTER (WHERE {condition})) AS {name}")
                 for name, condition in conditions.items()
             ),
         )
