@@ -34,6 +34,16 @@ CUTS = {
 }
 REFINED_TABLES = ("titles", *CUTS)
 
+# The stored table that holds the rows of a feed, where it goes by another name.
+_STORED_IN = {"title_crew": "title_basics"}
+_STORED_IN |= dict.fromkeys(SHEETS["regional_cinema"], "regional_cinema")
+
+
+def stored_source(name: str) -> str:
+    """The stored table that a refined table other than `titles` is cut from."""
+    feed, _ = CUTS[name]
+    return _STORED_IN.get(feed, feed)
+
 
 def merge_titles(
     basics: DataFrame, alternates: DataFrame, ratings: DataFrame, unique_ids: bool = False
@@ -91,8 +101,7 @@ def refine_stored(
     def read(source: str) -> DataFrame:
         if source in SHEETS["regional_cinema"]:
             return read_sheet(spark, data_dir, source)
-        # The stored titles carry the two lists of the crew file.
-        return read_table(spark, data_dir, "title_basics" if source == "title_crew" else source)
+        return read_table(spark, data_dir, _STORED_IN.get(source, source))
 
     sources = {CUTS[name][0] for name in names if name in CUTS}
     sources.update(TITLE_SOURCES if "titles" in names else ())

@@ -1,10 +1,14 @@
-"""The nine jobs that turn a refined list column into a table with one item per row."""
+"""The nine jobs that turn a refined list column into a table with one item per row.
+
+Each treats its input folder as one batch and appends it whole. The same files are never appended
+twice, but a source that has changed in any way is a new batch.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from strataweave.operators.census import Tables, count_rows
 from strataweave.operators.normalize import ListSplit, explode_json_list
-from strataweave.plans.films.refine import refine_stored
+from strataweave.plans.films.refine import refine_stored, stored_source
 from strataweave.session import local_rows, run_together
 from strataweave.sinks.layers import Warehouse
 from strataweave.sinks.logs import log_tables
@@ -37,72 +41,71 @@ def split_stored(spark: SparkSession, data_dir: str, *names: str) -> dict[str, D
     return split_lists(refine_stored(spark, data_dir, names or list(SPLITS)))
 
 
-def _append_split(
-    spark: SparkSession, data_dir: str, output_dir: str | None, source: str, name: str
-) -> DataFrame:
+def append_split(warehouse: Warehouse, data_dir: str, name: str, logged: bool = True) -> DataFrame:
     """Append the split rows to their table and log them, once for each state of the source."""
-    layer = Warehouse(spark, output_dir).layer("split")
-    step = f"{name} from {content_stamp(spark, table_path(data_dir, source))}"
+    spark, layer = warehouse.spark, warehouse.layer("split")
+    step = f"{name} from {content_stamp(spark, table_path(data_dir, stored_source(name)))}"
     if not layer.has_finished(step):
         with layer.draft(step) as draft:
             written = draft.append(split_stored(spark, data_dir, name))
-            draft.report["log"] = log_tables(layer, written)
+            if logged:
+                draft.report["log"] = log_tables(layer, written)
     return layer.table(name)
 
 
 def split_genres(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write one row per title and lower-case genre."""
-    return _append_split(spark, data_dir, output_dir, "title_basics", "genres")
+    return append_split(Warehouse(spark, output_dir), data_dir, "genres")
 
 
 def split_directors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write one row per title and director id."""
-    return _append_split(spark, data_dir, output_dir, "title_basics", "directors")
+    return append_split(Warehouse(spark, output_dir), data_dir, "directors")
 
 
 def split_writers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write one row per title and writer id."""
-    return _append_split(spark, data_dir, output_dir, "title_basics", "writers")
+    return append_split(Warehouse(spark, output_dir), data_dir, "writers")
 
 
 def split_known_for(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write one row per person and title that the person is known for."""
-    return _append_split(spark, data_dir, output_dir, "name_basics", "known_for")
+    return append_split(Warehouse(spark, output_dir), data_dir, "known_for")
 
 
 def split_professions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write one row per person and profession."""
-    return _append_split(spark, data_dir, output_dir, "name_basics", "professions")
+    return append_split(Warehouse(spark, output_dir), data_dir, "professions")
 
 
 def split_characters(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write one row per credit and character, cutting the bracketed list at every comma."""
-    return _append_split(spark, data_dir, output_dir, "title_principals", "characters")
+    return append_split(Warehouse(spark, output_dir), data_dir, "characters")
 
 
 def split_movie_cast(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write one row per regional movie and cast name."""
-    return _append_split(spark, data_dir, output_dir, "regional_cinema", "movie_cast")
+    return append_split(Warehouse(spark, output_dir), data_dir, "movie_cast")
 
 
 def split_movie_directors(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write one row per regional movie and director name."""
-    return _append_split(spark, data_dir, output_dir, "regional_cinema", "movie_directors")
+    return append_split(Warehouse(spark, output_dir), data_dir, "movie_directors")
 
 
 def split_movie_genres(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write one row per regional movie and lower-case genre, comparable with the catalog's."""
-    return _append_split(spark, data_dir, output_dir, "regional_cinema", "movie_genres")
+    return append_split(Warehouse(spark, output_dir), data_dir, "movie_genres")
 
 
 def trial_run_on_sample(

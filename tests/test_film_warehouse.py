@@ -53,13 +53,15 @@ def test_a_split_appends_each_input_once_and_logs_it(spark, tmp_path, warehouse)
     assert logged_rows(warehouse.layer("split"), "genres") == [{"tconst": "tt2", "genres": None}]
 
 
-def test_a_view_follows_its_tables(spark, tmp_path, warehouse):
+def test_a_view_follows_its_tables_and_never_disturbs_them(spark, tmp_path, warehouse):
     first = write_tables(tmp_path / "a", title_basics=[{"tconst": "tt1", "genres": "War"}])
     second = write_tables(tmp_path / "b", title_basics=[{"tconst": "tt2", "genres": "war,News"}])
     films.view_top_genres(spark, first, warehouse.location)
+    films.split_genres(spark, first, warehouse.location)
     films.split_genres(spark, second, warehouse.location)
     view = spark.table(f"{warehouse.database('insights')}.view_top_genres")
     assert_same_rows(view, [("war", 2), ("news", 1)])
+    assert_same_rows(films.view_top_genres(spark, first, warehouse.location), view)
 
 
 def test_a_rating_at_the_mean_is_not_above_it(spark, tmp_path):
