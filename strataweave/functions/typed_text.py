@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The written form of each type. Eighteen digits always fit 64 bits.
-_FORMS = {
+WRITTEN_FORMS = {
     "bigint": r"\A-?[0-9]{1,18}\z",
     "double": r"\A-?[0-9]{1,18}(?:\.[0-9]+)?\z",
     "date": r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z",
@@ -18,7 +18,7 @@ _PADDED_INTEGER = r"\A *[+-]?[0-9]{1,18} *\z"
 
 def fits_type(text: Column, type_name: str) -> Column:
     """Whether the text is a 'bigint', 'double' or 'date' just as it stands. Null for null."""
-    well_formed = text.rlike(_FORMS[type_name])
+    well_formed = text.rlike(WRITTEN_FORMS[type_name])
     if type_name == "date":
         return F.when(well_formed, text.try_cast("date").isNotNull()).otherwise(well_formed)
     return well_formed

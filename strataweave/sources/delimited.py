@@ -4,6 +4,7 @@ Spark's CSV reader cannot tell an empty field from a null one, treats short line
 repairs broken quotes silently. Here every line is either good or has a stated reason why not.
 """
 
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from enum import Enum
@@ -11,7 +12,7 @@ from enum import Enum
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strataweave.functions.typed_text import fits_type
+from strataweave.functions.typed_text import WRITTEN_FORMS, fits_type
 from strataweave.operators.normalize import with_computed_once
 from strataweave.sources.deliveries import FILE_KEY, LINE_COLUMNS
 from strataweave.sources.tables import column_types
@@ -37,7 +38,7 @@ class Dialect(Enum):
         quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_COMMA_FIELD}),"))
         return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_COMMA_LINE), quoted)
 
-    def value(self, field: Column) -> Column:
+    def text(self, field: Column) -> Column:
         """The text that a written field stands for, or null."""
         if self is Dialect.TAB:
             return F.nullif(field, F.lit(NULL_MARKER))
@@ -63,28 +64,37 @@ class Feed:
 
     def text_at(self, index: int) -> Column:
         """The text of one field of a split line. Null if the line is too short."""
-        return self.dialect.value(F.get("fields", index))
+        return self.dialect.text(F.get("fields", index))
 
-    def width(self) -> int:
-        return len(self.columns)
+    def typed_fields(self) -> dict[int, str]:
+        """The type of each field, by index, that not every text fits."""
+        return {index: kind for index, kind in enumerate(self.columns.values()) if kind != "string"}
 
-    def is_miscounted(self) -> Column:
-        """Whether a split line has too many fields, or too few where the dialect needs all."""
-        size = F.size("fields")
-        return size > self.width() if self.dialect is Dialect.TAB else size != self.width()
+    def is_good(self) -> Column:
+        """Whether a split line has a fitting number of fields, each null or of its type."""
+        size, width = F.array_size("fields"), len(self.columns)
+        is_good = size <= width if self.dialect is Dialect.TAB else size == width
+        for index, kind in self.typed_fields().items():
+            is_good &= F.coalesce(fits_type(self.text_at(index), kind), F.lit(True))
+        return is_good
 
-    def first_malformed(self) -> Column:
-        """The position, from 1, of the first field that does not fit its type; else null."""
-        positions = [
-            F.when(~fits_type(self.text_at(index), type_name), index + 1)
-            for index, type_name in enumerate(self.columns.values())
-            if type_name != "string"
-        ]
-        return F.coalesce(*positions) if positions else F.lit(None).cast("int")
 
+def _rules_of_line(feeds: Sequence[Feed]) -> Column:
+    """The `width`, `fewest` fields and `typed` fields of each line's feed.
 
-def _per_feed(feeds: Sequence[Feed], value: Callable[[Feed], Column | int]) -> Column:
-    return F.coalesce(*(F.when(F.col("feed") == feed.name, value(feed)) for feed in feeds))
+    As data, the rules keep the generated code small. As one branch per feed and field, they would
+    make it too long for the JVM to compile.
+    """
+    rules = {
+        feed.name: {
+            "width": len(feed.columns),
+            "fewest": 0 if feed.dialect is Dialect.TAB else len(feed.columns),
+            "typed": [{"index": at, "kind": kind} for at, kind in feed.typed_fields().items()],
+        }
+        for feed in feeds
+    }
+    rule = "struct<width: int, fewest: int, typed: array<struct<index: int, kind: string>>>"
+    return F.from_json(F.lit(json.dumps(rules)), f"map<string, {rule}>")[F.col("feed")]
 
 
 def per_dialect(feeds: Sequence[Feed], value: Callable[[Dialect], Column]) -> Column:
@@ -119,20 +129,32 @@ def check_lines(lines: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     A bad line gets the first `reason` that applies: 'quoting', 'field_count', or 'bad_value' with
     the position of its `bad_field`. `is_short` marks the good lines that lack trailing fields.
     """
+
+    def is_malformed(typed: Column) -> Column:
+        field = F.get("fields", typed["index"])
+        text = per_dialect(feeds, lambda dialect: dialect.text(field))
+        fits = (F.when(typed["kind"] == kind, fits_type(text, kind)) for kind in WRITTEN_FORMS)
+        return ~F.coalesce(*fits)
+
+    size = F.array_size("fields")
+    first_malformed = F.get(F.filter("rules.typed", is_malformed), 0)["index"] + 1
     reason = (
         F.when(~F.col("is_data"), None)
         .when(F.isnull("fields"), "quoting")
-        .when(_per_feed(feeds, Feed.is_miscounted), "field_count")
+        .when(~size.between(F.col("rules.fewest"), F.col("rules.width")), "field_count")
         .when(F.isnotnull("bad_field"), "bad_value")
     )
-    is_good = F.col("is_data") & F.isnull("reason")
-    findings = {"is_data": is_data_line(), "bad_field": _per_feed(feeds, Feed.first_malformed)}
     verdict = {
         "bad_field": F.when(F.col("reason") == "bad_value", F.col("bad_field")),
-        "is_short": is_good & (F.size("fields") < _per_feed(feeds, Feed.width)),
+        "is_short": F.col("is_data") & F.isnull("reason") & (size < F.col("rules.width")),
     }
-    checked = split_lines(lines, feeds).withColumns(findings).withColumn("reason", reason)
-    return checked.withColumns(verdict)
+    return (
+        split_lines(lines, feeds)
+        .withColumn("rules", _rules_of_line(feeds))
+        .withColumns({"is_data": is_data_line(), "bad_field": first_malformed})
+        .withColumn("reason", reason)
+        .withColumns(verdict)
+    )
 
 
 def bad_lines(checked: DataFrame) -> DataFrame:
@@ -155,6 +177,5 @@ def good_rows(lines: DataFrame, feed: Feed) -> DataFrame:
         feed.text_at(index).try_cast(type_name).alias(name)
         for index, (name, type_name) in enumerate(feed.columns.items())
     ]
-    is_good = F.isnotnull("fields") & ~feed.is_miscounted() & F.isnull(feed.first_malformed())
     data = split_lines(lines.where(is_data_line()), [feed])
-    return data.where(is_good).select("line_id", "file_name", *values)
+    return data.where(feed.is_good()).select("line_id", "file_name", *values)

@@ -23,7 +23,7 @@ def _cells(lines: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     return (
         lines.select(*FILE_KEY, F.size("fields").alias("width"), "fields")
         .select(*FILE_KEY, "width", F.posexplode("fields").alias("index", "field"))
-        .withColumn("text", per_dialect(feeds, lambda dialect: dialect.value(F.col("field"))))
+        .withColumn("text", per_dialect(feeds, lambda dialect: dialect.text(F.col("field"))))
     )
 
 
@@ -35,7 +35,7 @@ def infer_schemas(lines: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     """
 
     def is_named(field: Column) -> Column:
-        return per_dialect(feeds, lambda dialect: dialect.value(field)).isNotNull()
+        return per_dialect(feeds, lambda dialect: dialect.text(field)).isNotNull()
 
     first_line = F.min_by("line", "line_id").alias("line")
     first_lines = lines.where("line_no = 1").groupBy(*FILE_KEY).agg(first_line)
