@@ -59,8 +59,10 @@ def _candidate_stretches(texts: DataFrame, search: RepeatSearch) -> DataFrame:
     emit = partial(emit_runs, width=search.min_bytes, rare_sightings=search.rare_sightings)
     same_anchor = Window.partitionBy("anchor")
     region = F.xxhash64(*_TEXT, F.floor(F.col("start") / REGION_BYTES))
+    # Which runs a task scatters depends on their order, which a repeated task must find again.
     runs = (
-        texts.mapInArrow(emit, RUN_SCHEMA)
+        texts.sortWithinPartitions(*_TEXT)
+        .mapInArrow(emit, RUN_SCHEMA)
         .select(
             *_PLACE,
             "windows",
@@ -187,6 +189,22 @@ def _covered_spans(stretches: DataFrame, firsts: DataFrame, width: int) -> DataF
     )
 
 
+def _with_spans(docs: DataFrame, search: RepeatSearch) -> DataFrame:
+    """Each document as the struct `row`, which keeps its columns from clashing, and its `spans`."""
+    identity = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID))
+    key = F.struct(identity.alias("doc_id"), text_variant(docs).alias("variant"))
+    keyed = docs.select(F.struct("*").alias("row"), key.alias("key")).select("row", "key.*")
+    texts = spread(keyed.select(*_TEXT, or_empty("row.text").cast("binary").alias("bytes")))
+    with staged_work(docs.sparkSession) as scratch:
+        stretches = scratch.materialize(_candidate_stretches(texts, search))
+        fragments = _distinct_fragments(texts, stretches, search.min_bytes)
+        block_firsts = scratch.materialize(_block_firsts(fragments, search))
+        firsts = _corpus_firsts(block_firsts, search.min_bytes)
+        spans = materialize(_covered_spans(stretches, firsts, search.min_bytes))
+    found = keyed.join(spans, list(_TEXT), "left")
+    return found.select("row", F.coalesce("spans", F.array()).alias("spans"))
+
+
 def mark_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> DataFrame:
     """The documents with `repeated_spans`: the maximal runs of bytes that repeat earlier text.
 
@@ -198,18 +216,8 @@ def mark_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> Data
     and text are one document and get the same spans; different texts under one id are ordered by
     their hashes. Texts of any length are searched whole.
     """
-    identity = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID))
-    key = F.struct(identity.alias("doc_id"), text_variant(docs).alias("variant"))
-    keyed = docs.select(F.struct("*").alias("row"), key.alias("key")).select("row", "key.*")
-    texts = spread(keyed.select(*_TEXT, or_empty("row.text").cast("binary").alias("bytes")))
-    with staged_work(docs.sparkSession) as scratch:
-        stretches = scratch.materialize(_candidate_stretches(texts, search))
-        fragments = _distinct_fragments(texts, stretches, search.min_bytes)
-        block_firsts = scratch.materialize(_block_firsts(fragments, search))
-        firsts = _corpus_firsts(block_firsts, search.min_bytes)
-        spans = materialize(_covered_spans(stretches, firsts, search.min_bytes))
-    marked = F.col("row").withField("repeated_spans", F.coalesce("spans", F.array()))
-    return keyed.join(spans, list(_TEXT), "left").select(marked.alias("row")).select("row.*")
+    marked = F.col("row").withField("repeated_spans", F.col("spans"))
+    return _with_spans(docs, search).select(marked.alias("row")).select("row.*")
 
 
 def _character_start(data: Column, offset: Column, direction: int) -> Column:
@@ -247,8 +255,8 @@ def remove_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> Da
 
     A document that loses all its text is dropped. One without spans is unchanged, even if null.
     """
-    marked = mark_repeats(docs.select("doc_id", "text", F.struct("*").alias("whole")), search)
-    is_untouched = F.size("repeated_spans") == 0
-    rest = without_spans("text", "repeated_spans").cast("string")
-    cut = F.col("whole").withField("text", F.when(is_untouched, F.col("text")).otherwise(rest))
-    return marked.where(is_untouched | (rest != "")).select(cut.alias("whole")).select("whole.*")
+    is_untouched = F.size("spans") == 0
+    rest = without_spans("row.text", "spans").cast("string")
+    cut = F.col("row").withField("text", F.when(is_untouched, F.col("row.text")).otherwise(rest))
+    remaining = _with_spans(docs, search).where(is_untouched | (rest != ""))
+    return remaining.select(cut.alias("row")).select("row.*")
