@@ -98,7 +98,7 @@ def fit_machine(
     squares = FactorizationMachine(*(np.full_like(part, 1e-3) for part in machine))
     weight_rates = training.weight_rate * _evidence(rows, labels, width)
     for _ in range(training.steps if len(labels) else 0):
-        chosen = random.integers(len(labels), size=training.batch_rows)
+        chosen = random.choice(len(labels), min(len(labels), training.batch_rows), replace=False)
         batch = rows.take(chosen)
         probabilities, others = machine._forward(batch)
         errors = probabilities - labels[chosen]
