@@ -50,11 +50,10 @@ def word_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
     return Vocabulary.from_file(Path(folder, "word_bpe_49k.json"), wordwise=True)
 
 
-def piece_manifest(pieces: DataFrame) -> DataFrame:
-    """Packed pieces with a checksum in place of their ids."""
-    checksum = F.crc32("ids").alias("ids_crc32")
-    place = ("sequence_id", "offset")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", *place)
+def with_checksums(pieces: DataFrame) -> DataFrame:
+    """Packed pieces with `ids_crc32`, by which a reader can verify their `ids`."""
+    checksum, place = F.crc32("ids").alias("ids_crc32"), ("sequence_id", "offset")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", *place, "ids")
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +87,7 @@ def packed_pieces(
 ) -> DataFrame:
     """Pack all documents into sequences of 2,048 tokens, and list where each piece lies."""
     docs = read_table(spark, data_dir, "documents")
-    return piece_manifest(pack_documents(docs, word_vocabulary(tokenizer_dir)))
+    return with_checksums(pack_documents(docs, word_vocabulary(tokenizer_dir))).drop("ids")
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str, query_every: int = 100) -> DataFrame:

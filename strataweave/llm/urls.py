@@ -9,7 +9,6 @@ under a thoroughly bad domain is blocked unseen.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,13 +32,18 @@ _PARENTS = {"suffix": "all", "domain": "suffix", "host": "domain"}
 _LEAST_WEIGHT, _MOST_WEIGHT, _UNKNOWN_WEIGHT = 2.0, 1000.0, 10.0
 
 
-class UrlRule(NamedTuple):
+@dataclass(frozen=True)
+class UrlRule:
     """A verdict, 'allow' or 'block', for a host and its subdomains under the start of a path."""
 
     verdict: str
     host: str
     path: str = "/"
 
+    def __post_init__(self) -> None:
+        if self.verdict not in ("allow", "block"):
+            raise ValueError(f"a rule cannot {self.verdict!r}")
+
     @property
     def name(self) -> str:
         return self.host + self.path
@@ -155,8 +159,6 @@ def _fitting_rule(rules: Sequence[UrlRule]) -> Column:
     found = F.lit(None).cast("struct<name: string, verdict: string>")
     dotted_host = F.concat(F.lit("."), "host")
     for rule in sorted(rules, key=lambda rule: (len(rule.name), rule.verdict)):
-        if rule.verdict not in ("allow", "block"):
-            raise ValueError(f"a rule cannot {rule.verdict!r}")
         fits = dotted_host.endswith("." + rule.host) & F.col("path").startswith(rule.path)
         stated = F.struct(F.lit(rule.name).alias("name"), F.lit(rule.verdict).alias("verdict"))
         found = F.when(fits, stated).otherwise(found)
