@@ -17,7 +17,8 @@ CLASHING_NAMES = """
     position rank row score serial shard size spans start target task variant whole a.b
 """.split()
 
-ODD_TEXTS = [None, "", " \t\n\x0b\x0c\r", "one", "One\ttwo", "a\u00a0b \x00 É é 😀\u2028İ", "x" * 5000]
+ODD_TEXTS = [None, "", " \t\n\x0b\x0c\r", "one", "One\ttwo", "a\xa0b \x00 É é 😀\u2028İ"]
+ODD_TEXTS.append("x" * 5000)
 
 
 def words_in(text: str | None) -> list[str]:
@@ -31,7 +32,8 @@ def lower_ascii(text: str | None) -> str:
 def prose(seed: int, words: int) -> str:
     """A text of invented words in which every fourth one is 'the'."""
     draw = random.Random(seed)
-    invented = ("".join(draw.choices("abcdefghijklmnopé", k=draw.randint(3, 9))) for _ in range(words))
+    lengths = (draw.randint(3, 9) for _ in range(words))
+    invented = ("".join(draw.choices("abcdefghijklmnopé", k=length)) for length in lengths)
     return " ".join("the" if at % 4 == 0 else word for at, word in enumerate(invented))
 
 

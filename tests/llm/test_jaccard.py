@@ -1,5 +1,5 @@
 import random
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pytest
@@ -61,19 +61,17 @@ def hashed(numbers):
     return np.sort(scramble(np.array(sorted(numbers), np.uint64)))
 
 
-@given(st.integers(1, 400), st.integers(0, 40), st.integers(0, 40), st.integers(50, 99), st.randoms())
+@given(*(st.integers(*ends) for ends in ((0, 2**40), (1, 400), (0, 40), (0, 40), (50, 99))))
 @settings(deadline=None, max_examples=300)
-def test_alike_sets_share_a_needed_signature_in_any_order(common, left, right, percent, draw):
-    similarity = Similarity(3, percent)
+def test_alike_sets_share_a_needed_signature_in_any_order(first, common, left, right, percent):
+    def shared(cut, twin):
+        return len(np.intersect1d(cut["signatures"], twin["signatures"]))
+
+    similarity, numbers = Similarity(3, percent), range(first, first + left + common + right)
     if left + right and similarity.reached(common, 2 * common + left + right):
-        first = draw.getrandbits(40)
-        sides = range(first, first + left + common), range(first + left, first + left + common + right)
-        one, other = (part_signatures(hashed(side), similarity) for side in sides)
-        assert any(
-            len(np.intersect1d(cut["signatures"], twin["signatures"])) > max(cut["spare"], twin["spare"])
-            for cut in one
-            for twin in other
-        )
+        sides = numbers[: left + common], numbers[left:]
+        cuts = product(*(part_signatures(hashed(side), similarity) for side in sides))
+        assert any(shared(cut, twin) > max(cut["spare"], twin["spare"]) for cut, twin in cuts)
 
 
 @pytest.mark.parametrize("universe", [30, 100_000])
@@ -91,13 +89,16 @@ def test_the_tree_loses_no_link_even_when_bits_are_shared(universe):
 
 
 def test_components_are_found_across_tasks(spark, as_if_large):
-    links = [(at, at + 1) for at in range(150)] + [(-7, at) for at in range(500, 560)] + [(900, 901)]
+    links = [(at, at + 1) for at in range(150)]
+    links += [(900, 901), *((-7, at) for at in range(500, 560))]
     with Scratch(spark) as scratch:
         found = least_connected(local_rows(spark, links, "a long, b long"), scratch, 80)
         assert dict(found.collect()) == least_linked(links)
 
 
-@pytest.mark.parametrize("similarity, block_load", [(Similarity(), 1 << 19), (Similarity(3, 90), 2000)])
+@pytest.mark.parametrize(
+    ("similarity", "block_load"), [(Similarity(), 1 << 19), (Similarity(3, 90), 2000)]
+)
 def test_components_match_brute_force(spark, as_if_large, similarity, block_load):
     texts = [*families(), *ODD_TEXTS, *ODD_TEXTS, "ONE", prose(1, 200).replace("the ", "THE\n")]
     rows = list(enumerate(texts, start=-20))

@@ -67,7 +67,8 @@ def test_equal_windows_have_equal_anchors(pieces, width):
         for at in range(start, start + windows):
             assert anchors.setdefault(texts[owner][at : at + width], anchor) == anchor
             places.append((owner, at))
-    assert places == [(n, at) for n, text in enumerate(texts) for at in range(len(text) - width + 1)]
+    counts = (len(text) - width + 1 for text in texts)
+    assert places == [(owner, at) for owner, count in enumerate(counts) for at in range(count)]
 
 
 @pytest.mark.parametrize("search", [RepeatSearch(), RepeatSearch(100, 3, 2000)])
