@@ -12,7 +12,7 @@ from strataweave.llm.jaccard import drop_near_duplicates
 from strataweave.llm.mixing import mix_sources
 from strataweave.llm.packing import pack_documents
 from strataweave.llm.quality import filter_quality
-from strataweave.llm.queries import TRAINING_MIX, cycled_weight, piece_manifest, word_vocabulary
+from strataweave.llm.queries import TRAINING_MIX, cycled_weight, with_checksums, word_vocabulary
 from strataweave.llm.repeats import remove_repeats
 from strataweave.llm.shingles import Similarity
 from strataweave.sinks.scratch import materialize
@@ -40,8 +40,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize every row, and list where each piece lies among sequences of 2,048 tokens."""
-    return piece_manifest(pack_documents(docs, word_vocabulary()))
+    """Tokenize every row, and give each piece's ids their place in a sequence of 2,048 tokens."""
+    return with_checksums(pack_documents(docs, word_vocabulary()))
 
 
 STAGES = [
