@@ -14,6 +14,7 @@ Result = TypeVar("Result")
 CONCURRENT_ACTIONS = 8
 
 SETTINGS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Loops and layers reuse more generated classes than the 100 that Spark keeps by default.
     "spark.sql.codegen.cache.maxEntries": "2000",

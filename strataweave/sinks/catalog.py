@@ -54,3 +54,6 @@ def name_table(
         _ensure_table(spark, table, f"{layout} PARTITIONED BY ({LOAD_COLUMN} STRING)", folder)
         partitions = " ".join(f"PARTITION ({LOAD_COLUMN} = '{load}')" for load in loads)
         spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {partitions}")
+        for (partition,) in spark.sql(f"SHOW PARTITIONS {table}").collect():
+            if (load := partition.removeprefix(f"{LOAD_COLUMN}=")) not in loads:
+                spark.sql(f"ALTER TABLE {table} DROP PARTITION ({LOAD_COLUMN} = '{load}')")

@@ -1,12 +1,13 @@
 """Committing a change set to a layer: validated first, published whole, and never applied twice."""
 
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from strataweave.operators.census import Tables, row_counts
+from strataweave.operators.census import Tables, row_counts, totals, union_all
 from strataweave.operators.changes import ChangeSet
 from strataweave.operators.integrity import Constraint
 from strataweave.sinks.layers import Draft, Layer
@@ -52,31 +53,37 @@ def commit_changes(
         for rule in new_row_constraints:
             if (inserted := changes.inserted(rule.table)) is not None:
                 violations.setdefault(str(rule), rule.violations(changes.tables, among=inserted))
+        broken = {rule: count for rule, count in row_counts(violations).items() if count}
         with layer.draft(change_id) as draft:
-            draft.report = _assess(changes, violations)
-            if draft.report["committed"]:
-                _write(draft, changes)
+            rewritten = {} if broken else _write(draft, changes)
+            statements = _tally(changes, layer, rewritten)
+            draft.report = {"committed": not broken, "violations": broken, "statements": statements}
     return Commit(layer, layer.current.steps[change_id])
 
 
-def _assess(changes: ChangeSet, violations: dict[str, DataFrame]) -> dict[str, Any]:
-    statements = {str(number): statement for number, statement in enumerate(changes.statements)}
-    affected = {number: statement.affected for number, statement in statements.items()}
-    counts = row_counts(affected | violations)
-    broken = {rule: counts[rule] for rule in violations if counts[rule]}
-    return {
-        "committed": not broken,
-        "violations": broken,
-        "statements": [
-            {"kind": statement.kind, "table": statement.table, "rows": counts[number]}
-            for number, statement in statements.items()
-        ],
-    }
-
-
-def _write(draft: Draft, changes: ChangeSet) -> None:
-    """A table that only gained rows keeps its stored files."""
+def _write(draft: Draft, changes: ChangeSet) -> Tables:
+    """Returns the tables that were rewritten. One that only gained rows keeps its stored files."""
     rewritten = {statement.table for statement in changes.statements if statement.kind != "insert"}
     extended = {statement.table for statement in changes.statements} - rewritten
-    draft.replace({table: changes.tables[table] for table in rewritten})
     draft.append({table: changes.inserted(table) for table in extended})
+    return draft.replace({table: changes.tables[table] for table in rewritten})
+
+
+def _tally(changes: ChangeSet, layer: Layer, rewritten: Tables) -> list[dict[str, Any]]:
+    """The rows that each statement affected.
+
+    Where a delete is a table's only statement, they are the rows that its new files lack. That
+    spares a cascade from running its joins a second time.
+    """
+    uses = Counter(statement.table for statement in changes.statements)
+    signed = {}
+    for number, statement in enumerate(changes.statements):
+        table, signs = statement.table, [(statement.affected, 1)]
+        if statement.kind == "delete" and uses[table] == 1 and table in rewritten:
+            signs = [(layer.table(table), 1), (rewritten[table], -1)]
+        signed[str(number)] = union_all(rows.select(F.lit(n).alias("rows")) for rows, n in signs)
+    counts = dict(totals(signed).collect()) if signed else {}
+    return [
+        {"kind": statement.kind, "table": statement.table, "rows": counts[number]}
+        for number, statement in zip(signed, changes.statements)
+    ]

@@ -1,6 +1,8 @@
 """The few file operations that jobs need, on any file system the session can reach."""
 
+import re
 import uuid
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
@@ -10,6 +12,24 @@ def unique_name() -> str:
     return uuid.uuid4().hex[:16]
 
 
+class ListedFile(NamedTuple):
+    """A file's full `path`, its `name` below the listed folder, and a `stamp` of size and time."""
+
+    path: str
+    name: str
+    stamp: str
+
+    @property
+    def pattern(self) -> str:
+        """The path as Spark's readers need it, which take some characters for wildcards."""
+        return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path)
+
+    @property
+    def is_hidden(self) -> bool:
+        """Whether Spark passes over the file, as it does over markers and unfinished uploads."""
+        return bool(re.search(r"(^|/)[_.]|\._COPYING_$", self.name))
+
+
 class Files:
     """The file system on which a location lies, opened with the session's credentials."""
 
@@ -29,6 +49,16 @@ class Files:
         """The number of paths that match a glob pattern."""
         return len(self._system.globStatus(self._path(pattern)))
 
+    def listing(self, location: str) -> list[ListedFile]:
+        """All files at or under a location, in name order."""
+        found, files = [], self._system.listFiles(self._path(location), True)
+        root = self.absolute(location)
+        while files.hasNext():
+            file = files.next()
+            path, stamp = file.getPath().toString(), f"{file.getLen()} {file.getModificationTime()}"
+            found.append(ListedFile(path, path.removeprefix(root).lstrip("/"), stamp))
+        return sorted(found)
+
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
         try:

@@ -7,16 +7,19 @@ that have been published, which lets a restarted job skip them.
 
     <layer>/<table>/load_id=<id>/part-...
     <layer>/_versions/<number>.json
+    _releases/<number>.json
 
+A release does the same for several layers: it is one file that holds all their next versions.
 A layer has one writer at a time. Superseded folders stay, so that running readers can finish.
 """
 
 import json
 import logging
 import re
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager, suppress
 from dataclasses import asdict, dataclass, field
+from functools import cached_property
 from typing import Any, TypedDict
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +28,7 @@ from pyspark.sql.types import StructType
 from strataweave.session import run_together
 from strataweave.sinks.catalog import LOAD_COLUMN, create_database, name_table
 from strataweave.sinks.files import Files, unique_name
-from strataweave.sinks.scratch import shared_folder
+from strataweave.sinks.scratch import Scratch, shared_folder
 
 log = logging.getLogger(__name__)
 
@@ -38,12 +41,22 @@ class StoredTable(TypedDict):
 
 @dataclass(frozen=True)
 class Version:
-    """The content of a version file. `steps` maps each finished step to the version it made."""
+    """The content of a version file. `steps` maps each finished step to the version it made.
+
+    The loads of an `extended` table hold only the rows that were added to its seed. `origin` says
+    where the seed lies.
+    """
 
     number: int = 0
     tables: dict[str, StoredTable] = field(default_factory=dict)
     steps: dict[str, int] = field(default_factory=dict)
     report: dict[str, Any] = field(default_factory=dict)
+    extended: list[str] = field(default_factory=list)
+    origin: str | None = None
+
+
+def _version_file(layer_location: str, number: int | str) -> str:
+    return f"{layer_location}/_versions/{number}.json"
 
 
 class Warehouse:
@@ -55,7 +68,8 @@ class Warehouse:
     def __init__(self, spark: SparkSession, location: str | None = None):
         location = location or f"{shared_folder(spark)}/warehouse_{unique_name()}"
         self.spark = spark
-        self.location = Files(spark, location).absolute(location)
+        self.files = Files(spark, location)
+        self.location = self.files.absolute(location)
         self.name = re.sub(r"[^a-z0-9]", "_", self.location.rsplit("/", 1)[-1].lower())
 
     def database(self, layer: str) -> str:
@@ -63,15 +77,49 @@ class Warehouse:
         return f"{self.name}_{layer}"
 
     def has_layer(self, name: str) -> bool:
-        return Files(self.spark, self.location).exists(f"{self.location}/{name}")
+        """Whether the layer has been published at least once."""
+        self._finish_release()
+        return self.files.exists(_version_file(f"{self.location}/{name}", 1))
 
     def layer(self, name: str, seed: Mapping[str, DataFrame] | None = None) -> "Layer":
         """Open a layer, creating it if absent.
 
-        `seed` holds the tables it starts from. Each is read where it lies until it first changes.
+        `seed` holds the tables it starts from. Each is read where it lies until it is replaced.
         """
+        self._finish_release()
         return Layer(self.spark, f"{self.location}/{name}", self.database(name), seed or {})
 
+    @contextmanager
+    def release(self, names: Sequence[str]) -> Iterator[dict[str, "Draft"]]:
+        """Gather writes to several layers, and publish all of them or, after any stop, none."""
+        drafts = {name: Draft(self.layer(name)) for name in names}
+        with ExitStack() as open_drafts:
+            yield {name: open_drafts.enter_context(draft) for name, draft in drafts.items()}
+        changed = {name: draft for name, draft in drafts.items() if draft.has_changes()}
+        if changed:
+            versions = {name: asdict(draft.as_version()) for name, draft in changed.items()}
+            for name, version in versions.items():
+                if self.files.exists(_version_file(f"{self.location}/{name}", version["number"])):
+                    raise FileExistsError(f"another writer has published {name} meanwhile")
+            number = self.files.count_matching(self._release_file("*")) + 1
+            self.files.create_text(self._release_file(number), json.dumps(versions))
+            self._finish_release()
+            for draft in changed.values():
+                draft.layer.adopt(draft)
+
+    def _finish_release(self) -> None:
+        """Give each layer of the last release its version file, unless it has it already."""
+        if number := self.files.count_matching(self._release_file("*")):
+            versions = json.loads(self.files.read_text(self._release_file(number)))
+            for name, version in versions.items():
+                path = _version_file(f"{self.location}/{name}", version["number"])
+                if not self.files.exists(path):
+                    with suppress(FileExistsError):
+                        self.files.create_text(path, json.dumps(version, indent=1))
+
+    def _release_file(self, number: int | str) -> str:
+        return f"{self.location}/_releases/{number}.json"
+
 
 class Layer:
     """The published tables of one layer, also named in a database of Spark's catalog."""
@@ -84,7 +132,8 @@ class Layer:
         self.database = database
         self.seed = seed
         self.files = Files(spark, location)
-        self.current = self.version(self.files.count_matching(self._version_file("*")))
+        self.current = self.version(self.files.count_matching(_version_file(location, "*")))
+        self.origin = self.current.origin
         create_database(spark, database, location)
         self._name_tables(list(self.current.tables))
 
@@ -97,6 +146,11 @@ class Layer:
         """Names the current version, for use as the step of a layer that is derived from it."""
         return f"{self.database} version {self.current.number}"
 
+    def start_from(self, origin: str, read: Callable[[str], Mapping[str, DataFrame]]) -> None:
+        """Take the seed from a folder. Once published, a layer stays with the folder it had."""
+        self.origin = self.origin or Files(self.spark, origin).absolute(origin)
+        self.seed = read(self.origin)
+
     def has_finished(self, step: str) -> bool:
         return step in self.current.steps
 
@@ -108,12 +162,17 @@ class Layer:
         """A published version. Number 0 is the layer before anything was written."""
         if number == 0:
             return Version()
-        return Version(**json.loads(self.files.read_text(self._version_file(number))))
+        return Version(**json.loads(self.files.read_text(_version_file(self.location, number))))
 
     def table(self, name: str, version: Version | None = None) -> DataFrame:
         """One table, as of the current version or of the given one."""
-        stored = (version or self.current).tables.get(name)
-        return self.read(name, stored) if stored else self.seed[name]
+        version = version or self.current
+        if name not in version.tables:
+            return self.seed[name]
+        rows = self.read(name, version.tables[name])
+        if name in version.extended:
+            return self.seed[name].to(rows.schema).unionByName(rows)
+        return rows
 
     def tables(self, version: Version | None = None) -> dict[str, DataFrame]:
         """All tables, consistent with one another."""
@@ -138,43 +197,73 @@ class Layer:
     @contextmanager
     def draft(self, step: str | None = None) -> Iterator["Draft"]:
         """Gather writes and publish them together when the block ends without an error."""
-        draft = Draft(self)
-        try:
+        with Draft(self, step) as draft:
             yield draft
-        except Exception:
-            draft.discard()
-            raise
-        if draft.written or step:
-            self._publish(draft, step)
-
-    def _publish(self, draft: "Draft", step: str | None) -> None:
-        number = self.current.number + 1
-        steps = self.current.steps | ({step: number} if step else {})
-        version = Version(number, self.current.tables | draft.written, steps, draft.report)
-        self.files.create_text(self._version_file(number), json.dumps(asdict(version), indent=1))
-        self.current = version
+        if draft.has_changes():
+            version = draft.as_version()
+            content = json.dumps(asdict(version), indent=1)
+            self.files.create_text(_version_file(self.location, version.number), content)
+            self.adopt(draft)
+
+    def adopt(self, draft: "Draft") -> None:
+        """Move on to a draft whose version has just been published."""
+        self.current = draft.as_version()
         self._name_tables(list(draft.written))
         log.info("%s: wrote %s %s", self.label, sorted(draft.written), draft.report or "")
 
     def _name_tables(self, names: list[str]) -> None:
+        """The catalog knows no seed, so the rows added to one go by the name `<table>_added`."""
+
         def name_one(name: str) -> None:
-            table, folder = f"{self.database}.{name}", f"{self.location}/{name}"
+            shown = f"{name}_added" if name in self.current.extended else name
+            table, folder = f"{self.database}.{shown}", f"{self.location}/{name}"
             name_table(self.spark, table, folder=folder, **self.current.tables[name])
 
         run_together(self.spark, name_one, names)
 
-    def _version_file(self, number: int | str) -> str:
-        return f"{self.location}/_versions/{number}.json"
-
 
 class Draft:
-    """The next version of a layer while it is written. `report` is published along with it."""
+    """The next version of a layer while it is written. `report` is published along with it.
 
-    def __init__(self, layer: Layer):
+    If its block ends with an error, all that it wrote is removed.
+    """
+
+    def __init__(self, layer: Layer, step: str | None = None):
         self.layer = layer
+        self.step = step
         self.written: dict[str, StoredTable] = {}
         self.report: dict[str, Any] = {}
+        self._extended = set(layer.current.extended)
         self._folders: list[str] = []
+        self._cleanup = ExitStack()
+
+    def __enter__(self) -> "Draft":
+        return self
+
+    def __exit__(self, kind: type | None, failure: BaseException | None, traceback: object) -> None:
+        self._cleanup.close()
+        if isinstance(failure, Exception):
+            self.discard()
+
+    @cached_property
+    def scratch(self) -> Scratch:
+        """A place for intermediate tables, which lasts as long as the draft."""
+        return self._cleanup.enter_context(Scratch(self.layer.spark))
+
+    @property
+    def label(self) -> str:
+        """The label that the layer will have once the draft is published."""
+        return f"{self.layer.database} version {self.layer.current.number + 1}"
+
+    def has_changes(self) -> bool:
+        return bool(self.written or self.step)
+
+    def as_version(self) -> Version:
+        """The layer as it would be if the draft were published now."""
+        last, number = self.layer.current, self.layer.current.number + 1
+        steps = last.steps | ({self.step: number} if self.step else {})
+        tables, extended = last.tables | self.written, sorted(self._extended)
+        return Version(number, tables, steps, self.report, extended, self.layer.origin)
 
     def replace(
         self, tables: Mapping[str, DataFrame], file_format: str = "parquet"
@@ -184,26 +273,29 @@ class Draft:
         def replace_one(name: str) -> DataFrame:
             return self._write(name, tables[name], file_format, earlier_loads=[])
 
+        self._extended.difference_update(tables)
         return run_together(self.layer.spark, replace_one, list(tables))
 
-    def append(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-        """Add rows without rewriting the stored ones, and return what was written.
+    def append(
+        self, tables: Mapping[str, DataFrame], superseded: Collection[str] = ()
+    ) -> dict[str, DataFrame]:
+        """Add rows without rewriting the stored or seeded ones, and return what was written.
 
         An absent table is created. Columns are matched by name and take the stored type; a column
-        that only one side has is null on the other.
+        that only one side has is null on the other. The `superseded` loads leave their tables.
         """
 
         def append_one(name: str) -> DataFrame:
-            rows = tables[name]
-            stored = self.written.get(name) or self.layer.current.tables.get(name)
-            if stored:
-                known = StructType.fromDDL(stored["schema"])
-                added = [column for column in rows.schema if column.name not in known.names]
-                rows = rows.to(StructType(known.fields + added))
-                return self._write(name, rows, stored["file_format"], stored["loads"])
-            if name in self.layer.seed:
-                rows = self.layer.seed[name].unionByName(rows, allowMissingColumns=True)
-            return self._write(name, rows, "parquet", earlier_loads=[])
+            known, file_format, loads = StructType(), "parquet", []
+            if stored := self.written.get(name) or self.layer.current.tables.get(name):
+                known, file_format = StructType.fromDDL(stored["schema"]), stored["file_format"]
+                loads = [load for load in stored["loads"] if load not in superseded]
+            elif name in self.layer.seed:
+                known = self.layer.seed[name].schema.toNullable()
+                self._extended.add(name)
+            added = [column for column in tables[name].schema if column.name not in known.names]
+            rows = tables[name].to(StructType(known.fields + added))
+            return self._write(name, rows, file_format, loads)
 
         return run_together(self.layer.spark, append_one, list(tables))
 
@@ -212,6 +304,7 @@ class Draft:
         while self._folders:
             self.layer.files.discard(self._folders.pop())
         self.written.clear()
+        self._extended = set(self.layer.current.extended)
 
     def _write(
         self, name: str, rows: DataFrame, file_format: str, earlier_loads: list[str]

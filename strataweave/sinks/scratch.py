@@ -32,14 +32,14 @@ def freeze(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def write_and_read(rows: DataFrame, folder: str) -> DataFrame:
+def write_and_read(rows: DataFrame, folder: str, partition_by: str | None = None) -> DataFrame:
     """Write the rows to a new Parquet folder and continue from the files."""
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once. Later plans start from a table whose true size is known."""
+    """Compute a result once, into a table that stays. Steps on the way to it use `Scratch`."""
     return write_and_read(rows, f"{shared_folder(rows.sparkSession)}/rows_{unique_name()}")
 
 
@@ -57,6 +57,6 @@ class Scratch:
     def __exit__(self, *failure) -> None:
         self._files.discard(self._folder)
 
-    def materialize(self, rows: DataFrame) -> DataFrame:
-        """Compute the rows once, for use inside the block."""
-        return write_and_read(rows, f"{self._folder}/{unique_name()}")
+    def materialize(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+        """Compute the rows once. Later plans start from a table whose true size is known."""
+        return write_and_read(rows, f"{self._folder}/{unique_name()}", partition_by)

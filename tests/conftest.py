@@ -6,8 +6,9 @@ import pytest
 
 from strataweave.session import build_session
 from strataweave.sinks.layers import Warehouse
+from strataweave.sinks.scratch import Scratch
 from tests.hostile import write_hostile_tables
-from tests.support import settings, write_tables
+from tests.support import AS_IF_LARGE, settings, write_tables
 
 
 @pytest.fixture(scope="session", autouse=True)
@@ -30,6 +31,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -64,12 +67,14 @@ def warehouse(spark, output_dir) -> Warehouse:
     return Warehouse(spark, output_dir)
 
 
+@pytest.fixture
+def scratch(spark):
+    with Scratch(spark) as tables:
+        yield tables
+
+
 @pytest.fixture
 def as_if_large(spark):
     """Plan as for tables too large to broadcast, and keep the shuffle partitions apart."""
-    large = {
-        "spark.sql.autoBroadcastJoinThreshold": -1,
-        "spark.sql.adaptive.coalescePartitions.enabled": False,
-    }
-    with settings(spark, large):
+    with settings(spark, AS_IF_LARGE):
         yield

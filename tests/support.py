@@ -1,6 +1,7 @@
 """Building small inputs and comparing results."""
 
 import math
+import re
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -29,6 +30,11 @@ RELATIONAL_SCHEMAS = {
         o_orderdate timestamp_ntz, o_orderpriority string""",
 }
 
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.coalescePartitions.enabled": False,
+}
+
 
 def comparable(value: Any) -> Any:
     """A hashable form of a value in which floats agree to ten digits and NaN equals NaN."""
@@ -118,11 +124,14 @@ class Stopped(BaseException):
 
 @contextmanager
 def stopped_before_publishing(layer: str, survivals: int = 0) -> Iterator[None]:
-    """Let a layer publish `survivals` times, then stop the job when it has written the next one."""
+    """Let a layer publish `survivals` times, then stop the job when it has written the next one.
+
+    The name `_releases` stands for publishing several layers together.
+    """
     create_text, calls = Files.create_text, count()
 
     def stop(files: Files, path: str, text: str) -> None:
-        if f"/{layer}/_versions/" in path and next(calls) == survivals:
+        if re.search(rf"/{layer}(/_versions)?/\d+\.json", path) and next(calls) == survivals:
             raise Stopped
         create_text(files, path, text)
 

@@ -34,7 +34,7 @@ def test_appending_starts_from_the_seed_and_keeps_stored_files(spark, warehouse,
         draft.append({"a": spark.sql("SELECT 'new' AS note, 2 AS id")})
     expected = [(0, None), (1, None), (2, "new")]
     assert_same_rows(layer.table("a"), expected)
-    assert_same_rows(spark.table(f"{layer.database}.a").select("id", "note"), expected)
+    assert_same_rows(spark.table(f"{layer.database}.a_added").select("id", "note"), expected[1:])
     assert stored.items() < snapshot(f"{output_dir}/things/a").items()
 
 
@@ -55,6 +55,19 @@ def test_a_stop_leaves_the_earlier_version_whole(spark, warehouse):
     assert [rows.count() for rows in warehouse.layer("things").tables().values()] == [3, 3]
 
 
+@pytest.mark.parametrize(("stop_at", "rows"), [("_releases", 3), ("one", 9), ("two", 9)])
+def test_a_stopped_release_shows_in_all_its_layers_or_in_none(spark, warehouse, stop_at, rows):
+    def release(size):
+        with warehouse.release(["one", "two"]) as drafts:
+            for draft in drafts.values():
+                draft.replace({"a": spark.range(size)})
+
+    release(3)
+    with stopped_before_publishing(stop_at):
+        release(9)
+    assert [warehouse.layer(name).table("a").count() for name in ("two", "one")] == [rows, rows]
+
+
 def test_a_writer_that_missed_a_version_is_refused(spark, warehouse):
     first, second = warehouse.layer("things"), warehouse.layer("things")
     publish(first, a=spark.range(3))
