@@ -13,7 +13,7 @@ from strataweave.operators.ranking import latest_per_key
 from strataweave.plans.films.feeds import TITLE_EPISODE, TITLE_RATINGS
 from strataweave.plans.films.staging import stage
 from strataweave.sinks.layers import Warehouse
-from strataweave.sources.deliveries import read_delivery
+from strataweave.sources.deliveries import Delivery
 from strataweave.sources.intake import receive_feeds
 from strataweave.sources.tables import read_table
 
@@ -30,8 +30,9 @@ def series_episode_ratings(
     season = ["parent_tconst", "season_number"]
     episodes = staging.table(TITLE_EPISODE.name).where(has_field("tconst", "parent_tconst"))
     ratings = read_table(spark, data_dir, "title_ratings")
+    distinct = episodes.select(*season, "tconst").distinct()
     seasons = (
-        lookup_join(episodes.select(*season, "tconst").distinct(), ratings, "tconst", "left")
+        lookup_join(distinct, ratings, "tconst", "left", keys_like=episodes)
         .groupBy(*season)
         .agg(
             F.count("*").alias("episodes"),
@@ -43,7 +44,7 @@ def series_episode_ratings(
     series = read_table(spark, data_dir, "title_basics").selectExpr(
         "tconst AS parent_tconst", "primary_title AS series_title"
     )
-    titled = lookup_join(seasons, series, "parent_tconst", "left")
+    titled = lookup_join(seasons, series, "parent_tconst", "left", keys_like=episodes)
     return titled.select(*season, "series_title", *seasons.drop(*season).columns)
 
 
@@ -60,9 +61,9 @@ def merge_rating_delivery(
     """
     name = TITLE_RATINGS.name
     layer = Warehouse(spark, output_dir).layer("ratings", {name: read_table(spark, data_dir, name)})
-    lines = read_delivery(spark, delivery_dir or data_dir)
+    delivery = Delivery(spark, delivery_dir or data_dir)
     with layer.draft() as draft:
-        if received := receive_feeds(draft, lines, [TITLE_RATINGS]):
+        if received := receive_feeds(draft, delivery, [TITLE_RATINGS]):
             latest = latest_per_key(received[name].where(has_field("tconst")), "tconst", "line_id")
             stored = layer.table(name).select(*TITLE_RATINGS.columns)
             draft.replace({name: upsert(stored, latest, "tconst")})

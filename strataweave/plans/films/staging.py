@@ -1,7 +1,8 @@
 """Loading delivered film files into the staging layer.
 
 Each job reads the lines from the table of lines in `data_dir`, or else from the files in that
-folder. Bad lines go to the layer's quarantine, and a file is loaded only once.
+folder. Bad lines go to the layer's quarantine, and a file is loaded only once. Every file of a
+folder ends up in the table `file_log` or, with a reason, in `skipped_files`.
 """
 
 from collections.abc import Sequence
@@ -12,8 +13,9 @@ from pyspark.sql import functions as F
 from strataweave.operators.census import stack
 from strataweave.plans.films import feeds
 from strataweave.sinks.layers import Layer, Warehouse
+from strataweave.sinks.scratch import Scratch, materialize
 from strataweave.sources.delimited import Dialect, Feed
-from strataweave.sources.deliveries import FILE_KEY, read_delivery
+from strataweave.sources.deliveries import FILE_KEY, Delivery
 from strataweave.sources.inference import detect_feed, infer_schemas
 from strataweave.sources.intake import FILE_LOG, MAX_BAD_LINES, stage_feeds
 
@@ -26,7 +28,7 @@ def stage(
 ) -> Layer:
     """Bring the staging layer up to date with the delivered files of these feeds."""
     staging = warehouse.layer("staging")
-    stage_feeds(staging, read_delivery(warehouse.spark, delivery_dir), wanted, max_bad_lines)
+    stage_feeds(staging, Delivery(warehouse.spark, delivery_dir), wanted, max_bad_lines)
     return staging
 
 
@@ -49,7 +51,7 @@ def stage_film_dumps(
     names = [feed.name for feed in feeds.CATALOG_FEEDS]
     loaded = stack({name: staging.table(name).select("file_name") for name in names}, "feed")
     counts = loaded.groupBy(*FILE_KEY).agg(F.count("*").alias("loaded_rows"))
-    files = staging.table(FILE_LOG).where(F.col("feed").isin(names))
+    files = staging.table(FILE_LOG).where(F.col("feed").isin(names)).drop("last_line_id")
     return files.join(counts, list(FILE_KEY), "left").fillna({"loaded_rows": 0})
 
 
@@ -77,7 +79,9 @@ def load_regional_csv(
 
 def infer_dump_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect the column names and types of each delivered film file, to spot a changed layout."""
-    return infer_schemas(read_delivery(spark, data_dir), feeds.FILM_FEEDS)
+    with Scratch(spark) as scratch:
+        lines = Delivery(spark, data_dir).lines([feed.name for feed in feeds.FILM_FEEDS], scratch)
+        return materialize(infer_schemas(lines, feeds.FILM_FEEDS))
 
 
 def load_detected_feed(
@@ -92,11 +96,12 @@ def load_detected_feed(
 
     The first load fixes the schema, and later files are checked against it.
     """
-    layer, lines = Warehouse(spark, output_dir).layer("detected"), read_delivery(spark, data_dir)
+    layer, delivery = Warehouse(spark, output_dir).layer("detected"), Delivery(spark, data_dir)
     known = layer.table(feed).drop("line_id", "file_name").dtypes if feed in layer else []
     if known:
         detected = Feed(feed, Dialect(dialect), ",".join(map(" ".join, known)))
     else:
-        detected = detect_feed(lines, feed, Dialect(dialect))
-    stage_feeds(layer, lines, [detected])
+        with Scratch(spark) as scratch:
+            detected = detect_feed(delivery.lines([feed], scratch), feed, Dialect(dialect))
+    stage_feeds(layer, delivery, [detected])
     return _staged_rows(layer, detected)

@@ -10,7 +10,7 @@ from strataweave.operators.changes import ChangeSet
 from strataweave.operators.normalize import with_computed_once
 from strataweave.sinks.commits import commit_changes
 from strataweave.sinks.layers import Layer, Warehouse
-from strataweave.sources.deliveries import FILE_KEY, LINE_COLUMNS, read_delivery, unseen_lines
+from strataweave.sources.deliveries import FILE_KEY, LINE_COLUMNS, Delivery, last_line_id
 from strataweave.sources.intake import FILE_LOG, QUARANTINE
 from strataweave.sources.tables import read_table
 
@@ -50,16 +50,15 @@ def apply_product_changes(
     Files that an earlier run applied are skipped.
     """
     layer = open_products(spark, data_dir, output_dir)
-    delivered = read_delivery(spark, delivery_dir or data_dir).where(F.col("feed") == CHANGE_FEED)
-    if (lines := unseen_lines(delivered, layer, FILE_LOG)) is not None:
-        products = layer.table("products")
-        changes, unusable = parse_changes(lines)
-        logs = {
-            CHANGE_LOG: decide_changes(products, changes, "product_id", "line_id"),
-            QUARANTINE: unusable,
-            FILE_LOG: lines.select(*FILE_KEY).distinct(),
-        }
-        with layer.draft() as draft:
+    delivery, products = Delivery(spark, delivery_dir or data_dir), layer.table("products")
+    with layer.draft() as draft:
+        if (lines := delivery.unseen_lines(draft, FILE_LOG, [CHANGE_FEED])) is not None:
+            changes, unusable = parse_changes(lines)
+            logs = {
+                CHANGE_LOG: decide_changes(products, changes, "product_id", "line_id"),
+                QUARANTINE: unusable,
+                FILE_LOG: lines.groupBy(*FILE_KEY).agg(last_line_id()),
+            }
             decided = draft.append(logs)[CHANGE_LOG]
             draft.replace({"products": apply_decided(products, decided, "product_id", "line_id")})
             counts = decided.groupBy("outcome").count().collect()

@@ -6,7 +6,7 @@ from strataweave.plans.appstore.deliveries import APPS, REVIEWS
 from strataweave.plans.films.feeds import FILM_FEEDS
 from strataweave.sinks.layers import Warehouse
 from strataweave.sources.delimited import bad_lines, check_lines
-from strataweave.sources.deliveries import read_delivery
+from strataweave.sources.deliveries import Delivery
 from strataweave.sources.intake import QUARANTINE
 
 DELIMITED_FEEDS = (*FILM_FEEDS, APPS, REVIEWS)
@@ -16,6 +16,8 @@ def quarantine_bad_lines(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """List every delivered line that a load must skip, and why, so that it can be repaired."""
-    rejected = bad_lines(check_lines(read_delivery(spark, data_dir), DELIMITED_FEEDS))
+    names = [feed.name for feed in DELIMITED_FEEDS]
     with Warehouse(spark, output_dir).layer("delivery").draft() as draft:
+        lines = Delivery(spark, data_dir).lines(names, draft.scratch)
+        rejected = bad_lines(check_lines(lines, DELIMITED_FEEDS))
         return draft.replace({QUARANTINE: rejected})[QUARANTINE]

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from strataweave.functions.typed_text import WRITTEN_FORMS, fits_type
 from strataweave.operators.normalize import with_computed_once
-from strataweave.sources.deliveries import FILE_KEY, LINE_COLUMNS
+from strataweave.sources.deliveries import FILE_KEY, LINE_COLUMNS, last_line_id
 from strataweave.sources.tables import column_types
 
 NULL_MARKER = r"\N"
@@ -70,6 +70,11 @@ class Feed:
         """The type of each field, by index, that not every text fits."""
         return {index: kind for index, kind in enumerate(self.columns.values()) if kind != "string"}
 
+    def typed_values(self) -> list[Column]:
+        """The fields of a good split line, under the names and types of their columns."""
+        columns = enumerate(self.columns.items())
+        return [self.text_at(index).try_cast(kind).alias(name) for index, (name, kind) in columns]
+
     def is_good(self) -> Column:
         """Whether a split line has a fitting number of fields, each null or of its type."""
         size, width = F.array_size("fields"), len(self.columns)
@@ -163,19 +168,16 @@ def bad_lines(checked: DataFrame) -> DataFrame:
 
 
 def file_summary(checked: DataFrame) -> DataFrame:
-    """The numbers of `data_lines`, `bad_lines` and `short_lines` of each file."""
+    """Each file's numbers of `data_lines`, `bad_lines` and `short_lines`, and its last line id."""
     return checked.groupBy(*FILE_KEY).agg(
         F.count_if("is_data").alias("data_lines"),
         F.count("reason").alias("bad_lines"),
         F.count_if("is_short").alias("short_lines"),
+        last_line_id(),
     )
 
 
 def good_rows(lines: DataFrame, feed: Feed) -> DataFrame:
     """The good lines of a feed as typed rows, each led by its `line_id` and `file_name`."""
-    values = [
-        feed.text_at(index).try_cast(type_name).alias(name)
-        for index, (name, type_name) in enumerate(feed.columns.items())
-    ]
     data = split_lines(lines.where(is_data_line()), [feed])
-    return data.where(feed.is_good()).select("line_id", "file_name", *values)
+    return data.where(feed.is_good()).select("line_id", "file_name", *feed.typed_values())

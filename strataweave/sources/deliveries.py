@@ -4,74 +4,164 @@ The columns are `line_id` (unique, rising through the delivery), `feed` (the kin
 `file_name`, `line_no` (from 1 within the file) and `line`.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import re
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from itertools import groupby
+from urllib.parse import unquote
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strataweave.operators.joins import without_partner
-from strataweave.sinks.files import Files
-from strataweave.sinks.layers import Layer
-from strataweave.sinks.scratch import materialize
-from strataweave.sources.tables import read_table, table_path
+from strataweave.session import local_rows
+from strataweave.sinks.files import Files, ListedFile
+from strataweave.sinks.layers import Draft
+from strataweave.sinks.scratch import Scratch
+from strataweave.sources.tables import SCHEMAS, read_table, table_path
 
 LINES_TABLE = "dump_lines"
 FILE_KEY = ("feed", "file_name")
 LINE_COLUMNS = ("line_id", *FILE_KEY, "line_no", "line")
 
-_DELIVERED_FILES = "*.{tsv,csv,jsonl}{,.gz,.bz2}"
+# Lists the files of a folder that were not read, each 'unassigned', 'hidden' or 'missing'.
+SKIPPED_FILES = "skipped_files"
+SKIPPED_SCHEMA = "file_name string, reason string"
+
+_TEXT_ENDINGS = r"(\.(tsv|csv|txt|dat|jsonl?))?(\.(gz|bz2|zst))?"
+
+
+def last_line_id() -> Column:
+    """The aggregate by which a ledger of files records how far their lines were numbered."""
+    return F.max("line_id").alias("last_line_id")
 
 
-def delivery_path(spark: SparkSession, location: str) -> str:
-    """Where a location keeps its lines: in its table of lines if it has one, else in its files."""
-    table = table_path(location, LINES_TABLE)
-    return table if Files(spark, table).exists(table) else location
+def feed_by_name(file_name: str, feeds: Sequence[str]) -> str | None:
+    """The feed that a text file is named after, as `title_crew-7.tsv` or `Title.Crew.txt` is."""
+    for feed in sorted(feeds, key=len, reverse=True):
+        spelling = "[._ -]".join(map(re.escape, feed.split("_")))
+        pattern = rf"{spelling}(-[^.]*)?([._ ]\d[^.]*)*{_TEXT_ENDINGS}"
+        if re.fullmatch(pattern, file_name.rsplit("/", 1)[-1], re.IGNORECASE):
+            return feed
+    return None
 
 
-def read_delivery(spark: SparkSession, location: str) -> DataFrame:
-    """The lines at a location, from its table of lines or else from the files in it."""
-    if delivery_path(spark, location) == location:
-        return read_files(spark, location)
-    return read_table(spark, location, LINES_TABLE)
+def _without_scheme(path: str) -> str:
+    return re.sub(r"^[^/]*:(//[^/]*)?", "", path)
 
 
-def read_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Number the lines of the files in a folder, which count as arriving in name order.
+def read_files(
+    spark: SparkSession, files: Mapping[ListedFile, str], scratch: Scratch, after_id: int = 0
+) -> DataFrame:
+    """Number the lines of files, given with their feeds, which count as arriving in name order.
 
-    A file's name starts with its feed, as in `title_akas-0007.tsv`. A large file is read by many
-    tasks: each numbers the lines of its block, and one count per block turns these numbers into
-    positions in the file.
+    A large file is read by many tasks: each numbers the lines of its block, and one count per block
+    turns these numbers into positions in the file. An empty file is one empty line.
     """
-    text = spark.read.text(folder, lineSep="\n", pathGlobFilter=_DELIVERED_FILES)
-    landed = materialize(
-        text.select(
-            F.regexp_extract("_metadata.file_name", r"^\w*", 0).alias("feed"),
-            F.col("_metadata.file_name"),
+    if not files:
+        return local_rows(spark, [], SCHEMAS[LINES_TABLE])
+    landed = scratch.materialize(
+        spark.read.text([file.pattern for file in files], lineSep="\n").select(
+            F.col("_metadata.file_path"),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("serial"),
             F.regexp_replace("value", r"\r\z", "").alias("line"),
         )
     )
-    in_delivery = Window.orderBy("file_name", "block")
-    in_file = Window.partitionBy("file_name").orderBy("block")
-    blocks = (
-        landed.groupBy("file_name", "block")
-        .agg(F.count("*").alias("lines"), F.max("serial").alias("last"))
-        .withColumn("id_shift", F.sum("lines").over(in_delivery) - F.col("last"))
-        .withColumn("no_shift", F.sum("lines").over(in_file) - F.col("last"))
-    )
+    counts = landed.groupBy("file_path", "block").agg(F.count("*"), F.max("serial")).collect()
+    blocks_of = {
+        _without_scheme(unquote(address)): list(blocks)
+        for address, blocks in groupby(sorted(counts), lambda block: block.file_path)
+    }
+    shifts, empty = [], []
+    for file, feed in sorted(files.items()):
+        line_no = 0
+        for address, block, lines, last in blocks_of.get(_without_scheme(file.path), ()):
+            line_no += lines
+            shifts.append((address, block, feed, file.name, after_id, line_no - last))
+        after_id += max(line_no, 1)
+        if not line_no:
+            empty.append((after_id, feed, file.name, 1, ""))
+    if len(shifts) < len(counts):
+        raise RuntimeError("Spark read files other than those that were listed")
+
+    layout = "file_path string, block long, feed string, file_name string, base long, shift long"
+    line_no = F.col("serial") + F.col("shift")
     return (
-        landed.join(materialize(blocks), ["file_name", "block"])
-        .withColumn("line_id", F.col("serial") + F.col("id_shift"))
-        .withColumn("line_no", F.col("serial") + F.col("no_shift"))
+        landed.join(local_rows(spark, shifts, layout), ["file_path", "block"])
+        .withColumns({"line_no": line_no, "line_id": line_no + F.col("base")})
         .select(*LINE_COLUMNS)
+        .union(local_rows(spark, empty, SCHEMAS[LINES_TABLE]))
     )
 
 
-def unseen_lines(lines: DataFrame, layer: Layer, ledger: str) -> DataFrame | None:
-    """The lines of files that the layer's table `ledger` does not list yet.
+@dataclass(frozen=True)
+class Delivery:
+    """The table of lines at a location, or else the files under it.
 
-    None if the ledger exists and lists them all, so that there is nothing to do.
+    `assigned` gives the feed of each file by its path below the location. Without it, a file
+    belongs to the feed that it is named after.
     """
-    if ledger not in layer:
-        return lines
-    unseen = without_partner(lines, layer.table(ledger), FILE_KEY)
-    return None if unseen.isEmpty() else unseen
+
+    spark: SparkSession
+    location: str
+    assigned: Mapping[str, str] | None = None
+
+    def lines(self, feeds: Sequence[str], scratch: Scratch) -> DataFrame:
+        """All lines of the feeds."""
+        if self._has_table():
+            return self._table_lines(feeds)
+        return read_files(self.spark, self._sort_files(feeds)[0], scratch)
+
+    def unseen_lines(self, draft: Draft, ledger: str, feeds: Sequence[str]) -> DataFrame | None:
+        """The lines of the feeds' files that the layer's table `ledger` does not list yet.
+
+        None if the ledger exists and lists them all. Of a folder, only the unseen files are opened,
+        and their line ids go on from the ledger's. Files that are skipped are noted in the draft.
+        """
+        seen = draft.layer.table(ledger) if ledger in draft.layer else None
+        if self._has_table():
+            if seen is None:
+                return self._table_lines(feeds)
+            unseen = without_partner(self._table_lines(feeds), seen, FILE_KEY)
+            return None if unseen.isEmpty() else unseen
+
+        # Like the listing that it is held against, the ledger has one row per file.
+        logged = [] if seen is None else seen.select(*FILE_KEY, "last_line_id").collect()
+        last_ids = {(feed, name): last_id for feed, name, last_id in logged}
+        wanted, skipped = self._sort_files(feeds)
+        taken = {file.name for file in wanted} | {name for _, name in last_ids}
+        self._note_skipped(draft, skipped, taken)
+        unseen = {file: feed for file, feed in wanted.items() if (feed, file.name) not in last_ids}
+        if not unseen and seen is not None:
+            return None
+        return read_files(self.spark, unseen, draft.scratch, max(last_ids.values(), default=0))
+
+    def _has_table(self) -> bool:
+        table = table_path(self.location, LINES_TABLE)
+        return self.assigned is None and Files(self.spark, table).exists(table)
+
+    def _table_lines(self, feeds: Sequence[str]) -> DataFrame:
+        return read_table(self.spark, self.location, LINES_TABLE).where(F.col("feed").isin(*feeds))
+
+    def _sort_files(self, feeds: Sequence[str]) -> tuple[dict[ListedFile, str], dict[str, str]]:
+        """The readable files of the feeds, and by name the reason why others cannot be read."""
+        wanted = {}
+        skipped = {name: "missing" for name, feed in (self.assigned or {}).items() if feed in feeds}
+        for file in Files(self.spark, self.location).listing(self.location):
+            named = self.assigned is None
+            feed = feed_by_name(file.name, feeds) if named else self.assigned.get(file.name)
+            if feed is None or file.is_hidden:
+                skipped[file.name] = "unassigned" if feed is None else "hidden"
+            elif feed in feeds:
+                wanted[file] = feed
+        return wanted, skipped
+
+    def _note_skipped(self, draft: Draft, skipped: dict[str, str], taken: set[str]) -> None:
+        """A file stays in the list until some run takes it."""
+        layer = draft.layer
+        noted = dict(layer.table(SKIPPED_FILES).collect()) if SKIPPED_FILES in layer else {}
+        still = {name: why for name, why in (noted | skipped).items() if name not in taken}
+        if still != noted or SKIPPED_FILES not in layer:
+            rows = local_rows(self.spark, sorted(still.items()), SKIPPED_SCHEMA)
+            draft.replace({SKIPPED_FILES: rows.coalesce(1)})

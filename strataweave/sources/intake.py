@@ -1,21 +1,16 @@
 """Loading delimited files into a layer, each file once and under a budget of bad lines."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strataweave.operators.joins import lookup_join
+from strataweave.session import local_rows
 from strataweave.sinks.layers import Draft, Layer
-from strataweave.sources.delimited import (
-    Feed,
-    bad_lines,
-    check_lines,
-    file_summary,
-    good_rows,
-    lines_of,
-)
-from strataweave.sources.deliveries import FILE_KEY, unseen_lines
+from strataweave.sinks.scratch import Scratch
+from strataweave.sources.delimited import Feed, bad_lines, check_lines, file_summary
+from strataweave.sources.deliveries import FILE_KEY, Delivery
 
 MAX_BAD_LINES = 10_000
 
@@ -23,31 +18,75 @@ FILE_LOG = "file_log"
 QUARANTINE = "quarantine"
 
 
+def check_once(
+    scratch: Scratch,
+    lines: DataFrame,
+    feeds: Sequence[Feed],
+    keys: Mapping[str, Sequence[str]] | None = None,
+) -> DataFrame:
+    """Split and check each line one time, and store the outcome by feed for all later steps.
+
+    `keys` names, by feed, the columns that a row needs. A good line without one `lacks_key`.
+    """
+    lacks_key = F.lit(False)
+    for feed in feeds:
+        for column in (keys or {}).get(feed.name, ()):
+            value = feed.text_at(list(feed.columns).index(column))
+            lacks_key |= (F.col("feed") == feed.name) & value.isNull()
+    is_good = F.col("is_data") & F.isnull("reason")
+    is_usable = is_good & ~lacks_key
+    outcome = {
+        "lacks_key": is_good & lacks_key,
+        "fields": F.when(is_usable, F.col("fields")),
+        "line": F.when(~is_usable, F.col("line")),
+    }
+    return scratch.materialize(check_lines(lines, feeds).withColumns(outcome).drop("rules"), "feed")
+
+
+def usable_rows(checked: DataFrame, feed: Feed) -> DataFrame:
+    """A feed's typed rows from the outcome of `check_once`, led by `line_id` and `file_name`."""
+    own = checked.where((F.col("feed") == feed.name) & F.isnotnull("fields"))
+    return own.select("line_id", "file_name", *feed.typed_values())
+
+
 def receive_feeds(
-    draft: Draft, lines: DataFrame, feeds: Sequence[Feed], max_bad_lines: int = MAX_BAD_LINES
+    draft: Draft,
+    delivery: Delivery,
+    feeds: Sequence[Feed],
+    max_bad_lines: int = MAX_BAD_LINES,
+    keys: Mapping[str, Sequence[str]] | None = None,
 ) -> dict[str, DataFrame]:
     """The typed rows of each feed, from the accepted files that the layer has not seen before.
 
-    Bad lines go to the draft's quarantine, and the verdict on each file to its file log. What the
-    caller makes of the rows is published together with that log, so no file is used twice. The
-    result is empty if every file was seen before.
+    Bad lines go to the draft's quarantine, as do those that lack one of their `keys`, and the
+    verdict on each file goes to its file log. What the caller makes of the rows is published
+    together with that log, so no file is used twice. The result is empty if no file is new.
     """
-    lines = unseen_lines(lines_of(lines, feeds), draft.layer, FILE_LOG)
+    lines = delivery.unseen_lines(draft, FILE_LOG, [feed.name for feed in feeds])
     if lines is None:
         return {}
-    checked = check_lines(lines, feeds)
+    checked = check_once(draft.scratch, lines, feeds, keys)
     verdicts = file_summary(checked).withColumn("accepted", F.col("bad_lines") <= max_bad_lines)
-    written = draft.append({FILE_LOG: verdicts, QUARANTINE: bad_lines(checked)})
+    reason = F.when(F.col("lacks_key"), "missing_key").otherwise(F.col("reason"))
+    rejected = bad_lines(checked.withColumn("reason", reason))
+    written = draft.append({FILE_LOG: verdicts, QUARANTINE: rejected})
     refused = written[FILE_LOG].where(~F.col("accepted")).select(*FILE_KEY)
     draft.report["refused_files"] = refused.count()
     if draft.report["refused_files"]:
-        lines = lookup_join(lines, refused, FILE_KEY, "anti")
-    return {feed.name: good_rows(lines, feed) for feed in feeds}
+        checked = lookup_join(checked, refused, FILE_KEY, "anti")
+    return {feed.name: usable_rows(checked, feed) for feed in feeds}
 
 
 def stage_feeds(
-    layer: Layer, lines: DataFrame, feeds: Sequence[Feed], max_bad_lines: int = MAX_BAD_LINES
+    layer: Layer, delivery: Delivery, feeds: Sequence[Feed], max_bad_lines: int = MAX_BAD_LINES
 ) -> None:
-    """Append the new files of each feed to the layer's table of the same name."""
+    """Append each feed's new files to the layer's table of that name, creating it if absent."""
+
+    def no_rows(feed: Feed) -> DataFrame:
+        columns = ("line_id long", "file_name string", *map(" ".join, feed.columns.items()))
+        return local_rows(layer.spark, [], ", ".join(columns))
+
     with layer.draft() as draft:
-        draft.append(receive_feeds(draft, lines, feeds, max_bad_lines))
+        received = receive_feeds(draft, delivery, feeds, max_bad_lines)
+        absent = (feed for feed in feeds if feed.name not in layer)
+        draft.append(received or {feed.name: no_rows(feed) for feed in absent})

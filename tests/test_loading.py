@@ -4,12 +4,13 @@ import csv
 import gzip
 from itertools import groupby
 
+from strataweave.cli import main
 from strataweave.plans import appstore, films, regional
 from strataweave.plans.appstore.store import import_store_files, store_tables
 from strataweave.plans.films import duckdb_sql as films_sql
-from strataweave.plans.films.feeds import ACTRESSES
+from strataweave.plans.films.mapped import load_mapped_files
 from strataweave.plans.handover import export_stored_tables
-from strataweave.sources.deliveries import read_files
+from strataweave.sources.deliveries import Delivery
 from strataweave.sources.duckdb_sql import loaded_rows
 from tests.support import (
     add_rows,
@@ -66,7 +67,7 @@ def test_the_budget_holds_per_file(spark, tmp_path, warehouse):
     assert staging.current.report == {"refused_files": 1}
 
 
-def test_lines_of_files_are_numbered_across_blocks(spark, tmp_path):
+def test_lines_of_files_are_numbered_across_blocks(spark, scratch, tmp_path):
     files = {
         "actors-0.csv": [f"é {number}" if number % 9 else "" for number in range(400)],
         "actors-1.csv.gz": ["a\rb", "c"],
@@ -77,7 +78,7 @@ def test_lines_of_files_are_numbered_across_blocks(spark, tmp_path):
     (tmp_path / "title_crew-0.tsv").write_bytes(b"\xef\xbb\xbfx\t\r\ny\r\n")
     (tmp_path / "notes.md").write_text("not part of the delivery")
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 300}):
-        lines = read_files(spark, str(tmp_path))
+        lines = Delivery(spark, str(tmp_path)).lines(["actors", "title_crew"], scratch)
     expected = delivered(files)
     assert_same_rows(lines.select(*expected[0]), expected)
 
@@ -90,6 +91,60 @@ def test_a_folder_of_files_loads_like_the_table_of_lines(spark, sample_dir, tmp_
     assert_matches_sql(report, sample_dir, films_sql.STAGED_FILES)
 
 
+def test_every_file_of_a_folder_is_loaded_once_or_logged(spark, tmp_path, warehouse):
+    def load():
+        return films.load_crew_by_position(spark, str(folder), warehouse.location).collect()
+
+    names = ["title_crew-2.tsv", "title_crew_3.tsv", "title_crew-4.txt", "title_crew-5.TSV"]
+    names += ["title.crew.tsv", "May/title_crew-[a] 5%+é.tsv"]
+    (folder := tmp_path / "drop").joinpath("May").mkdir(parents=True)
+    for name in (*names, "notes.md", "title_crew_roles.tsv"):
+        (folder / name).write_text(f"header\n{name}\n")
+    (folder / "title_crew-empty.tsv").touch()
+    (folder / "title_crew-9.tsv.gz").write_bytes(gzip.compress(b"header\n"))
+    assert sorted(row.tconst for row in load()) == sorted(names)
+
+    # Opening this file again would fail the run.
+    (folder / "title_crew-9.tsv.gz").write_bytes(b"no longer compressed")
+    (folder / "title_crew-1.tsv").write_text("header\nlate\n")
+    rows = sorted(load())
+    assert len({row.line_id for row in rows}) == len(rows) == 7 and rows[-1].tconst == "late"
+    assert sorted(load()) == rows
+    staging = warehouse.layer("staging")
+    assert staging.current.number == 2 and staging.table("file_log").count() == 9
+    skipped = [("notes.md", "unassigned"), ("title_crew_roles.tsv", "unassigned")]
+    assert_same_rows(staging.table("skipped_files"), skipped)
+    assert films.load_title_dump(spark, str(folder), warehouse.location).isEmpty()
+
+
+def test_mapped_files_may_arrive_over_several_runs(spark, tmp_path, output_dir):
+    mapping = {
+        "a": "catalog.title_crew",
+        "b": "regional.actors",
+        "c": "regional.actors",
+        "_d": "regional.actors",
+        "e": "catalog.title_crew",
+    }
+    arrivals = [{"a": "h\ntt1\nx\ty\tz\tw", "_d": "h", "x": "?"}, {"b": "h\nAna,", "c": "h\n1\n2"}]
+    for number, files in enumerate(arrivals):
+        (folder := tmp_path / f"drop{number}").mkdir()
+        for name, content in files.items():
+            (folder / name).write_text(content)
+        options = ["--output-dir", output_dir, "--max-bad-lines", "1", "--show", "0"]
+        main(["load_mapped_files", str(folder), *map("=".join, mapping.items()), *options])
+    assert_same_rows(
+        load_mapped_files(spark, str(folder), mapping, output_dir),
+        [
+            ("a", "catalog.title_crew", "loaded", 1, 1, 2),
+            ("b", "regional.actors", "loaded", 0, 1, 1),
+            ("c", "regional.actors", "refused", 2, 0, 0),
+            ("_d", "regional.actors", "hidden", 0, 0, 0),
+            ("e", "catalog.title_crew", "missing", 0, 0, 0),
+            ("x", None, "unassigned", 0, 0, 0),
+        ],
+    )
+
+
 def test_each_review_file_is_appended_once(spark, tmp_path, output_dir):
     def authors():
         reviews = appstore.append_review_files(spark, data, output_dir)
@@ -157,7 +212,7 @@ def test_an_undeclared_feed_loads_under_its_detected_schema(spark, tmp_path, war
 
 def test_detection_finds_a_layout_in_any_delivery(spark, data_dir):
     loaded = {row.line_id for row in films.load_detected_feed(spark, data_dir).collect()}
-    declared = run_sql(data_dir, f"SELECT line_id FROM {loaded_rows(ACTRESSES)}")
+    declared = run_sql(data_dir, f"SELECT line_id FROM {loaded_rows('actresses')}")
     assert loaded >= set(declared["line_id"].to_pylist())
 
 
