@@ -46,6 +46,10 @@ class ListSplit:
         items = split_list(lower_text(text) if self.lower else text, self.separator)
         return F.transform(items, lambda item: F.trim(item)) if self.trim else items
 
+    def row_count(self) -> Column:
+        """How many rows a row's list gives."""
+        return F.coalesce(F.array_size(split_list(self.column, self.separator)), F.lit(1))
+
     def apply(self, rows: DataFrame) -> DataFrame:
         """One row per item, which takes the name of the list column. Needs no shuffle."""
         return rows.select(*self.keys, F.explode_outer(self.items()).alias(self.column))

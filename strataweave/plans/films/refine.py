@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strataweave.functions.typed_text import integer_or_null
-from strataweave.operators.census import Tables, null_cells, stack, totals
+from strataweave.operators.census import Tables, null_cells, stack, totals, union_all
 from strataweave.operators.fingerprints import with_fingerprint
 from strataweave.operators.integrity import IntegrityError
 from strataweave.operators.joins import full_join
 from strataweave.sinks.layers import Warehouse
-from strataweave.sources.tables import SHEETS, read_sheet, read_table
+from strataweave.sources.tables import SHEETS, read_table, sheet_of
 
 TITLE_SOURCES = ("title_basics", "title_akas", "title_ratings")
 
@@ -39,12 +39,21 @@ _STORED_IN = {"title_crew": "title_basics"}
 _STORED_IN |= dict.fromkeys(SHEETS["regional_cinema"], "regional_cinema")
 
 
-def stored_source(name: str) -> str:
-    """The stored table that a refined table other than `titles` is cut from."""
-    feed, _ = CUTS[name]
+def stored_table_of(feed: str) -> str:
+    """The stored table that holds the rows of a feed."""
     return _STORED_IN.get(feed, feed)
 
 
+def feed_rows(stored: DataFrame, feed: str) -> DataFrame:
+    """The rows of a feed within those of its stored table."""
+    return sheet_of(stored, feed) if feed in SHEETS["regional_cinema"] else stored
+
+
+def stored_feed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
+    """All stored rows of a feed."""
+    return feed_rows(read_table(spark, data_dir, stored_table_of(feed)), feed)
+
+
 def merge_titles(
     basics: DataFrame, alternates: DataFrame, ratings: DataFrame, unique_ids: bool = False
 ) -> DataFrame:
@@ -69,7 +78,8 @@ def merge_titles(
     else:
         rated = full_join(titles, scores, "title_id")
     keys = ["title_id", "has_base"]
-    return full_join(rated, names, keys, unique_left=unique_ids).drop(*keys)
+    sources = union_all([titles, scores])
+    return full_join(rated, names, keys, unique_left=unique_ids, left_like=sources).drop(*keys)
 
 
 def malformed_runtimes(basics: DataFrame) -> DataFrame:
@@ -97,15 +107,10 @@ def refine_stored(
     spark: SparkSession, data_dir: str, names: Sequence[str] = REFINED_TABLES
 ) -> dict[str, DataFrame]:
     """The named refined tables, from the stored catalog. Only the inputs they need are opened."""
-
-    def read(source: str) -> DataFrame:
-        if source in SHEETS["regional_cinema"]:
-            return read_sheet(spark, data_dir, source)
-        return read_table(spark, data_dir, _STORED_IN.get(source, source))
-
     sources = {CUTS[name][0] for name in names if name in CUTS}
     sources.update(TITLE_SOURCES if "titles" in names else ())
-    return refine({source: read(source) for source in sources}, names, unique_ids=True)
+    staged = {source: stored_feed(spark, data_dir, source) for source in sources}
+    return refine(staged, names, unique_ids=True)
 
 
 def refine_film_tables(

@@ -1,18 +1,21 @@
 """The nine jobs that turn a refined list column into a table with one item per row.
 
-Each treats its input folder as one batch and appends it whole. The same files are never appended
-twice, but a source that has changed in any way is a new batch.
+Each appends the rows of the source files that it has not seen. The rows of a file that was
+rewritten or removed are replaced or withdrawn, so no run doubles a row.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from strataweave.operators.census import Tables, count_rows
 from strataweave.operators.normalize import ListSplit, explode_json_list
-from strataweave.plans.films.refine import refine_stored, stored_source
-from strataweave.session import local_rows, run_together
+from strataweave.plans.films.refine import CUTS, feed_rows, refine, refine_stored, stored_table_of
+from strataweave.session import run_together
+from strataweave.sinks.increments import append_unseen_files
 from strataweave.sinks.layers import Warehouse
 from strataweave.sinks.logs import log_tables
-from strataweave.sources.tables import content_stamp, read_table, table_path
+from strataweave.sources.tables import SCHEMAS, read_table, table_path
 
 SPLITS = {
     "genres": ListSplit(["tconst"], "genres", lower=True),
@@ -41,15 +44,27 @@ def split_stored(spark: SparkSession, data_dir: str, *names: str) -> dict[str, D
     return split_lists(refine_stored(spark, data_dir, names or list(SPLITS)))
 
 
+def counted_lists(refined: Tables) -> dict[str, DataFrame]:
+    """The keys of each list, with the `copies` of them that splitting it would give."""
+    return {
+        name: refined[name].select(*split.keys, split.row_count().alias("copies"))
+        for name, split in SPLITS.items()
+    }
+
+
 def append_split(warehouse: Warehouse, data_dir: str, name: str, logged: bool = True) -> DataFrame:
-    """Append the split rows to their table and log them, once for each state of the source."""
-    spark, layer = warehouse.spark, warehouse.layer("split")
-    step = f"{name} from {content_stamp(spark, table_path(data_dir, stored_source(name)))}"
-    if not layer.has_finished(step):
-        with layer.draft(step) as draft:
-            written = draft.append(split_stored(spark, data_dir, name))
-            if logged:
-                draft.report["log"] = log_tables(layer, written)
+    """Split the unseen files of the source, append the rows to their table and log them."""
+    layer, (feed, _) = warehouse.layer("split"), CUTS[name]
+    source = stored_table_of(feed)
+
+    def split_files(paths: Sequence[str]) -> DataFrame:
+        stored = warehouse.spark.read.schema(SCHEMAS[source]).parquet(*paths)
+        return split_lists(refine({feed: feed_rows(stored, feed)}, [name]))[name]
+
+    with layer.draft() as draft:
+        written = append_unseen_files(draft, name, table_path(data_dir, source), split_files)
+        if logged and written is not None:
+            draft.report["log"] = log_tables(layer, {name: written})
     return layer.table(name)
 
 
@@ -118,18 +133,19 @@ def trial_run_on_sample(
 ) -> DataFrame:
     """Try all nine splits on a few rows each, in a trial layer apart from the full tables."""
     sources = refine_stored(spark, data_dir, list(SPLITS))
-
-    def sample(name: str) -> DataFrame:
-        # `take` stops at the first files, where a `limit` inside a plan would open every file.
-        taken = sources[name].take(cast_sample_rows if name == "movie_cast" else sample_rows)
-        return local_rows(spark, taken, sources[name].schema).coalesce(1)
-
-    samples = run_together(spark, sample, list(sources))
     layer = Warehouse(spark, output_dir).layer("trial")
     with layer.draft() as draft:
+
+        def sample(name: str) -> DataFrame:
+            # A limit may pick other rows each time it runs, so it runs once.
+            size = cast_sample_rows if name == "movie_cast" else sample_rows
+            return draft.scratch.materialize(sources[name].limit(size))
+
+        samples = run_together(spark, sample, list(sources))
         written = draft.replace(split_lists(samples))
         draft.report["log"] = log_tables(layer, written)
-    return count_rows(sampled_rows=samples, split_rows=written)
+        counts = count_rows(sampled_rows=samples, split_rows=written)
+        return draft.replace({"row_counts": counts})["row_counts"]
 
 
 def parse_character_lists(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -97,10 +97,3 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     pattern = f"{data_dir}/{{{name}}}.parquet"
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(pattern)
-
-
-def content_stamp(spark: SparkSession, path: str) -> str:
-    """A text that changes when a file under the path does. Only the listing is read."""
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    stamp = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
-    return listing.agg(F.hex(F.zeroifnull(stamp))).first()[0]
