@@ -45,6 +45,24 @@ def row_counts(tables: Tables) -> dict[str, int]:
     return dict(count_rows(rows=tables).collect()) if tables else {}
 
 
+def count_changes(before: Tables, after: Tables) -> DataFrame:
+    """Per table: `rows_before`, `rows_removed`, `rows_added` and `rows_after`, as multisets."""
+
+    def per_distinct_row(name: str) -> DataFrame:
+        both = stack({"before": before[name], "after": after[name]}, "_side")
+        old, new = (F.count_if(F.col("_side") == side) for side in ("before", "after"))
+        counts = {
+            "rows_before": old,
+            "rows_removed": old - F.least(old, new),
+            "rows_added": new - F.least(old, new),
+            "rows_after": new,
+        }
+        grouped = both.groupBy(*both.columns[1:])
+        return grouped.agg(*(count.alias(label) for label, count in counts.items())).select(*counts)
+
+    return totals({name: per_distinct_row(name) for name in after})
+
+
 def null_cells(rows: DataFrame) -> Column:
     """The number of null values in a row of this DataFrame."""
     quoted = ("`" + name.replace("`", "``") + "`" for name in rows.columns)

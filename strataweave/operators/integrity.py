@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strataweave.operators.census import Tables, union_all
@@ -14,10 +14,18 @@ class IntegrityError(ValueError):
     """Data breaks a rule that it must meet before it is published."""
 
 
+def _copies(rows: DataFrame) -> Column:
+    """How many rows each row stands for: its `copies` if it has that column, else one."""
+    return F.col("copies") if "copies" in rows.columns else F.lit(1)
+
+
 def key_multiplicity(rows: DataFrame, key: str, within: Sequence[str] = ()) -> DataFrame:
-    """Each `key_value`, null included, with its `row_count`, separately for each group `within`."""
+    """Each `key_value`, null included, with its `row_count`, separately for each group `within`.
+
+    A row with a column `copies` counts that many times.
+    """
     per_key = rows.groupBy(*within, F.col(key).alias("key_value"))
-    return per_key.agg(F.count("*").alias("row_count"))
+    return per_key.agg(F.sum(_copies(rows)).alias("row_count"))
 
 
 def duplicate_rows(rows: DataFrame) -> DataFrame:
@@ -91,23 +99,31 @@ class ForeignKey(Constraint):
         return without_partner(keyed, self.parent_keys(tables[self.parent]), self.column)
 
 
-def parent_matches(tables: Tables, foreign_keys: Sequence[ForeignKey]) -> DataFrame:
-    """For each foreign key, how many child rows are null, find a parent, or are orphans."""
+def parent_matches(
+    tables: Tables, foreign_keys: Sequence[ForeignKey], counted: Tables | None = None
+) -> DataFrame:
+    """For each foreign key, how many child rows are null, find a parent, or are orphans.
+
+    `counted` may offer shorter forms of child tables, with some of their columns and `copies`.
+    """
     by_parent: dict[tuple[str, str], list[ForeignKey]] = {}
     for key in foreign_keys:
         by_parent.setdefault((key.parent, key.parent_column), []).append(key)
-    return union_all(_matches_of_one_parent(tables, keys) for keys in by_parent.values())
+    return union_all(_matches_of_parent(tables, keys, counted or {}) for keys in by_parent.values())
 
 
-def _matches_of_one_parent(tables: Tables, keys: Sequence[ForeignKey]) -> DataFrame:
+def _matches_of_parent(tables: Tables, keys: Sequence[ForeignKey], counted: Tables) -> DataFrame:
     """The parent and all its children meet in one grouping, so a hot value shrinks to counts."""
 
     def values(table: str, column: str, side: int) -> DataFrame:
-        return tables[table].select(F.col(column).alias("value"), F.lit(side).alias("side"))
+        is_counted = table in counted and column in counted[table].columns
+        rows = counted[table] if is_counted else tables[table]
+        return rows.select(column, F.lit(side), _copies(rows)).toDF("value", "side", "copies")
 
     parent = values(keys[0].parent, keys[0].parent_column, -1)
     children = [values(key.table, key.column, side) for side, key in enumerate(keys)]
-    counts = [F.count_if(F.col("side") == side).alias(f"rows_{side}") for side in range(len(keys))]
+    sides = range(len(keys))
+    counts = [F.expr(f"sum(copies) FILTER (WHERE side = {side}) AS rows_{side}") for side in sides]
     per_value = (
         union_all([parent, *children])
         .groupBy("value")

@@ -55,7 +55,7 @@ from strataweave.plans.films.staging import (
     load_title_dump,
     stage_film_dumps,
 )
-from strataweave.plans.films.warehouse import film_warehouse_build
+from strataweave.plans.films.warehouse import film_warehouse_build, film_warehouse_refresh
 
 __all__ = [
     "audit_duplicate_rows",
@@ -67,6 +67,7 @@ __all__ = [
     "collaboration_distance",
     "early_death_years",
     "film_warehouse_build",
+    "film_warehouse_refresh",
     "fingerprint_refined_rows",
     "first_credits_by_name",
     "first_people_of_profession",

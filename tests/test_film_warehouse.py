@@ -10,9 +10,11 @@ from strataweave.plans import films
 from strataweave.plans.films import duckdb_sql as films_sql
 from strataweave.plans.films.splits import SPLITS
 from tests.support import (
+    add_rows,
     assert_matches_sql,
     assert_same_rows,
     bag,
+    delivered,
     run_sql,
     stopped_before_publishing,
     write_tables,
@@ -42,6 +44,65 @@ def test_a_stopped_build_resumes_where_it_was(spark, hostile_dir, warehouse):
     assert [table.tableType for table in published if not table.isTemporary] == ["VIEW"] * 6
 
 
+def test_views_show_a_later_delivery_only_after_its_audit(spark, tmp_path, warehouse):
+    def deliver(first_id, **feeds):
+        files = {f"{feed}-{first_id}.tsv": ["header", *lines] for feed, lines in feeds.items()}
+        add_rows(tmp_path, "dump_lines", delivered(files, first_id))
+
+    def title(tconst, genres):
+        return "\t".join([tconst, *["\\N"] * 7, genres])
+
+    def shown():
+        return dict(spark.table(f"{warehouse.database('insights')}.view_top_genres").collect())
+
+    data = write_tables(tmp_path)
+    deliver(1, title_basics=[title("tt1", "War,News")])
+    films.film_warehouse_build(spark, data, warehouse.location)
+    deliver(10, title_basics=[title("tt1", "War"), title("\\N", "Noir")], title_crew=["tt9\tnm9"])
+    with pytest.raises(IntegrityError, match="no parent"):
+        films.film_warehouse_refresh(spark, data, warehouse.location, max_orphan_share=0.5)
+    assert shown() == {"war": 1, "news": 1} and warehouse.layer("staging").current.number == 1
+
+    changes = films.film_warehouse_refresh(spark, data, warehouse.location)
+    assert ("split", "genres", 2, 1, 0, 1) in bag(changes.where("layer = 'split'"))
+    films.film_warehouse_refresh(spark, data, warehouse.location)
+    films.film_warehouse_build(spark, data, warehouse.location)
+    assert shown() == {"war": 1} and warehouse.layer("split").current.number == 2
+    quarantine = warehouse.layer("staging").table("quarantine")
+    assert_same_rows(quarantine.select("line", "reason"), [(title("\\N", "Noir"), "missing_key")])
+
+
+def test_a_split_equals_one_split_of_the_source_however_that_changes(spark, tmp_path, warehouse):
+    def assert_in_step():
+        films.split_genres(spark, data, warehouse.location)
+        named = spark.table(f"{warehouse.database('split')}.genres").select("tconst", "genres")
+        assert_matches_sql(named, data, films_sql.SPLIT_GENRES)
+
+    data = write_tables(tmp_path, title_basics=[{"tconst": "tt0", "genres": "War,News"}])
+    first = tmp_path / "title_basics.parquet" / "part-000.parquet"
+    assert_in_step()
+    first.touch()
+    assert_in_step()
+    for tconst in ("tt1", "tt2"):
+        add_rows(tmp_path, "title_basics", [{"tconst": tconst, "genres": "Noir"}])
+        with stopped_before_publishing("split"):
+            films.split_genres(spark, data, warehouse.location)
+        assert_in_step()
+    assert logged_rows(warehouse.layer("split"), "genres") == [{"tconst": "tt2", "genres": "noir"}]
+    pq.write_table(pq.read_table(first).slice(0, 0), first)
+    assert_in_step()
+
+
+def test_the_key_audit_is_written_highest_count_first_and_null_last(spark, hostile_dir, output_dir):
+    def rank(row):
+        return row["table_name"], row["key_value"] is None, -row["row_count"]
+
+    films.audit_key_multiplicity(spark, hostile_dir, output_dir)
+    files = sorted(Path(output_dir).rglob("part-*.parquet"))
+    ranks = [rank(row) for file in files for row in pq.read_table(file).to_pylist()]
+    assert ranks == sorted(ranks) and any(is_null for _, is_null, _ in ranks)
+
+
 def test_a_split_appends_each_input_once_and_logs_it(spark, tmp_path, warehouse):
     first = write_tables(tmp_path / "a", title_basics=[{"tconst": "tt1", "genres": "War,WAR,"}])
     second = write_tables(tmp_path / "b", title_basics=[{"tconst": "tt2"}])
