@@ -12,62 +12,69 @@ from typing import Any
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A field of the document by its name, or of an embedded record as in `plan["price"]`.
+Field = str | Column
 
-def has_field(*fields: str) -> Column:
+
+def _value(field: Field) -> Column:
+    return F.col(field) if isinstance(field, str) else field
+
+
+def has_field(*fields: Field) -> Column:
     """The document has each of the fields, even if it is empty."""
     return reduce(operator.and_, map(F.isnotnull, fields))
 
 
-def equals(field: str, value: Any) -> Column:
+def equals(field: Field, value: Any) -> Column:
     """The whole field equals the value. `None` matches a missing field."""
-    return F.col(field).eqNullSafe(value)
+    return _value(field).eqNullSafe(value)
 
 
-def differs(field: str, value: Any) -> Column:
+def differs(field: Field, value: Any) -> Column:
     """The field does not equal the value. A missing field differs from everything but `None`."""
     return ~equals(field, value)
 
 
-def matches(field: str, pattern: str) -> Column:
+def matches(field: Field, pattern: str) -> Column:
     """The regular expression is found anywhere in the field."""
-    return has_field(field) & F.col(field).rlike(pattern)
+    return has_field(field) & _value(field).rlike(pattern)
 
 
-def mentions(field: str, text: str) -> Column:
+def mentions(field: Field, text: str) -> Column:
     """The text stands anywhere in the field."""
-    return has_field(field) & F.col(field).contains(text)
+    return has_field(field) & _value(field).contains(text)
 
 
-def one_of(field: str, *choices: Any) -> Column:
+def one_of(field: Field, *choices: Any) -> Column:
     """The field equals one of the plain choices, or a compiled pattern among them is found in it.
 
     Spark evaluates the patterns, so flags must be written inline, as in `(?i)`.
     """
     values = [choice for choice in choices if not isinstance(choice, re.Pattern)]
     found = [matches(field, choice.pattern) for choice in choices if isinstance(choice, re.Pattern)]
-    return reduce(operator.or_, found, has_field(field) & F.col(field).isin(values))
+    return reduce(operator.or_, found, has_field(field) & _value(field).isin(values))
 
 
-def holds_any(field: str, *values: Any) -> Column:
+def holds_any(field: Field, *values: Any) -> Column:
     """Some element of the list field equals one of the values."""
     return F.coalesce(F.arrays_overlap(field, F.lit(list(values))), F.lit(False))
 
 
-def _is_number(field: str) -> Column:
+def _is_number(field: Field) -> Column:
     # Spark orders NaN above every number, which would let it pass any lower bound.
     return has_field(field) & ~F.isnan(field)
 
 
-def above(field: str, bound: float) -> Column:
+def above(field: Field, bound: float) -> Column:
     """The field is a number greater than the bound."""
-    return _is_number(field) & (F.col(field) > bound)
+    return _is_number(field) & (_value(field) > bound)
 
 
-def at_least(field: str, bound: float) -> Column:
+def at_least(field: Field, bound: float) -> Column:
     """The field is a number no less than the bound."""
-    return _is_number(field) & (F.col(field) >= bound)
+    return _is_number(field) & (_value(field) >= bound)
 
 
-def below(field: str, bound: float) -> Column:
+def below(field: Field, bound: float) -> Column:
     """The field is a number less than the bound."""
-    return _is_number(field) & (F.col(field) < bound)
+    return _is_number(field) & (_value(field) < bound)

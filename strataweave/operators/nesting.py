@@ -1,21 +1,17 @@
-"""Nesting child rows into their parent's document as ordered lists.
+"""Nesting child rows into their parent's document as ordered lists, and searching such lists.
 
-A document is one row, so its lists cannot grow without bound. A list that is too long is cut into
-pages, each built by its own task: the first page is embedded and the others overflow into rows of
-their own. No element is lost.
+A document is one row and holds its lists whole. Where one parent has more children than a row or a
+reader can take, store the lists as pages instead, each of which is built by its own task.
 """
 
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strataweave.operators.census import Tables, stack, union_all
 from strataweave.operators.joins import lookup_join
 from strataweave.operators.sequences import number_within_key
-from strataweave.sinks.scratch import materialize
-
-MOST_EMBEDDED = 100_000
 
 
 @dataclass(frozen=True)
@@ -23,6 +19,7 @@ class Embedding:
     """A list field `name`, with one `element` for each child row, in rising `sequence`.
 
     The element is a struct for a list of records, or a plain column for a list of values.
+    Children that come from a join name the rows before it in `keys_like`, as a lookup join does.
     """
 
     name: str
@@ -30,90 +27,74 @@ class Embedding:
     parent_key: str
     sequence: str
     element: Column
+    keys_like: DataFrame | None = None
 
-    def elements(self, key: str) -> DataFrame:
-        return self.children.where(F.isnotnull(self.parent_key)).select(
+    def elements(self, parents: DataFrame, key: str) -> DataFrame:
+        """The elements under the parents' unique `key`. Children without a parent are left out."""
+        rows = self.children.where(F.isnotnull(self.parent_key)).select(
             F.col(self.parent_key).alias(key),
             F.col(self.sequence).alias("_sequence"),
             self.element.alias("_element"),
         )
+        keys = (self.keys_like or self.children).select(F.col(self.parent_key).alias(key))
+        return lookup_join(rows, parents.select(key), key, "semi", keys_like=keys)
 
+    def gathered(self) -> Column:
+        """The aggregate that makes the list of some elements."""
+        pairs = F.collect_list(F.struct("_sequence", "_element"))
+        return F.sort_array(pairs)["_element"].alias(self.name)
 
-@dataclass(frozen=True)
-class Collection:
-    """`documents` has one row per `key`. `overflow` has the key, a `page` from 2 and the lists."""
 
-    key: str
-    documents: DataFrame
-    overflow: DataFrame
+def embed(parents: DataFrame, key: str, *embeddings: Embedding) -> DataFrame:
+    """Add each embedding to the parents, whose `key` is unique. A list without elements is null.
 
-    @classmethod
-    def from_tables(cls, tables: Tables, name: str, key: str = "id") -> "Collection":
-        """The collection that `as_tables` stored under a name."""
-        return cls(key, tables[name], tables[f"{name}_overflow"])
+    Every list is built before it is joined, so none multiplies another.
+    """
+    documents = parents
+    for embedding in embeddings:
+        lists = embedding.elements(parents, key).groupBy(key).agg(embedding.gathered())
+        documents = documents.join(lists, key, "left")
+    return documents
+
+
+def list_pages(parents: DataFrame, key: str, embedding: Embedding, page_size: int) -> DataFrame:
+    """The lists of an embedding as rows of `key`, `page` from 1 and up to `page_size` elements."""
+    if page_size < 1:
+        raise ValueError("a page must hold at least one element")
+    numbered = number_within_key(embedding.elements(parents, key), key, "_sequence")
+    page = F.ceil(F.col("position") / page_size).alias("page")
+    return numbered.groupBy(key, page).agg(embedding.gathered())
 
-    def as_tables(self, name: str) -> dict[str, DataFrame]:
-        return {name: self.documents, f"{name}_overflow": self.overflow}
 
-    def whole(self) -> DataFrame:
-        """The documents with their overflow put back, for readers that can hold the longest one."""
-        if self.overflow.isEmpty():
-            return self.documents
-        fields = self.overflow.drop(self.key, "page").columns
-        rests = [F.flatten(F.array_compact(_in_order("page", name))).alias(name) for name in fields]
-        rest = self.overflow.groupBy(self.key).agg(F.struct(*rests).alias("_rest"))
-        joined = {name: F.concat(name, F.coalesce(f"_rest.{name}", F.array())) for name in fields}
-        # These rows are few but huge, which makes them look fit for a broadcast.
-        extended = self.documents.join(rest.hint("merge"), self.key, "left")
-        return extended.withColumns(joined).select(*self.documents.columns)
+@dataclass(frozen=True)
+class EmbeddedSearch:
+    """Finds the documents in whose list `field` a single element `matches`.
 
+    `where` is a further condition on the document itself.
+    """
 
-def _in_order(sequence: str, element: str) -> Column:
-    return F.sort_array(F.collect_list(F.struct(sequence, element)))[element]
+    field: str
+    matches: Callable[[Column], Column]
+    where: Column | None = None
 
+    def outcome(self) -> list[Column]:
+        """A document's `match_count`, and the `first_position` from 1 of a match in its list."""
+        allowed = F.lit(True) if self.where is None else self.where
+        count = F.when(allowed, F.array_size(F.filter(self.field, self.matches))).cast("long")
+        first = F.array_position(F.transform(self.field, self.matches), True)
+        return [count.alias("match_count"), F.when(count > 0, first).alias("first_position")]
 
-def list_pages(
-    parents: DataFrame, key: str, *embeddings: Embedding, page_size: int
-) -> dict[str, DataFrame]:
-    """For each embedding, its lists as rows of `key`, `page` from 1 and up to `page_size` elements.
 
-    The `key` of the parents is unique. Children without a parent are left out. The children are
-    counted per key first, which shows the few lists that need more than one page.
-    """
-    if page_size < 1:
-        raise ValueError("a page must hold at least one element")
-    elements = {embedding.name: embedding.elements(key) for embedding in embeddings}
-    keys = stack({name: rows.select(key) for name, rows in elements.items()}, "_list")
-    long_lists = keys.groupBy("_list", key).count().where(F.col("count") > page_size)
-    names_of_long = long_lists.agg(F.collect_set("_list")).first()[0]
-
-    def pages_of(name: str) -> DataFrame:
-        rows, known = elements[name], parents.select(key)
-        parts = []
-        if name in names_of_long:
-            # Only the long lists pay for numbering their elements.
-            long_keys = materialize(long_lists.where(F.col("_list") == name).select(key))
-            long = lookup_join(rows, long_keys.join(known, key, "semi"), key, "semi")
-            page = F.ceil(F.col("position") / page_size).alias("page")
-            parts.append(number_within_key(long, key, "_sequence").select(*rows.columns, page))
-            rows = lookup_join(rows, long_keys, key, "anti")
-        # No key has more than a page of these rows, so a plain join stays balanced.
-        parts.append(rows.join(known, key, "semi").withColumn("page", F.lit(1).cast("bigint")))
-        paged = union_all(parts)
-        return paged.groupBy(key, "page").agg(_in_order("_sequence", "_element").alias(name))
-
-    return {name: pages_of(name) for name in elements}
-
-
-def embed(
-    parents: DataFrame, key: str, *embeddings: Embedding, most_embedded: int = MOST_EMBEDDED
-) -> Collection:
-    """Add each embedding to the parents, whose `key` is unique. A list without elements is null.
+def search_embedded(
+    documents: DataFrame, searches: Mapping[str, EmbeddedSearch], *fields: str
+) -> DataFrame:
+    """One row per `search_name` and document that it finds, with the document's `fields`.
 
-    Every list is built before it is joined, so none multiplies another.
+    All searches share one scan, and no list is exploded.
     """
-    lists = list_pages(parents, key, *embeddings, page_size=most_embedded).values()
-    documents = parents
-    for pages in lists:
-        documents = documents.join(pages.where("page = 1").drop("page"), key, "left")
-    return Collection(key, documents, union_all(pages.where("page > 1") for pages in lists))
+    outcomes = (
+        F.struct(F.lit(name).alias("search_name"), *search.outcome())
+        for name, search in searches.items()
+    )
+    found = documents.select(*fields, F.inline(F.array(*outcomes))).where("match_count > 0")
+    return found.select("search_name", *fields, "match_count", "first_position")

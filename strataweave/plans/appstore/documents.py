@@ -1,21 +1,23 @@
 """The app store as document collections: JSON lines keyed by `id`, with absent fields left out.
 
 Where several rows give the same id, the one with the highest `row_no` stands. Embedded lists keep
-the order of the source files. The part of a list that is too long for one document is stored in the
-table `<collection>_overflow`, and the jobs return the documents with their lists whole.
+the order of the source files, and are stored whole however long they are.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strataweave.functions.text import composite_key
 from strataweave.operators.census import Tables, count_rows
 from strataweave.operators.joins import lookup_join
-from strataweave.operators.nesting import Collection, Embedding, embed, list_pages
+from strataweave.operators.nesting import Embedding, embed, list_pages
 from strataweave.operators.ranking import latest_per_key
 from strataweave.plans.appstore.store import store_tables
 from strataweave.sinks.layers import Warehouse
 
+DOCUMENTS_LAYER = "documents"
 COLLECTIONS = ("apps", "reviews", "categories", "pricing_plans")
 ID_COLUMNS = {"apps": "id", "categories": "category_id", "pricing_plans": "plan_id"}
 PAGE_SIZE = 500
@@ -50,16 +52,17 @@ def _app_ids(tables: Tables) -> Embedding:
     return Embedding("app_ids", tables["apps_categories"], "category_id", "row_no", F.col("app_id"))
 
 
-def nest_apps(tables: Tables) -> Collection:
+def nest_apps(tables: Tables) -> DataFrame:
     """Each app with its benefits, reviews, categories and plans."""
     titles = keyed_rows(tables, "categories", "title").withColumnRenamed("id", "category_id")
     links = lookup_join(tables["apps_categories"], titles, "category_id")
+    categories = _records_of_app("categories", links, "category_id", "title")
     return embed(
         tables["apps"],
         "id",
         _benefits(tables),
         _reviews(tables),
-        _records_of_app("categories", links, "category_id", "title"),
+        replace(categories, keys_like=tables["apps_categories"]),
         _records_of_app("pricing_plans", tables["pricing_plans"], "plan_id", "title", "price"),
     )
 
@@ -69,12 +72,12 @@ def nest_reviews(tables: Tables) -> DataFrame:
     return keyed_rows(tables, "reviews", "app_id", "author", "rating", "posted_at")
 
 
-def nest_categories(tables: Tables) -> Collection:
+def nest_categories(tables: Tables) -> DataFrame:
     """Each category with the ids of its apps."""
     return embed(keyed_rows(tables, "categories", "title"), "id", _app_ids(tables))
 
 
-def nest_plans(tables: Tables) -> Collection:
+def nest_plans(tables: Tables) -> DataFrame:
     """Each pricing plan with the texts of its features."""
     rows = tables["pricing_plan_features"]
     features = Embedding("features", rows, "plan_id", "row_no", F.col("feature"))
@@ -90,15 +93,14 @@ def _without_id(tables: Tables, *collections: str) -> dict[str, DataFrame]:
 
 
 def _store(spark: SparkSession, output_dir: str | None, tables: Tables) -> Tables:
-    with Warehouse(spark, output_dir).layer("documents").draft() as draft:
+    with Warehouse(spark, output_dir).layer(DOCUMENTS_LAYER).draft() as draft:
         return draft.replace(tables, file_format="json")
 
 
-def _store_whole(
-    spark: SparkSession, output_dir: str | None, name: str, collection: Collection
+def _store_one(
+    spark: SparkSession, output_dir: str | None, name: str, documents: DataFrame
 ) -> DataFrame:
-    written = _store(spark, output_dir, collection.as_tables(name))
-    return Collection.from_tables(written, name).whole()
+    return _store(spark, output_dir, {name: documents})[name]
 
 
 def embed_app_benefits(
@@ -106,14 +108,14 @@ def embed_app_benefits(
 ) -> DataFrame:
     """Store one document per app, with its key benefits as an ordered list of records."""
     tables = store_tables(spark, data_dir)
-    return _store_whole(spark, output_dir, "apps", embed(tables["apps"], "id", _benefits(tables)))
+    return _store_one(spark, output_dir, "apps", embed(tables["apps"], "id", _benefits(tables)))
 
 
 def assemble_app_documents(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store one complete document per app, with its benefits, reviews, categories and plans."""
-    return _store_whole(spark, output_dir, "apps", nest_apps(store_tables(spark, data_dir)))
+    return _store_one(spark, output_dir, "apps", nest_apps(store_tables(spark, data_dir)))
 
 
 def review_documents(
@@ -130,13 +132,13 @@ def category_documents(
 ) -> DataFrame:
     """Store one document per category, with the ids of all its apps."""
     categories = nest_categories(store_tables(spark, data_dir))
-    return _store_whole(spark, output_dir, "categories", categories)
+    return _store_one(spark, output_dir, "categories", categories)
 
 
 def plan_documents(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store one document per pricing plan, with the texts of its features."""
     plans = nest_plans(store_tables(spark, data_dir))
-    return _store_whole(spark, output_dir, "pricing_plans", plans)
+    return _store_one(spark, output_dir, "pricing_plans", plans)
 
 
 def category_app_pages(
@@ -145,8 +147,8 @@ def category_app_pages(
     """Store each category's app ids in small numbered pages, for a client to fetch one by one."""
     tables = store_tables(spark, data_dir)
     categories = keyed_rows(tables, "categories")
-    lists = list_pages(categories, "id", _app_ids(tables), page_size=page_size)
-    return _store(spark, output_dir, {"category_pages": lists["app_ids"]})["category_pages"]
+    pages = list_pages(categories, "id", _app_ids(tables), page_size)
+    return _store_one(spark, output_dir, "category_pages", pages)
 
 
 def app_review_pages(
@@ -154,8 +156,8 @@ def app_review_pages(
 ) -> DataFrame:
     """Store each app's reviews in small numbered pages, for a client to fetch one by one."""
     tables = store_tables(spark, data_dir)
-    lists = list_pages(tables["apps"], "id", _reviews(tables), page_size=page_size)
-    return _store(spark, output_dir, {"review_pages": lists["reviews"]})["review_pages"]
+    pages = list_pages(tables["apps"], "id", _reviews(tables), page_size)
+    return _store_one(spark, output_dir, "review_pages", pages)
 
 
 def document_store_export(
@@ -168,9 +170,9 @@ def document_store_export(
     tables = store_tables(spark, data_dir)
     collections = {
         "reviews": nest_reviews(tables),
-        **nest_apps(tables).as_tables("apps"),
-        **nest_categories(tables).as_tables("categories"),
-        **nest_plans(tables).as_tables("pricing_plans"),
+        "apps": nest_apps(tables),
+        "categories": nest_categories(tables),
+        "pricing_plans": nest_plans(tables),
     }
     written = _store(spark, output_dir, collections | _without_id(tables, *COLLECTIONS))
     return count_rows(
