@@ -25,13 +25,16 @@ from strataweave.plans.appstore.lookups import (
     reconcile_review_counts,
     reviews_with_app_details,
 )
+from strataweave.plans.appstore.read_back import app_store_read_back
 from strataweave.plans.appstore.recommendations import recommend_apps
+from strataweave.plans.appstore.searches import search_stored_documents
 from strataweave.plans.appstore.store import app_foreign_key_violations, app_store_load
 
 __all__ = [
     "app_foreign_key_violations",
     "app_review_pages",
     "app_store_load",
+    "app_store_read_back",
     "append_review_files",
     "apply_app_change_sets",
     "apps_at_premium_prices",
@@ -52,4 +55,5 @@ __all__ = [
     "reconcile_review_counts",
     "review_documents",
     "reviews_with_app_details",
+    "search_stored_documents",
 ]

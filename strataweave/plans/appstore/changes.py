@@ -5,20 +5,28 @@ each statement affected, and the reasons for a refusal, are in the report of the
 """
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 from itertools import count
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strataweave.functions.matching import above
-from strataweave.operators.census import count_rows, union_all
+from strataweave.operators.census import count_rows
 from strataweave.operators.changes import ChangeSet
 from strataweave.operators.integrity import NotNull, Unique
-from strataweave.plans.appstore.store import FOREIGN_KEYS, KEYS_TO_APPS, REVIEWED_APP, open_store
+from strataweave.plans.appstore.store import (
+    FOREIGN_KEYS,
+    KEYS_TO_APPS,
+    REVIEWED_APP,
+    STORE_SCHEMAS,
+    highest_row_no,
+    open_store,
+)
 from strataweave.sinks.commits import Commit, commit_changes
 from strataweave.sinks.layers import Layer
-from strataweave.sinks.scratch import materialize
+from strataweave.sinks.scratch import Scratch
 
 UNIQUE_APP = Unique("apps", "id")
 RULES_FOR_NEW_ROWS = (
@@ -30,11 +38,23 @@ RULES_FOR_NEW_ROWS = (
 )
 
 
+class NewApp(NamedTuple):
+    app_id: str
+    title: str
+    plan_id: str
+    price: float
+
+
+NEW_APP = NewApp("app-new", "Restock Bell", "plan-new", 14.99)
+LEAVING_DEVELOPER = "Vantrixel Labs"
+HALVING = "halve plan prices"
+
+
 def _before_and_after(commit: Commit) -> DataFrame:
     before, after = commit.before, commit.after
     return count_rows(
-        rows_before={name: before[name] for name in commit.layer.seed},
-        rows_after={name: after[name] for name in commit.layer.seed},
+        rows_before={name: before[name] for name in STORE_SCHEMAS},
+        rows_after={name: after[name] for name in STORE_SCHEMAS},
     )
 
 
@@ -47,32 +67,18 @@ def insert_records(
     """
 
     def describe(changes: ChangeSet) -> None:
-        numbered = [name for name, rows in changes.tables.items() if "row_no" in rows.columns]
-        in_use = union_all(changes.tables[name].select("row_no") for name in numbered)
-        row_numbers = count((in_use.agg(F.max("row_no")).first()[0] or 0) + 1)
+        row_numbers = count(highest_row_no(changes.tables) + 1)
         for table, rows in records.items():
-            if table in numbered:
+            if "row_no" in changes.tables[table].columns:
                 rows = [{**row, "row_no": next(row_numbers)} for row in rows]
             changes.insert(table, rows)
 
     return commit_changes(store, change_id, describe, new_row_constraints=RULES_FOR_NEW_ROWS)
 
 
-def onboard_app_atomically(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    *,
-    app_id: str = "app-new",
-    title: str = "Restock Bell",
-    plan_id: str = "plan-new",
-    price: float = 14.99,
-) -> DataFrame:
-    """Insert an app with its category, benefit, plan, feature and reviews as one change.
-
-    The app is filed under the first category. A taken app or plan id refuses the whole change.
-    """
-    store = open_store(spark, data_dir, output_dir)
+def onboard_app(store: Layer, new: NewApp = NEW_APP) -> Commit:
+    """Insert an app with one row or two in each table that refers to it."""
+    app_id, title, plan_id, price = new
     category_id = store.table("categories").agg(F.min("category_id")).first()[0]
     app, plan = {"app_id": app_id}, {"app_id": app_id, "plan_id": plan_id}
     records = {
@@ -86,27 +92,54 @@ def onboard_app_atomically(
             app | {"author": "Nevik Shop", "rating": 4, "posted_at": "2020-09-30"},
         ],
     }
-    counts = _before_and_after(insert_records(store, f"onboard {app_id}", records))
-    return counts.selectExpr(
-        "table_name", "rows_before", "rows_after - rows_before AS rows_inserted", "rows_after"
-    )
+    return insert_records(store, f"onboard {app_id}", records)
 
 
-def halve_plan_prices(
+def halve_prices(store: Layer, change_id: str = HALVING) -> Commit:
+    """Halve every price above zero."""
+
+    def describe(changes: ChangeSet) -> None:
+        changes.update("pricing_plans", {"price": F.col("price") / 2}, above("price", 0))
+
+    return commit_changes(store, change_id, describe)
+
+
+def delete_developer(store: Layer, change_id: str, developer: str = LEAVING_DEVELOPER) -> Commit:
+    """Delete a developer's apps and every row that refers to them."""
+
+    def describe(changes: ChangeSet) -> None:
+        changes.delete("apps", F.col("developer") == developer, cascade=KEYS_TO_APPS)
+
+    return commit_changes(store, change_id, describe)
+
+
+def onboard_app_atomically(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     *,
-    change_id: str = "halve plan prices",
+    app_id: str = NEW_APP.app_id,
+    title: str = NEW_APP.title,
+    plan_id: str = NEW_APP.plan_id,
+    price: float = NEW_APP.price,
 ) -> DataFrame:
-    """Halve the price of every paid plan. To halve them once more, give a new `change_id`."""
-    is_paid = above("price", 0)
+    """Insert an app with its category, benefit, plan, feature and reviews as one change.
+
+    The app is filed under the first category. A taken app or plan id refuses the whole change.
+    """
+    store = open_store(spark, data_dir, output_dir)
+    counts = _before_and_after(onboard_app(store, NewApp(app_id, title, plan_id, price)))
+    return counts.selectExpr(
+        "table_name", "rows_before", "rows_after - rows_before AS rows_inserted", "rows_after"
+    )
 
-    def describe(changes: ChangeSet) -> None:
-        changes.update("pricing_plans", {"price": F.col("price") / 2}, is_paid)
 
-    commit = commit_changes(open_store(spark, data_dir, output_dir), change_id, describe)
-    return commit.after["pricing_plans"].withColumn("updated", is_paid)
+def halve_plan_prices(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, change_id: str = HALVING
+) -> DataFrame:
+    """Halve the price of every paid plan. To halve them once more, give a new `change_id`."""
+    commit = halve_prices(open_store(spark, data_dir, output_dir), change_id)
+    return commit.after["pricing_plans"].withColumn("updated", above("price", 0))
 
 
 def delete_apps_cascade(
@@ -114,26 +147,22 @@ def delete_apps_cascade(
     data_dir: str,
     output_dir: str | None = None,
     *,
-    developer: str = "Vantrixel Labs",
+    developer: str = LEAVING_DEVELOPER,
 ) -> DataFrame:
     """Remove a developer's apps and every row that refers to them, as one change.
 
     Deleting twice does no harm, so each run is a new change and finds whatever is left.
     """
-
-    def describe(changes: ChangeSet) -> None:
-        changes.delete("apps", F.col("developer") == developer, cascade=KEYS_TO_APPS)
-
     store = open_store(spark, data_dir, output_dir)
-    commit = commit_changes(store, f"delete {developer} from {store.label}", describe)
+    commit = delete_developer(store, f"delete {developer} from {store.label}", developer)
     return _before_and_after(commit).selectExpr(
         "table_name", "rows_before", "rows_before - rows_after AS rows_deleted", "rows_after"
     )
 
 
-def _adopt_reviewed_apps(changes: ChangeSet) -> None:
+def _adopt_reviewed_apps(scratch: Scratch, changes: ChangeSet) -> None:
     reviews = changes.tables["reviews"].where(F.isnotnull("app_id"))
-    counts = materialize(reviews.groupBy("app_id").count().toDF("id", "reviews_count"))
+    counts = scratch.materialize(reviews.groupBy("app_id").count().toDF("id", "reviews_count"))
     changes.insert("apps", counts.select("id"), unless_taken="id")
     changes.update_from("apps", counts, "id")
 
@@ -153,6 +182,7 @@ def apply_app_change_sets(
     """
     store = open_store(spark, data_dir, output_dir)
     rules = [UNIQUE_APP, REVIEWED_APP]
-    commit_changes(store, "adopt reviewed apps", _adopt_reviewed_apps, rules)
+    with Scratch(spark) as scratch:
+        commit_changes(store, "adopt reviewed apps", partial(_adopt_reviewed_apps, scratch), rules)
     commit_changes(store, "rescale and prune apps", _rescale_and_prune_apps, rules)
     return store.table("apps")

@@ -8,19 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strataweave.operators.joins import lookup_join
-from strataweave.plans.appstore.store import open_store
-from strataweave.sinks.scratch import materialize
-from strataweave.sources.delimited import (
-    Dialect,
-    Feed,
-    bad_lines,
-    check_lines,
-    file_summary,
-    good_rows,
-    lines_of,
-)
-from strataweave.sources.deliveries import read_delivery, unseen_lines
-from strataweave.sources.intake import QUARANTINE, receive_feeds
+from strataweave.operators.sequences import number_in_order
+from strataweave.plans.appstore.store import highest_row_no, open_store
+from strataweave.sinks.layers import Layer
+from strataweave.sinks.scratch import Scratch
+from strataweave.sources.delimited import Dialect, Feed, bad_lines, file_summary
+from strataweave.sources.deliveries import Delivery
+from strataweave.sources.intake import QUARANTINE, check_once, receive_feeds, usable_rows
 from strataweave.sources.tables import SCHEMAS
 
 APPS = Feed("apps", Dialect.COMMA, SCHEMAS["apps"])
@@ -31,13 +25,15 @@ REVIEWS = Feed(
 BATCH_LOG = "app_batches"
 
 
-def decide_batches(files: DataFrame, offered: DataFrame, apps: DataFrame) -> DataFrame:
+def decide_batches(
+    files: DataFrame, offered: DataFrame, apps: DataFrame, scratch: Scratch
+) -> DataFrame:
     """Add to each file's summary its `refusal`, null if there is none, and its `rows_inserted`.
 
     A file is refused for a 'bad_line', a 'missing_id', an 'id_taken' by a stored app, or an
     'id_repeated' anywhere among the offered rows.
     """
-    ids = materialize(offered.groupBy("id", "file_name").count())
+    ids = scratch.materialize(offered.groupBy("id", "file_name").count())
     taken = apps.select("id", F.lit(True).alias("taken"))
     uses = ids.groupBy("id").agg(F.sum("count").alias("offers")).join(taken, "id", "left")
     first_flaw = (
@@ -64,11 +60,12 @@ def bulk_insert_apps(
 ) -> DataFrame:
     """Append delivered files of apps, each whole or not at all; table `app_batches` says which."""
     store = open_store(spark, data_dir, output_dir)
-    delivered = lines_of(read_delivery(spark, delivery_dir or data_dir), [APPS])
-    if (lines := unseen_lines(delivered, store, BATCH_LOG)) is not None:
-        checked, offered = check_lines(lines, [APPS]), good_rows(lines, APPS)
-        verdicts = decide_batches(file_summary(checked), offered, store.table("apps"))
-        with store.draft() as draft:
+    delivery = Delivery(spark, delivery_dir or data_dir)
+    with store.draft() as draft:
+        if (lines := delivery.unseen_lines(draft, BATCH_LOG, [APPS.name])) is not None:
+            checked = check_once(draft.scratch, lines, [APPS])
+            files, offered = file_summary(checked), usable_rows(checked, APPS)
+            verdicts = decide_batches(files, offered, store.table("apps"), draft.scratch)
             written = draft.append({BATCH_LOG: verdicts, QUARANTINE: bad_lines(checked)})
             accepted = written[BATCH_LOG].where(F.isnull("refusal")).select("file_name")
             inserted = lookup_join(offered, accepted, "file_name", "semi")
@@ -76,6 +73,21 @@ def bulk_insert_apps(
     return store.table("apps")
 
 
+def append_reviews(store: Layer, delivery: Delivery, step: str | None = None) -> int:
+    """Append the unseen review files, once per `step` if one is named; returns the version.
+
+    The new rows get row numbers above all earlier ones, in the order of their lines.
+    """
+    if not store.has_finished(step):
+        with store.draft(step) as draft:
+            if received := receive_feeds(draft, delivery, [REVIEWS]):
+                numbered = number_in_order(received[REVIEWS.name].drop("file_name"), ["line_id"])
+                row_no = F.col("position") + highest_row_no(store.tables())
+                added = numbered.withColumn("row_no", row_no).drop("position")
+                draft.report["rows"] = draft.append({"reviews": added})["reviews"].count()
+    return store.current.steps.get(step, store.current.number)
+
+
 def append_review_files(
     spark: SparkSession,
     data_dir: str,
@@ -83,10 +95,11 @@ def append_review_files(
     *,
     delivery_dir: str | None = None,
 ) -> DataFrame:
-    """Append the good lines of delivered review files; these have a `line_id` and no `row_no`."""
+    """Append the good lines of delivered review files, and list all reviews by their origin.
+
+    A review from a file is listed under its `line_id`, and any other under its `row_no`.
+    """
     store = open_store(spark, data_dir, output_dir)
-    lines = read_delivery(spark, delivery_dir or data_dir)
-    with store.draft() as draft:
-        if received := receive_feeds(draft, lines, [REVIEWS]):
-            draft.append({"reviews": received[REVIEWS.name].drop("file_name")})
-    return store.table("reviews").select("row_no", "line_id", *REVIEWS.columns)
+    append_reviews(store, Delivery(spark, delivery_dir or data_dir))
+    row_no = F.when(F.isnull("line_id"), F.col("row_no")).alias("row_no")
+    return store.table("reviews").select(row_no, "line_id", *REVIEWS.columns)

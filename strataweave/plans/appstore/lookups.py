@@ -1,13 +1,15 @@
 """Finding apps and their reviews.
 
 Questions about what an app document embeds are answered from the child rows, which spares building
-the documents only to take them apart again.
+the documents only to take them apart again. `data_dir` may also be a warehouse, whose store is then
+read as last committed.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strataweave.functions.matching import at_least, below, equals, has_field
+from strataweave.operators.census import Tables
 from strataweave.operators.joins import lookup_join, with_partner
 from strataweave.operators.ranking import top_k
 from strataweave.plans.appstore.documents import keyed_rows
@@ -15,7 +17,10 @@ from strataweave.plans.appstore.store import store_tables
 from strataweave.session import run_together
 from strataweave.sinks.layers import Warehouse
 from strataweave.sinks.layout import bucket_count, write_clustered
-from strataweave.sources.tables import read_table
+
+CATEGORY = "Trust and security"
+PLAN, PRICE_BELOW = "Premium Plan", 12.99
+AUTHOR, TOP_RATING = "Quillmoor Yarn Depot", 5.0
 
 
 def _apps_of(apps: DataFrame, children: DataFrame) -> DataFrame:
@@ -24,13 +29,11 @@ def _apps_of(apps: DataFrame, children: DataFrame) -> DataFrame:
 
 def most_reviewed_apps(spark: SparkSession, data_dir: str, *, limit: int = 10) -> DataFrame:
     """List the apps that advertise the most reviews."""
-    apps = read_table(spark, data_dir, "apps").where(has_field("reviews_count"))
+    apps = store_tables(spark, data_dir)["apps"].where(has_field("reviews_count"))
     return top_k(apps, [F.desc("reviews_count"), "id"], limit)
 
 
-def apps_in_category(
-    spark: SparkSession, data_dir: str, *, title: str = "Trust and security"
-) -> DataFrame:
+def apps_in_category(spark: SparkSession, data_dir: str, *, title: str = CATEGORY) -> DataFrame:
     """Look up the categories with a title, and return each app that is in one of them."""
     tables = store_tables(spark, data_dir)
     found = keyed_rows(tables, "categories", "title").where(equals("title", title))
@@ -39,20 +42,27 @@ def apps_in_category(
     return _apps_of(tables["apps"], links)
 
 
-def apps_at_premium_prices(
-    spark: SparkSession, data_dir: str, *, title: str = "Premium Plan", price_below: float = 12.99
+def premium_priced_apps(
+    tables: Tables, title: str = PLAN, price_below: float = PRICE_BELOW
 ) -> DataFrame:
-    """Look up the prices of cheap plans with a title, and return each app with a plan at one."""
-    tables = store_tables(spark, data_dir)
+    """The apps with a plan at the price of some cheap plan with the title."""
     plans = keyed_rows(tables, "pricing_plans", "title", "price")
     found = plans.where(equals("title", title) & below("price", price_below))
     return _apps_of(tables["apps"], with_partner(tables["pricing_plans"], found, "price"))
 
 
+def apps_at_premium_prices(
+    spark: SparkSession, data_dir: str, *, title: str = PLAN, price_below: float = PRICE_BELOW
+) -> DataFrame:
+    """Look up the prices of cheap plans with a title, and return each app with a plan at one."""
+    return premium_priced_apps(store_tables(spark, data_dir), title, price_below)
+
+
 def reviews_with_app_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach each review's app title and developer, keeping the reviews of unknown apps."""
-    reviews = read_table(spark, data_dir, "app_reviews").drop("posted_at")
-    apps = read_table(spark, data_dir, "apps").selectExpr(
+    tables = store_tables(spark, data_dir)
+    reviews = tables["reviews"].drop("posted_at")
+    apps = tables["apps"].selectExpr(
         "id AS app_id", "title AS app_title", "developer", "true AS app_found"
     )
     return lookup_join(reviews, apps, "app_id", "left").fillna({"app_found": False})
@@ -60,10 +70,11 @@ def reviews_with_app_details(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_review_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare advertised with stored review counts, also where only one side knows the app."""
-    apps = read_table(spark, data_dir, "apps").selectExpr(
+    tables = store_tables(spark, data_dir)
+    apps = tables["apps"].selectExpr(
         "id AS app_id", "reviews_count AS advertised", "true AS listed"
     )
-    reviews = read_table(spark, data_dir, "app_reviews").where(F.isnotnull("app_id"))
+    reviews = tables["reviews"].where(F.isnotnull("app_id"))
     stored = F.zeroifnull("count")
     found_in = (
         F.when(F.isnull("listed"), "reviews_only")
@@ -79,30 +90,37 @@ def reconcile_review_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def author_reviews(
+    tables: Tables, author: str = AUTHOR, least_rating: float = TOP_RATING
+) -> DataFrame:
+    """An author's reviews of the apps that have at least a rating, each beside its app."""
+    apps = tables["apps"].where(at_least("rating", least_rating))
+    reviews = tables["reviews"].where(F.col("author") == author)
+    reviews = reviews.withColumnsRenamed({"app_id": "id", "rating": "review_rating"})
+    return lookup_join(reviews, apps, "id").select(
+        "row_no", *apps.columns, "author", "review_rating", "posted_at"
+    )
+
+
 def clustered_review_lookup(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     *,
-    author: str = "Quillmoor Yarn Depot",
-    least_rating: float = 5.0,
+    author: str = AUTHOR,
+    least_rating: float = TOP_RATING,
 ) -> DataFrame:
     """Lay apps and reviews out for lookups, then find one author's reviews of top-rated apps.
 
     Both copies are bucketed alike by app. Apps are sorted by rating and reviews by author.
     """
-    layer = Warehouse(spark, output_dir).layer("lookup")
+    layer, tables = Warehouse(spark, output_dir).layer("lookup"), store_tables(spark, data_dir)
     layouts = {
-        "apps": (read_table(spark, data_dir, "apps"), "id", "rating"),
-        "reviews": (read_table(spark, data_dir, "app_reviews"), "app_id", "author"),
+        "apps": (tables["apps"], "id", "rating"),
+        "reviews": (tables["reviews"], "app_id", "author"),
     }
     buckets = bucket_count(*(rows for rows, _, _ in layouts.values()))
     copies = run_together(
         spark, lambda name: write_clustered(layer, name, *layouts[name], buckets), list(layouts)
     )
-    apps = copies["apps"].where(at_least("rating", least_rating))
-    reviews = copies["reviews"].where(F.col("author") == author)
-    reviews = reviews.withColumnsRenamed({"app_id": "id", "rating": "review_rating"})
-    return lookup_join(reviews, apps, "id").select(
-        "row_no", *apps.columns, "author", "review_rating", "posted_at"
-    )
+    return author_reviews(copies, author, least_rating)

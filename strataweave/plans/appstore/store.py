@@ -1,15 +1,26 @@
 """The seven tables of the app store and the keys that tie them together."""
 
+from collections.abc import Mapping
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from strataweave.operators.census import count_rows, totals, union_all
+from strataweave.operators.census import Tables, count_rows, row_counts, totals, union_all
 from strataweave.operators.integrity import ForeignKey
 from strataweave.session import run_together
-from strataweave.sinks.layers import Layer, Warehouse
-from strataweave.sources.records import read_csv_records
-from strataweave.sources.tables import SCHEMAS, SHEETS, read_table, sheet_of
+from strataweave.sinks.files import Files
+from strataweave.sinks.layers import Layer, Version, Warehouse
+from strataweave.sources.records import in_file_order, read_csv_records
+from strataweave.sources.tables import SCHEMAS, SHEETS, column_types, read_table, sheet_of
+
+STORE_LAYER = "app_store"
+STORE_SCHEMAS = {
+    "apps": SCHEMAS["apps"],
+    "reviews": SCHEMAS["app_reviews"],
+    **SHEETS["app_details"],
+}
 
 REVIEWED_APP = ForeignKey("reviews", "app_id", "apps", "id")
 KEYS_TO_APPS = (
@@ -26,8 +37,7 @@ FOREIGN_KEYS = (
 )
 
 
-def store_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The seven tables as the input has them, each under its declared schema."""
+def _input_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     details = read_table(spark, data_dir, "app_details")
     return {
         "apps": read_table(spark, data_dir, "apps"),
@@ -36,49 +46,105 @@ def store_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     }
 
 
+def store_of(warehouse: Warehouse, data_dir: str | None = None) -> Layer:
+    """A warehouse's store. Rows that it never rewrote are read from the input it started with."""
+    store = warehouse.layer(STORE_LAYER)
+    is_whole = not store.current.extended and all(name in store for name in STORE_SCHEMAS)
+    origin = store.origin if is_whole else store.origin or data_dir
+    # A store that holds all its rows needs the input only for earlier versions, and outlives it.
+    if origin and (not is_whole or Files(warehouse.spark, origin).exists(origin)):
+        store.start_from(origin, partial(_input_tables, warehouse.spark))
+    return store
+
+
 def open_store(spark: SparkSession, data_dir: str, output_dir: str | None) -> Layer:
     """The changeable store. It starts from the input, which is never written to."""
-    return Warehouse(spark, output_dir).layer("app_store", store_tables(spark, data_dir))
+    return store_of(Warehouse(spark, output_dir), data_dir)
+
+
+def committed_tables(store: Layer, version: Version | None = None) -> dict[str, DataFrame]:
+    """The seven tables of one version of the store, without the columns that loads add."""
+    schemas = STORE_SCHEMAS.items()
+    return {name: store.table(name, version).select(*column_types(own)) for name, own in schemas}
+
+
+def store_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The seven tables: as last committed if the folder is a warehouse, else as it has them."""
+    if (warehouse := Warehouse(spark, data_dir)).has_layer(STORE_LAYER):
+        return committed_tables(store_of(warehouse))
+    return _input_tables(spark, data_dir)
+
+
+def highest_row_no(tables: Tables) -> int:
+    """The greatest `row_no` in any of the tables, or 0."""
+    numbered = (rows for rows in tables.values() if "row_no" in rows.columns)
+    in_use = union_all(rows.select("row_no") for rows in numbered)
+    return in_use.agg(F.zeroifnull(F.max("row_no"))).first()[0]
+
+
+def load_store(store: Layer, step: str | None = None) -> int:
+    """Copy in the rows that still lie in the input, once per `step`; returns the version."""
+    if not store.has_finished(step):
+        outside = [name for name in store.seed if name not in store] + store.current.extended
+        with store.draft(step) as draft:
+            draft.replace({name: store.table(name) for name in outside})
+    return store.current.steps.get(step, store.current.number)
 
 
 def app_store_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the tables that the store lacks, and count the rows and distinct rows of all seven."""
     store = open_store(spark, data_dir, output_dir)
-    with store.draft() as draft:
-        draft.replace({name: rows for name, rows in store.seed.items() if name not in store})
+    load_store(store)
 
-    def per_distinct_row(name: str) -> DataFrame:
-        content = store.seed[name].drop("row_no").columns
-        copies = store.table(name).groupBy(*content).agg(F.count("*").alias("row_count"))
+    def per_distinct_row(rows: DataFrame) -> DataFrame:
+        copies = rows.groupBy(*rows.drop("row_no").columns).agg(F.count("*").alias("row_count"))
         return copies.select("row_count", F.lit(1).alias("distinct_rows"))
 
-    return totals({name: per_distinct_row(name) for name in store.seed})
+    return totals({name: per_distinct_row(rows) for name, rows in committed_tables(store).items()})
 
 
-def import_store_files(
-    spark: SparkSession, files_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Replace the store by a CSV export of its seven tables, and count the rows that arrived.
+def load_store_files(
+    warehouse: Warehouse,
+    files: Mapping[str, str],
+    numbered: bool = True,
+    line_end: str | None = None,
+) -> Tables:
+    """Replace tables of the store by the CSV files that a path or pattern names for each.
 
-    A table comes as `<table>.csv` or as several files `<table>-<anything>.csv`, without `row_no`.
+    The tables are published together, with their row counts as the report, and returned as written.
+    Unless the files are `numbered`, they lack `row_no` and their order gives it.
     """
-    schemas = {"apps": SCHEMAS["apps"], "reviews": SCHEMAS["app_reviews"], **SHEETS["app_details"]}
 
     def read(table: str) -> DataFrame:
-        schema = StructType.fromDDL(schemas[table])
-        exported = StructType([column for column in schema if column.name != "row_no"])
-        records = read_csv_records(spark, f"{files_dir}/{table}{{,-*}}.csv", exported)
+        schema = StructType.fromDDL(STORE_SCHEMAS[table])
+        written = StructType([column for column in schema if numbered or column.name != "row_no"])
+        records = read_csv_records(warehouse.spark, files[table], written, line_end)
+        if written == schema:
+            return records
         # Interleaving keeps the row numbers unique over all tables.
-        row_no = F.col("position") * len(schemas) + list(schemas).index(table)
-        return records.withColumn("row_no", row_no).to(schema)
+        row_no = F.col("position") * len(STORE_SCHEMAS) + list(STORE_SCHEMAS).index(table)
+        return in_file_order(records).withColumn("row_no", row_no).to(schema)
 
-    with Warehouse(spark, output_dir).layer("app_store").draft() as draft:
-        return count_rows(row_count=draft.replace(run_together(spark, read, list(schemas))))
+    with warehouse.layer(STORE_LAYER).draft() as draft:
+        loaded = draft.replace(run_together(warehouse.spark, read, list(files)))
+        draft.report["rows"] = row_counts(loaded)
+    return loaded
 
 
-def app_foreign_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every row that breaks one of the seven foreign keys, once for each key it breaks."""
-    tables = store_tables(spark, data_dir)
+def import_store_files(
+    spark: SparkSession, files_dir: str, output_dir: str | None = None, *, numbered: bool = False
+) -> DataFrame:
+    """Replace the store by a CSV export of its seven tables, and count the rows that arrived.
+
+    A table comes as `<table>.csv` or as several files `<table>-<anything>.csv`. These hold `row_no`
+    only if they are `numbered`.
+    """
+    files = {table: f"{files_dir}/{table}{{,-*}}.csv" for table in STORE_SCHEMAS}
+    return count_rows(row_count=load_store_files(Warehouse(spark, output_dir), files, numbered))
+
+
+def foreign_key_violations(tables: Tables) -> DataFrame:
+    """Each row that breaks a foreign key of the store, with the value that finds no parent."""
     return union_all(
         key.violations(tables).select(
             F.lit(key.table).alias("child_table"),
@@ -88,3 +154,8 @@ def app_foreign_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         for key in FOREIGN_KEYS
     )
+
+
+def app_foreign_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every row that breaks one of the seven foreign keys, once for each key it breaks."""
+    return foreign_key_violations(store_tables(spark, data_dir))

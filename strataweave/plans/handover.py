@@ -7,28 +7,21 @@ from pyspark.sql.types import StructType
 from strataweave.functions.matching import has_field
 from strataweave.operators.census import Tables, count_rows, stack, union_all
 from strataweave.operators.ranking import latest_per_key
+from strataweave.plans.appstore.store import STORE_LAYER, committed_tables, store_of
+from strataweave.plans.films.feeds import ROW_KEYS
 from strataweave.session import run_together
 from strataweave.sinks.layers import Layer, Warehouse
 from strataweave.sinks.scratch import write_and_read
 from strataweave.sources.tables import SCHEMAS, SHEETS, table_path
 
 # Where two of these layers have a table of the same name, the later one is taken.
-LAYERS = ("staging", "ratings", "app_store", "products")
+LAYERS = ("staging", "ratings", "products")
 
-# Deliveries may repeat these keys or leave them null. Stored tables must not.
-KEYS = {
-    "title_basics": ["tconst"],
-    "title_crew": ["tconst"],
-    "title_ratings": ["tconst"],
-    "title_akas": ["title_id", "ordering"],
-    "title_principals": ["tconst", "ordering"],
-    "name_basics": ["nconst"],
-}
 STORED_NAMES = {"reviews": "app_reviews", "products": "food_products"}
 
 
 def _with_arrival(layer: Layer, name: str) -> DataFrame:
-    """A table of the layer. Loaded lines get their `arrival`, since line ids restart per folder."""
+    """A table of the layer. Loaded lines get their `arrival`, as tables of lines may share ids."""
     if "line_id" not in (rows := layer.table(name)).columns:
         return rows
     return union_all(
@@ -40,7 +33,7 @@ def _with_arrival(layer: Layer, name: str) -> DataFrame:
 def as_stored_tables(held: Tables) -> dict[str, DataFrame]:
     """The stored tables that can be made of a warehouse's tables. The last line of a key stands."""
     tables = {STORED_NAMES.get(name, name): rows for name, rows in held.items()}
-    for name, keys in KEYS.items():
+    for name, keys in ROW_KEYS.items():
         if name in tables and "arrival" in tables[name].columns:
             tables[name] = latest_per_key(tables[name].where(has_field(*keys)), keys, "arrival")
     if "title_basics" in tables and "title_crew" in tables:
@@ -59,13 +52,15 @@ def as_stored_tables(held: Tables) -> dict[str, DataFrame]:
 def export_stored_tables(spark: SparkSession, warehouse_dir: str, data_dir: str) -> DataFrame:
     """Write a warehouse's staged and changed tables as the input of other jobs, and count them.
 
-    `data_dir` must not hold any of these tables yet. A stacked table is written only if the
-    warehouse has all of its sheets.
+    `data_dir` must not hold any of these tables yet. An app store is written whole, with the tables
+    that no change touched. Regional cinema is written only if all of its sheets were staged.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     held = {}
     for layer in map(warehouse.layer, filter(warehouse.has_layer, LAYERS)):
         held |= {name: _with_arrival(layer, name) for name in layer.current.tables}
+    if warehouse.has_layer(STORE_LAYER):
+        held |= committed_tables(store_of(warehouse))
     tables = as_stored_tables(held)
     if not tables:
         raise ValueError(f"{warehouse_dir} holds no staged or changed tables")

@@ -9,16 +9,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from strataweave.operators.sequences import number_in_order
-from strataweave.sinks.scratch import materialize
+from strataweave.sinks.scratch import Scratch
 
 
-def read_csv_records(spark: SparkSession, pattern: str, schema: StructType) -> DataFrame:
-    """The records of the matching files, led by their `position` with the files in name order.
+def read_csv_records(
+    spark: SparkSession, pattern: str, schema: StructType, line_end: str | None = None
+) -> DataFrame:
+    """The records of the matching files, each of which has a header.
 
-    Each file has a header. Fields bind to the schema by position, and an empty field is null.
+    Fields bind to the schema by position, and an empty field is null. If the `line_end` is not
+    given it is detected, and reads as a line feed also inside quotes.
     """
-    records = spark.read.csv(
-        pattern, schema, header=True, multiLine=True, escape='"', mode="FAILFAST"
-    )
+    options = {"header": True, "multiLine": True, "escape": '"', "mode": "FAILFAST"}
+    return spark.read.csv(pattern, schema, lineSep=line_end, **options)
+
+
+def in_file_order(records: DataFrame) -> DataFrame:
+    """Lead freshly read records with their `position` from 1, with the files in name order."""
     marks = {"_file": F.col("_metadata.file_path"), "_record": F.monotonically_increasing_id()}
-    return number_in_order(materialize(records.withColumns(marks)), list(marks)).drop(*marks)
+    with Scratch(records.sparkSession) as scratch:
+        marked = scratch.materialize(records.withColumns(marks))
+        return number_in_order(marked, list(marks)).drop(*marks)

@@ -3,6 +3,7 @@ from collections import Counter
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,10 +11,12 @@ from strataweave.operators.changes import ChangeSet
 from strataweave.operators.integrity import ForeignKey
 from strataweave.plans import appstore, products, relational
 from strataweave.plans.appstore import duckdb_sql as appstore_sql
+from strataweave.plans.handover import export_stored_tables
 from strataweave.session import local_rows
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
+    delivered,
     run_sql,
     snapshot,
     stopped_before_publishing,
@@ -81,7 +84,7 @@ def test_a_taken_key_refuses_only_the_insert(spark, tmp_path, warehouse):
     assert affected(report) == [("delete", 1), ("insert", 0), ("update", 1)]
 
 
-def test_onboarding_numbers_its_rows_and_is_decided_once(spark, tmp_path, warehouse):
+def test_onboarding_numbers_its_rows_and_is_decided_once(spark, tmp_path, warehouse, output_dir):
     orphan = {"row_no": 7, "app_id": "unheard of"}
     data = write_tables(tmp_path, app_details=[CATEGORY], app_reviews=[orphan])
     for _ in range(2):
@@ -89,6 +92,7 @@ def test_onboarding_numbers_its_rows_and_is_decided_once(spark, tmp_path, wareho
         assert_matches_sql(counts, data, appstore_sql.ONBOARDING_COUNTS)
     reviews = warehouse.layer("app_store").table("reviews").select("row_no", "posted_at")
     assert_same_rows(reviews, [(7, None), (45, date(2020, 9, 30)), (46, date(2020, 9, 30))])
+    assert sum(pq.read_metadata(file).num_rows for file in Path(output_dir).rglob("*.parquet")) == 7
 
 
 @pytest.mark.parametrize(
@@ -157,6 +161,64 @@ def test_documents_leave_out_absent_fields(spark, tmp_path, warehouse, output_di
     assert warehouse.layer("documents").table("quarantined_reviews").count() == 1
 
 
+def test_a_very_long_list_is_stored_whole_and_searched_to_its_end(spark, tmp_path, warehouse):
+    reviews = [{"row_no": n, "app_id": "a", "author": f"shop {n}"} for n in range(1, 120_001)]
+    data = write_tables(tmp_path, apps=[{"id": "a", "rating": 5.0}], app_reviews=reviews)
+    appstore.assemble_app_documents(spark, data, warehouse.location)
+    written = spark.table(f"{warehouse.database('documents')}.apps")
+    assert_same_rows(written.select(F.size("reviews")), [(120_000,)])
+    found = appstore.search_stored_documents(spark, warehouse.location, author="shop 120000")
+    assert_same_rows(found, [("review", "a", None, 5.0, 1, 120_000)])
+
+
+@pytest.fixture(params=["in place", "exported"])
+def committed(request, spark, tmp_path, output_dir):
+    """Gives the folder in which other jobs find the warehouse's store."""
+
+    def folder():
+        if request.param == "in place":
+            return output_dir
+        export_stored_tables(spark, output_dir, str(tmp_path / "exported"))
+        return str(tmp_path / "exported")
+
+    return folder
+
+
+def test_appended_reviews_replace_earlier_ones_in_documents(spark, tmp_path, output_dir, committed):
+    data = write_tables(
+        tmp_path,
+        app_reviews=[{"row_no": 50, "app_id": "a", "author": "Ana", "rating": 1}],
+        dump_lines=delivered({"reviews-0.csv": ["header", "a,Ana,2,", "a,Bo,4,", "a,Ana,3,"]}),
+    )
+    appstore.append_review_files(spark, data, output_dir)
+    documents = appstore.review_documents(spark, committed())
+    assert_same_rows(documents, [("a_Ana", "a", "Ana", 3, None), ("a_Bo", "a", "Bo", 4, None)])
+
+
+def test_an_audit_sees_what_a_cascade_left(spark, tmp_path, output_dir, committed):
+    data = write_tables(
+        tmp_path,
+        apps=[{"id": "gone", "developer": "Vantrixel Labs"}, {"id": "kept"}],
+        app_details=[
+            CATEGORY,
+            {"row_no": 1, "sheet": "apps_categories", "app_id": "kept", "category_id": "c"},
+            {"row_no": 2, "sheet": "pricing_plans", "app_id": "gone", "plan_id": "p"},
+            {"row_no": 3, "sheet": "pricing_plan_features", "app_id": "kept", "plan_id": "p"},
+        ],
+    )
+    appstore.delete_apps_cascade(spark, data, output_dir)
+    violations = appstore.app_foreign_key_violations(spark, committed())
+    assert_same_rows(violations, [("pricing_plan_features", "plan_id", 3, "p")])
+
+
+def test_a_resumed_series_of_changes_repeats_none(spark, hostile_dir, warehouse):
+    with stopped_before_publishing("app_store", survivals=3):
+        appstore.app_store_read_back(spark, hostile_dir, warehouse.location)
+    figures = appstore.app_store_read_back(spark, hostile_dir, warehouse.location)
+    assert_matches_sql(figures, hostile_dir, appstore_sql.FIGURES_BY_VERSION)
+    assert warehouse.layer("app_store").current.number == 5
+
+
 def replay_one_by_one(data_dir):
     stored = run_sql(data_dir, "FROM food_products")
     documents = {row["product_id"]: row for row in stored.to_pylist()}
