@@ -4,12 +4,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strataweave.operators.joins import split_by_partner
-from strataweave.operators.ranking import latest_per_key
 from strataweave.plans.appstore.documents import document_id
 from strataweave.sinks.layers import Warehouse
 from strataweave.sources.tables import read_table, stream_table
 from strataweave.streaming.runner import FILES_PER_BATCH, RollingTable
 
+_LATEST_REVIEWS = """
+    SELECT id, latest.*, versions
+    FROM (
+        SELECT id, sum(versions) AS versions,
+            max_by(struct(row_no, app_id, author, rating, posted_at), row_no) AS latest
+        FROM {rows}
+        GROUP BY id)"""
+
+_MONTHLY_SUMS = """
+    SELECT app_id, month_start, sum(review_count) AS review_count, sum(rated_count) AS rated_count,
+        sum(rating_sum) AS rating_sum, try_divide(sum(rating_sum), sum(rated_count)) AS mean_rating
+    FROM {rows}
+    GROUP BY app_id, month_start"""
+
 
 def _key_reviews(reviews: DataFrame) -> tuple[DataFrame, DataFrame]:
     review_id = document_id("reviews")
@@ -17,10 +30,6 @@ def _key_reviews(reviews: DataFrame) -> tuple[DataFrame, DataFrame]:
     return keyed.where(F.isnotnull("id")), reviews.where(review_id.isNull())
 
 
-def _latest_reviews(keyed: DataFrame) -> DataFrame:
-    return latest_per_key(keyed, "id", "row_no", versions=F.sum("versions"))
-
-
 def stream_review_documents(
     spark: SparkSession,
     data_dir: str,
@@ -30,16 +39,10 @@ def stream_review_documents(
 ) -> DataFrame:
     """Upsert arriving reviews by app and author; the highest `row_no` stands, however late."""
     layer = Warehouse(spark, output_dir).layer("review_stream")
-    documents = RollingTable(layer, "reviews", _key_reviews, _latest_reviews)
+    documents = RollingTable(layer, "reviews", _key_reviews, _LATEST_REVIEWS)
     return documents.follow(stream_table(spark, data_dir, "app_reviews", files_per_batch))
 
 
-def _monthly_sums(parts: DataFrame) -> DataFrame:
-    sums = (F.sum(name).alias(name) for name in ("review_count", "rated_count", "rating_sum"))
-    totals = parts.groupBy("app_id", "month_start").agg(*sums)
-    return totals.withColumn("mean_rating", F.try_divide("rating_sum", "rated_count"))
-
-
 def stream_monthly_app_reviews(
     spark: SparkSession,
     data_dir: str,
@@ -62,6 +65,6 @@ def stream_monthly_app_reviews(
         return parts, unknown
 
     layer = Warehouse(spark, output_dir).layer("monthly_stream")
-    months = RollingTable(layer, "monthly_reviews", prepare, _monthly_sums)
+    months = RollingTable(layer, "monthly_reviews", prepare, _MONTHLY_SUMS)
     totals = months.follow(stream_table(spark, data_dir, "app_reviews", files_per_batch))
     return totals.select("app_id", "month_start", "review_count", "mean_rating")

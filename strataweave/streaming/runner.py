@@ -1,6 +1,6 @@
 """Running streams until they have caught up, and keeping keyed tables current from them."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -12,7 +12,6 @@ from strataweave.sinks.layers import Layer
 from strataweave.sources.intake import QUARANTINE
 
 FILES_PER_BATCH = 1000
-LOADS_BEFORE_MERGE = 16
 
 
 def catch_up(folder: str, streams: Mapping[str, DataStreamWriter]) -> None:
@@ -29,47 +28,64 @@ def catch_up(folder: str, streams: Mapping[str, DataStreamWriter]) -> None:
             query.stop()
 
 
+def parts_to_keep(sizes: Sequence[int]) -> int:
+    """How many of the oldest parts stay as they are when the later ones merge with the next batch.
+
+    A part is merged only once as many rows have come after it as it has itself. Each row is thus
+    rewritten a logarithmic number of times, and the parts stay as few.
+    """
+    later = sum(sizes)
+    for kept, size in enumerate(sizes):
+        later -= size
+        if size <= later:
+            return kept
+    return len(sizes)
+
+
 @dataclass(frozen=True)
 class RollingTable:
     """A keyed table that a stream keeps current, alone in its layer but for the quarantine.
 
-    `prepare` turns a batch into rows of the table and rows to quarantine. `merge` combines rows
-    into one per key, and must give the same result however they are grouped or ordered.
+    `prepare` turns a batch into rows of the table and rows to quarantine. `merge` is a query that
+    combines `{rows}` into one per key, with the same result however they are grouped or ordered.
 
-    Each batch is merged and appended, so its cost follows the batch and not the table. Reading
-    merges these loads, and once there are many they are replaced by one. There is no stream state
-    that grows with the keys, and no watermark that could drop a late row.
+    Each batch is merged and appended to `<name>_parts`, so its cost follows the batch and not the
+    table. The table's own name is a view that merges the parts, and has one row per key at all
+    times. There is no stream state that grows with the keys, and no watermark to drop a late row.
     """
 
     layer: Layer
     name: str
     prepare: Callable[[DataFrame], tuple[DataFrame, DataFrame]]
-    merge: Callable[[DataFrame], DataFrame]
-    loads_before_merge: int = LOADS_BEFORE_MERGE
+    merge: str
 
     def add_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Publish a batch together with its id, and ignore it if a restart offers it again."""
-        if batch_id <= self.layer.current.report.get("batch_id", -1):
+        last = self.layer.current.report
+        if last and batch_id <= last["batch_id"]:
             return
         rows, rejected = self.prepare(batch)
+        sizes, superseded = last.get("part_rows", []), []
+        if (kept := parts_to_keep(sizes)) < len(sizes):
+            superseded = self.layer.current.tables[self._parts]["loads"][kept:]
+            rows = union_all([rows, *self.layer.loads(self._parts)[kept:]])
+        rows = rows.sparkSession.sql(self.merge, rows=rows)
         with self.layer.draft() as draft:
-            draft.report["batch_id"] = batch_id
-            if self._loads() < self.loads_before_merge:
-                draft.append({self.name: self.merge(rows), QUARANTINE: rejected})
-            else:
-                rows = union_all([rows, self.layer.table(self.name)])
-                rejected = union_all([rejected, self.layer.table(QUARANTINE)])
-                draft.replace({self.name: self.merge(rows), QUARANTINE: rejected})
+            part = draft.append({self._parts: rows, QUARANTINE: rejected}, superseded)[self._parts]
+            draft.report = {"batch_id": batch_id, "part_rows": [*sizes[:kept], part.count()]}
+        self._publish_view()
 
     def follow(self, stream: DataFrame) -> DataFrame:
-        """Take in all that the stream has to offer, and return the table with one row per key."""
+        """Take in all that the stream has to offer, and return the table."""
         catch_up(self.layer.location, {self.name: stream.writeStream.foreachBatch(self.add_batch)})
-        if not self._loads():
-            rows, _ = self.prepare(local_rows(self.layer.spark, [], stream.schema))
-            return self.merge(rows)
-        stored = self.layer.table(self.name)
-        return stored if self._loads() == 1 else self.merge(stored)
-
-    def _loads(self) -> int:
-        stored = self.layer.current.tables.get(self.name)
-        return len(stored["loads"]) if stored else 0
+        if self._parts not in self.layer:
+            self.add_batch(local_rows(self.layer.spark, [], stream.schema), batch_id=-1)
+        return self._publish_view()
+
+    @property
+    def _parts(self) -> str:
+        return f"{self.name}_parts"
+
+    def _publish_view(self) -> DataFrame:
+        query = self.merge.format(rows=f"{self.layer.database}.{self._parts}")
+        return self.layer.create_view(self.name, query)

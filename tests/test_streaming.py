@@ -2,12 +2,11 @@ from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 
 from strataweave import streaming
 from strataweave.session import local_rows
 from strataweave.streaming import duckdb_sql as streaming_sql
-from strataweave.streaming.runner import RollingTable
+from strataweave.streaming.runner import RollingTable, parts_to_keep
 from tests.support import add_rows, assert_matches_sql, assert_same_rows, run_sql
 
 
@@ -78,15 +77,25 @@ def test_a_batch_that_is_offered_again_is_not_counted_again(
     assert not spark.streams.active
 
 
-def test_many_loads_are_merged_into_one(spark, warehouse):
-    table = RollingTable(
-        warehouse.layer("sums"),
-        "sums",
-        prepare=lambda batch: (batch, batch.limit(0)),
-        merge=lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n")),
-        loads_before_merge=2,
-    )
-    for batch_id in range(3):
-        batch = local_rows(spark, [("all", 1), (str(batch_id), 1)], "key string, n bigint")
-        table.add_batch(batch, batch_id)
-    assert_same_rows(table.layer.table("sums"), [("all", 3), ("0", 1), ("1", 1), ("2", 1)])
+def test_the_named_table_has_one_row_per_key_after_any_batch_and_restart(spark, warehouse):
+    merge = "SELECT key, sum(n) AS n FROM {rows} GROUP BY key"
+    for batches in range(1, 21):
+        layer = warehouse.layer("sums")
+        table = RollingTable(layer, "sums", lambda batch: (batch, batch.limit(1)), merge)
+        batch = local_rows(spark, [(0, 1), (batches, 1)], "key int, n bigint")
+        table.add_batch(batch, batches - 1)
+        if batches in (1, 3, 20):
+            expected = [(0, batches), *((key + 1, 1) for key in range(batches))]
+            assert_same_rows(spark.table(f"{layer.database}.sums"), expected)
+    assert len(layer.loads("sums_parts")) <= 5
+    assert len(layer.loads("quarantine")) == layer.table("quarantine").count() == 20
+
+
+def test_merging_rewrites_each_row_only_logarithmically_often():
+    sizes, written = [], 0
+    for _ in range(4096):
+        kept = parts_to_keep(sizes)
+        sizes[kept:] = [sum(sizes[kept:]) + 1]
+        written += sizes[-1]
+        assert len(sizes) <= 13
+    assert written <= 12 * 4096
