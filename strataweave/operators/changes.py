@@ -58,6 +58,7 @@ class ChangeSet:
 
     def __init__(self, tables: Tables):
         self.tables = dict(tables)
+        self._original = dict(tables)
         self.statements: list[Statement] = []
 
     def insert(
@@ -93,7 +94,7 @@ class ChangeSet:
         stored = self.tables[table]
         fields = [name for name in source.columns if name != key]
         offered = source.select(key, F.struct(*fields).alias("_new"))
-        joined = lookup_join(stored, offered, key, "left")
+        joined = lookup_join(stored, offered, key, "left", keys_like=self._original[table])
         found = F.isnotnull("_new")
         assigned = {
             name: F.when(found, F.col("_new")[name]).otherwise(F.col(name)) for name in fields

@@ -6,25 +6,27 @@ never meet, and an edge can be followed from either end.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strataweave.operators.census import Tables, union_all
 from strataweave.operators.joins import inner_join, lookup_join
-from strataweave.operators.ranking import Order, top_k_per_group
+from strataweave.operators.ranking import Order, top_k_of_copies, top_k_per_group
 
 
 @dataclass(frozen=True)
 class PropertyGraph:
     """A path pattern is a `start` label and the edge types to follow, `via`, in turn.
 
-    `where` restricts the nodes that a path may visit, by label.
+    `where` restricts the nodes that a path may visit, by label. Where an edge table takes a shuffle
+    to compute, `raw_edges` has its rows from before that, in which hubs are cheaper to find.
     """
 
     nodes: Tables
     edges: Tables
+    raw_edges: Tables = field(default_factory=dict)
 
     def id_of(self, label: str) -> str:
         """The name of a label's id column."""
@@ -59,9 +61,9 @@ class PropertyGraph:
     ) -> DataFrame:
         """One row per path, with the ids of its nodes. Begin the pattern at its selective end."""
         ids, hops = self._hops(start, via, where)
-        paths = hops[0]
-        for shared, hop in zip(ids[1:], hops[1:]):
-            paths = inner_join(paths, hop, shared)
+        paths, scans = hops[0], self._scans(via)
+        for shared, hop, arriving, leaving in zip(ids[1:], hops[1:], scans, scans[1:]):
+            paths = inner_join(paths, hop, shared, left_like=arriving, right_like=leaving)
         return paths.select(*ids)
 
     def count_paths(
@@ -73,22 +75,37 @@ class PropertyGraph:
         """
         ids, hops = self._hops(start, via, where)
         counts = hops[0].groupBy(ids[1]).agg(F.count("*").alias("paths"))
-        for here, there, hop in zip(ids[1:], ids[2:], hops[1:]):
-            reached = lookup_join(hop, counts, here)
+        for here, there, hop, scan in zip(ids[1:], ids[2:], hops[1:], self._scans(via[1:])):
+            reached = lookup_join(hop, counts, here, keys_like=scan)
             counts = reached.groupBy(there).agg(F.sum("paths").alias("paths"))
         return counts
 
-    def first_paths(self, start: str, via: Sequence[str], order: Order, k: int) -> DataFrame:
+    def first_ends(
+        self, start: str, via: Sequence[str], where: Mapping[str, Column], order: Order, k: int
+    ) -> DataFrame:
+        """The end nodes of the first `k` paths from all allowed starts together, once per path."""
+        end = self._labels(start, via)[-1]
+        reached = self.count_paths(start, via, where).join(self.nodes[end], self.id_of(end))
+        return top_k_of_copies(reached, "paths", order, k)
+
+    def first_paths(
+        self,
+        start: str,
+        via: Sequence[str],
+        order: Order,
+        k: int,
+        where: Mapping[str, Column] | None = None,
+    ) -> DataFrame:
         """For each start node, the end nodes of its first `k` paths, ordered by their properties.
 
         The pattern is walked backwards, keeping `k` ends per node. That is exact, since a path
         among the first `k` of its start is also among the first `k` of every node it passes.
         """
-        ids, hops = self._hops(start, via, None)
+        ids, hops = self._hops(start, via, where)
         best = self.nodes[self._labels(start, via)[-1]]
         properties = best.columns
-        for here, there, hop in reversed(list(zip(ids, ids[1:], hops))):
-            reached = lookup_join(hop, best, there).select(here, *properties)
+        for here, there, hop, scan in reversed(list(zip(ids, ids[1:], hops, self._scans(via)))):
+            reached = lookup_join(hop, best, there, keys_like=scan).select(here, *properties)
             best = top_k_per_group(reached, here, order, k)
         return best
 
@@ -104,10 +121,13 @@ class PropertyGraph:
             node_id = self.id_of(label)
             deleted = nodes[label].where(condition).select(node_id)
             nodes[label] = nodes[label].where(~condition.eqNullSafe(True))
-            for edge_type in self.edges:
-                if label in self.ends(edge_type):
-                    edges[edge_type] = lookup_join(edges[edge_type], deleted, node_id, "anti")
-        return PropertyGraph(nodes, edges)
+            for name, scan in zip(self.edges, self._scans(list(self.edges))):
+                if label in self.ends(name):
+                    edges[name] = lookup_join(edges[name], deleted, node_id, "anti", keys_like=scan)
+        return PropertyGraph(nodes, edges, {**self.edges, **self.raw_edges})
+
+    def _scans(self, edge_types: Sequence[str]) -> list[DataFrame]:
+        return [self.raw_edges.get(name, self.edges[name]) for name in edge_types]
 
     def _labels(self, start: str, via: Sequence[str]) -> list[str]:
         labels = [start]

@@ -85,12 +85,18 @@ def not_in(rows: DataFrame, others: DataFrame, column: str) -> DataFrame:
 
 
 def _join_on_grid(
-    left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str, unique_left: bool
+    left: DataFrame,
+    right: DataFrame,
+    on: str | Sequence[str],
+    how: str,
+    sampled: tuple[DataFrame | None, DataFrame],
 ) -> DataFrame:
-    """Deal each side over slots of its own, and copy it to the slots of the other side."""
+    """Deal each side over slots of its own, and copy it to the slots of the other side.
+
+    `sampled` holds the rows in which to look for each side's hot keys; None if it has none.
+    """
     keys = _join_keys(left, right, on)
-    left_hot = None if unique_left else HotKeys.of(left, keys)
-    right_hot = HotKeys.of(right, keys)
+    left_hot, right_hot = (rows and HotKeys.of(rows, keys) for rows in sampled)
     if not left_hot and not right_hot:
         return left.join(right, keys, how)
 
@@ -111,16 +117,30 @@ def _join_on_grid(
     return kept.drop(*slots, "_left_copy", "_right_copy")
 
 
-def inner_join(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataFrame:
-    """An inner join in which either side may have hot keys."""
-    return _join_on_grid(left, right, on, "inner", unique_left=False)
+def inner_join(
+    left: DataFrame,
+    right: DataFrame,
+    on: str | Sequence[str],
+    left_like: DataFrame | None = None,
+    right_like: DataFrame | None = None,
+) -> DataFrame:
+    """An inner join in which either side may have hot keys.
+
+    `left_like` and `right_like` are sampled in place of their sides, as `keys_like` is in a lookup.
+    """
+    return _join_on_grid(left, right, on, "inner", (left_like or left, right_like or right))
 
 
 def full_join(
-    left: DataFrame, right: DataFrame, on: str | Sequence[str], unique_left: bool = False
+    left: DataFrame,
+    right: DataFrame,
+    on: str | Sequence[str],
+    unique_left: bool = False,
+    left_like: DataFrame | None = None,
 ) -> DataFrame:
     """A full outer join in which either side may have hot keys, null among them.
 
     `unique_left` spares sampling a left side that is known to have none.
     """
-    return _join_on_grid(left, right, on, "full", unique_left)
+    sampled = (None if unique_left else left_like or left, right)
+    return _join_on_grid(left, right, on, "full", sampled)

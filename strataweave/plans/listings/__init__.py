@@ -1,6 +1,7 @@
 """Rental listings as a property graph of hosts, neighborhoods, amenities, reviews and users."""
 
 from strataweave.plans.listings.graph import build_listing_graph, graph_detach_delete
+from strataweave.plans.listings.lookups import stored_graph_lookups
 from strataweave.plans.listings.patterns import (
     amenity_reviewers,
     graph_unique_violations,
@@ -23,6 +24,7 @@ __all__ = [
     "listing_reviewers",
     "neighborhood_amenities",
     "neighborhood_cheapest_listings",
+    "stored_graph_lookups",
     "top_amenities",
     "top_neighborhoods",
 ]

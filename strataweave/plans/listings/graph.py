@@ -12,6 +12,8 @@ from strataweave.sources.tables import read_table
 
 LISTING_COLUMNS = ("listing_id", "listing_name", "property_type", "price", "availability_365")
 
+GRAPH_LAYER = "graph"
+
 
 def _nodes(rows: DataFrame, node_id: str, *properties: str) -> DataFrame:
     """One node per non-null id. Where rows disagree on a property, the smallest value stands."""
@@ -43,18 +45,34 @@ def listing_graph(listings: DataFrame) -> PropertyGraph:
         "Review": _nodes(reviewed, "review_id"),
         "User": _nodes(entries, "user_id", "user_name"),
     }
+    wrote = _edges(entries, "user_id", "review_id")
     edges = {
         "HOSTS": _edges(listings, "host_id", "listing_id"),
         "IN_NEIGHBORHOOD": _edges(listings, "listing_id", "neighborhood_id"),
         "HAS": _edges(amenities, "listing_id", "amenity"),
         "REVIEWS": _edges(reviewed, "review_id", "listing_id"),
-        "WROTE": _edges(entries, "user_id", "review_id").distinct(),
+        "WROTE": wrote.distinct(),
     }
+    return PropertyGraph(nodes, edges, raw_edges={"WROTE": wrote})
+
+
+def open_graph(warehouse: Warehouse) -> PropertyGraph:
+    """The graph that was last stored in a warehouse."""
+    layer = warehouse.layer(GRAPH_LAYER)
+    nodes, edges = (
+        {name: layer.table(f"{kind}_{name.lower()}") for name in layer.current.report[f"{kind}s"]}
+        for kind in ("node", "edge")
+    )
     return PropertyGraph(nodes, edges)
 
 
 def read_graph(spark: SparkSession, data_dir: str) -> PropertyGraph:
-    """The graph of the stored listings. Only the parts that a query touches are computed."""
+    """The graph stored at a location, or else that of the listings there.
+
+    Of the latter, only the parts that a query touches are computed.
+    """
+    if (warehouse := Warehouse(spark, data_dir)).has_layer(GRAPH_LAYER):
+        return open_graph(warehouse)
     return listing_graph(read_table(spark, data_dir, "listings"))
 
 
@@ -65,7 +83,8 @@ def store_graph(warehouse: Warehouse, graph: PropertyGraph) -> PropertyGraph:
     """
     names = {label: f"node_{label.lower()}" for label in graph.nodes}
     names |= {edge_type: f"edge_{edge_type.lower()}" for edge_type in graph.edges}
-    with warehouse.layer("graph").draft() as draft:
+    with warehouse.layer(GRAPH_LAYER).draft() as draft:
+        draft.report = {"nodes": list(graph.nodes), "edges": list(graph.edges)}
         written = draft.replace({names[name]: rows for name, rows in graph.tables().items()})
         stored = PropertyGraph(
             {label: written[names[label]] for label in graph.nodes},

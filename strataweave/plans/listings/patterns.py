@@ -6,16 +6,16 @@ from pyspark.sql import functions as F
 from strataweave.operators.census import stack
 from strataweave.operators.integrity import conflicting_values
 from strataweave.operators.joins import lookup_join
-from strataweave.operators.ranking import Order, top_k, top_k_of_copies, top_k_per_group
+from strataweave.operators.ranking import Order, top_k, top_k_per_group
 from strataweave.plans.listings.graph import LISTING_COLUMNS, listing_graph, read_graph
 from strataweave.sources.tables import read_table
 
 
-def _cheapest_first() -> Order:
+def cheapest_first() -> Order:
     return [F.asc_nulls_last("price"), "listing_id"]
 
 
-def _by_user_name() -> Order:
+def by_user_name() -> Order:
     return [F.asc_nulls_last("user_name"), "user_id"]
 
 
@@ -45,7 +45,7 @@ def host_cheapest_listings(spark: SparkSession, data_dir: str, *, limit: int = 1
     # A listing carries the id of its one host, so this hop needs no join.
     hosted = read_table(spark, data_dir, "listings").where(F.isnotnull("host_id"))
     listed = hosted.select("host_id", *LISTING_COLUMNS)
-    return top_k_per_group(listed, "host_id", _cheapest_first(), limit)
+    return top_k_per_group(listed, "host_id", cheapest_first(), limit)
 
 
 def neighborhood_cheapest_listings(
@@ -57,13 +57,13 @@ def neighborhood_cheapest_listings(
     sized = listings.where(F.col("bedrooms") == bedrooms).drop("neighborhood_name")
     placed = lookup_join(sized, named, "neighborhood_id")
     listed = placed.select("neighborhood_name", *LISTING_COLUMNS)
-    return top_k_per_group(listed, "neighborhood_name", _cheapest_first(), limit)
+    return top_k_per_group(listed, "neighborhood_name", cheapest_first(), limit)
 
 
 def listing_reviewers(spark: SparkSession, data_dir: str, *, limit: int = 10) -> DataFrame:
     """List, by name, the first users who reviewed each listing, once per review."""
     graph = read_graph(spark, data_dir)
-    return graph.first_paths("Listing", ["REVIEWS", "WROTE"], _by_user_name(), limit)
+    return graph.first_paths("Listing", ["REVIEWS", "WROTE"], by_user_name(), limit)
 
 
 def amenity_reviewers(
@@ -72,9 +72,7 @@ def amenity_reviewers(
     """List, by name, the first users who reviewed a listing with an amenity, once per path."""
     graph = read_graph(spark, data_dir)
     wanted = {"Amenity": F.col("amenity") == amenity}
-    reached = graph.count_paths("Amenity", ["HAS", "REVIEWS", "WROTE"], wanted)
-    users = reached.join(graph.nodes["User"], "user_id")
-    return top_k_of_copies(users, "paths", _by_user_name(), limit)
+    return graph.first_ends("Amenity", ["HAS", "REVIEWS", "WROTE"], wanted, by_user_name(), limit)
 
 
 def neighborhood_amenities(spark: SparkSession, data_dir: str) -> DataFrame:

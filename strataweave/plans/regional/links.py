@@ -38,8 +38,9 @@ def shared_genre_movies(spark: SparkSession, data_dir: str, *, genre: str = "war
 
 def director_film_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the catalog ratings of every regional director's movies, linked by title."""
-    directed = SPLITS["movie_directors"].apply(read_sheet(spark, data_dir, "movies"))
-    directed = directed.where(F.isnotnull("director")).distinct().toDF("primary_title", "director")
+    listed = SPLITS["movie_directors"].apply(read_sheet(spark, data_dir, "movies"))
+    listed = listed.where(F.isnotnull("director")).toDF("primary_title", "director")
+    directed = listed.distinct()
     titles = read_table(spark, data_dir, "title_basics").select("tconst", "primary_title")
     rated = (
         with_partner(titles, directed, "primary_title")
@@ -47,7 +48,7 @@ def director_film_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("primary_title", "average_rating")
         .distinct()
     )
-    linked = lookup_join(directed, rated, "primary_title")
+    linked = lookup_join(directed, rated, "primary_title", keys_like=listed)
     return linked.select("director", "primary_title", "average_rating")
 
 
@@ -62,7 +63,8 @@ def living_actresses(spark: SparkSession, data_dir: str, *, limit: int = 25) ->
     )
     # Each matched name and height gives at least one pair, so the leading ones hold the whole list.
     order = [F.desc_nulls_last("height_cm"), "primary_name"]
-    tallest = with_partner(actresses, living, "primary_name").orderBy(*order).limit(limit)
+    names = living.select("primary_name").distinct()
+    tallest = actresses.join(names, "primary_name", "semi").orderBy(*order).limit(limit)
     pairs = living.join(F.broadcast(tallest), "primary_name")
     listed = pairs.select("primary_name", "birth_year", "height_cm", "copies")
     return top_k_of_copies(listed, "copies", [*order, "birth_year"], limit)
@@ -81,5 +83,6 @@ def regional_movie_people(spark: SparkSession, data_dir: str) -> DataFrame:
     known_for = read_table(spark, data_dir, "name_basics").select(
         *person, F.explode(F.array_distinct(SPLITS["known_for"].items())).alias("tconst")
     )
-    people = inner_join(lookup_join(linked, ratings, "tconst", "left"), known_for, "tconst")
+    rated = lookup_join(linked, ratings, "tconst", "left", keys_like=alternates)
+    people = inner_join(rated, known_for, "tconst", left_like=alternates)
     return people.select("title", "tconst", *person, "average_rating")

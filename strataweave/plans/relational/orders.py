@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strataweave.operators.changes import ChangeSet
-from strataweave.operators.joins import lookup_join, without_partner
+from strataweave.operators.joins import lookup_join
 from strataweave.sinks.commits import commit_changes
 from strataweave.sinks.layers import Warehouse
 from strataweave.sources.tables import read_table
@@ -40,7 +40,7 @@ def customers_by_nation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     places = nations.join(regions, "region_key", "left")
     # A right outer join cannot broadcast the nations, and would shuffle customers on very few keys.
-    unserved = without_partner(places, customers, "nation_key")
+    unserved = places.join(customers.select("nation_key").distinct(), "nation_key", "anti")
     return (
         lookup_join(customers, places, "nation_key")
         .unionByName(unserved, allowMissingColumns=True)

@@ -9,7 +9,7 @@ from strataweave.operators.integrity import IntegrityError
 from strataweave.plans import films, listings
 from strataweave.plans.listings.graph import read_graph, store_graph
 from strataweave.session import local_rows
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, physical_plan, run_sql
 
 MEMBERSHIPS = "member string, group string"
 
@@ -107,3 +107,17 @@ def test_deleting_without_a_condition_empties_the_graph(spark, hostile_dir):
     counts = listings.graph_detach_delete(spark, hostile_dir, condition=None).collect()
     assert len(counts) == 11
     assert all(row.total_before == row.deleted > row.total_after == 0 for row in counts)
+
+
+def test_a_stored_graph_answers_alone_and_reads_only_the_start_node(spark, sample_dir, warehouse):
+    first = listings.stored_graph_lookups(spark, sample_dir, warehouse.location)
+    again = listings.stored_graph_lookups(spark, warehouse.location)
+    scans = [line for line in physical_plan(again).splitlines() if "edge_hosts" in line]
+    assert scans and all("EqualTo(host_id,1000000000)" in scan for scan in scans)
+    assert_same_rows(again, first)
+
+    graph, start = read_graph(spark, warehouse.location), F.col("listing_id") == "1000000333"
+    order = [F.asc_nulls_last("user_name"), "user_id"]
+    users = graph.first_paths("Listing", ["REVIEWS", "WROTE"], order, 10, {"Listing": start})
+    expected = first.where("lookup_name = 'listing'").select("position", "node_id")
+    assert_same_rows(users.select("position", "user_id"), expected)
