@@ -10,20 +10,27 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strataweave.operators.ranking import Order
-from strataweave.session import local_rows
+from strataweave.session import local_rows, shuffle_tasks
 from strataweave.sinks.scratch import freeze
 
 # Sequence numbers per range. They are unique, so this also bounds the rows of a range.
 RANGE_WIDTH = 1 << 18
+# Spark pads the partition numbers in its file names to five digits.
+NAMEABLE_RANGES = 100_000
 
 
 def number_in_order(rows: DataFrame, order: Order) -> DataFrame:
     """Sort the rows and lead them with a `position` that runs from 1 without gaps.
 
-    The partitions of the result, and the rows within each, follow that order.
+    The partitions of the result, and the rows within each, follow that order, and so do the names
+    of the files that it is written to, however many shuffle partitions the session has.
     """
+    if shuffle_tasks(rows.sparkSession) <= NAMEABLE_RANGES:
+        in_order = rows.orderBy(*order)
+    else:
+        in_order = rows.repartitionByRange(NAMEABLE_RANGES, *order).sortWithinPartitions(*order)
     marks = {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
-    ordered = freeze(rows.orderBy(*order).withColumns(marks))
+    ordered = freeze(in_order.withColumns(marks))
     ranges = ordered.groupBy("_range").agg(F.min("_serial"), F.count("*")).collect()
     shifts, next_position = [], 1
     for number, first_serial, size in sorted(ranges):

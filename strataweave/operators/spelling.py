@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strataweave.operators.sizes import fits_broadcast
-from strataweave.sinks.scratch import materialize
+from strataweave.sinks.scratch import Scratch
 
 
 def _variant(text: str, cut: str) -> Column:
@@ -19,7 +19,9 @@ def _variants(texts: DataFrame, text: str, cut: str) -> DataFrame:
     return with_cuts.withColumn("variant", F.xxhash64(_variant(text, cut)))
 
 
-def one_edit_apart(left: DataFrame, left_text: str, right: DataFrame, right_text: str) -> DataFrame:
+def one_edit_apart(
+    left: DataFrame, left_text: str, right: DataFrame, right_text: str, scratch: Scratch
+) -> DataFrame:
     """The distinct pairs of texts that differ by one added, lost, changed or swapped character.
 
     Two such texts agree once at most one character is cut from each, so they meet in an equi-join
@@ -27,7 +29,7 @@ def one_edit_apart(left: DataFrame, left_text: str, right: DataFrame, right_text
     alphabet, however many rows there are. `left` should be the smaller side.
     """
     # Spark's size estimates overlook an explode, so only written variants may be broadcast.
-    few = materialize(_variants(left, left_text, "left_cut"))
+    few = scratch.materialize(_variants(left, left_text, "left_cut"))
     few = few.hint("broadcast" if fits_broadcast(few) else "merge")
     candidates = few.join(_variants(right, right_text, "right_cut"), "variant")
     left_cut, right_cut = F.col("left_cut"), F.col("right_cut")

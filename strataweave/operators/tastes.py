@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from strataweave.operators.joins import lookup_join
 from strataweave.operators.ranking import top_k, top_k_per_group
 from strataweave.operators.sequences import number_in_order
-from strataweave.sinks.scratch import Scratch, materialize
+from strataweave.sinks.scratch import Scratch
 
 # Each segment starts from this much evidence per item, spread by overall popularity.
 PRIOR_PER_ITEM = 0.5
@@ -76,17 +76,17 @@ def _reassigned(shares: DataFrame, names: list[str], prior: float) -> DataFrame:
     return _normalized(fits.withColumns(odds), names)
 
 
-def fit_tastes(likes: DataFrame, segments: int, passes: int) -> Tastes:
+def fit_tastes(likes: DataFrame, segments: int, passes: int, scratch: Scratch) -> Tastes:
     """Fit the segments to distinct pairs of `user` and `item`, each with a positive `weight`."""
     names = [f"segment_{index}" for index in range(segments)]
     items, weight = likes.agg(F.count_distinct("item"), F.sum("weight")).first()
     prior = PRIOR_PER_ITEM * items / (weight or 1.0)
-    with Scratch(likes.sparkSession) as scratch:
+    with Scratch(likes.sparkSession) as steps:
         memberships = _first_guess(likes, names)
         for _ in range(passes):
-            shares = scratch.materialize(_shared_out(likes, memberships, names))
+            shares = steps.materialize(_shared_out(likes, memberships, names))
             memberships = _reassigned(shares, names, prior)
-        memberships = materialize(memberships)
+        memberships = scratch.materialize(memberships)
     chances = F.array(*names)
     likeliest = (F.array_position(chances, F.array_max(chances)) - 1).cast("int")
     return Tastes(
@@ -95,7 +95,9 @@ def fit_tastes(likes: DataFrame, segments: int, passes: int) -> Tastes:
     )
 
 
-def best_unseen(users: DataFrame, scores: DataFrame, seen: DataFrame, k: int) -> DataFrame:
+def best_unseen(
+    users: DataFrame, scores: DataFrame, seen: DataFrame, k: int, scratch: Scratch
+) -> DataFrame:
     """For each `user`, exactly the `k` best items of the user's `segment` that are not in `seen`.
 
     `scores` has `segment`, `item`, `score` and any other columns to pass on; `seen` has distinct
@@ -118,6 +120,6 @@ def best_unseen(users: DataFrame, scores: DataFrame, seen: DataFrame, k: int) ->
         .withColumn("rank", F.explode(first_ranks))
         .select("user", "segment", F.explode(ranks).alias("rank"))
     )
-    offered = lookup_join(wanted, materialize(ranked), ["segment", "rank"])
+    offered = lookup_join(wanted, scratch.materialize(ranked), ["segment", "rank"])
     unseen = offered.join(seen, ["user", "item"], "anti")
     return top_k_per_group(unseen, "user", ["rank"], k).drop("rank")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from strataweave.operators.joins import lookup_join
 from strataweave.operators.tastes import best_unseen, fit_tastes
-from strataweave.sinks.scratch import materialize
+from strataweave.sinks.scratch import Scratch, materialize
 from strataweave.sources.tables import read_table
 
 LOWEST_RATING, HIGHEST_RATING = 1, 5
@@ -28,7 +28,8 @@ def _standing_reviews(reviews: DataFrame, apps: DataFrame) -> DataFrame:
         .groupBy(F.col("author").alias("user"), F.col("app_id").alias("item"))
         .agg(F.max_by("rating", F.when(is_rated, F.col("row_no"))).alias("rating"))
     )
-    return lookup_join(latest, apps.selectExpr("id AS item", "true AS listed"), "item", "left")
+    listed = apps.selectExpr("id AS item", "true AS listed")
+    return lookup_join(latest, listed, "item", "left", reviews.selectExpr("app_id AS item"))
 
 
 def _with_expected_rating(catalog: DataFrame, rated: DataFrame) -> DataFrame:
@@ -42,6 +43,7 @@ def _with_expected_rating(catalog: DataFrame, rated: DataFrame) -> DataFrame:
 def suggest_apps(
     reviews: DataFrame,
     apps: DataFrame,
+    scratch: Scratch,
     limit: int = SUGGESTIONS,
     segments: int = SEGMENTS,
     passes: int = PASSES,
@@ -51,10 +53,10 @@ def suggest_apps(
     The `score` is how much the shop's segment takes to the app, discounted for a poor
     `expected_rating`. Shops that have liked nothing yet get the ranking of all shops together.
     """
-    standing = materialize(_standing_reviews(reviews, apps))
+    standing = scratch.materialize(_standing_reviews(reviews, apps))
     rated = standing.where("listed AND rating IS NOT NULL")
     likes = rated.select("user", "item", _liking("rating").alias("weight")).where("weight > 0")
-    tastes = fit_tastes(likes, segments, passes)
+    tastes = fit_tastes(likes, segments, passes, scratch)
 
     per_segment = F.coalesce("affinity", F.array_repeat(F.lit(0.0), segments))
     of_all_shops = F.aggregate(per_segment, F.lit(0.0), lambda mean, one: mean + one / segments)
@@ -69,7 +71,8 @@ def suggest_apps(
 
     shops = standing.select("user").distinct().join(tastes.users, "user", "left")
     seen = standing.where("listed").select("user", "item")
-    return best_unseen(shops.fillna({"segment": segments}), scores, seen, limit).selectExpr(
+    best = best_unseen(shops.fillna({"segment": segments}), scores, seen, limit, scratch)
+    return best.selectExpr(
         "user AS author", "position", "item AS app_id", "app_title", "score", "expected_rating"
     )
 
@@ -84,4 +87,5 @@ def recommend_apps(
 ) -> DataFrame:
     """Suggest to each reviewing shop the apps it has not reviewed and is likely to rate highly."""
     reviews, apps = read_table(spark, data_dir, "app_reviews"), read_table(spark, data_dir, "apps")
-    return suggest_apps(reviews, apps, limit, segments, passes)
+    with Scratch(spark) as scratch:
+        return materialize(suggest_apps(reviews, apps, scratch, limit, segments, passes))

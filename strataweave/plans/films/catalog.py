@@ -6,13 +6,9 @@ from pyspark.sql import functions as F
 from strataweave.operators.joins import not_in
 from strataweave.operators.ranking import top_k, top_k_of_copies
 from strataweave.operators.sequences import number_in_order
-from strataweave.session import shuffle_tasks
 from strataweave.sinks.layers import Warehouse
 from strataweave.sources.tables import read_table
 
-# Spark pads the numbers in its file names to five digits.
-MOST_FILES_IN_NAME_ORDER = 100_000
-
 
 def top_rated_titles(spark: SparkSession, data_dir: str, *, limit: int = 10) -> DataFrame:
     """List the best-rated titles."""
@@ -74,8 +70,6 @@ def sorted_range_export(
     last_year: int = 2010,
 ) -> DataFrame:
     """Export the titles of a range of years, numbered, to files that in name order are sorted."""
-    if shuffle_tasks(spark) > MOST_FILES_IN_NAME_ORDER:
-        raise ValueError(f"a sorted export allows {MOST_FILES_IN_NAME_ORDER} shuffle partitions")
     titles = read_table(spark, data_dir, "title_basics")
     in_range = titles.where(F.col("start_year").between(first_year, last_year))
     numbered = number_in_order(

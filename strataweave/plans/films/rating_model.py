@@ -1,7 +1,8 @@
 """Estimating a title's rating from its own attributes.
 
 The model is a ridge regression over traits such as 'type=short', 'decade=199' or 'genre=war'.
-Spark's normal-equation solver fits it in a single pass over the training rows.
+Every trait counts, however rare. Traits are hashed into a million slots, which bounds the model,
+and it is fitted by L-BFGS, which takes any number of them.
 """
 
 from pyspark.ml.feature import CountVectorizerModel
@@ -19,16 +20,16 @@ LOWEST_RATING, HIGHEST_RATING = 1.0, 10.0
 # Titles whose id ends in one of these digits are held out to measure the error.
 TEST_ID_PATTERN = r"[37]\z"
 
-MOST_TRAITS = 1024
+TRAIT_SLOTS = 1 << 20
 RUNTIME_BAND_MINUTES = 20
 # A trait's weight is pulled towards zero as if this many more titles showed it to have no effect.
 RIDGE_TITLES = 3.0
 # Rounding hides the order in which tasks add up, so that reruns agree.
-WEIGHT_DIGITS = 4
+RATING_DIGITS = 2
 
 
 def title_traits() -> Column:
-    """The traits of a title. A missing or malformed attribute is a trait of its own."""
+    """The slots of a title's traits. A missing or malformed attribute is a trait of its own."""
     runtime = integer_or_null(F.col("runtime_minutes"))
     attributes = {
         "type": F.col("title_type"),
@@ -40,41 +41,32 @@ def title_traits() -> Column:
     genres = F.coalesce(F.array_distinct(SPLITS["genres"].items()), F.array())
     # A genre says more about a title that has no other.
     kind = F.when(F.col("genres").contains(","), "genre=").otherwise("only genre=")
-    return F.concat(plain, F.transform(genres, lambda genre: F.concat(kind, genre)))
+    traits = F.concat(plain, F.transform(genres, lambda genre: F.concat(kind, genre)))
+    return F.transform(traits, lambda trait: F.pmod(F.xxhash64(trait), TRAIT_SLOTS).cast("string"))
 
 
 def _on_scale(rating: Column) -> Column:
     return F.least(F.greatest(rating, F.lit(LOWEST_RATING)), F.lit(HIGHEST_RATING))
 
 
-def fit_rating(train: DataFrame) -> Column:
-    """Fit `average_rating` to `traits`, and return the estimate as an expression of `traits`."""
+def with_estimates(titles: DataFrame, train: DataFrame) -> DataFrame:
+    """Fit the `average_rating` of the train rows to their `traits`, and add `predicted_rating`."""
     train = train.withColumn("average_rating", _on_scale(F.col("average_rating")))
     rows, lowest, highest = train.agg(
         F.count("*"), F.min("average_rating"), F.max("average_rating")
     ).first()
-    if not rows:
-        return F.lit(None).cast("double")
-    estimate = F.lit(lowest)
-    if lowest < highest:
-        counts = train.select(F.explode("traits").alias("trait")).groupBy("trait").count()
-        traits = [row.trait for row in counts.orderBy(F.desc("count"), "trait").take(MOST_TRAITS)]
-        encoder = CountVectorizerModel.from_vocabulary(traits, "traits", "features")
-        model = LinearRegression(
-            labelCol="average_rating",
-            solver="normal",
-            standardization=False,
-            regParam=RIDGE_TITLES / rows,
-        ).fit(encoder.transform(train))
-        weights = F.map_from_arrays(
-            F.lit(traits), F.lit(model.coefficients.toArray().round(WEIGHT_DIGITS).tolist())
-        )
-        estimate = F.aggregate(
-            "traits",
-            F.lit(round(model.intercept, WEIGHT_DIGITS)),
-            lambda total, trait: total + F.coalesce(weights[trait], F.lit(0.0)),
-        )
-    return _on_scale(estimate)
+    if lowest == highest:
+        return titles.withColumn("predicted_rating", F.lit(lowest).cast("double"))
+    slots = [slot for (slot,) in train.select(F.explode("traits")).distinct().collect()]
+    encoder = CountVectorizerModel.from_vocabulary(sorted(slots), "traits", "features")
+    model = LinearRegression(
+        labelCol="average_rating",
+        solver="l-bfgs",
+        standardization=False,
+        regParam=RIDGE_TITLES / rows,
+    ).fit(encoder.transform(train))
+    estimate = F.round(_on_scale(F.col("prediction")), RATING_DIGITS).alias("predicted_rating")
+    return model.transform(encoder.transform(titles)).select(*titles.columns, estimate)
 
 
 def held_out_errors(estimated: DataFrame) -> dict[str, float | None]:
@@ -108,8 +100,8 @@ def predict_title_ratings(
     )
     with Scratch(spark) as scratch, Warehouse(spark, output_dir).layer("models").draft() as draft:
         titles = scratch.materialize(labelled)
-        estimate = fit_rating(titles.where("role = 'train' AND NOT isnan(average_rating)"))
-        estimated = titles.withColumn("predicted_rating", estimate).drop("traits")
+        train = titles.where("role = 'train' AND NOT isnan(average_rating)")
+        estimated = with_estimates(titles, train).drop("traits")
         written = draft.replace({"predicted_ratings": estimated})["predicted_ratings"]
         draft.report = held_out_errors(written)
     return written.drop("average_rating")

@@ -8,7 +8,7 @@ Spellings that search in the same way share one search, so each person is paired
 searches at most, however many namesakes there are on either side.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strataweave.functions.text import fold_name
@@ -18,19 +18,18 @@ from strataweave.operators.joins import lookup_join
 from strataweave.operators.spelling import one_edit_apart
 from strataweave.plans.films.splits import SPLITS
 from strataweave.plans.regional.performers import UNKNOWN, movie_credits
-from strataweave.sinks.scratch import materialize
+from strataweave.sinks.scratch import Scratch, materialize
 from strataweave.sources.tables import read_table, sheet_of
 
-# In a shorter name, one changed letter more likely means another person than a slip.
-SHORTEST_NAME_WITH_TYPOS = 6
-
 # The evidence for a candidate, in log odds.
 PER_SHARED_TITLE = 4.0
 SAME_PROFESSION = 1.5
 PER_DOUBLING_OF_ACTING_CREDITS = 0.35
 OUTSIDE_LIFETIME = -2.0
-# More shared titles than this settle nothing further, and would overflow the odds.
-DECISIVE_TITLES = 10
+# The log odds that a name one slip away from the catalog's belongs to none of its people. In a
+# short name, one changed letter more likely means another person than a slip.
+STRANGER = 4.5
+STRANGER_PER_LETTER = -1.0
 
 CONFIDENT = 0.6
 
@@ -44,18 +43,19 @@ def _with_searches(performers: DataFrame, people: DataFrame) -> DataFrame:
     marked = performers.join(names, "performer_name", "left")
     name_match = F.when(F.col("exact"), "exact").when(F.col("near"), "folded").otherwise("typo")
     spelling = F.when(F.col("exact"), F.col("performer_name")).otherwise(F.col("folded"))
-    return lookup_join(marked, folded_names, "folded", "left").select(
+    return lookup_join(marked, folded_names, "folded", "left", keys_like=performers).select(
         *performers.columns, name_match.alias("name_match"), spelling.alias("spelling")
     )
 
 
-def _candidates(performers: DataFrame, people: DataFrame) -> DataFrame:
+def _candidates(performers: DataFrame, people: DataFrame, scratch: Scratch) -> DataFrame:
     """One row per search and person that it finds. `folded` stays the performer's."""
     searches = performers.select(*SEARCH, "folded").where(F.isnotnull("folded")).distinct()
     is_typo = F.col("name_match") == "typo"
-    misspelt = searches.where(is_typo & (F.length("folded") >= SHORTEST_NAME_WITH_TYPOS))
+    misspelt = searches.where(is_typo)
     named = people.withColumnRenamed("folded", "wanted")
-    corrected = misspelt.join(one_edit_apart(misspelt, "folded", named, "wanted"), "folded")
+    slips = one_edit_apart(misspelt, "folded", named, "wanted", scratch)
+    corrected = misspelt.join(slips, "folded")
     direct = searches.where(~is_typo).withColumn("wanted", F.col("spelling"))
     asking = union_all([direct, corrected]).withColumn("verbatim", F.col("name_match") == "exact")
 
@@ -77,13 +77,13 @@ def _regional_work(regional: DataFrame) -> DataFrame:
 
 
 def _with_evidence(
-    candidates: DataFrame, work: DataFrame, credits: DataFrame, titles: DataFrame
+    candidates: DataFrame, work: DataFrame, credits: DataFrame, titles: DataFrame, scratch: Scratch
 ) -> DataFrame:
     """Add `shared_titles`, `acting_credits`, and the years of the performer's regional movies."""
     pairs = candidates.select("nconst", "folded").distinct()
     careers = lookup_join(credits.select("nconst", "tconst", "category"), pairs, "nconst")
     texts = titles.select("tconst", fold_name("primary_title").alias("work"))
-    careers = materialize(lookup_join(careers, texts, "tconst", "left", keys_like=credits))
+    careers = scratch.materialize(lookup_join(careers, texts, "tconst", "left", keys_like=credits))
     regional = work.select("folded", "work").distinct().withColumn("shared", F.col("work"))
     evidence = (
         lookup_join(careers, regional, ["folded", "work"], "left")
@@ -101,57 +101,71 @@ def _with_evidence(
     return weighed.fillna(0, ["shared_titles", "acting_credits"])
 
 
-def _odds() -> Column:
+def _log_odds() -> Column:
     profession = F.when(F.col("sheet") == "actors", "actor").otherwise("actress")
     has_profession = F.array_contains(SPLITS["professions"].items(), profession)
     born_later = integer_or_null(F.col("birth_year")) > F.col("last_year")
     died_earlier = integer_or_null(F.col("death_year")) < F.col("first_year")
-    return F.exp(
-        PER_SHARED_TITLE * F.least("shared_titles", F.lit(DECISIVE_TITLES))
+    return (
+        PER_SHARED_TITLE * F.col("shared_titles")
         + PER_DOUBLING_OF_ACTING_CREDITS * F.log2(F.col("acting_credits") + 1)
         + F.when(has_profession, SAME_PROFESSION).otherwise(0.0)
         + F.when(born_later | died_earlier, OUTSIDE_LIFETIME).otherwise(0.0)
     )
 
 
+def _choices(weighed: DataFrame) -> DataFrame:
+    """The likeliest `person` and the `confidence` of each search, unless a stranger is likelier.
+
+    Odds are taken relative to the best candidate's, so no amount of evidence overflows them.
+    """
+    person = F.struct("nconst", "primary_name", "shared_titles")
+    ties = weighed.groupBy(*SEARCH, _log_odds().alias("log_odds")).agg(
+        F.min(person).alias("person"), F.count("*").alias("candidates")
+    )
+    best = F.col("best")
+    rivals = ties.withColumn("best", F.max("log_odds").over(Window.partitionBy(*SEARCH)))
+    summed = rivals.groupBy(*SEARCH, "best").agg(
+        F.max_by("person", "log_odds").alias("person"),
+        F.sum("candidates").alias("candidates"),
+        F.sum(F.col("candidates") * F.exp(F.col("log_odds") - best)).alias("odds"),
+    )
+    by_length = F.exp(STRANGER + STRANGER_PER_LETTER * F.length("spelling") - best)
+    stranger = F.when(F.col("name_match") == "typo", by_length).otherwise(0.0)
+    confidence = F.round(1 / (F.col("odds") + stranger), 4).alias("confidence")
+    plausible = summed.where(stranger <= F.col("odds"))
+    return plausible.select(*SEARCH, "person", "candidates", confidence)
+
+
 def resolve_identities(
     regional: DataFrame, people: DataFrame, credits: DataFrame, titles: DataFrame
 ) -> DataFrame:
     """One row per `sheet` and `performer_name`, with the likeliest of the catalog's people."""
     people = people.drop("known_for_titles").withColumn("folded", fold_name("primary_name"))
-    people = materialize(people)
     performers = (
         regional.where(F.col("sheet").isin("actors", "actresses") & F.isnotnull("performer_name"))
         .select("sheet", "performer_name")
         .distinct()
         .withColumn("folded", F.nullif(fold_name("performer_name"), F.lit(UNKNOWN)))
     )
-    performers = materialize(_with_searches(performers, people))
-    candidates = materialize(_candidates(performers, people))
-
-    weighed = _with_evidence(candidates, _regional_work(regional), credits, titles)
-    person = F.struct("nconst", "primary_name", "shared_titles")
-    choices = (
-        weighed.withColumn("odds", _odds())
-        .groupBy(*SEARCH)
-        .agg(
-            F.min_by(person, F.struct(-F.col("odds"), "nconst")).alias("person"),
-            F.count("*").alias("candidates"),
-            F.round(F.max("odds") / F.sum("odds"), 4).alias("confidence"),
-        )
-    )
     status = (
         F.when(F.isnull("person"), "unmatched")
         .when(F.col("confidence") >= CONFIDENT, "matched")
         .otherwise("ambiguous")
     )
-    return lookup_join(performers, choices, SEARCH, "left").select(
-        *("sheet", "performer_name", "person.nconst", "person.primary_name"),
-        status.alias("status"),
-        F.when(F.isnotnull("person"), F.col("name_match")).alias("name_match"),
-        F.zeroifnull("candidates").alias("candidates"),
-        *("person.shared_titles", "confidence"),
-    )
+    with Scratch(regional.sparkSession) as scratch:
+        people = scratch.materialize(people)
+        performers = scratch.materialize(_with_searches(scratch.materialize(performers), people))
+        candidates = scratch.materialize(_candidates(performers, people, scratch))
+        weighed = _with_evidence(candidates, _regional_work(regional), credits, titles, scratch)
+        resolved = lookup_join(performers, _choices(weighed), SEARCH, "left").select(
+            *("sheet", "performer_name", "person.nconst", "person.primary_name"),
+            status.alias("status"),
+            F.when(F.isnotnull("person"), F.col("name_match")).alias("name_match"),
+            F.zeroifnull("candidates").alias("candidates"),
+            *("person.shared_titles", "confidence"),
+        )
+        return materialize(resolved)
 
 
 def resolve_performer_identities(spark: SparkSession, data_dir: str) -> DataFrame:

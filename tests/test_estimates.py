@@ -99,7 +99,18 @@ def test_ratings_with_next_to_nothing_to_learn_from(spark, tmp_path, labels, est
     assert_same_rows(estimates, [(estimate,)] * 4)
 
 
-def test_one_edit_apart_equals_trying_every_edit(spark):
+def test_the_rarest_of_thousands_of_traits_still_moves_its_estimate(spark, tmp_path):
+    genres = {f"tt{number}0": f"genre {number // 2}" for number in range(10_000)} | {"tt1": "rare"}
+    data = write_tables(
+        tmp_path,
+        title_basics=[{"tconst": key, "genres": genre} for key, genre in genres.items()],
+        title_ratings=[{"tconst": key, "average_rating": 5 + 4 * (key == "tt1")} for key in genres],
+    )
+    estimates = dict(films.predict_title_ratings(spark, data).drop("role").collect())
+    assert estimates.pop("tt1") > 5 and set(estimates.values()) == {5.0}
+
+
+def test_one_edit_apart_equals_trying_every_edit(spark, scratch):
     def edits(word):
         for at in range(len(word) + 1):
             head, tail = word[:at], word[at:]
@@ -109,7 +120,7 @@ def test_one_edit_apart_equals_trying_every_edit(spark):
     words = {"".join(letters) for size in range(5) for letters in product("abé", repeat=size)}
     left = local_rows(spark, [(word,) for word in (*words, "ab", None)], "a string")
     expected = [(word, other) for word in words for other in set(edits(word)) & words - {word}]
-    assert_same_rows(one_edit_apart(left, "a", left.toDF("b"), "b"), expected)
+    assert_same_rows(one_edit_apart(left, "a", left.toDF("b"), "b", scratch), expected)
 
 
 def test_misspelt_performers_find_their_person(spark, sample_dir, tmp_path):
@@ -174,6 +185,30 @@ def test_namesakes_are_told_apart_by_their_careers(spark, tmp_path):
     )
 
 
+def test_all_shared_titles_count_and_short_names_may_hold_a_typo(spark, tmp_path):
+    shared = {"nm1": ("Ana Vel", 10), "nm2": ("Ana Vel", 40), "nm3": ("Bo Riske", 300)}
+    people = shared | {"nm4": ("Bo Riske", 299), "nm5": ("Rekha", 0)}
+    data = write_tables(
+        tmp_path,
+        name_basics=[{"nconst": key, "primary_name": name} for key, (name, _) in people.items()],
+        title_basics=[{"tconst": f"tt{n}", "primary_title": f"Film {n}"} for n in range(300)],
+        title_principals=[
+            {"tconst": f"tt{n}", "ordering": int(key[2:]), "nconst": key}
+            for key, (_, titles) in people.items()
+            for n in range(titles)
+        ],
+        regional_cinema=[
+            *({"sheet": "actors", "performer_name": n} for n in ("Ana Vel", "Bo Riske", "Rehka")),
+            *(
+                {"sheet": "movies", "title": f"Film {n}", "cast_names": "Ana Vel,Bo Riske"}
+                for n in range(300)
+            ),
+        ],
+    )
+    found = regional.resolve_performer_identities(spark, data).select("nconst", "status")
+    assert_same_rows(found, [("nm2", "matched"), ("nm3", "matched"), ("nm5", "matched")])
+
+
 def test_every_performer_gets_one_verdict(spark, data_dir):
     performers = """
         SELECT DISTINCT sheet, performer_name FROM regional_cinema
@@ -182,7 +217,7 @@ def test_every_performer_gets_one_verdict(spark, data_dir):
     assert_same_rows([row[:2] for row in found], records(data_dir, performers))
 
 
-def test_best_unseen_equals_ranking_every_item(spark, monkeypatch):
+def test_best_unseen_equals_ranking_every_item(spark, scratch, monkeypatch):
     monkeypatch.setattr(tastes, "RANKS_PER_ARRAY", 7)
     dice = random.Random(2)
     scores = [(segment, item, dice.randrange(9)) for segment in range(3) for item in range(30)]
@@ -198,6 +233,7 @@ def test_best_unseen_equals_ranking_every_item(spark, monkeypatch):
         local_rows(spark, scores, "segment int, item int, score int"),
         local_rows(spark, seen, "user int, item int"),
         k=4,
+        scratch=scratch,
     )
     assert_same_rows(found.select("user", "position", "item"), expected)
 

@@ -4,6 +4,7 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
+from strataweave.operators import sequences
 from strataweave.operators.nesting import Embedding, embed, list_pages
 from strataweave.operators.ranking import latest_per_key, top_k_of_copies, top_k_per_group
 from strataweave.operators.sequences import number_in_order, number_within_key, with_previous_value
@@ -34,6 +35,13 @@ def test_number_in_order_spans_partitions(as_if_large, rows, events):
     assert numbered.collect() == [(n, *event) for n, event in enumerate(sorted(events), start=1)]
 
 
+def test_number_in_order_makes_no_more_ranges_than_file_names_can_order(rows, events, monkeypatch):
+    monkeypatch.setattr(sequences, "NAMEABLE_RANGES", 3)
+    numbered = number_in_order(rows, ["key", "seq"])
+    assert numbered.rdd.getNumPartitions() == 3
+    assert numbered.collect() == [(n, *event) for n, event in enumerate(sorted(events), start=1)]
+
+
 def test_number_within_key_carries_across_ranges(rows, events):
     expected = [(*e, n) for group in by_key(events).values() for n, e in enumerate(group, start=1)]
     assert_same_rows(number_within_key(rows, "key", "seq", range_width=16), expected)
@@ -66,20 +74,16 @@ def test_top_k_per_group_trims_before_the_shuffle(rows):
     assert "WindowGroupLimit" in before_shuffle
 
 
-@pytest.mark.parametrize("most_embedded", [1000, 50, 3])
-def test_embedding_keeps_order_nulls_and_childless_parents(spark, rows, events, most_embedded):
+def test_embedding_keeps_order_nulls_and_childless_parents(spark, rows, events):
     parents = local_rows(spark, [("a",), ("b",), ("lonely",)], "id string")
     values = Embedding("values", rows, "key", "seq", F.col("value"))
     records = Embedding("records", rows.where("seq > 200"), "key", "seq", F.struct("seq"))
-    collection = embed(parents, "id", values, records, most_embedded=most_embedded)
     expected = [
         (key, [value for _, _, value in group], [(seq,) for _, seq, _ in group if seq > 200])
         for key, group in by_key(events).items()
         if key != "c"
     ]
-    assert_same_rows(collection.whole(), [*expected, ("lonely", None, None)])
-    for stored in (collection.documents, collection.overflow):
-        assert stored.where(F.size("values") > most_embedded).isEmpty()
+    assert_same_rows(embed(parents, "id", values, records), [*expected, ("lonely", None, None)])
 
 
 def test_pages_hold_the_whole_list(spark, rows, events):
@@ -87,4 +91,4 @@ def test_pages_hold_the_whole_list(spark, rows, events):
     values = [event[2] for event in by_key(events)["a"]]
     expected = [("a", at // 7 + 1, values[at : at + 7]) for at in range(0, len(values), 7)]
     embedding = Embedding("values", rows, "key", "seq", F.col("value"))
-    assert_same_rows(list_pages(parents, "id", embedding, page_size=7)["values"], expected)
+    assert_same_rows(list_pages(parents, "id", embedding, page_size=7), expected)

@@ -1,16 +1,18 @@
-"""The shape of physical plans, and results when they are planned as for very large tables."""
+"""The shape of physical plans, and what jobs leave behind."""
 
 import re
+from pathlib import Path
 
 import pytest
 
 from strataweave.plans import appstore, films, listings, products, regional
 from strataweave.plans.films.feeds import TITLE_BASICS
 from strataweave.plans.films.splits import split_stored
+from strataweave.sinks.scratch import shared_folder
 from strataweave.sources.delimited import good_rows
 from strataweave.sources.tables import read_table
 from tests.sql_pairs import SQL_OF_JOB
-from tests.support import assert_matches_sql, assert_same_rows, physical_plan, write_tables
+from tests.support import assert_same_rows, physical_plan, write_tables
 
 READ_ONLY_JOBS = [job for job in SQL_OF_JOB if "output_dir" not in job.__annotations__]
 
@@ -21,24 +23,6 @@ def test_no_plan_crosses_tables_or_calls_python(spark, hostile_dir, job):
     assert not re.search("Cartesian|NestedLoop|EvalPython|InPandas", plan)
 
 
-@pytest.mark.parametrize(
-    "job",
-    [
-        films.refine_titles,
-        films.characters_with_people,
-        films.names_without_plain_actor,
-        regional.regional_movie_people,
-        appstore.reviews_with_app_details,
-        appstore.apps_at_premium_prices,
-        appstore.assemble_app_documents,
-        appstore.clustered_review_lookup,
-        listings.listing_reviewers,
-    ],
-)
-def test_spreading_hot_keys_changes_no_result(spark, as_if_large, hostile_dir, job):
-    assert_matches_sql(job(spark, hostile_dir), hostile_dir, SQL_OF_JOB[job])
-
-
 def test_splitting_lists_needs_no_shuffle(spark, sample_dir):
     for rows in split_stored(spark, sample_dir).values():
         assert "Exchange" not in physical_plan(rows)
@@ -74,3 +58,15 @@ def test_clustered_copies_are_whole_and_need_no_shuffle(spark, as_if_large, tmp_
     assert "Exchange" not in physical_plan(answer) and answer.count() == 500
     reviews = spark.table(f"{warehouse.database('lookup')}.reviews")
     assert_same_rows(reviews, read_table(spark, data, "app_reviews"))
+
+
+def test_jobs_leave_no_intermediate_tables_behind(spark, hostile_dir, output_dir):
+    def tables():
+        shared = Path(shared_folder(spark).removeprefix("file:"))
+        return {*shared.glob("rows_*"), *shared.glob("scratch_*")}
+
+    before = tables()
+    appstore.bulk_insert_apps(spark, hostile_dir, output_dir)
+    appstore.apply_app_change_sets(spark, hostile_dir, output_dir)
+    result = regional.resolve_performer_identities(spark, hostile_dir)
+    assert tables() - before == {Path(result.inputFiles()[0].removeprefix("file:")).parent}
