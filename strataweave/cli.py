@@ -3,13 +3,14 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from strataweave.jobs import Job, all_jobs, summary
 from strataweave.plans.appstore.store import import_store_files
+from strataweave.plans.films.mapped import load_mapped_files
 from strataweave.plans.handover import export_stored_tables
 from strataweave.plans.relational.imports import import_tables
 from strataweave.session import build_session
@@ -23,6 +24,13 @@ def _key_and_value(text: str) -> tuple[str, str]:
     return key.strip(), value.strip()
 
 
+class _AsMapping(argparse.Action):
+    """Gathers KEY=VALUE arguments into a dictionary."""
+
+    def __call__(self, parser, namespace, pairs, option_string=None) -> None:
+        setattr(namespace, self.dest, dict(pairs))
+
+
 def import_database(
     spark: SparkSession,
     url: str,
@@ -31,14 +39,17 @@ def import_database(
     *,
     properties_file: str | None = None,
     quote: str = '"',
+    partition_columns: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Copy tables from a database into the warehouse over JDBC, and verify them by a census.
 
-    The file of KEY=VALUE lines keeps `user` and `password` off the command line.
+    The file of KEY=VALUE lines keeps `user` and `password` off the command line. A large table is
+    read in parallel by ranges of the column that TABLE=COLUMN names for it.
     """
     lines = Path(properties_file).read_text().splitlines() if properties_file else []
     properties = dict(_key_and_value(line) for line in lines if line.strip())
-    return import_tables(spark, Database(url, properties, quote), tables, output_dir)
+    database = Database(url, properties, quote, partition_columns or {})
+    return import_tables(spark, database, tables, output_dir)
 
 
 def _add_parameters(parser: argparse.ArgumentParser, job: Job) -> None:
@@ -47,7 +58,10 @@ def _add_parameters(parser: argparse.ArgumentParser, job: Job) -> None:
     for parameter in parameters:
         many = {"nargs": "+"} if parameter.annotation == Sequence[str] else {}
         option, default = "--" + parameter.name.replace("_", "-"), parameter.default
-        if default is parameter.empty:
+        if parameter.annotation in (Mapping[str, str], Mapping[str, str] | None):
+            name = parameter.name if default is parameter.empty else option
+            parser.add_argument(name, nargs="+", type=_key_and_value, action=_AsMapping)
+        elif default is parameter.empty:
             parser.add_argument(parameter.name, **many)
         elif isinstance(default, bool):
             parser.add_argument(option, action=argparse.BooleanOptionalAction, default=default)
@@ -68,7 +82,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     parser = argparse.ArgumentParser(prog="strataweave", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    transfers = (import_database, import_store_files, export_stored_tables)
+    transfers = (import_database, import_store_files, load_mapped_files, export_stored_tables)
     for name, job in sorted((all_jobs() | {job.__name__: job for job in transfers}).items()):
         command = commands.add_parser(
             name, parents=[common], help=summary(job), description=inspect.getdoc(job)

@@ -1,9 +1,10 @@
 """Importing from Derby, which comes with Spark and runs in memory inside the test's JVM."""
 
 import os
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from strataweave.cli import main
 from strataweave.operators.integrity import IntegrityError
@@ -42,6 +43,15 @@ def test_a_parallel_import_is_exact_and_repeatable(spark, warehouse):
         assert_same_rows(copy, ROWS)
 
 
+@pytest.mark.parametrize("named", [{}, {"visits": "seen"}])
+def test_a_table_is_divided_by_the_named_column_or_else_not_by_a_flag(spark, named):
+    rows = [(number % 2, number, date(2020, 1, 1 + number)) for number in range(24)]
+    local_rows(spark, rows, "flag int, id int, seen date").write.jdbc(URL, "visits", "ignore")
+    visits = Database(URL, partition_columns=named, rows_per_task=6).read(spark, "visits", 24)
+    sizes = visits.groupBy(F.spark_partition_id()).count().collect()
+    assert len(sizes) == 4 and sum(size for _, size in sizes) == 24
+
+
 def test_a_differing_count_publishes_nothing(spark, warehouse, monkeypatch):
     monkeypatch.setattr(Database, "count", lambda *arguments: 5)
     with pytest.raises(IntegrityError):
