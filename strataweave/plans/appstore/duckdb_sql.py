@@ -1,7 +1,5 @@
 """What the app store jobs return, restated naively in DuckDB SQL for the tests."""
 
-from strataweave.plans.appstore.deliveries import APPS, REVIEWS
-from strataweave.plans.appstore.store import FOREIGN_KEYS
 from strataweave.plans.duckdb_sql import first_rows, union_all
 from strataweave.sources.duckdb_sql import data_lines, loaded_rows, typed_columns
 
@@ -30,19 +28,17 @@ def _standing(table: str) -> str:
         QUALIFY row_no = max(row_no) OVER (PARTITION BY id))"""
 
 
-_STORE = f"""
-    WITH reviews AS (FROM app_reviews),
-    categories AS (FROM app_details WHERE sheet = 'categories'),
-    apps_categories AS (FROM app_details WHERE sheet = 'apps_categories'),
-    key_benefits AS (FROM app_details WHERE sheet = 'key_benefits'),
-    pricing_plans AS (FROM app_details WHERE sheet = 'pricing_plans'),
-    pricing_plan_features AS (FROM app_details WHERE sheet = 'pricing_plan_features'),
+_SHEETS = [table for table in _COLUMNS if table not in ("apps", "reviews")]
+_KNOWN = f"""
     known_categories AS {_standing("categories")},
     known_plans AS {_standing("pricing_plans")},
     links AS (
         SELECT l.row_no, l.app_id, l.category_id, c.title
         FROM apps_categories l JOIN known_categories c USING (category_id))
 """
+_STORE = "WITH reviews AS (FROM app_reviews), "
+_STORE += "".join(f"{name} AS (FROM app_details WHERE sheet = '{name}'), " for name in _SHEETS)
+_STORE += _KNOWN
 
 # Tables
 
@@ -52,15 +48,19 @@ STORE_CENSUS = _STORE + union_all(
     for table, columns in _COLUMNS.items()
 )
 
-FOREIGN_KEY_VIOLATIONS = _STORE + union_all(
+_REFERENCES = [
+    *((table, "app_id", "apps", "id") for table in _COLUMNS if "app_id" in _COLUMNS[table]),
+    ("apps_categories", "category_id", "categories", "category_id"),
+    ("pricing_plan_features", "plan_id", "pricing_plans", "plan_id"),
+]
+_VIOLATIONS = union_all(
     f"""
-    SELECT '{key.table}' AS child_table, '{key.column}' AS child_column, row_no,
-           {key.column} AS missing_value
-    FROM {key.table} c
-    WHERE {key.column} IS NOT NULL
-      AND NOT EXISTS (FROM {key.parent} p WHERE p.{key.parent_column} = c.{key.column})"""
-    for key in FOREIGN_KEYS
+    SELECT '{table}' AS child_table, '{column}' AS child_column, row_no, {column} AS missing_value
+    FROM {table} c
+    WHERE {column} IS NOT NULL AND NOT EXISTS (FROM {parent} p WHERE p.{key} = c.{column})"""
+    for table, column, parent, key in _REFERENCES
 )
+FOREIGN_KEY_VIOLATIONS = _STORE + _VIOLATIONS
 
 _NEW_ROWS = dict.fromkeys(_COLUMNS, 1) | {"categories": 0, "reviews": 2}
 ONBOARDING_COUNTS = _STORE + union_all(
@@ -103,7 +103,7 @@ APPS_AFTER_CHANGE_SETS = """
 
 APPS_AFTER_BULK_INSERT = f"""
     WITH offered AS (
-        SELECT {typed_columns(APPS)}, file_name, reason FROM {data_lines(APPS)}),
+        SELECT {typed_columns('apps')}, file_name, reason FROM {data_lines('apps')}),
     flawed AS (
         SELECT file_name FROM offered
         QUALIFY count(*) FILTER (reason IS NULL) OVER (PARTITION BY id) > 1
@@ -115,7 +115,7 @@ APPS_AFTER_BULK_INSERT = f"""
 REVIEWS_AFTER_APPEND = f"""
     SELECT row_no, NULL::BIGINT AS line_id, * EXCLUDE (row_no) FROM app_reviews
     UNION ALL
-    SELECT NULL, * FROM {loaded_rows(REVIEWS)}"""
+    SELECT NULL, * FROM {loaded_rows('reviews')}"""
 
 # Documents
 
@@ -181,10 +181,11 @@ MOST_REVIEWED_APPS = first_rows(
 APPS_IN_CATEGORY = f"""{_STORE}
     SELECT * FROM apps WHERE id IN (SELECT app_id FROM links WHERE title = 'Trust and security')"""
 
-APPS_AT_PREMIUM_PRICES = f"""{_STORE}
+_AT_PREMIUM_PRICES = """
     SELECT * FROM apps WHERE id IN (
         SELECT app_id FROM pricing_plans WHERE price IN (
             SELECT price FROM known_plans WHERE title = 'Premium Plan' AND price < 12.99))"""
+APPS_AT_PREMIUM_PRICES = _STORE + _AT_PREMIUM_PRICES
 
 REVIEWS_WITH_APP_DETAILS = """
     SELECT row_no, app_id, author, r.rating, title AS app_title, developer,
@@ -203,3 +204,76 @@ AUTHOR_REVIEWS_OF_TOP_APPS = """
     SELECT row_no, apps.*, author, app_reviews.rating AS review_rating, posted_at
     FROM app_reviews JOIN apps ON id = app_id
     WHERE author = 'Quillmoor Yarn Depot' AND apps.rating >= 5 AND NOT isnan(apps.rating)"""
+
+EMBEDDED_MATCHES = _STORE + union_all(
+    f"""
+    SELECT '{name}' AS search_name, apps.id, apps.title, apps.rating, count(*) AS match_count,
+           min(place) AS first_position
+    FROM apps JOIN (
+        SELECT *, row_number() OVER (PARTITION BY app_id ORDER BY row_no) AS place FROM {table}
+    ) item ON item.app_id = apps.id
+    WHERE {condition} GROUP BY ALL"""
+    for name, table, condition in (
+        ("category", "links", "item.title = 'Trust and security'"),
+        ("plan", "pricing_plans", "item.title = 'Premium Plan' AND price < 12.99"),
+        (
+            "review",
+            "reviews",
+            "author = 'Quillmoor Yarn Depot' AND apps.rating >= 5 AND NOT isnan(apps.rating)",
+        ),
+    )
+)
+
+# The store after each of five changes
+
+_ONBOARDED = {
+    "apps": "'app-new' AS id, 'Restock Bell' AS title, 0 AS reviews_count",
+    "reviews": """'app-new' AS app_id, unnest(['Orlu Shop', 'Nevik Shop']) AS author,
+        unnest([5, 4]) AS rating, top + unnest([1, 2]) AS row_no""",
+    "apps_categories": "'app-new' AS app_id, first_category AS category_id",
+    "key_benefits": "'app-new' AS app_id",
+    "pricing_plans": "'app-new' AS app_id, 'plan-new' AS plan_id, 14.99::DOUBLE AS price",
+    "pricing_plan_features": "'app-new' AS app_id, 'plan-new' AS plan_id",
+}
+
+
+def _table_at(table: str, version: int) -> str:
+    stored = {"apps": "given_apps", "reviews": "app_reviews"}
+    rows = "FROM " + stored.get(table, f"app_details WHERE sheet = '{table}'")
+    if version >= 2 and table in _ONBOARDED:
+        rows += f" UNION ALL BY NAME SELECT {_ONBOARDED[table]} FROM facts WHERE is_accepted"
+    if version >= 3 and table == "pricing_plans":
+        rows = f"SELECT * REPLACE (if(price > 0, price / 2, price) AS price) FROM ({rows})"
+    if version >= 4:
+        leaving = "SELECT id FROM given_apps WHERE developer = 'Vantrixel Labs'"
+        rows = f"FROM ({rows}) WHERE ({_APP_OF_ROW[table]} IN ({leaving})) IS NOT true"
+    if version >= 5 and table == "reviews":
+        rows += f""" UNION ALL BY NAME
+            SELECT top + 2 + rank() OVER (ORDER BY line_id) AS row_no, {_COLUMNS[table]}
+            FROM {loaded_rows(table)}, facts"""
+    return f"{table} AS ({rows})"
+
+
+FIGURES_BY_VERSION = """
+    WITH given_apps AS (FROM apps),
+    facts AS (
+        SELECT (SELECT coalesce(max(row_no), 0) FROM app_reviews) AS top,
+               min(category_id) FILTER (sheet = 'categories') AS first_category,
+               first_category IS NOT NULL AND NOT EXISTS (FROM apps WHERE id = 'app-new')
+               AND count(*) FILTER (sheet = 'pricing_plans' AND plan_id = 'plan-new') = 0
+               AS is_accepted
+        FROM app_details)
+""" + union_all(
+    f"""
+    WITH {", ".join(_table_at(table, version) for table in _COLUMNS)}, {_KNOWN}
+    SELECT {version} AS version_no,
+           {" + ".join(f"(SELECT count(*) FROM {table})" for table in _COLUMNS)} AS stored_rows,
+           (SELECT coalesce(fsum(price), 0) FROM pricing_plans WHERE isfinite(price)) AS price_sum,
+           (SELECT count(*) FROM ({_VIOLATIONS})) AS violations,
+           (SELECT count(*) FROM ({_AT_PREMIUM_PRICES})) AS premium_apps,
+           (SELECT count(*) FROM ({AUTHOR_REVIEWS_OF_TOP_APPS.replace("app_reviews", "reviews")}))
+           AS author_reviews,
+           count(*) AS documents, count(*) FILTER (rating = 5) AS five_star_documents
+    FROM {_standing("reviews")}"""
+    for version in range(1, 6)
+)

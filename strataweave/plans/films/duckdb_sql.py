@@ -1,30 +1,38 @@
 """What the film jobs return, restated naively in DuckDB SQL. The tests compare the two."""
 
 from strataweave.plans.duckdb_sql import NULL_CELLS, first_rows, union_all
-from strataweave.plans.films import feeds
-from strataweave.plans.films.audits import RELATIONSHIPS
-from strataweave.sources.duckdb_sql import LINE_VALUES, data_lines, fits, loaded_rows
+from strataweave.sources.duckdb_sql import (
+    REGIONAL_FEEDS,
+    TAB_FEEDS,
+    columns_of,
+    data_lines,
+    fits,
+    line_values,
+    loaded_rows,
+)
+
+_FILM_FEEDS = TAB_FEEDS + REGIONAL_FEEDS
 
 # Loading
 
 STAGED_FILES = union_all(
     f"""
     SELECT files.feed, file_name, count(line) AS data_lines, count(reason) AS bad_lines,
-           count(*) FILTER (reason IS NULL AND len(f) < {len(feed.columns)}) AS short_lines,
+           count(*) FILTER (reason IS NULL AND len(f) < {len(columns_of(feed))}) AS short_lines,
            bad_lines <= 10000 AS accepted, if(accepted, data_lines - bad_lines, 0) AS loaded_rows
-    FROM (SELECT DISTINCT feed, file_name FROM dump_lines WHERE feed = '{feed.name}') files
+    FROM (SELECT DISTINCT feed, file_name FROM dump_lines WHERE feed = '{feed}') files
     LEFT JOIN {data_lines(feed)} USING (file_name)
     GROUP BY files.feed, file_name"""
-    for feed in feeds.CATALOG_FEEDS
+    for feed in TAB_FEEDS
 )
-LOADED_TITLES = f"SELECT * FROM {loaded_rows(feeds.TITLE_BASICS)}"
-LOADED_CREW = f"SELECT * FROM {loaded_rows(feeds.TITLE_CREW)}"
-LOADED_MOVIES = f"SELECT * FROM {loaded_rows(feeds.MOVIES)}"
+LOADED_TITLES = f"SELECT * FROM {loaded_rows('title_basics')}"
+LOADED_CREW = f"SELECT * FROM {loaded_rows('title_crew')}"
+LOADED_MOVIES = f"SELECT * FROM {loaded_rows('movies')}"
 
 _FILM_LINES = union_all(
-    f"""SELECT *, {LINE_VALUES[feed.dialect]} AS f FROM dump_lines
-        WHERE feed = '{feed.name}' AND line <> ''"""
-    for feed in feeds.FILM_FEEDS
+    f"""SELECT *, {line_values(feed)} AS f FROM dump_lines
+        WHERE feed = '{feed}' AND line <> ''"""
+    for feed in _FILM_FEEDS
 )
 INFERRED_SCHEMAS = f"""
     WITH lines AS ({_FILM_LINES}),
@@ -50,7 +58,7 @@ SEASON_RATINGS = f"""
            count(average_rating) AS rated_episodes, avg(average_rating) AS mean_rating,
            coalesce(sum(num_votes), 0)::BIGINT AS total_votes
     FROM (SELECT DISTINCT tconst, parent_tconst, season_number
-          FROM {loaded_rows(feeds.TITLE_EPISODE)}
+          FROM {loaded_rows('title_episode')}
           WHERE tconst IS NOT NULL AND parent_tconst IS NOT NULL)
     LEFT JOIN title_ratings USING (tconst)
     LEFT JOIN title_basics series ON series.tconst = parent_tconst
@@ -58,7 +66,7 @@ SEASON_RATINGS = f"""
 
 MERGED_RATINGS = f"""
     WITH delivered AS (
-        SELECT * EXCLUDE (line_id) FROM {loaded_rows(feeds.TITLE_RATINGS)} WHERE tconst IS NOT NULL
+        SELECT * EXCLUDE (line_id) FROM {loaded_rows('title_ratings')} WHERE tconst IS NOT NULL
         QUALIFY row_number() OVER (PARTITION BY tconst ORDER BY line_id DESC) = 1)
     SELECT d.*,
            CASE WHEN s.tconst IS NULL THEN 'inserted'
@@ -188,15 +196,21 @@ DUPLICATE_ROWS = OVER_STORED_TABLES + union_all(
     FROM split_{name} GROUP BY ALL HAVING copies > 1"""
     for name, (key, item, _) in _LISTS.items()
 )
+_CHILDREN_OF = {
+    "tconst FROM refined_titles": """genres.tconst directors.tconst writers.tconst characters.tconst
+        known_for.known_for_titles""",
+    "nconst FROM refined_people": """characters.nconst known_for.nconst professions.nconst
+        directors.directors writers.writers""",
+    "title FROM refined_movies": "movie_cast.title movie_directors.title movie_genres.title",
+}
 PARENT_MATCHES = OVER_STORED_TABLES + union_all(
     f"""
-    SELECT '{key.table}' AS child_table, '{key.column}' AS child_column, count(*) AS child_rows,
+    SELECT '{table}' AS child_table, '{column}' AS child_column, count(*) AS child_rows,
            count(*) - count(value) AS null_rows, count(*) FILTER (found) AS matched_rows,
            count(value) - count(*) FILTER (found) AS orphan_rows
-    FROM (SELECT {key.column} AS value,
-                 {key.column} IN (SELECT {key.parent_column} FROM refined_{key.parent}) AS found
-          FROM split_{key.table})"""
-    for key in RELATIONSHIPS
+    FROM (SELECT {column} AS value, {column} IN (SELECT {parent}) AS found FROM split_{table})"""
+    for parent, children in _CHILDREN_OF.items()
+    for table, column in (child.split(".") for child in children.split())
 )
 CHARACTERS_WITH_PEOPLE = f"""{OVER_STORED_TABLES}
     SELECT primary_name, nconst, characters FROM split_characters JOIN name_basics USING (nconst)"""
@@ -246,9 +260,9 @@ HEIGHT_POPULARITY_FIT = f"""
            if(count(DISTINCT x) > 1 AND count(DISTINCT y) > 1, corr(y, x), NULL) AS correlation
     FROM ({HEIGHT_POPULARITY}) points(name, x, y) WHERE x IS NOT NULL"""
 
-_STAGED = ", ".join(f"staging_{feed.name} AS {loaded_rows(feed)}" for feed in feeds.FILM_FEEDS)
+_STAGED = ", ".join(f"staging_{feed} AS {loaded_rows(feed)}" for feed in _FILM_FEEDS)
 _WAREHOUSE_CONTENTS = [
-    *(("staging", feed.name, f"staging_{feed.name}") for feed in feeds.FILM_FEEDS),
+    *(("staging", feed, f"staging_{feed}") for feed in _FILM_FEEDS),
     *(("refined", name, f"refined_{name}") for name in _REFINED),
     ("refined", "episodes", "staging_title_episode"),
     *(("split", name, f"split_{name}") for name in _LISTS),
@@ -259,6 +273,52 @@ WAREHOUSE_CENSUS = f"WITH {_STAGED}, {_LAYERS}\n" + union_all(
     for layer, name, rows in _WAREHOUSE_CONTENTS
 )
 
+
+def _merged(feed: str) -> str:
+    """A stored feed after its delivered lines have replaced the rows with their keys."""
+    first, second, *_ = columns = list(columns_of(feed))
+    key = f"{first}, ordering" if second == "ordering" else first
+    stored = "title_basics" if feed == "title_crew" else feed
+    return f"""staging_{feed} AS (
+        WITH latest AS (
+            SELECT * EXCLUDE (line_id) FROM {loaded_rows(feed)}
+            WHERE COLUMNS({key.split(", ")}) IS NOT NULL
+            QUALIFY line_id = max(line_id) OVER (PARTITION BY {key}))
+        SELECT {", ".join(columns)} FROM {stored} ANTI JOIN latest USING ({key})
+        UNION ALL FROM latest)"""
+
+
+_REFRESHED = [
+    (layer, name, rows)
+    for layer, name, rows in _WAREHOUSE_CONTENTS
+    if layer != "staging" and name != "episodes"
+]
+_ROWS_AS_TEXT = union_all(
+    f"SELECT '{layer}' AS layer, '{name}' AS table_name, to_json(t)::VARCHAR AS row FROM {rows} t"
+    for layer, name, rows in _REFRESHED
+)
+_OVER_MERGED_TABLES = f"""
+    WITH {", ".join(_merged(feed) for feed in TAB_FEEDS if feed != "title_episode")},
+    staging_movies AS (FROM regional_cinema WHERE sheet = 'movies'),
+    staging_actors AS (FROM regional_cinema WHERE sheet = 'actors'),
+    staging_actresses AS (FROM regional_cinema WHERE sheet = 'actresses'),
+    {_LAYERS}
+"""
+WAREHOUSE_CHANGES = f"""
+    SELECT layer, table_name, coalesce(sum(old), 0)::BIGINT AS rows_before,
+           sum(greatest(old - new, 0))::BIGINT AS rows_removed,
+           sum(greatest(new - old, 0))::BIGINT AS rows_added,
+           coalesce(sum(new), 0)::BIGINT AS rows_after
+    FROM (VALUES {", ".join(str(part[:2]) for part in _REFRESHED)}) names(layer, table_name)
+    LEFT JOIN (
+        SELECT layer, table_name, row, count(*) FILTER (NOT is_new) AS old,
+               count(*) FILTER (is_new) AS new
+        FROM (SELECT *, false AS is_new FROM ({OVER_STORED_TABLES} {_ROWS_AS_TEXT})
+              UNION ALL
+              SELECT *, true FROM ({_OVER_MERGED_TABLES} {_ROWS_AS_TEXT}))
+        GROUP BY ALL) USING (layer, table_name)
+    GROUP BY ALL"""
+
 # Questions about the catalog
 
 TOP_RATED_TITLES = first_rows(

@@ -108,3 +108,15 @@ TOP_AMENITIES = _GRAPH + first_rows(
 TOP_NEIGHBORHOODS = _GRAPH + first_rows(
     "SELECT * FROM neighborhoods", "listing_count DESC, neighborhood_id", 5
 )
+
+LOOKUPS_FROM_ONE_NODE = f"""
+    SELECT 'host' AS lookup_name, position, listing_id AS node_id, listing_name AS node_name,
+           property_type, price, availability_365
+    FROM ({CHEAPEST_OF_HOST}) WHERE host_id = '1000000000'
+    UNION ALL
+    SELECT 'neighborhood', position, {_LISTED} FROM ({CHEAPEST_OF_NEIGHBORHOOD})
+    WHERE neighborhood_name = (
+        SELECT min(neighborhood_name) FROM listings WHERE neighborhood_id = 'Z00000')
+    UNION ALL
+    SELECT 'listing', position, user_id, user_name, NULL, NULL, NULL
+    FROM ({FIRST_USERS_OF_LISTING}) WHERE listing_id = '1000000333'"""

@@ -1,7 +1,8 @@
 """What the product jobs return, restated naively in DuckDB SQL for the tests."""
 
 from strataweave.plans.duckdb_sql import first_rows
-from strataweave.plans.products.search import SNACK_CATEGORIES
+
+_SNACKS = ["Snacks", "Sweet snacks", "Confectioneries", "Candies", "Chews"]
 
 PRODUCT_COUNTS = """
     SELECT count(*) AS products, count(*) FILTER (packaging = 'Plastic') AS plastic_products,
@@ -10,8 +11,8 @@ PRODUCT_COUNTS = """
 
 SNACK_PRODUCTS = f"""
     SELECT product_id, product_name,
-           coalesce(categories IN {SNACK_CATEGORIES}, false) AS text_match,
-           coalesce(list_has_any(category_tags, {list(SNACK_CATEGORIES)}), false) AS tag_match
+           coalesce(categories IN {tuple(_SNACKS)}, false) AS text_match,
+           coalesce(list_has_any(category_tags, {_SNACKS}), false) AS tag_match
     FROM food_products WHERE text_match OR tag_match"""
 
 RECENTLY_MODIFIED_PRODUCTS = """

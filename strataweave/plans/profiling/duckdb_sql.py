@@ -1,8 +1,7 @@
 """What the delivery check returns, restated naively in DuckDB SQL for the tests."""
 
 from strataweave.plans.duckdb_sql import union_all
-from strataweave.plans.profiling.lines import DELIMITED_FEEDS
-from strataweave.sources.duckdb_sql import data_lines
+from strataweave.sources.duckdb_sql import DELIMITED_FEEDS, data_lines
 
 BAD_LINES = union_all(
     f"""

@@ -1,18 +1,46 @@
-"""The delimited formats restated in DuckDB SQL, for the tests of the jobs that load them."""
+"""The delimited formats restated in DuckDB SQL, for the tests of the jobs that load them.
 
-from strataweave.sources.delimited import Dialect, Feed
+Like all such SQL it takes nothing from the code under test, so a wrong constant there shows.
+"""
+
+_FIELDS_OF_FEED = {
+    "title_basics": """tconst title_type primary_title original_title is_adult:bigint
+        start_year:bigint end_year:bigint runtime_minutes genres""",
+    "title_akas": """title_id ordering:bigint title region_code language_code aka_types
+        aka_attributes is_original_title:bigint""",
+    "title_ratings": "tconst average_rating:double num_votes:bigint",
+    "title_principals": "tconst ordering:bigint nconst category job characters",
+    "name_basics": "nconst primary_name birth_year death_year primary_profession known_for_titles",
+    "title_crew": "tconst directors writers",
+    "title_episode": "tconst parent_tconst season_number:bigint episode_number:bigint",
+    "movies": """release_year:bigint title director cast_names genre release_month release_date
+        top_gross:double""",
+    "actors": "performer_name height_cm:bigint",
+    "actresses": "performer_name height_cm:bigint debut_role",
+    "apps": "id url title developer developer_link icon rating:double reviews_count:bigint",
+    "reviews": "app_id author rating:bigint posted_at:date",
+}
+DELIMITED_FEEDS = tuple(_FIELDS_OF_FEED)
+TAB_FEEDS, REGIONAL_FEEDS = DELIMITED_FEEDS[:7], DELIMITED_FEEDS[7:10]
 
 _FIELD = '(?:"(?:[^"]|"")*"|[^",]*)'
 
-# The list of a line's values; null if its quoting is broken.
-LINE_VALUES = {
-    Dialect.TAB: r"[nullif(field, '\N') FOR field IN string_split(line, chr(9))]",
-    Dialect.COMMA: f"""
+
+def columns_of(feed: str) -> dict[str, str]:
+    """The type of each of the feed's columns, in order."""
+    fields = (field.partition(":") for field in _FIELDS_OF_FEED[feed].split())
+    return {name: kind or "string" for name, _, kind in fields}
+
+
+def line_values(feed: str) -> str:
+    """The list of a line's values; null if its quoting is broken."""
+    if feed in TAB_FEEDS:
+        return r"[nullif(field, '\N') FOR field IN string_split(line, chr(9))]"
+    return f"""
         CASE WHEN regexp_full_match(line, '{_FIELD}(?:,{_FIELD})*') THEN [
             nullif(if(field[1] = '"', replace(field[2:-2], '""', '"'), field), '')
             FOR field IN regexp_extract_all(line || ',', '({_FIELD}),', 1)
-        ] END""",
-}
+        ] END"""
 
 
 def fits(value: str, type_name: str) -> str:
@@ -26,30 +54,30 @@ def fits(value: str, type_name: str) -> str:
     }[type_name]
 
 
-def data_lines(feed: Feed) -> str:
+def data_lines(feed: str) -> str:
     """The feed's data lines with their values `f`, first `malformed` field and `reason`."""
     checks = " ".join(
         f"WHEN f[{position}] IS NOT NULL AND NOT {fits(f'f[{position}]', kind)} THEN {position}"
-        for position, kind in enumerate(feed.columns.values(), start=1)
+        for position, kind in enumerate(columns_of(feed).values(), start=1)
     )
-    miscounted = f"len(f) {'>' if feed.dialect is Dialect.TAB else '<>'} {len(feed.columns)}"
+    miscounted = f"len(f) {'>' if feed in TAB_FEEDS else '<>'} {len(columns_of(feed))}"
     return f"""(
         SELECT *, CASE {checks} END AS malformed,
                CASE WHEN f IS NULL THEN 'quoting' WHEN {miscounted} THEN 'field_count'
                     WHEN malformed IS NOT NULL THEN 'bad_value' END AS reason
-        FROM (SELECT *, {LINE_VALUES[feed.dialect]} AS f FROM dump_lines
-              WHERE feed = '{feed.name}' AND line_no > 1 AND line <> ''))"""
+        FROM (SELECT *, {line_values(feed)} AS f FROM dump_lines
+              WHERE feed = '{feed}' AND line_no > 1 AND line <> ''))"""
 
 
-def typed_columns(feed: Feed) -> str:
+def typed_columns(feed: str) -> str:
     """A select list that binds the values `f` to the feed's columns."""
     return ", ".join(
         f"try_cast(f[{position}] AS {kind}) AS {name}"
-        for position, (name, kind) in enumerate(feed.columns.items(), start=1)
+        for position, (name, kind) in enumerate(columns_of(feed).items(), start=1)
     )
 
 
-def loaded_rows(feed: Feed) -> str:
+def loaded_rows(feed: str) -> str:
     """The typed good lines of the feed's files that stay within the budget."""
     return f"""(
         SELECT line_id, {typed_columns(feed)} FROM {data_lines(feed)}

@@ -1,14 +1,13 @@
 """What the streams hold once they have caught up, restated in DuckDB SQL for the tests."""
 
 from strataweave.plans.appstore.duckdb_sql import REVIEW_ID
-from strataweave.plans.films.feeds import TITLE_PRINCIPALS
 from strataweave.sources.duckdb_sql import data_lines
 
 CREDITED_CHARACTERS = f"""
     SELECT line_id, generate_subscripts(items, 1)::INT AS position, f[1] AS tconst, f[3] AS nconst,
            unnest(items) AS characters
     FROM (SELECT *, coalesce(string_split(translate(f[6], '"[]', ''), ','), [NULL]) AS items
-          FROM {data_lines(TITLE_PRINCIPALS)} WHERE reason IS NULL)"""
+          FROM {data_lines('title_principals')} WHERE reason IS NULL)"""
 
 LATEST_REVIEWS = f"""
     SELECT {REVIEW_ID} AS id, *, count(*) OVER (PARTITION BY id) AS versions

@@ -43,6 +43,7 @@ SQL_OF_JOB = {
     films.view_height_popularity: films_sql.HEIGHT_POPULARITY,
     films.height_popularity_fit: films_sql.HEIGHT_POPULARITY_FIT,
     films.film_warehouse_build: films_sql.WAREHOUSE_CENSUS,
+    films.film_warehouse_refresh: films_sql.WAREHOUSE_CHANGES,
     films.top_rated_titles: films_sql.TOP_RATED_TITLES,
     films.first_credits_by_name: films_sql.FIRST_CREDITS_BY_NAME,
     films.first_people_of_profession: films_sql.FIRST_PLAIN_ACTORS,
@@ -72,6 +73,7 @@ SQL_OF_JOB = {
     appstore.apply_app_change_sets: appstore_sql.APPS_AFTER_CHANGE_SETS,
     appstore.bulk_insert_apps: appstore_sql.APPS_AFTER_BULK_INSERT,
     appstore.append_review_files: appstore_sql.REVIEWS_AFTER_APPEND,
+    appstore.app_store_read_back: appstore_sql.FIGURES_BY_VERSION,
     appstore.embed_app_benefits: appstore_sql.APPS_WITH_BENEFITS,
     appstore.assemble_app_documents: appstore_sql.APP_DOCUMENTS,
     appstore.review_documents: appstore_sql.REVIEW_DOCUMENTS,
@@ -80,6 +82,7 @@ SQL_OF_JOB = {
     appstore.category_app_pages: appstore_sql.CATEGORY_PAGES,
     appstore.app_review_pages: appstore_sql.REVIEW_PAGES,
     appstore.document_store_export: appstore_sql.COLLECTION_CENSUS,
+    appstore.search_stored_documents: appstore_sql.EMBEDDED_MATCHES,
     appstore.most_reviewed_apps: appstore_sql.MOST_REVIEWED_APPS,
     appstore.apps_in_category: appstore_sql.APPS_IN_CATEGORY,
     appstore.apps_at_premium_prices: appstore_sql.APPS_AT_PREMIUM_PRICES,
@@ -104,6 +107,7 @@ SQL_OF_JOB = {
     listings.neighborhood_amenities: listings_sql.NEIGHBORHOOD_AMENITIES,
     listings.top_amenities: listings_sql.TOP_AMENITIES,
     listings.top_neighborhoods: listings_sql.TOP_NEIGHBORHOODS,
+    listings.stored_graph_lookups: listings_sql.LOOKUPS_FROM_ONE_NODE,
     relational.edit_table_rows: relational_sql.EDITED_ORDERS,
     relational.customers_by_nation: relational_sql.CUSTOMERS_BY_NATION,
     profiling.quarantine_bad_lines: profiling_sql.BAD_LINES,
