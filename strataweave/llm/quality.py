@@ -4,7 +4,7 @@ Everything is a built-in expression over the row's own text, so there is no shuf
 Python on the executors.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -64,30 +64,44 @@ def _count_matching(items: Column, pattern: str) -> Column:
     return F.size(F.filter(items, lambda item: item.rlike(pattern)))
 
 
-def _words_under_twins(ordered: Column) -> Column:
-    """Given three-word windows in order of their text, the words in those that have an equal."""
+def _count_words(text: Column, pattern: str) -> Column:
+    """The words that fit a pattern whole. One search of the text is cheaper than one per word."""
+    return F.regexp_count(F.concat(F.lit(" "), text), F.lit(rf"\s{pattern}(?!\S)"))
 
-    def has_twin(window: Column, index: Column) -> Column:
-        before, after = F.get(ordered, index - 1), F.get(ordered, index + 1)
-        return (window["text"] == before["text"]) | (window["text"] == after["text"])
 
-    places = F.transform(F.filter(ordered, has_twin)["at"], lambda at: F.array(at, at + 1, at + 2))
-    return F.size(F.array_distinct(F.flatten(places)))
+def _twins(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items that have the same key as another. They must sort by that key first."""
+
+    def with_equal_neighbour(ordered: Column) -> Column:
+        def has_twin(item: Column, at: Column) -> Column:
+            before, after = F.get(ordered, at - 1), F.get(ordered, at + 1)
+            return (key(item) == key(before)) | (key(item) == key(after))
+
+        return F.filter(ordered, has_twin)
+
+    return let(F.sort_array(items), with_equal_neighbour)
 
 
 def _repeat_words(words: Column) -> Column:
-    """The number of words in three-word windows that occur more than once."""
+    """The number of words in three-word windows that occur more than once.
 
-    def window_from(word: Column, at: Column) -> Column:
-        return F.concat_ws(" ", word, words[at + 1], words[at + 2])
+    Windows are first sorted as numbers, a hash above their position. Only those whose hash recurs
+    are then compared as text.
+    """
+
+    def hashed(word: Column, at: Column) -> Column:
+        return F.shiftleft(F.xxhash64(word, words[at + 1], words[at + 2]), 32).bitwiseOR(at)
 
-    def count(windows: Column) -> Column:
-        placed = F.transform(windows, lambda text, at: F.struct(text.alias("text"), at.alias("at")))
-        all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
-        return F.when(all_differ, 0).otherwise(let(F.sort_array(placed), _words_under_twins))
+    def spelled(number: Column) -> Column:
+        at = number.bitwiseAND(0xFFFFFFFF).cast("int")
+        window = F.concat_ws(" ", words[at], words[at + 1], words[at + 2])
+        return F.struct(window.alias("text"), at.alias("at"))
 
     firsts = F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0)))
-    return let(F.transform(firsts, window_from), count)
+    suspects = _twins(F.transform(firsts, hashed), lambda number: F.shiftright(number, 32))
+    starts = _twins(F.transform(suspects, spelled), lambda window: window["text"])["at"]
+    places = F.transform(starts, lambda at: F.array(at, at + 1, at + 2))
+    return F.size(F.array_distinct(F.flatten(places)))
 
 
 def _counts(text: Column, stop_words: Sequence[str]) -> Column:
@@ -102,8 +116,8 @@ def _counts(text: Column, stop_words: Sequence[str]) -> Column:
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_repeat_words": _repeat_words(words),
             "n_stop_words": F.size(F.filter(words, lambda word: word.isin(spellings))),
-            "n_letter_words": _count_matching(words, r"\p{L}"),
-            "n_upper_words": _count_matching(words, r"^\P{L}*+\p{Lu}{2}\P{Ll}*+$"),
+            "n_letter_words": F.size(words) - _count_words(text, r"[^\s\p{L}]++"),
+            "n_upper_words": _count_words(text, r"[^\s\p{L}]*+\p{Lu}{2}[^\s\p{Ll}]*+"),
             "n_lines": F.size(lines),
             "n_bullet_lines": _count_matching(lines, r"^\s*+[-*•‣◦▪]"),
             "n_ellipsis_lines": _count_matching(lines, r"(?:\.\.\.|…)\s*+$"),
