@@ -29,7 +29,7 @@ def _apps_of(apps: DataFrame, children: DataFrame) -> DataFrame:
 
 def most_reviewed_apps(spark: SparkSession, data_dir: str, *, limit: int = 10) -> DataFrame:
     """List the apps that advertise the most reviews."""
-    apps = store_tables(spark, data_dir)["apps"].where(has_field("reviews_count"))
+    apps = store_tables(spark, data_dir, "apps")["apps"].where(has_field("reviews_count"))
     return top_k(apps, [F.desc("reviews_count"), "id"], limit)
 
 
@@ -60,7 +60,7 @@ def apps_at_premium_prices(
 
 def reviews_with_app_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach each review's app title and developer, keeping the reviews of unknown apps."""
-    tables = store_tables(spark, data_dir)
+    tables = store_tables(spark, data_dir, "apps", "reviews")
     reviews = tables["reviews"].drop("posted_at")
     apps = tables["apps"].selectExpr(
         "id AS app_id", "title AS app_title", "developer", "true AS app_found"
@@ -70,7 +70,7 @@ def reviews_with_app_details(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_review_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare advertised with stored review counts, also where only one side knows the app."""
-    tables = store_tables(spark, data_dir)
+    tables = store_tables(spark, data_dir, "apps", "reviews")
     apps = tables["apps"].selectExpr(
         "id AS app_id", "reviews_count AS advertised", "true AS listed"
     )
@@ -114,7 +114,8 @@ def clustered_review_lookup(
 
     Both copies are bucketed alike by app. Apps are sorted by rating and reviews by author.
     """
-    layer, tables = Warehouse(spark, output_dir).layer("lookup"), store_tables(spark, data_dir)
+    layer = Warehouse(spark, output_dir).layer("lookup")
+    tables = store_tables(spark, data_dir, "apps", "reviews")
     layouts = {
         "apps": (tables["apps"], "id", "rating"),
         "reviews": (tables["reviews"], "app_id", "author"),

@@ -1,7 +1,7 @@
 """The seven tables of the app store and the keys that tie them together."""
 
 from collections.abc import Mapping
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,9 +11,16 @@ from strataweave.operators.census import Tables, count_rows, row_counts, totals,
 from strataweave.operators.integrity import ForeignKey
 from strataweave.session import run_together
 from strataweave.sinks.files import Files
-from strataweave.sinks.layers import Layer, Version, Warehouse
+from strataweave.sinks.layers import InputTable, Layer, Version, Warehouse
 from strataweave.sources.records import in_file_order, read_csv_records
-from strataweave.sources.tables import SCHEMAS, SHEETS, column_types, read_table, sheet_of
+from strataweave.sources.tables import (
+    SCHEMAS,
+    SHEETS,
+    column_types,
+    read_table,
+    sheet_of,
+    table_path,
+)
 
 STORE_LAYER = "app_store"
 STORE_SCHEMAS = {
@@ -21,6 +28,8 @@ STORE_SCHEMAS = {
     "reviews": SCHEMAS["app_reviews"],
     **SHEETS["app_details"],
 }
+# The other five are sheets of `app_details`.
+_STORED_AS = {"apps": "apps", "reviews": "app_reviews"}
 
 REVIEWED_APP = ForeignKey("reviews", "app_id", "apps", "id")
 KEYS_TO_APPS = (
@@ -37,42 +46,39 @@ FOREIGN_KEYS = (
 )
 
 
-def _input_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    details = read_table(spark, data_dir, "app_details")
-    return {
-        "apps": read_table(spark, data_dir, "apps"),
-        "reviews": read_table(spark, data_dir, "app_reviews"),
-        **{sheet: sheet_of(details, sheet) for sheet in SHEETS["app_details"]},
-    }
-
+def open_store(spark: SparkSession, data_dir: str, output_dir: str | None) -> Layer:
+    """The changeable store. It starts from the input, which is read in place and never written."""
+    folder = Files(spark, data_dir).absolute(data_dir)
+
+    def input_of(name: str) -> InputTable:
+        table = _STORED_AS.get(name, "app_details")
+        return InputTable(
+            path=table_path(folder, table),
+            schema=SCHEMAS[table],
+            condition=f"sheet = '{name}'" if table in SHEETS else "true",
+            columns=list(column_types(STORE_SCHEMAS[name])),
+        )
 
-def store_of(warehouse: Warehouse, data_dir: str | None = None) -> Layer:
-    """A warehouse's store. Rows that it never rewrote are read from the input it started with."""
-    store = warehouse.layer(STORE_LAYER)
-    is_whole = not store.current.extended and all(name in store for name in STORE_SCHEMAS)
-    origin = store.origin if is_whole else store.origin or data_dir
-    # A store that holds all its rows needs the input only for earlier versions, and outlives it.
-    if origin and (not is_whole or Files(warehouse.spark, origin).exists(origin)):
-        store.start_from(origin, partial(_input_tables, warehouse.spark))
+    store = Warehouse(spark, output_dir).layer(STORE_LAYER)
+    store.start_from({name: input_of(name) for name in STORE_SCHEMAS})
     return store
 
 
-def open_store(spark: SparkSession, data_dir: str, output_dir: str | None) -> Layer:
-    """The changeable store. It starts from the input, which is never written to."""
-    return store_of(Warehouse(spark, output_dir), data_dir)
-
-
 def committed_tables(store: Layer, version: Version | None = None) -> dict[str, DataFrame]:
     """The seven tables of one version of the store, without the columns that loads add."""
     schemas = STORE_SCHEMAS.items()
     return {name: store.table(name, version).select(*column_types(own)) for name, own in schemas}
 
 
-def store_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The seven tables: as last committed if the folder is a warehouse, else as it has them."""
+def store_tables(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
+    """The named tables, or all seven. Those of a warehouse are read as last committed."""
     if (warehouse := Warehouse(spark, data_dir)).has_layer(STORE_LAYER):
-        return committed_tables(store_of(warehouse))
-    return _input_tables(spark, data_dir)
+        return committed_tables(warehouse.layer(STORE_LAYER))
+    read = cache(partial(read_table, spark, data_dir))
+    return {
+        name: read(_STORED_AS[name]) if name in _STORED_AS else sheet_of(read("app_details"), name)
+        for name in names or STORE_SCHEMAS
+    }
 
 
 def highest_row_no(tables: Tables) -> int:
@@ -85,7 +91,7 @@ def highest_row_no(tables: Tables) -> int:
 def load_store(store: Layer, step: str | None = None) -> int:
     """Copy in the rows that still lie in the input, once per `step`; returns the version."""
     if not store.has_finished(step):
-        outside = [name for name in store.seed if name not in store] + store.current.extended
+        outside = [name for name in STORE_SCHEMAS if name not in store] + store.current.extended
         with store.draft(step) as draft:
             draft.replace({name: store.table(name) for name in outside})
     return store.current.steps.get(step, store.current.number)

@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 from strataweave.functions.matching import has_field
 from strataweave.operators.census import Tables, count_rows, stack, union_all
 from strataweave.operators.ranking import latest_per_key
-from strataweave.plans.appstore.store import STORE_LAYER, committed_tables, store_of
+from strataweave.plans.appstore.store import STORE_LAYER, committed_tables
 from strataweave.plans.films.feeds import ROW_KEYS
 from strataweave.session import run_together
 from strataweave.sinks.layers import Layer, Warehouse
@@ -60,7 +60,7 @@ def export_stored_tables(spark: SparkSession, warehouse_dir: str, data_dir: str)
     for layer in map(warehouse.layer, filter(warehouse.has_layer, LAYERS)):
         held |= {name: _with_arrival(layer, name) for name in layer.current.tables}
     if warehouse.has_layer(STORE_LAYER):
-        held |= committed_tables(store_of(warehouse))
+        held |= committed_tables(warehouse.layer(STORE_LAYER))
     tables = as_stored_tables(held)
     if not tables:
         raise ValueError(f"{warehouse_dir} holds no staged or changed tables")

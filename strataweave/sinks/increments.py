@@ -25,10 +25,10 @@ def append_unseen_files(
     files = Files(layer.spark, location)
     source = files.absolute(location)
     present = {file.path: file for file in files.listing(location) if not file.is_hidden}
-    noted = layer.table(ledger).collect() if ledger in layer else []
     loads = layer.current.tables[name]["loads"] if name in layer else []
-    if not {row.load for row in noted}.issuperset(loads):
-        raise ValueError(f"{layer.database}.{name} holds rows that another job derived")
+    # If another job has replaced the table, the loads in the ledger are no longer part of it.
+    logged = layer.table(ledger).collect() if ledger in layer else []
+    noted = [row for row in logged if row.load in loads]
 
     stamps = {path: file.stamp for path, file in present.items()} or {source: "no files"}
     outdated = {r.load for r in noted if r.source == source and stamps.get(r.path) != r.stamp}

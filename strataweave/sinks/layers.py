@@ -16,7 +16,7 @@ A layer has one writer at a time. Superseded folders stay, so that running reade
 import json
 import logging
 import re
-from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager, suppress
 from dataclasses import asdict, dataclass, field
 from functools import cached_property
@@ -39,12 +39,21 @@ class StoredTable(TypedDict):
     loads: list[str]
 
 
+class InputTable(TypedDict):
+    """Some `columns` of the rows that meet a `condition`, in Parquet files outside the layer."""
+
+    path: str
+    schema: str
+    condition: str
+    columns: list[str]
+
+
 @dataclass(frozen=True)
 class Version:
     """The content of a version file. `steps` maps each finished step to the version it made.
 
-    The loads of an `extended` table hold only the rows that were added to its seed. `origin` says
-    where the seed lies.
+    The loads of an `extended` table hold only the rows that were added to its seed. `inputs` says
+    where the seeds lie.
     """
 
     number: int = 0
@@ -52,7 +61,7 @@ class Version:
     steps: dict[str, int] = field(default_factory=dict)
     report: dict[str, Any] = field(default_factory=dict)
     extended: list[str] = field(default_factory=list)
-    origin: str | None = None
+    inputs: dict[str, InputTable] = field(default_factory=dict)
 
 
 def _version_file(layer_location: str, number: int | str) -> str:
@@ -133,7 +142,7 @@ class Layer:
         self.seed = seed
         self.files = Files(spark, location)
         self.current = self.version(self.files.count_matching(_version_file(location, "*")))
-        self.origin = self.current.origin
+        self.inputs = self.current.inputs
         create_database(spark, database, location)
         self._name_tables(list(self.current.tables))
 
@@ -146,10 +155,16 @@ class Layer:
         """Names the current version, for use as the step of a layer that is derived from it."""
         return f"{self.database} version {self.current.number}"
 
-    def start_from(self, origin: str, read: Callable[[str], Mapping[str, DataFrame]]) -> None:
-        """Take the seed from a folder. Once published, a layer stays with the folder it had."""
-        self.origin = self.origin or Files(self.spark, origin).absolute(origin)
-        self.seed = read(self.origin)
+    def start_from(self, inputs: Mapping[str, InputTable]) -> None:
+        """Take the seeds from files. Once published, the layer keeps to these for good."""
+        self.inputs = self.inputs or dict(inputs)
+
+    def seed_of(self, name: str) -> DataFrame:
+        """The rows that a table started with."""
+        if not (source := self.inputs.get(name)):
+            return self.seed[name]
+        rows = self.spark.read.schema(source["schema"]).parquet(source["path"])
+        return rows.where(source["condition"]).select(*source["columns"])
 
     def has_finished(self, step: str) -> bool:
         return step in self.current.steps
@@ -168,15 +183,15 @@ class Layer:
         """One table, as of the current version or of the given one."""
         version = version or self.current
         if name not in version.tables:
-            return self.seed[name]
+            return self.seed_of(name)
         rows = self.read(name, version.tables[name])
         if name in version.extended:
-            return self.seed[name].to(rows.schema).unionByName(rows)
+            return self.seed_of(name).to(rows.schema).unionByName(rows)
         return rows
 
     def tables(self, version: Version | None = None) -> dict[str, DataFrame]:
         """All tables, consistent with one another."""
-        names = [*self.seed, *(version or self.current).tables]
+        names = [*self.seed, *self.inputs, *(version or self.current).tables]
         return {name: self.table(name, version) for name in dict.fromkeys(names)}
 
     def loads(self, name: str) -> list[DataFrame]:
@@ -263,7 +278,7 @@ class Draft:
         last, number = self.layer.current, self.layer.current.number + 1
         steps = last.steps | ({self.step: number} if self.step else {})
         tables, extended = last.tables | self.written, sorted(self._extended)
-        return Version(number, tables, steps, self.report, extended, self.layer.origin)
+        return Version(number, tables, steps, self.report, extended, self.layer.inputs)
 
     def replace(
         self, tables: Mapping[str, DataFrame], file_format: str = "parquet"
@@ -290,8 +305,8 @@ class Draft:
             if stored := self.written.get(name) or self.layer.current.tables.get(name):
                 known, file_format = StructType.fromDDL(stored["schema"]), stored["file_format"]
                 loads = [load for load in stored["loads"] if load not in superseded]
-            elif name in self.layer.seed:
-                known = self.layer.seed[name].schema.toNullable()
+            elif name in self.layer.seed or name in self.layer.inputs:
+                known = self.layer.seed_of(name).schema.toNullable()
                 self._extended.add(name)
             added = [column for column in tables[name].schema if column.name not in known.names]
             rows = tables[name].to(StructType(known.fields + added))
