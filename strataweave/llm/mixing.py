@@ -147,7 +147,7 @@ def plan_mix(docs: DataFrame, weigh: Weigher, mix: Mix = Mix()) -> DataFrame:
 def mix_sources(docs: DataFrame, weigh: Weigher, mix: Mix = Mix()) -> DataFrame:
     """The mix of `plan_mix`: `shard`, `position` in it from 1, and the whole row as struct `doc`.
 
-    Each shard lies in one partition, in order.
+    Each shard lies in one partition, in order, also for a caller that selects only `doc`.
     """
     taken = plan_mix(docs, weigh, mix).where(F.isnotnull("shard"))
     draws = taken.select(F.struct(*_ROW).alias("key"), "twin", "pass_no", "shard")
@@ -155,4 +155,5 @@ def mix_sources(docs: DataFrame, weigh: Weigher, mix: Mix = Mix()) -> DataFrame:
     whole = docs.select(key.alias("key"), F.struct("*").alias("doc")).dropDuplicates(["key"])
     shuffled = Window.partitionBy("shard").orderBy(F.xxhash64("key", "twin", "pass_no"))
     position = F.row_number().over(shuffled).alias("position")
-    return draws.join(whole, "key").select("shard", position, "doc")
+    sharded = draws.join(whole, "key").repartition("shard").select("shard", position, "doc")
+    return sharded.sortWithinPartitions("shard", "position")
