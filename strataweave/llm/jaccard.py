@@ -67,12 +67,12 @@ def _distinct_sets(profiles: DataFrame) -> DataFrame:
     return merged.select("first.*", "digest", "copies")
 
 
-def _visits(sets: DataFrame) -> DataFrame:
+def _visits(sets: DataFrame, scratch: Scratch) -> DataFrame:
     """The homes that each set must visit, its `load`, and how `typical` its signatures are."""
     postings = sets.select(*_TEXT, "n_shingles", F.inline("cuts")).select(
         *_TEXT, "n_shingles", "size_class", "spare", F.explode("signatures").alias("signature")
     )
-    shared = (
+    shared = scratch.materialize(
         postings.groupBy("signature")
         .agg(F.count("*").alias("holders"), F.min("doc_id").alias("home"))
         .where(F.col("holders") > 1)
@@ -108,9 +108,11 @@ class _Join:
             or_empty("text").cast("binary").alias("bytes"),
         )
         profile = partial(emit_profiles, similarity=similarity)
-        self.profiles = scratch.materialize(spread(texts).mapInArrow(profile, PROFILE_SCHEMA))
-        self._sets = scratch.materialize(_distinct_sets(self.profiles))
-        visits = scratch.materialize(_visits(self._sets))
+        with Scratch(docs.sparkSession) as briefly:
+            profiles = briefly.materialize(spread(texts).mapInArrow(profile, PROFILE_SCHEMA))
+            self._sets = scratch.materialize(_distinct_sets(profiles))
+            self.profiles = scratch.materialize(profiles.drop("cuts"))
+        visits = scratch.materialize(_visits(self._sets, scratch))
         homes = visits.groupBy("home").agg(
             F.count("*").alias("visitors"),
             self._blocks(F.lit(True)).alias("blocks"),
@@ -138,7 +140,7 @@ class _Join:
     def copy_links(self) -> DataFrame:
         """A link from each copy to the first document with the same set."""
         firsts = self._sets.where("copies > 1").select("digest", F.col("doc_id").alias("a"))
-        copies = lookup_join(self.profiles.drop("cuts"), firsts, "digest").where("a < doc_id")
+        copies = lookup_join(self.profiles, firsts, "digest").where("a < doc_id")
         return copies.select("a", "doc_id", "n_shingles", "n_shingles").toDF(*_LINK_COLUMNS)
 
     def links_across_blocks(self, members: DataFrame, spanning: bool) -> DataFrame:
