@@ -39,11 +39,6 @@ def split_lists(refined: Tables) -> dict[str, DataFrame]:
     }
 
 
-def split_stored(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
-    """The named split tables, or all nine, computed from the stored catalog."""
-    return split_lists(refine_stored(spark, data_dir, names or list(SPLITS)))
-
-
 def counted_lists(refined: Tables) -> dict[str, DataFrame]:
     """The keys of each list, with the `copies` of them that splitting it would give."""
     return {

@@ -7,7 +7,8 @@ import pytest
 
 from strataweave.plans import appstore, films, listings, products, regional
 from strataweave.plans.films.feeds import TITLE_BASICS
-from strataweave.plans.films.splits import split_stored
+from strataweave.plans.films.refine import refine_stored
+from strataweave.plans.films.splits import split_lists
 from strataweave.sinks.scratch import shared_folder
 from strataweave.sources.delimited import good_rows
 from strataweave.sources.tables import read_table
@@ -24,7 +25,7 @@ def test_no_plan_crosses_tables_or_calls_python(spark, hostile_dir, job):
 
 
 def test_splitting_lists_needs_no_shuffle(spark, sample_dir):
-    for rows in split_stored(spark, sample_dir).values():
+    for rows in split_lists(refine_stored(spark, sample_dir)).values():
         assert "Exchange" not in physical_plan(rows)
 
 
