@@ -26,6 +26,8 @@ ID_BYTES = 4
 
 _NUMBERS = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset")
 _PIECES = pa.schema({**dict.fromkeys(_NUMBERS, pa.int64()), "ids": pa.binary()})
+# Text encoded at once. Each call looks through all known words, so it should not be small.
+_ENCODED_BYTES = 4 << 20
 # A sequence id holds the number of its task above this many bits.
 _SEQUENCE_BITS = 32
 
@@ -53,7 +55,7 @@ def _cut(
     batches: Iterable[pa.RecordBatch], vocabulary: Vocabulary, packing: Packing
 ) -> Iterator[_Piece]:
     encoder = Encoder(vocabulary)
-    for docs in slices(batches, "text"):
+    for docs in slices(batches, "text", _ENCODED_BYTES):
         for doc_id, text_ids in zip(docs["doc_id"].to_pylist(), encoder.encode(docs["text"])):
             ids = np.append(text_ids, packing.end_id).astype("<u4")
             for start in range(0, len(ids), packing.capacity):

@@ -12,8 +12,9 @@ from tokenizers import Tokenizer
 from strataweave.llm.buffers import offsets_of, ranges
 
 # Ids of known words that a task keeps before it starts afresh.
-_REMEMBERED_IDS = 1_500_000
+_REMEMBERED_IDS = 1 << 21
 _WORDS_PER_CALL = 256
+_PLAIN_LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
 _SPACE_AFTER_LETTERS = (r"([a-z])([!-@])", r"\1 \2")
 
 
@@ -21,9 +22,9 @@ _SPACE_AFTER_LETTERS = (r"([a-z])([!-@])", r"\1 \2")
 class Vocabulary:
     """A tokenizer as the JSON text that defines it, so that executors need no copy of its file.
 
-    Set `wordwise` if the tokenizer lower-cases, drops white space, and looks neither across that
-    nor beyond the end of a run of letters. Each distinct word is then encoded once per task, which
-    gives the same ids several times faster.
+    Set `wordwise` if the tokenizer lower-cases, drops white space, never looks across it, and hands
+    each run of letters to its model on its own. Each distinct word is then encoded once per task,
+    which gives the same ids several times faster.
     """
 
     definition: str
@@ -42,6 +43,7 @@ class Encoder:
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
         self._wordwise = vocabulary.wordwise
+        self._spellings = self._ask_spellings() if vocabulary.wordwise else {}
         self._forget()
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
@@ -62,31 +64,53 @@ class Encoder:
         return [np.array(encoding.ids, np.int32) for encoding in encodings]
 
     def _forget(self) -> None:
-        self._number_of_word: dict[str, int] = {}
-        self._ids, self._offsets = array("i"), array("q", [0])
-
-    def _learn(self, words: list[str]) -> None:
-        """Encode the words as one text, and tell their ids apart by where each token ends."""
+        """Known word `n` has the `_lengths[n]` ids from `_starts[n]` in `_ids`."""
+        self._words = pa.array([], pa.large_string())
+        self._starts = self._lengths = np.zeros(0, np.int64)
+        self._ids = array("i")
+
+    def _ask_spellings(self) -> dict[int, str]:
+        """How the tokenizer writes each plain letter for its model."""
+        normalized = map(self._tokenizer.normalizer.normalize_str, _PLAIN_LETTERS)
+        pieces = map(self._tokenizer.pre_tokenizer.pre_tokenize_str, normalized)
+        return {ord(letter): written for letter, [(written, _)] in zip(_PLAIN_LETTERS, pieces)}
+
+    def _add_plain(self, words: list[str]) -> list[int]:
+        """Store the ids of runs of letters, which need only the model; returns their numbers."""
+        spelled = " ".join(words).translate(self._spellings).split(" ")
+        tokens = list(map(self._tokenizer.model.tokenize, spelled))
+        self._ids.extend([token.id for of_word in tokens for token in of_word])
+        return list(map(len, tokens))
+
+    def _add_others(self, words: list[str]) -> np.ndarray:
+        """The same for any words: they are encoded as one text, and told apart by the offsets."""
         encoding = self._tokenizer.encode(" ".join(words), add_special_tokens=False)
-        next_word_starts = np.cumsum(np.fromiter(map(len, words), np.int64) + 1)
-        ends = np.searchsorted([end for _, end in encoding.offsets], next_word_starts)
-        known = len(self._number_of_word)
-        self._number_of_word.update(zip(words, range(known, known + len(words))))
-        self._offsets.extend((ends + len(self._ids)).tolist())
         self._ids.extend(encoding.ids)
+        word_starts = offsets_of([len(word) + 1 for word in words])
+        return np.diff(np.searchsorted([end for _, end in encoding.offsets], word_starts))
+
+    def _learn(self, words: pa.Array) -> None:
+        is_plain = np.array(pc.match_substring_regex(words, f"^[{_PLAIN_LETTERS}]+$"), bool)
+        starts, lengths = np.zeros((2, len(words)), np.int64)
+        for add, is_chosen in ((self._add_plain, is_plain), (self._add_others, ~is_plain)):
+            chosen = np.flatnonzero(is_chosen)
+            for first in range(0, len(chosen), _WORDS_PER_CALL):
+                some, stored = chosen[first : first + _WORDS_PER_CALL], len(self._ids)
+                lengths[some] = add(words.take(some).to_numpy(zero_copy_only=False).tolist())
+                starts[some] = stored + offsets_of(lengths[some])[:-1]
+        self._words = pa.concat_arrays([self._words, words])
+        self._starts = np.concatenate([self._starts, starts])
+        self._lengths = np.concatenate([self._lengths, lengths])
 
     def _encode_wordwise(self, texts: pa.Array) -> list[np.ndarray]:
         if len(self._ids) > _REMEMBERED_IDS:
             self._forget()
-        words = pc.ascii_split_whitespace(texts)
-        coded = words.flatten().dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        unknown = [word for word in distinct if word not in self._number_of_word]
-        for first in range(0, len(unknown), _WORDS_PER_CALL):
-            self._learn(unknown[first : first + _WORDS_PER_CALL])
-
-        numbers = np.fromiter(map(self._number_of_word.get, distinct), np.int64, len(distinct))
-        numbers, offsets = numbers[coded.indices.to_numpy()], np.asarray(self._offsets)
-        lengths = offsets[numbers + 1] - offsets[numbers]
-        ids = np.asarray(self._ids)[ranges(offsets[numbers], lengths)]
+        words, known = pc.ascii_split_whitespace(texts.cast(pa.large_string())), len(self._words)
+        # Words are numbered in order of appearance, so the known ones keep their numbers.
+        coded = pa.concat_arrays([self._words, words.flatten()]).dictionary_encode()
+        self._learn(coded.dictionary[known:])
+
+        numbers = coded.indices[known:].to_numpy()
+        lengths = self._lengths[numbers]
+        ids = np.asarray(self._ids)[ranges(self._starts[numbers], lengths)]
         return np.split(ids, offsets_of(lengths)[words.offsets.to_numpy()[1:-1]])
