@@ -70,8 +70,13 @@ def _add_parameters(parser: argparse.ArgumentParser, job: Job) -> None:
             parser.add_argument(option, type=kind, default=default, help="[%(default)s]", **many)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with one command per job."""
+def _modelling_jobs() -> list[Job]:
+    transfers = (import_database, import_store_files, load_mapped_files, export_stored_tables)
+    return [*all_jobs().values(), *transfers]
+
+
+def build_parser(jobs: Sequence[Job] = (), package: str = "strataweave") -> argparse.ArgumentParser:
+    """A parser with one command per job of a package; by default, the modelling jobs."""
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--master", help="Spark master, if spark-submit does not set one")
     common.add_argument(
@@ -80,21 +85,25 @@ def build_parser() -> argparse.ArgumentParser:
     common.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print [20]")
     common.add_argument("--save", metavar="FOLDER", help="write the result to a new Parquet folder")
 
-    parser = argparse.ArgumentParser(prog="strataweave", description=__doc__)
+    parser = argparse.ArgumentParser(prog=f"python -m {package}", description="Run one job.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    transfers = (import_database, import_store_files, load_mapped_files, export_stored_tables)
-    for name, job in sorted((all_jobs() | {job.__name__: job for job in transfers}).items()):
+    for job in sorted(jobs or _modelling_jobs(), key=lambda job: job.__name__):
         command = commands.add_parser(
-            name, parents=[common], help=summary(job), description=inspect.getdoc(job)
+            job.__name__,
+            parents=[common],
+            help=summary(job).replace("%", "%%"),
+            description=inspect.getdoc(job),
         )
         command.set_defaults(job=job)
         _add_parameters(command, job)
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None
+) -> None:
     """Run the chosen job, log what it publishes, and print or save its result."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars((parser or build_parser()).parse_args(arguments))
     job, rows_to_show, folder = options.pop("job"), options.pop("show"), options.pop("save")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("strataweave").setLevel(logging.INFO)
