@@ -78,12 +78,19 @@ def folding_table(separators: bytes) -> bytes:
     return bytes(SPACE if byte in separators else byte for byte in bytes(range(256)).lower())
 
 
-def hash_words(texts: Sequence[bytes], folding: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash of every word of the texts, and the offsets of each text's words in them."""
+def hash_words(
+    texts: Sequence[bytes], folding: bytes, stem_bytes: int | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of every word of the texts, and the offsets of each text's words in them.
+
+    With `stem_bytes`, a longer word has the hash of the word that its first bytes spell.
+    """
     data = b" ".join([b"", *texts, b""]).translate(folding)
     is_space = np.frombuffer(data, np.uint8) == SPACE
     edges = np.flatnonzero(is_space[1:] != is_space[:-1]) + 1
     starts, ends = edges[::2], edges[1::2]
+    if stem_bytes:
+        ends = np.minimum(ends, starts + stem_bytes)
     text_starts = offsets_of([len(text) + 1 for text in texts])
 
     # A word is read in limbs of eight bytes, whose position-dependent hashes are summed.

@@ -7,6 +7,10 @@ import numpy as np
 
 from strataweave.llm.buffers import offsets_of, ranges
 
+# A column's positive rows must exceed chance by this many standard deviations to be evidence. With
+# fewer, every term that a single positive row holds would pass, and the model would memorise rows.
+_CHANCE_DEVIATIONS = 3
+
 
 class SparseRows(NamedTuple):
     """Row `i` has the `values` from `offsets[i]` to `offsets[i + 1]`, in those `columns`."""
@@ -68,7 +72,7 @@ def _evidence(rows: SparseRows, labels: np.ndarray, width: int) -> np.ndarray:
     share = (labels.sum() + 1) / (len(labels) + 2)
     seen = np.bincount(rows.columns, minlength=width)
     positive = np.bincount(rows.columns[rows.per_cell(labels > 0)], minlength=width)
-    surplus = positive - share * seen - 2 * np.sqrt(share * (1 - share) * seen)
+    surplus = positive - share * seen - _CHANCE_DEVIATIONS * np.sqrt(share * (1 - share) * seen)
     return (np.maximum(surplus, 0) / (seen + 2)).astype(np.float32)
 
 

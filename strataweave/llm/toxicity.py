@@ -20,6 +20,8 @@ from strataweave.llm.execution import spread
 from strataweave.llm.factorization import FactorizationMachine, SparseRows, Training, fit_machine
 
 HASH_BITS = 20
+# A word also counts under its stems of these lengths, so that its unseen inflections are known.
+STEM_BYTES = (4, 6)
 TRAINING_ROWS = 20_000
 TRAINING_BYTES = 32 << 20
 
@@ -27,17 +29,22 @@ _TERM_FOLDING = folding_table(bytes(byte for byte in range(128) if not chr(byte)
 
 
 def term_vectors(texts: Sequence[bytes]) -> SparseRows:
-    """Per text, the root of each hashed term's share of its words: a vector of length 1, or empty.
+    """Per text, the root of each hashed term's share of its terms: a vector of length 1, or empty.
 
-    Terms are the runs between ASCII characters other than letters and digits.
+    Terms are the runs between ASCII characters other than letters and digits, and their stems.
     """
-    hashes, offsets = hash_words(texts, _TERM_FOLDING)
-    lengths, numbers = np.diff(offsets), np.arange(len(offsets))
-    buckets = (hashes >> (64 - HASH_BITS)).view(np.int64)
-    cells = (np.repeat(numbers[:-1], lengths) << HASH_BITS) | buckets
-    cells, counts = np.unique(cells, return_counts=True)
+    words, offsets = hash_words(texts, _TERM_FOLDING)
+    numbers = np.arange(len(offsets))
+    first_cells = np.repeat(numbers[:-1], np.diff(offsets)) << HASH_BITS
+
+    def cells_of(hashes: np.ndarray) -> np.ndarray:
+        return first_cells | (hashes >> (64 - HASH_BITS)).view(np.int64)
+
+    stemmed = (hash_words(texts, _TERM_FOLDING, size)[0] for size in STEM_BYTES)
+    terms = [cells_of(words), *(cells_of(stems)[stems != words] for stems in stemmed)]
+    cells, counts = np.unique(np.concatenate(terms), return_counts=True)
     owners, columns = np.divmod(cells, 1 << HASH_BITS)
-    values = np.sqrt(counts / lengths[owners], dtype=np.float32)
+    values = np.sqrt(counts / np.bincount(owners, counts)[owners], dtype=np.float32)
     return SparseRows(np.searchsorted(owners, numbers), columns.astype(np.int32), values)
 
 

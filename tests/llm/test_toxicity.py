@@ -40,6 +40,13 @@ def test_factors_learn_a_pairing_that_weights_cannot():
     assert accuracy(Training()) > 0.95 and accuracy(Training(factor_rate=0)) < 0.65
 
 
+def test_an_unseen_inflection_is_known_by_its_stem():
+    labels = np.arange(300) % 8 == 0
+    texts = [(prose(at, 30) + f" snarkle{at}" * int(labels[at])).encode() for at in range(300)]
+    machine = fit_machine(term_vectors(texts[:200]), labels[:200] * 1.0, 1 << HASH_BITS, Training())
+    assert np.array_equal(machine.probabilities(term_vectors(texts[200:])) >= 0.5, labels[200:])
+
+
 def test_training_keeps_to_its_bounds_and_scoring_reads_whole_texts(spark):
     rows = [(at, prose(at, 30) + " SNARKLE!" * (at % 2)) for at in range(200)]
     docs = documents(spark, rows)
