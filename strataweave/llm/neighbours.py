@@ -1,10 +1,16 @@
 """Approximate nearest neighbours by a permutation index (Amato and Savino, 2008).
 
 A vector is described by its nearest pivots, in order; near vectors see the pivots in a like order.
-The index is divided into shards of bounded size, so a crowded region or a vector with many copies
-is spread over all of them. Within a shard, each pivot has an inverted file of the vectors that name
-it. A query reads the files of its own pivots, ranks the shard by Spearman's footrule, and measures
-true distances down that ranking for as long as this still finds nearer vectors.
+The vectors with the same first pivot form a *cell*. The cells are laid end to end and cut into
+*shards* of bounded size, so a crowded region or a vector with many copies fills many of them.
+
+Within a shard, each pivot has an inverted file of the vectors that name it. A query reads the files
+of its own pivots, ranks the shard by Spearman's footrule, and measures true distances down that
+ranking for as long as this still finds nearer vectors.
+
+A query first searches one shard of its own cell. What it finds there gives it a radius, and it goes
+on only to the cells that reach into that radius, which loses nothing. The more clustered the
+vectors are, the fewer cells those are.
 """
 
 import math
@@ -18,9 +24,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strataweave.llm.buffers import offsets_of, ranges
+from strataweave.llm.execution import staged_work
+from strataweave.operators.joins import lookup_join
+from strataweave.session import local_rows
 from strataweave.sinks.scratch import materialize
 
 _ROWS_PER_STEP = 1024
+# The share of a squared length by which rounding might move the border of a cell.
+_ROUNDING = 1e-6
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
@@ -45,17 +56,58 @@ def _matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     return matrix
 
 
+def _farness(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+    """Half of each vector's squared distance from each pivot, less half its own squared length."""
+    return (pivots**2).sum(axis=1) / 2 - vectors[:, : pivots.shape[1]] @ pivots.T
+
+
+def _near_ones_together(pivots: np.ndarray) -> np.ndarray:
+    """Sort the pivots by the order in which they see a few others, so near cells share shards."""
+    views = np.argsort(_farness(pivots, pivots[: math.isqrt(len(pivots))]), axis=1).tolist()
+    return pivots[sorted(range(len(pivots)), key=views.__getitem__)]
+
+
+def cells_in_reach(queries: np.ndarray, radii: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+    """Per query and pivot, whether the pivot's cell may hold a vector within the query's radius.
+
+    A cell lies wholly beyond the plane halfway between its pivot and the query's nearest one.
+    """
+    farness = _farness(queries, pivots)
+    nearest = pivots[farness.argmin(axis=1)]
+    squared_gaps = 2 * _farness(nearest, pivots) + (nearest**2).sum(axis=1, keepdims=True)
+    slack = _ROUNDING * ((pivots**2).sum(axis=1).max() + np.abs(farness))
+    excess = farness - farness.min(axis=1, keepdims=True) - slack
+    return ~(excess > radii[:, None] * np.sqrt(squared_gaps + slack))
+
+
+def _steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for first in range(0, len(batch), _ROWS_PER_STEP):
+            yield batch.slice(first, _ROWS_PER_STEP)
+
+
 def _emit_permutations(
     batches: Iterator[pa.RecordBatch], pivots: np.ndarray, prefix: int
 ) -> Iterator[pa.RecordBatch]:
-    width, half_squares = pivots.shape[1], (pivots**2).sum(axis=1) / 2
-    for batch in batches:
-        for first in range(0, len(batch), _ROWS_PER_STEP):
-            rows = batch.slice(first, _ROWS_PER_STEP)
-            farness = half_squares - _matrix(rows["vector"], width)[:, :width] @ pivots.T
-            nearest = np.argsort(farness, axis=1)[:, :prefix].astype(np.int32)
-            offsets = np.arange(len(rows) + 1) * nearest.shape[1]
-            yield rows.append_column("pivots", pa.ListArray.from_arrays(offsets, nearest.ravel()))
+    for rows in _steps(batches):
+        farness = _farness(_matrix(rows["vector"], pivots.shape[1]), pivots)
+        nearest = np.argsort(farness, axis=1)[:, :prefix].astype(np.int32)
+        offsets = np.arange(len(rows) + 1) * nearest.shape[1]
+        yield rows.append_column("pivots", pa.ListArray.from_arrays(offsets, nearest.ravel()))
+
+
+def _emit_routes(
+    batches: Iterator[pa.RecordBatch], pivots: np.ndarray, cell_starts: np.ndarray, shard_rows: int
+) -> Iterator[pa.RecordBatch]:
+    """Add the first and the last shard of each cell within a query's `radius`."""
+    ends = {"firsts": cell_starts[:-1] // shard_rows, "lasts": (cell_starts[1:] - 1) // shard_rows}
+    for rows in _steps(batches):
+        queries, radii = _matrix(rows["vector"], pivots.shape[1]), rows["radius"].to_numpy()
+        reached = cells_in_reach(queries, radii, pivots) & (np.diff(cell_starts) > 0)
+        offsets, cells = offsets_of(reached.sum(axis=1)), np.nonzero(reached)[1]
+        for name, shards in ends.items():
+            rows = rows.append_column(name, pa.ListArray.from_arrays(offsets, shards[cells]))
+        yield rows
 
 
 class InvertedFiles:
@@ -101,12 +153,14 @@ def _search_shard(shard: pa.Table, queries: pa.Table, pivots: int, k: int, step:
     ids, rows = shard["vec_id"].to_numpy(), np.arange(len(shard))
     files = InvertedFiles(_matrix(shard["pivots"], 0), pivots)
     vectors = _matrix(pa.chunked_array(shard["vector"].chunks + queries["vector"].chunks), 0)
-    asked = zip(queries["vec_id"].to_numpy(), vectors[len(ids) :], _matrix(queries["pivots"], 0))
+    query_ids, radii = queries["vec_id"].to_numpy(), queries["radius"].to_numpy()
+    asked = zip(query_ids, radii, vectors[len(ids) :], _matrix(queries["pivots"], 0))
     found = []
-    for query_id, query, permutation in asked:
+    for query_id, radius, query, permutation in asked:
         ranking = np.sort(files.footrule(permutation) * len(ids) + rows) % len(ids)
         best, distances = _rerank(query, vectors, ranking[ids[ranking] != query_id], k, step)
-        found.append((np.full(len(best), query_id), ids[best], distances))
+        near = distances <= radius
+        found.append((np.full(near.sum(), query_id), ids[best[near]], distances[near]))
     return pa.table([np.concatenate(column) for column in zip(*found)], schema=_FOUND)
 
 
@@ -124,9 +178,18 @@ def _with_permutations(rows: DataFrame, pivots: np.ndarray, prefix: int) -> Data
     return rows.mapInArrow(emit, "vec_id long, vector array<double>, pivots array<int>")
 
 
+def _with_shards(rows: DataFrame, cell_starts: np.ndarray, shard_rows: int) -> DataFrame:
+    """Add the `shard` of a random place in the row's cell. The layout has one row per pivot."""
+    cells = zip(range(len(cell_starts)), cell_starts.tolist(), np.diff(cell_starts).tolist())
+    layout = local_rows(rows.sparkSession, list(cells), "cell int, start long, size long")
+    place = F.col("start") + F.pmod(F.xxhash64("vec_id"), F.greatest("size", F.lit(1)))
+    placed = rows.join(F.broadcast(layout), F.get("pivots", 0) == F.col("cell"))
+    return placed.select(*rows.columns, F.floor(place / shard_rows).alias("shard"))
+
+
 @dataclass(frozen=True)
 class PermutationIndex:
-    """The stored `entries` (`vec_id`, `vector`, nearest `pivots`) of a table of embeddings.
+    """The stored `entries` (`vec_id`, `vector`, nearest `pivots`, `shard`) of some embeddings.
 
     Embeddings and queries are rows with a `vec_id` and an `embedding`. Rows without an id take no
     part, nor do vectors that are null, empty or zero, or that hold a null or non-finite component.
@@ -135,6 +198,7 @@ class PermutationIndex:
 
     entries: DataFrame
     pivots: np.ndarray
+    cell_starts: np.ndarray
     shape: IndexShape
 
     @classmethod
@@ -144,8 +208,11 @@ class PermutationIndex:
         lots = rows.withColumn("lot", F.xxhash64("vector"))
         drawn = lots.select("lot").distinct().orderBy("lot").limit(shape.pivots)
         sample = lots.join(F.broadcast(drawn), "lot", "semi").dropDuplicates(["lot"])
-        pivots = _matrix(sample.toArrow().sort_by("lot")["vector"], 0)
-        return cls(materialize(_with_permutations(rows, pivots, shape.prefix)), pivots, shape)
+        pivots = _near_ones_together(_matrix(sample.toArrow().sort_by("lot")["vector"], 0))
+        entries = materialize(_with_permutations(rows, pivots, shape.prefix))
+        sizes = dict(entries.groupBy(F.get("pivots", 0)).count().collect())
+        cell_starts = offsets_of([sizes.get(cell, 0) for cell in range(len(pivots))])
+        return cls(_with_shards(entries, cell_starts, shape.shard_rows), pivots, cell_starts, shape)
 
     def search(self, queries: DataFrame, k: int = 10, rerank_step: int = 256) -> DataFrame:
         """The `k` nearest found per query: `query_id`, `rank` from 1, `vec_id` and `score`.
@@ -155,21 +222,38 @@ class PermutationIndex:
         least vector is asked. A larger `rerank_step` gives higher recall for more work.
         """
         asked = _usable(queries).groupBy("vec_id").agg(F.min("vector").alias("vector"))
-        asked_rows, indexed_rows = asked.count(), self.entries.count()
-        blocks, shards = (rows // self.shape.shard_rows + 1 for rows in (asked_rows, indexed_rows))
-
-        def on_grid(rows: DataFrame, own: str, owns: int, other: str, others: int) -> DataFrame:
-            dealt = rows.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(owns)).cast("int"))
-            return dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(others - 1))))
-
         asked = _with_permutations(asked, self.pivots, self.shape.prefix)
-        cells = on_grid(self.entries, "shard", shards, "block", blocks).groupBy("shard", "block")
-        visitors = on_grid(asked, "block", blocks, "shard", shards).groupBy("shard", "block")
-        pivots = len(self.pivots)
-        found = cells.cogroup(visitors).applyInArrow(
-            lambda shard, block: _search_shard(shard, block, pivots, k, rerank_step),
+        with staged_work(queries.sparkSession) as scratch:
+            home = scratch.materialize(_with_shards(asked, self.cell_starts, self.shape.shard_rows))
+            unbounded = home.withColumn("radius", F.lit(math.inf))
+            at_home = scratch.materialize(self._visit(unbounded, k, rerank_step))
+            routes = scratch.materialize(self._routes(home, at_home, k))
+            spans = F.zip_with("firsts", "lasts", lambda first, last: F.sequence(first, last))
+            others = F.explode(F.array_except(F.flatten(spans), F.array("shard")))
+            found = at_home.union(self._visit(routes.withColumn("shard", others), k, rerank_step))
+            rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
+            ranked = found.select("query_id", rank.alias("rank"), "vec_id", "score")
+            return materialize(ranked.where(F.col("rank") <= k))
+
+    def _routes(self, queries: DataFrame, found: DataFrame, k: int) -> DataFrame:
+        """The queries with the `radius` that holds `k` found entries, and the shards within it."""
+        radius = F.when(F.count("*") >= k, F.max("score")).alias("radius")
+        radii = found.groupBy(F.col("query_id").alias("vec_id")).agg(radius)
+        bounded = queries.join(radii, "vec_id", "left").fillna({"radius": math.inf})
+        layout = {"cell_starts": self.cell_starts, "shard_rows": self.shape.shard_rows}
+        schema = f"{bounded.schema.toDDL()}, firsts array<long>, lasts array<long>"
+        return bounded.mapInArrow(partial(_emit_routes, pivots=self.pivots, **layout), schema)
+
+    def _visit(self, visits: DataFrame, k: int, step: int) -> DataFrame:
+        """Search the `shard` of each visit. A busy shard is copied, once per block of visitors."""
+        needed = F.ceil(F.count("*") / self.shape.shard_rows).alias("blocks")
+        blocks, pivots = visits.groupBy("shard").agg(needed), len(self.pivots)
+        every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+        own_block = F.pmod(F.hash("vec_id"), "blocks")
+        copies = self.entries.join(blocks, "shard").withColumn("block", every_block)
+        dealt = lookup_join(visits, blocks, "shard").withColumn("block", own_block)
+        shards, asked = (side.drop("blocks").groupBy("shard", "block") for side in (copies, dealt))
+        return shards.cogroup(asked).applyInArrow(
+            lambda shard, block: _search_shard(shard, block, pivots, k, step),
             "query_id long, vec_id long, score double",
         )
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
-        ranked = found.select("query_id", rank.alias("rank"), "vec_id", "score")
-        return ranked.where(F.col("rank") <= k)

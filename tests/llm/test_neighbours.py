@@ -3,7 +3,7 @@ import math
 import numpy as np
 import pytest
 
-from strataweave.llm.neighbours import IndexShape, InvertedFiles, PermutationIndex
+from strataweave.llm.neighbours import IndexShape, InvertedFiles, PermutationIndex, cells_in_reach
 from strataweave.llm.queries import nearest_embeddings
 from strataweave.session import local_rows
 from tests.llm.corpus import stored, with_clashing_columns
@@ -33,6 +33,33 @@ def test_the_inverted_files_give_the_footrule():
     assert found.tolist() == [np.abs(places(row) - places(query)).sum() for row in rows]
 
 
+def clustered(rows, clusters, width):
+    draw = np.random.default_rng(2)
+    centres = 10 * draw.normal(size=(clusters, width))
+    return centres[draw.integers(clusters, size=rows)] + draw.normal(size=(rows, width))
+
+
+def test_a_query_skips_most_cells_but_none_with_a_vector_in_its_radius():
+    vectors = clustered(2000, 20, 16)
+    pivots, queries = vectors[:200], vectors[150:250]
+    cells = np.linalg.norm(vectors[:, None] - pivots, axis=2).argmin(axis=1)
+    distances = np.linalg.norm(queries[:, None] - vectors, axis=2)
+    radii = np.sort(distances)[:, 10]
+    reached = cells_in_reach(queries, radii, pivots)
+    assert reached[:, cells][distances <= radii[:, None]].all() and reached.mean() < 0.1
+    assert cells_in_reach(queries, np.full(100, math.inf), pivots).all()
+
+
+def test_clusters_get_shards_of_their_own_and_lose_no_neighbour(spark):
+    rows = list(enumerate(clustered(900, 12, 8).tolist()))
+    table = embeddings(spark, rows)
+    index = PermutationIndex.build(table, IndexShape(pivots=64, prefix=8, shard_rows=50))
+    sizes = [size for _, size in index.entries.groupBy("shard").count().collect()]
+    assert sum(sizes) == 900 and max(sizes) < 75
+    expected = nearest_by_brute_force(rows, range(0, 900, 9))
+    assert_same_rows(index.search(table.where("vec_id % 9 = 0")), expected)
+
+
 def test_recall_is_at_least_nine_in_ten_and_scores_are_exact(spark, data_root):
     rows = stored(data_root / "sf0.1", "embeddings", "vec_id", "embedding")
     truth = list(nearest_by_brute_force(rows, [at for at, _ in rows if at % 100 == 0]))
