@@ -148,3 +148,16 @@ def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array_join("labels", ",").alias("labels"),
         "score",
     )
+
+
+REPORTS = (
+    near_duplicate_groups,
+    quality_report,
+    toxicity_scores,
+    packed_pieces,
+    nearest_embeddings,
+    repeated_passages,
+    source_mix,
+    url_verdicts,
+    license_report,
+)
