@@ -22,6 +22,8 @@ def spark(tmp_path_factory):
             "spark.sql.maxMetadataStringLength": "1000",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+            # Some tests lose shuffle files far more often than a cluster would put up with.
+            "spark.stage.maxConsecutiveAttempts": "100",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

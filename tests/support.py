@@ -2,8 +2,10 @@
 
 import math
 import re
+import threading
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from itertools import count
 from pathlib import Path
@@ -114,6 +116,31 @@ def settings(spark: SparkSession, values: Mapping[str, Any]) -> Iterator[None]:
             spark.conf.set(key, value)
 
 
+@contextmanager
+def losing_executors(spark: SparkSession) -> Iterator[None]:
+    """Tell the scheduler again and again that the machine with all the shuffle files is gone.
+
+    Tasks that have yet to read them fail, and the stages before are run anew. The pauses grow, so
+    that every job is at last left time to finish.
+    """
+    context, finished = spark._jsc.sc(), threading.Event()
+    host = context.env().blockManager().blockManagerId().host()
+
+    def lose() -> None:
+        pause = 0.5
+        while not finished.wait(pause):
+            context.dagScheduler().workerRemoved("worker", host, "lost for a test")
+            pause *= 1.3
+
+    with ThreadPoolExecutor(1) as pool:
+        losses = pool.submit(lose)
+        try:
+            yield
+        finally:
+            finished.set()
+        losses.result()
+
+
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
