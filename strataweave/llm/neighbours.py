@@ -46,12 +46,16 @@ class IndexShape:
     prefix: int = 64
     shard_rows: int = 8192
 
+    def __post_init__(self) -> None:
+        if min(self.pivots, self.prefix, self.shard_rows) < 1 or self.pivots > 1 << 15:
+            raise ValueError("all sizes must be positive, and a pivot's number must fit a smallint")
+
 
 def _matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
-    """Lists of numbers as rows, padded with zeros to at least `width` columns."""
+    """Lists as rows of doubles or ints, padded with zeros to at least `width` columns."""
     lists = lists.combine_chunks() if isinstance(lists, pa.ChunkedArray) else lists
     values, lengths = lists.flatten().to_numpy(), lists.value_lengths().to_numpy()
-    matrix = np.zeros((len(lists), lengths.max(initial=width)), values.dtype)
+    matrix = np.zeros((len(lists), lengths.max(initial=width)), np.result_type(values, np.int32))
     matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = values
     return matrix
 
@@ -91,7 +95,7 @@ def _emit_permutations(
 ) -> Iterator[pa.RecordBatch]:
     for rows in _steps(batches):
         farness = _farness(_matrix(rows["vector"], pivots.shape[1]), pivots)
-        nearest = np.argsort(farness, axis=1)[:, :prefix].astype(np.int32)
+        nearest = np.argsort(farness, axis=1)[:, :prefix].astype(np.int16)
         offsets = np.arange(len(rows) + 1) * nearest.shape[1]
         yield rows.append_column("pivots", pa.ListArray.from_arrays(offsets, nearest.ravel()))
 
@@ -165,9 +169,10 @@ def _search_shard(shard: pa.Table, queries: pa.Table, pivots: int, k: int, step:
 
 
 def _usable(embeddings: DataFrame) -> DataFrame:
-    rows = embeddings.select(
-        F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector")
-    )
+    """The rows that take part. Floats stay floats until a task computes with them."""
+    is_single = dict(embeddings.dtypes).get("embedding") == "array<float>"
+    vector = F.col("embedding").cast("array<float>" if is_single else "array<double>")
+    rows = embeddings.select(F.col("vec_id").cast("long"), vector.alias("vector"))
     is_finite = F.forall("vector", lambda component: F.abs(component) < math.inf)
     has_length = F.exists("vector", lambda component: component != 0)
     return rows.where(F.isnotnull("vec_id") & is_finite & has_length)
@@ -175,7 +180,7 @@ def _usable(embeddings: DataFrame) -> DataFrame:
 
 def _with_permutations(rows: DataFrame, pivots: np.ndarray, prefix: int) -> DataFrame:
     emit = partial(_emit_permutations, pivots=pivots, prefix=prefix)
-    return rows.mapInArrow(emit, "vec_id long, vector array<double>, pivots array<int>")
+    return rows.mapInArrow(emit, f"{rows.schema.toDDL()}, pivots array<smallint>")
 
 
 def _with_shards(rows: DataFrame, cell_starts: np.ndarray, shard_rows: int) -> DataFrame:
