@@ -102,24 +102,31 @@ def best_unseen(
 
     `scores` has `segment`, `item`, `score` and any other columns to pass on; `seen` has distinct
     pairs of `user` and `item`. A user who has seen n items finds the answer within the first n + k
-    ranks, so only these are fetched, and the work follows the interactions.
+    ranks, so only these are fetched, and the work follows the interactions. The other columns
+    are attached last, so that they are not shuffled along with every candidate.
     """
+    depths = scratch.materialize(
+        users.join(seen.groupBy("user").count(), "user", "left").select(
+            "user", "segment", (F.zeroifnull("count") + k).alias("depth")
+        )
+    )
+    deepest = depths.groupBy("segment").agg(F.max("depth").alias("depth"))
     numbered = number_in_order(scores, ["segment", F.desc("score"), "item"])
     starts = numbered.groupBy("segment").agg(F.min("position").alias("start"))
-    ranked = (
+    ranked = scratch.materialize(
         numbered.join(F.broadcast(starts), "segment")
+        .join(F.broadcast(deepest), "segment")
         .withColumn("rank", F.col("position") - F.col("start") + 1)
-        .drop("position", "start")
+        .where("rank <= depth")
+        .drop("position", "start", "depth")
     )
 
-    depth = F.zeroifnull("count") + k
-    first_ranks = F.sequence(F.lit(1), depth, F.lit(RANKS_PER_ARRAY))
-    ranks = F.sequence("rank", F.least(F.col("rank") + RANKS_PER_ARRAY - 1, depth))
-    wanted = (
-        users.join(seen.groupBy("user").count(), "user", "left")
-        .withColumn("rank", F.explode(first_ranks))
-        .select("user", "segment", F.explode(ranks).alias("rank"))
-    )
-    offered = lookup_join(wanted, scratch.materialize(ranked), ["segment", "rank"])
-    unseen = offered.join(seen, ["user", "item"], "anti")
-    return top_k_per_group(unseen, "user", ["rank"], k).drop("rank")
+    first_ranks = F.sequence(F.lit(1), "depth", F.lit(RANKS_PER_ARRAY))
+    ranks = F.sequence("rank", F.least(F.col("rank") + RANKS_PER_ARRAY - 1, "depth"))
+    stretches = depths.withColumn("rank", F.explode(first_ranks))
+    wanted = stretches.select("user", "segment", F.explode(ranks).alias("rank"))
+    place = ["segment", "rank"]
+    offered = lookup_join(wanted, ranked.select(*place, "item"), place)
+    unseen = offered.join(seen, ["user", "item"], "anti").drop("item")
+    best = top_k_per_group(unseen, "user", ["rank"], k)
+    return lookup_join(best, ranked, place, keys_like=wanted).drop("rank")

@@ -1,9 +1,10 @@
 """Suggesting apps to shops from what shops of like taste have rated well."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strataweave.operators.joins import lookup_join
+from strataweave.operators.sequences import number_in_order
 from strataweave.operators.tastes import best_unseen, fit_tastes
 from strataweave.sinks.scratch import Scratch, materialize
 from strataweave.sources.tables import read_table
@@ -20,16 +21,23 @@ def _liking(rating: str) -> Column:
     return (F.col(rating) - LOWEST_RATING) / (HIGHEST_RATING - LOWEST_RATING)
 
 
-def _standing_reviews(reviews: DataFrame, apps: DataFrame) -> DataFrame:
-    """Each shop's latest valid rating of each app it reviewed, and whether that app is `listed`."""
+def _numbered_apps(apps: DataFrame) -> DataFrame:
+    """The apps with a number `item`, which compares as their id does and is lighter to shuffle."""
+    numbered = number_in_order(apps.selectExpr("id AS app_id", "title AS app_title"), ["app_id"])
+    item = F.min("position").over(Window.partitionBy("app_id"))
+    return numbered.select(item.alias("item"), "app_id", "app_title")
+
+
+def _standing_reviews(reviews: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Each shop's latest valid rating of each app it reviewed. An unlisted app has no `item`."""
     is_rated = F.col("rating").between(LOWEST_RATING, HIGHEST_RATING)
     latest = (
         reviews.where(F.trim("author") != "")
-        .groupBy(F.col("author").alias("user"), F.col("app_id").alias("item"))
+        .groupBy(F.col("author").alias("user"), "app_id")
         .agg(F.max_by("rating", F.when(is_rated, F.col("row_no"))).alias("rating"))
     )
-    listed = apps.selectExpr("id AS item", "true AS listed")
-    return lookup_join(latest, listed, "item", "left", reviews.selectExpr("app_id AS item"))
+    listed = catalog.select("app_id", "item")
+    return lookup_join(latest, listed, "app_id", "left", reviews).drop("app_id")
 
 
 def _with_expected_rating(catalog: DataFrame, rated: DataFrame) -> DataFrame:
@@ -53,8 +61,9 @@ def suggest_apps(
     The `score` is how much the shop's segment takes to the app, discounted for a poor
     `expected_rating`. Shops that have liked nothing yet get the ranking of all shops together.
     """
-    standing = scratch.materialize(_standing_reviews(reviews, apps))
-    rated = standing.where("listed AND rating IS NOT NULL")
+    catalog = scratch.materialize(_numbered_apps(apps))
+    standing = scratch.materialize(_standing_reviews(reviews, catalog))
+    rated = standing.where("item IS NOT NULL AND rating IS NOT NULL")
     likes = rated.select("user", "item", _liking("rating").alias("weight")).where("weight > 0")
     tastes = fit_tastes(likes, segments, passes, scratch)
 
@@ -62,18 +71,18 @@ def suggest_apps(
     of_all_shops = F.aggregate(per_segment, F.lit(0.0), lambda mean, one: mean + one / segments)
     pulls = F.posexplode(F.array_append(per_segment, of_all_shops)).alias("segment", "pull")
     scores = (
-        _with_expected_rating(apps.selectExpr("id AS item", "title AS app_title"), rated)
+        _with_expected_rating(catalog, rated)
         .join(tastes.items, "item", "left")
-        .select("item", "app_title", "expected_rating", pulls)
+        .select("item", "app_id", "app_title", "expected_rating", pulls)
         .withColumn("score", F.round(F.col("pull") * _liking("expected_rating") ** 2, 4))
         .drop("pull")
     )
 
     shops = standing.select("user").distinct().join(tastes.users, "user", "left")
-    seen = standing.where("listed").select("user", "item")
+    seen = standing.where("item IS NOT NULL").select("user", "item")
     best = best_unseen(shops.fillna({"segment": segments}), scores, seen, limit, scratch)
     return best.selectExpr(
-        "user AS author", "position", "item AS app_id", "app_title", "score", "expected_rating"
+        "user AS author", "position", "app_id", "app_title", "score", "expected_rating"
     )
 
 

@@ -11,9 +11,11 @@ from strataweave.operators import tastes
 from strataweave.operators.sketches import estimate_cardinalities, frequent_values
 from strataweave.operators.spelling import one_edit_apart
 from strataweave.plans import appstore, films, profiling, regional
+from strataweave.plans.appstore.recommendations import suggest_apps
 from strataweave.plans.profiling.keys import CANDIDATE_KEYS, JOIN_KEYS
 from strataweave.session import local_rows
-from tests.support import assert_same_rows, run_sql, write_tables
+from strataweave.sinks.scratch import Scratch
+from tests.support import assert_same_rows, physical_plan, run_sql, write_tables
 
 
 def records(data_dir, query):
@@ -238,6 +240,31 @@ def test_best_unseen_equals_ranking_every_item(spark, scratch, monkeypatch):
     assert_same_rows(found.select("user", "position", "item"), expected)
 
 
+def test_app_ids_and_titles_stay_out_of_fitting_and_choosing(spark, scratch, monkeypatch):
+    stored, materialize = [], Scratch.materialize
+
+    def noting_types(tables, rows):
+        stored.append(dict(rows.dtypes))
+        return materialize(tables, rows)
+
+    monkeypatch.setattr(Scratch, "materialize", noting_types)
+    apps = [("c", "C"), ("b", "B"), ("a", "A"), ("a", "A"), (None, "N")]
+    reviews = [(1, "a", "Ana", 1), (2, "gone", "Bo", 5), (3, None, "Bo", 5)]
+    found = suggest_apps(
+        local_rows(spark, reviews, "row_no long, app_id string, author string, rating long"),
+        local_rows(spark, apps, "id string, title string"),
+        scratch,
+        limit=2,
+    )
+    assert {types["item"] for types in stored if "item" in types} == {"bigint"}
+    plan = physical_plan(found).splitlines()
+    assert not any("app_title" in step and "item#" in step for step in plan)
+    assert_same_rows(
+        found.select("author", "position", "app_id", "app_title"),
+        [("Ana", 1, None, "N"), ("Ana", 2, "b", "B"), ("Bo", 1, None, "N"), ("Bo", 2, "a", "A")],
+    )
+
+
 @pytest.mark.parametrize("tables", ["hostile_dir", "empty_dir"])
 def test_every_shop_gets_only_apps_it_has_not_reviewed(spark, request, tables):
     data = request.getfixturevalue(tables)
