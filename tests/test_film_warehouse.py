@@ -1,14 +1,19 @@
+import gzip
 import json
 import re
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
 
+from strataweave.operators.census import count_changes
 from strataweave.operators.integrity import IntegrityError
 from strataweave.plans import films
 from strataweave.plans.films import duckdb_sql as films_sql
+from strataweave.plans.films import warehouse as film_warehouse
 from strataweave.plans.films.splits import SPLITS
+from strataweave.sinks.logs import log_tables
 from tests.support import (
     add_rows,
     assert_matches_sql,
@@ -72,6 +77,40 @@ def test_views_show_a_later_delivery_only_after_its_audit(spark, tmp_path, wareh
     assert_same_rows(quarantine.select("line", "reason"), [(title("\\N", "Noir"), "missing_key")])
 
 
+def test_a_refresh_compares_only_the_rows_that_can_differ(spark, tmp_path, warehouse):
+    def noting_compared(before, after, may_differ):
+        if "credits" in after:
+            compared.append(may_differ["credits"](after["credits"]).count())
+        return count_changes(before, after, may_differ)
+
+    def deliver(first_id, line):
+        files = {f"title_principals-{first_id}.tsv": ["header", line]}
+        add_rows(tmp_path, "dump_lines", delivered(files, first_id))
+
+    credits = [{"tconst": "tt1", "ordering": n, "nconst": f"nm{n}"} for n in range(500)]
+    data, compared = write_tables(tmp_path, title_principals=credits), []
+    deliver(1, "tt1\t7\tnm900\tactor\t\\N\t\\N")
+    with patch.object(film_warehouse, "count_changes", noting_compared):
+        changes = films.film_warehouse_refresh(spark, data, warehouse.location)
+    assert ("refined", "credits", 500, 1, 1, 500) in bag(changes) and compared[0] < 10
+    published = warehouse.layer("refined").table("credits")
+    assert all(file.endswith(".zstd.parquet") for file in published.inputFiles())
+
+    # A row that another job has staged reaches the layers too, under a key outside the delivery.
+    deliver(10, "tt2\t1\tnm901\tactor\t\\N\t\\N")
+    films.stage_film_dumps(spark, data, warehouse.location)
+    deliver(20, "tt3\t1\tnm902\tactor\t\\N\t\\N")
+    changes = films.film_warehouse_refresh(spark, data, warehouse.location)
+    assert ("refined", "credits", 500, 0, 2, 502) in bag(changes)
+
+
+def test_the_log_of_a_large_table_is_whole_and_compressed(spark, scratch, warehouse):
+    rows = scratch.materialize(spark.range(40_000).selectExpr("sha2(string(id), 256) AS key"))
+    folder = Path(log_tables(warehouse.layer("split"), {"keys": rows}).removeprefix("file:"))
+    texts = [gzip.decompress(file.read_bytes()) for file in (folder / "keys").glob("part-*")]
+    assert_same_rows([json.loads(line) for text in texts for line in text.splitlines()], rows)
+
+
 def test_a_split_equals_one_split_of_the_source_however_that_changes(spark, tmp_path, warehouse):
     def assert_in_step():
         films.split_genres(spark, data, warehouse.location)
