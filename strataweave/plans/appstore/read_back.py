app_store_read_back: query only what each commit changed

Symptom: Every count, lookup, audit and document build ran over the whole store for each of the five versions, even when a commit had left their tables alone.
Evidence: On sf0.01 the five queries for figures made 120 of the job's 176 scans and read 143,072 of its 213,254 rows; halving the prices alone caused four more scans of the reviews.
Fix: Each question names the tables that it reads and keeps its answer while their committed files stay the same; one that adds up row by row reads only the appended files.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 816 -> 763 s, shuffle 2.63 -> 2.13 GB, spill 0.00 -> 0.00 GB, read 5.56 -> 4.15 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 2814 -> 2300 s, shuffle 23.07 -> 18.35 GB, spill 0.00 -> 0.00 GB, read 37.59 -> 28.09 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 720 -> 756 s, shuffle 2.30 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 5.12 -> 3.85 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -1,22 +1,32 @@
 """Taking one store through a series of changes, and querying what each of them committed."""
 
 import math
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import partial
+from itertools import pairwise
+from operator import itemgetter
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strataweave.operators.census import Tables, union_all
+from strataweave.operators.integrity import ForeignKey
 from strataweave.plans.appstore.changes import delete_developer, halve_prices, onboard_app
 from strataweave.plans.appstore.deliveries import append_reviews
 from strataweave.plans.appstore.documents import nest_reviews
 from strataweave.plans.appstore.lookups import author_reviews, premium_priced_apps
 from strataweave.plans.appstore.store import (
+    FOREIGN_KEYS,
+    STORE_SCHEMAS,
+    appended_rows,
     committed_tables,
     foreign_key_violations,
     load_store,
     open_store,
 )
 from strataweave.session import local_rows, run_together
+from strataweave.sinks.layers import Layer, Version
 from strataweave.sources.deliveries import Delivery
 
 _FIGURES = {
@@ -29,24 +39,102 @@ _FIGURES = {
     "five_star_documents": "bigint",
 }
 
+# The value of each figure, by the question that gave it.
+Answers = dict[str, dict[str, float]]
 
-def store_figures(tables: Tables) -> DataFrame:
-    """One row that sums up a store, its audit, two of its lookups and its review documents."""
 
-    def ones(rows: DataFrame, figure: str) -> DataFrame:
-        return rows.select(F.lit(1).alias(figure))
+class Question(NamedTuple):
+    """Gives rows whose columns add up to figures, from just the tables that it `reads`.
 
-    finite_prices = tables["pricing_plans"].where(F.abs("price") < math.inf)
+    It is `additive` in a table if each row of that table counts without regard to the others.
+    """
+
+    summands: Callable[[Tables], DataFrame]
+    reads: set[str]
+    additive: str | None = None
+
+    def ask(self, tables: Tables) -> DataFrame:
+        return self.summands({name: tables[name] for name in self.reads})
+
+
+def _ones(figure: str, rows_of: Callable[[Tables], DataFrame]) -> Callable[[Tables], DataFrame]:
+    return lambda tables: rows_of(tables).select(F.lit(1).alias(figure))
+
+
+def _size(table: str) -> Question:
+    return Question(_ones("stored_rows", itemgetter(table)), {table}, additive=table)
+
+
+def _audit(key: ForeignKey) -> Question:
+    violations = _ones("violations", partial(foreign_key_violations, keys=[key]))
+    return Question(violations, {key.table, key.parent}, additive=key.table)
+
+
+def _finite_prices(tables: Tables) -> DataFrame:
+    return tables["pricing_plans"].where(F.abs("price") < math.inf).selectExpr("price AS price_sum")
+
+
+def _documents(tables: Tables) -> DataFrame:
     five_stars = "int(rating = 5) AS five_star_documents"
-    parts = [
-        *(ones(rows, "stored_rows") for rows in tables.values()),
-        finite_prices.selectExpr("price AS price_sum"),
-        ones(foreign_key_violations(tables), "violations"),
-        ones(premium_priced_apps(tables), "premium_apps"),
-        ones(author_reviews(tables), "author_reviews"),
-        nest_reviews(tables).selectExpr("1 AS documents", five_stars),
-    ]
-    return union_all(parts).agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in _FIGURES))
+    return nest_reviews(tables).selectExpr("1 AS documents", five_stars)
+
+
+QUESTIONS = {
+    **{table: _size(table) for table in STORE_SCHEMAS},
+    "prices": Question(_finite_prices, {"pricing_plans"}),
+    **{f"{key.table}_{key.column}": _audit(key) for key in FOREIGN_KEYS},
+    "premium": Question(_ones("premium_apps", premium_priced_apps), {"apps", "pricing_plans"}),
+    "author": Question(_ones("author_reviews", author_reviews), {"apps", "reviews"}, "reviews"),
+    "documents": Question(_documents, {"reviews"}),
+}
+
+
+def store_figures(asked: Mapping[str, Tables]) -> DataFrame:
+    """One row with the figures of each named question, taken from the tables given for it."""
+    parts = [QUESTIONS[name].ask(tables) for name, tables in asked.items()]
+
+    def answer(number: int) -> Column:
+        def total(figure: str) -> Column:
+            own = F.when(F.col("part") == number, F.col(figure))
+            return F.zeroifnull(F.sum(own)).alias(figure)
+
+        return F.struct(*map(total, parts[number].columns))
+
+    rows = union_all(part.withColumn("part", F.lit(number)) for number, part in enumerate(parts))
+    return rows.agg(*(answer(number).alias(name) for number, name in enumerate(asked)))
+
+
+def _new_answers(store: Layer, earlier: Version | None, later: Version) -> tuple[Answers, Answers]:
+    """The answers that replace those of the earlier version, and the ones that add to them.
+
+    A question whose tables are made of the same files in both versions is not asked again.
+    """
+    tables = committed_tables(store, later)
+    changed = {name for name in tables if not earlier or earlier.parts(name) != later.parts(name)}
+    appended = appended_rows(store, earlier, later) if earlier else {}
+    afresh, growing = {}, {}
+    for name, question in QUESTIONS.items():
+        touched = question.reads & changed
+        if touched == {question.additive} and question.additive in appended:
+            growing[name] = tables | appended
+        elif touched:
+            afresh[name] = tables
+    found = store_figures(afresh | growing).first().asDict(recursive=True) if changed else {}
+    return {name: found[name] for name in afresh}, {name: found[name] for name in growing}
+
+
+def figures_by_version(store: Layer, numbers: Sequence[int]) -> Iterator[tuple]:
+    """The figures of each of the committed versions, led by its position among them from 1."""
+    versions = [None, *map(store.version, numbers)]
+    steps = {str(position): pair for position, pair in enumerate(pairwise(versions), start=1)}
+    news = run_together(store.spark, lambda step: _new_answers(store, *steps[step]), list(steps))
+    answers: Answers = {}
+    for position, (replacing, adding) in news.items():
+        answers |= replacing
+        for name, more in adding.items():
+            answers[name] = {figure: answers[name][figure] + more[figure] for figure in more}
+        sums = [sum(answer.get(figure, 0) for answer in answers.values()) for figure in _FIGURES]
+        yield int(position), *sums
 
 
 def app_store_read_back(
@@ -68,11 +156,5 @@ def app_store_read_back(
         delete_developer(store, "first removal of a developer").number,
         append_reviews(store, Delivery(spark, delivery_dir or data_dir), "first review files"),
     ]
-
-    def figures(number: str) -> tuple:
-        tables = committed_tables(store, store.version(versions[int(number) - 1]))
-        return int(number), *store_figures(tables).first()
-
-    rows = run_together(spark, figures, [str(number + 1) for number in range(len(versions))])
     schema = ", ".join(["version_no int", *map(" ".join, _FIGURES.items())])
-    return local_rows(spark, list(rows.values()), schema)
+    return local_rows(spark, list(figures_by_version(store, versions)), schema)

@@ -1,6 +1,6 @@
 """The seven tables of the app store and the keys that tie them together."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -70,6 +70,17 @@ def committed_tables(store: Layer, version: Version | None = None) -> dict[str,
     return {name: store.table(name, version).select(*column_types(own)) for name, own in schemas}
 
 
+def appended_rows(store: Layer, earlier: Version, later: Version) -> dict[str, DataFrame]:
+    """The new rows of each table that was appended to, and not rewritten, between two versions."""
+    appended = {}
+    for name, schema in STORE_SCHEMAS.items():
+        before, after = earlier.parts(name), later.parts(name)
+        if after[: len(before)] == before and (loads := after[len(before) :]):
+            rows = store.read(name, later.tables[name] | {"loads": loads})
+            appended[name] = rows.select(*column_types(schema))
+    return appended
+
+
 def store_tables(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
     """The named tables, or all seven. Those of a warehouse are read as last committed."""
     if (warehouse := Warehouse(spark, data_dir)).has_layer(STORE_LAYER):
@@ -149,7 +160,7 @@ def import_store_files(
     return count_rows(row_count=load_store_files(Warehouse(spark, output_dir), files, numbered))
 
 
-def foreign_key_violations(tables: Tables) -> DataFrame:
+def foreign_key_violations(tables: Tables, keys: Sequence[ForeignKey] = FOREIGN_KEYS) -> DataFrame:
     """Each row that breaks a foreign key of the store, with the value that finds no parent."""
     return union_all(
         key.violations(tables).select(
@@ -158,7 +169,7 @@ def foreign_key_violations(tables: Tables) -> DataFrame:
             "row_no",
             F.col(key.column).alias("missing_value"),
         )
-        for key in FOREIGN_KEYS
+        for key in keys
     )
 
 

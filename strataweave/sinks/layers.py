@@ -63,6 +63,13 @@ class Version:
     extended: list[str] = field(default_factory=list)
     inputs: dict[str, InputTable] = field(default_factory=dict)
 
+    def parts(self, name: str) -> list[str]:
+        """What a table is made of, oldest first. Equal parts hold equal rows in every version."""
+        if name not in self.tables:
+            return ["seed"]
+        loads = self.tables[name]["loads"]
+        return ["seed", *loads] if name in self.extended else loads
+
 
 def _version_file(layer_location: str, number: int | str) -> str:
     return f"{layer_location}/_versions/{number}.json"
