first_credits_by_name: shuffle only the leading people's credits

Symptom: Listing ten credits shuffled 55.9 MB for 34 MB of input.
Evidence: All credits were shuffled to be counted (27 MB) and again to be joined (20 MB), and all people once (9 MB), although only the first few names can reach the list.
Fix: Take the people who lead the name order, with their namesakes and the nameless, and filter the credits through a Bloom filter of bounded size before counting. If they cannot fill the list, all credits are ranked as before. The job now needs spark.checkpoint.dir on a cluster.
Effect: at 1 GB of input CPU 217 -> 167 s, shuffle 0.58 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.20 GB, longest task 6 -> 2 s, peak JVM execution memory of a task 235 -> 71 MB; at 6 GB of input CPU 706 -> 230 s, shuffle 3.57 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 1.19 GB, longest task 11 -> 4 s, peak JVM execution memory of a task 470 -> 71 MB; with hot keys, at 1 GB of input CPU 213 -> 129 s, shuffle 0.51 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.19 GB, longest task 6 -> 2 s, peak JVM execution memory of a task 201 -> 69 MB.

@@ -6,9 +6,15 @@ from pyspark.sql import functions as F
 from strataweave.operators.joins import not_in
 from strataweave.operators.ranking import top_k, top_k_of_copies
 from strataweave.operators.sequences import number_in_order
+from strataweave.operators.sieve import KeySieve
+from strataweave.session import local_rows
 from strataweave.sinks.layers import Warehouse
+from strataweave.sinks.scratch import Scratch
 from strataweave.sources.tables import read_table
 
+# Leaves room for people without credits. It decides how much is shuffled, never the result.
+SPARE_PEOPLE = 1_000
+
 
 def top_rated_titles(spark: SparkSession, data_dir: str, *, limit: int = 10) -> DataFrame:
     """List the best-rated titles."""
@@ -18,12 +24,34 @@ def top_rated_titles(spark: SparkSession, data_dir: str, *, limit: int = 10) ->
     return top_k(titles.join(ratings, "tconst"), order, limit)
 
 
+def _leading_people(people: DataFrame, count: int) -> DataFrame:
+    """The nameless, the first `count` by name, and their namesakes. All others sort after these."""
+    name = F.col("primary_name")
+    last_name = people.where(name.isNotNull()).orderBy(name).limit(count).agg(F.max(name))
+    return people.where(name.isNull() | (name <= last_name.scalar())).select("nconst", name)
+
+
+def _first_credits(credits: DataFrame, people: DataFrame, limit: int) -> DataFrame:
+    counted = credits.groupBy("nconst", "category").count()
+    named = counted.join(people, "nconst").select("primary_name", "category", "count")
+    return top_k_of_copies(named, "count", ["primary_name", "category"], limit)
+
+
 def first_credits_by_name(spark: SparkSession, data_dir: str, *, limit: int = 10) -> DataFrame:
-    """List the first credits in order of the credited name, then of the kind of work."""
-    credits = read_table(spark, data_dir, "title_principals").groupBy("nconst", "category").count()
+    """List the first credits in order of the credited name, then of the kind of work.
+
+    If the people who lead that order have enough credits to fill the list, nobody else can be on
+    it, so only their credits are shuffled. Otherwise the credits of all people are ranked.
+    """
+    credits = read_table(spark, data_dir, "title_principals")
     people = read_table(spark, data_dir, "name_basics")
-    named = credits.join(people, "nconst").select("primary_name", "category", "count")
-    return top_k_of_copies(named, "count", ["primary_name", "category"], limit)
+    with Scratch(spark) as scratch:
+        leading = scratch.materialize(_leading_people(people, limit + SPARE_PEOPLE))
+        sieve = KeySieve.of(leading.select("nconst"), scratch)
+        first = _first_credits(sieve.caught(credits, ["nconst"]), leading, limit)
+        if len(rows := first.collect()) == limit:
+            return local_rows(spark, rows, first.schema)
+    return _first_credits(credits, people, limit)
 
 
 def first_people_of_profession(
