view_region_votes: shuffle the titles once when merging them

Symptom: Building the refined titles table behind the view shuffled 55.9 MB for 22 MB of input.
Evidence: Spark does not know how the result of a full join is partitioned, so the titles joined to their ratings were shuffled a second time (18 MB) to meet the alternate titles.
Fix: full_join can attach a third table with a window, which keeps the partitioning. Titles, ratings and alternate titles meet in one stage that gets the tasks of both joins; hot titles are still spread and the table is still written whole.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 216 -> 224 s, shuffle 0.58 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 159 -> 117 MB; at 6 GB of input CPU 475 -> 488 s, shuffle 3.41 -> 2.11 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 1.00 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 252 -> 168 MB; with hot keys, at 1 GB of input CPU 220 -> 223 s, shuffle 0.58 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 159 -> 117 MB.

@@ -8,12 +8,15 @@ copied to each slot. The sample decides where rows meet, never which rows are re
 As in SQL, a null key matches nothing.
 """
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from strataweave.operators.sizes import fits_broadcast, is_small
+from strataweave.operators.census import union_all
+from strataweave.operators.sizes import fits_broadcast, is_small, tasks_for
 from strataweave.operators.skew import HotKeys
 
 
@@ -84,12 +87,54 @@ def not_in(rows: DataFrame, others: DataFrame, column: str) -> DataFrame:
     return without_partner(rows.where(F.isnotnull(column)), others, column)
 
 
+def _attach_details(
+    rows: DataFrame, details: DataFrame, keys: list[str], slots: list[str], tasks: int
+) -> DataFrame:
+    """Each row with the list of its `_details`, and one `_stray` row per detail that has no row.
+
+    Spark does not know how the result of a full join is partitioned, and would shuffle it again for
+    the next join. After a window it does know.
+    """
+    on = [*keys, *slots]
+    records = details.select(*on, F.struct(*details.drop(*on).columns).alias("_detail"))
+    both = union_all([rows, records]).repartition(tasks, *on)
+    is_row, has_key = F.isnull("_detail"), reduce(operator.and_, map(F.isnotnull, keys))
+    # Details sort first and only rows look back at them, so repeated ones do not list each other.
+    same_key = Window.partitionBy(*on).orderBy(is_row.cast("int"))
+    earlier = same_key.rangeBetween(Window.unboundedPreceding, -1)
+    whole = same_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    found = F.collect_list(F.when(has_key, F.col("_detail"))).over(earlier)
+    is_stray = ~is_row & ~F.bool_or(has_key & is_row).over(whole)
+    # A detail with a hot key was copied to every slot, and must stay only once.
+    for slot in slots:
+        is_stray &= F.col(slot) == 0
+    marks = {"_details": F.when(is_row, found).otherwise(F.array("_detail")), "_stray": is_stray}
+    return both.withColumns(marks).where(is_row | F.col("_stray")).drop("_detail")
+
+
+def _full_join_with_details(
+    left: DataFrame, details: DataFrame, right: DataFrame, keys: list[str], slots: list[str]
+) -> DataFrame:
+    """Two full joins in one stage, which shuffles each table once and gets the tasks of both."""
+    on = [*keys, *slots]
+    detailed = _attach_details(left, details, keys, slots, 2 * tasks_for(left, details, right))
+    partners = right.withColumnsRenamed({key: f"_right_{key}" for key in on})
+    same_keys = (F.col(key) == F.col(f"_right_{key}") for key in on)
+    return detailed.join(partners, [*same_keys, ~F.col("_stray")], "full").select(
+        *(F.coalesce(key, f"_right_{key}").alias(key) for key in on),
+        *left.drop(*on).columns,
+        F.inline_outer("_details"),
+        *right.drop(*on).columns,
+    )
+
+
 def _join_on_grid(
     left: DataFrame,
     right: DataFrame,
     on: str | Sequence[str],
     how: str,
     sampled: tuple[DataFrame | None, DataFrame],
+    details: DataFrame | None = None,
 ) -> DataFrame:
     """Deal each side over slots of its own, and copy it to the slots of the other side.
 
@@ -97,10 +142,16 @@ def _join_on_grid(
     """
     keys = _join_keys(left, right, on)
     left_hot, right_hot = (rows and HotKeys.of(rows, keys) for rows in sampled)
+    slots = []
+
+    def join(left: DataFrame, details: DataFrame | None, right: DataFrame) -> DataFrame:
+        if details is None:
+            return left.join(right, [*keys, *slots], how)
+        return _full_join_with_details(left, details, right, keys, slots)
+
     if not left_hot and not right_hot:
-        return left.join(right, keys, how)
+        return join(left, details, right)
 
-    slots = []
     left = left.withColumn("_left_copy", F.lit(False))
     right = right.withColumn("_right_copy", F.lit(False))
     if left_hot:
@@ -108,12 +159,13 @@ def _join_on_grid(
         slots.append("_row")
     if right_hot:
         right, left = right_hot.deal(right, "_col"), right_hot.copy(left, "_col", "_left_copy")
+        details = details and right_hot.copy(details, "_col", "_copied").drop("_copied")
         slots.append("_col")
     # A row was copied because its key was seen on the other side. So a copy without a partner is
     # no unmatched row; it only fell into an empty slot.
     is_pair = F.isnotnull("_left_copy") & F.isnotnull("_right_copy")
-    joined = left.join(right, [*keys, *slots], how)
-    kept = joined.where(is_pair | ~F.coalesce("_left_copy", "_right_copy"))
+    joined = join(left, details, right)
+    kept = joined.where(is_pair | ~F.coalesce("_left_copy", "_right_copy", F.lit(False)))
     return kept.drop(*slots, "_left_copy", "_right_copy")
 
 
@@ -137,10 +189,15 @@ def full_join(
     on: str | Sequence[str],
     unique_left: bool = False,
     left_like: DataFrame | None = None,
+    details: DataFrame | None = None,
 ) -> DataFrame:
     """A full outer join in which either side may have hot keys, null among them.
 
-    `unique_left` spares sampling a left side that is known to have none.
+    `unique_left` spares sampling a left side that is known to have none. Such a side may bring
+    `details`, a third table with few rows per key that is full-joined to it in the same shuffle.
+    A detail without a left row meets no right row either.
     """
+    if details and not unique_left:
+        raise ValueError("details need a left side without hot keys")
     sampled = (None if unique_left else left_like or left, right)
-    return _join_on_grid(left, right, on, "full", sampled)
+    return _join_on_grid(left, right, on, "full", sampled, details)

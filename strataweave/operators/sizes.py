@@ -1,7 +1,14 @@
 """What is known about the size of a DataFrame before it runs."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
+from strataweave.session import shuffle_tasks
+
+# Rows take more room in a shuffle than in the encoded columns of a file.
+SHUFFLED_PER_STORED_BYTE = 2
+
 
 def broadcast_limit(spark: SparkSession) -> int:
     """The bytes up to which the session broadcasts a table; negative if it never does."""
@@ -14,6 +21,15 @@ def scanned_bytes(rows: DataFrame) -> int:
     return sum(int(inputs.apply(index).stats().sizeInBytes()) for index in range(inputs.size()))
 
 
+def tasks_for(*tables: DataFrame) -> int:
+    """About how many tasks adaptive execution would give to a shuffle of these tables."""
+    spark = tables[0].sparkSession
+    setting = spark._jvm.org.apache.spark.sql.internal.SQLConf.ADVISORY_PARTITION_SIZE_IN_BYTES()
+    task_bytes = spark._jsparkSession.sessionState().conf().getConf(setting)
+    wanted = math.ceil(SHUFFLED_PER_STORED_BYTE * sum(map(scanned_bytes, tables)) / task_bytes)
+    return min(max(wanted, spark.sparkContext.defaultParallelism), shuffle_tasks(spark))
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether the rows come from so little input that one task could take them all."""
     return scanned_bytes(rows) <= max(broadcast_limit(rows.sparkSession), 0)

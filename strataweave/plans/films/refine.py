@@ -71,15 +71,18 @@ def merge_titles(
     )
     scores = ratings.selectExpr("tconst AS title_id", "average_rating", "num_votes")
     names = alternates.select("title_id", has_base, "region_code", "language_code", "title")
+    if unique_ids:
+        # `tconst` only repeats the key, so it is left out of the shuffle and restored afterwards.
+        titles, names = titles.drop("tconst"), names.drop("has_base")
+        merged = full_join(titles, names, "title_id", unique_left=True, details=scores)
+        tconst = F.when(F.col("has_base"), F.col("title_id")).alias("tconst")
+        return merged.select(tconst, "*").drop("title_id", "has_base")
     # Ratings join first, while there is one row per title. A stray rating keeps its id, so strays
     # spread over the next shuffle, but it lacks `has_base`, so it meets no alternate title.
-    if unique_ids:
-        rated = titles.join(scores, "title_id", "full")
-    else:
-        rated = full_join(titles, scores, "title_id")
+    rated = full_join(titles, scores, "title_id")
     keys = ["title_id", "has_base"]
     sources = union_all([titles, scores])
-    return full_join(rated, names, keys, unique_left=unique_ids, left_like=sources).drop(*keys)
+    return full_join(rated, names, keys, left_like=sources).drop(*keys)
 
 
 def malformed_runtimes(basics: DataFrame) -> DataFrame:
